@@ -9,12 +9,14 @@ nothing is sampled.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewood.functions.values import literal_array, quoted
 from ratewood.models.encoder import slot_column
 from ratewood.models.forest import Forest
+from ratewood.models.walking import Walk
 from ratewood.operators.cells import cell_totals, sums
 from ratewood.operators.joins import broadcast_if_small
 from ratewood.operators.ordering import top_per_group
@@ -160,18 +162,19 @@ def permutation_importance(rows: DataFrame, forest: Forest, spec: RateSpec = MOT
 
 def prediction_spread(rows: DataFrame, forest: Forest) -> DataFrame:
     """Mean, standard deviation, and 5th and 95th percentile of the trees' rates for known rows."""
-
-    def ranked(twentieths: int) -> str:
-        rank = math.ceil(twentieths * forest.n_trees / 20)
-        return f"sort_array(collect_list(rate))[{rank - 1}]"
-
-    summarised = forest.with_tree_summary(
-        forest.encoder.known_rows(rows),
-        F.expr("avg(rate) AS prediction"),
-        F.expr(f"round(stddev_pop(rate), {DECIMALS}) AS tree_std"),
-        F.expr(f"{ranked(1)} AS low_rate"),
-        F.expr(f"{ranked(19)} AS high_rate"),
-    )
+    low, high = (math.ceil(twentieths * forest.n_trees / 20) - 1 for twentieths in (1, 19))
+
+    def spread_of(walk: Walk) -> dict[str, np.ndarray]:
+        rates = np.sort(walk.rates(), axis=1)
+        return {
+            "prediction": rates.mean(axis=1),
+            "tree_std": rates.std(axis=1).round(DECIMALS),
+            "low_rate": rates[:, low],
+            "high_rate": rates[:, high],
+        }
+
+    ddl = "prediction double, tree_std double, low_rate double, high_rate double"
+    summarised = forest.walk_distinct(forest.encoder.known_rows(rows), spread_of, ddl)
     return summarised.drop(*forest.encoder.slot_columns)
 
 

@@ -8,7 +8,7 @@ from ratewood.operators.ordering import with_row_index
 from ratewood.schema import CSV_LINE_SCHEMA, MESSAGE_SCHEMA, STORED_POLICY_SCHEMA
 from ratewood.sources import csv_files, messages
 from ratewood.sources.tables import read_table, table_exists, write_table
-from ratewood.workspace import stage
+from ratewood.workspace import spread, stage
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,6 @@ def ingest_if_absent(spark: SparkSession, source: str, table: str, quarantine: s
 
 def read_messages(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Parse a table of messages once, and quarantine the unreadable payloads with their ids."""
-    parsed = stage(messages.parse_messages(read_table(spark, source, MESSAGE_SCHEMA)))
+    parsed = stage(messages.parse_messages(spread(read_table(spark, source, MESSAGE_SCHEMA))))
     write_table(messages.unreadable_payloads(parsed), quarantine, replace=True)
     return parsed

@@ -4,6 +4,13 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a Spark schema. It needs the session, so build it before the task."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:

@@ -37,14 +37,16 @@ def to_single_samples(rows: DataFrame, by: Sequence[str], spec: RateSpec, seed:
 
 
 class Resampler:
-    """Tells how often each resample draws each sample. Build it once per task."""
+    """Tells how often each resample draws each sample."""
 
     def __init__(self, n_resamples: int) -> None:
         self.n_resamples = n_resamples
-        self._quantiles = np.concatenate([_quantiles(n) for n in range(_TABULATED_COPIES + 1)])
+        self._quantiles = None
 
     def draw(self, draw_keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """Counts of shape (samples, resamples). Further resamples never change earlier ones."""
+        if self._quantiles is None:
+            self._quantiles = np.concatenate([_quantiles(n) for n in range(_TABULATED_COPIES + 1)])
         keys = draw_keys.view(np.uint64)
         table_starts = np.minimum(copies, _TABULATED_COPIES) * _UNIFORM_VALUES
         counts = self._quantiles.take(table_starts[:, None] + self._uniforms(keys)).astype(float)

@@ -6,15 +6,17 @@ one-hot vector without the zeros.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewood.functions.values import finite_or_null, literal_array
+from ratewood.models.splitting import Layout
 from ratewood.operators.bands import banded_values, by_value
 from ratewood.operators.cells import by_level
 from ratewood.operators.joins import broadcast_if_small, join_null_safe
@@ -113,6 +115,14 @@ class Encoder:
     def width(self) -> int:
         return sum(self.slot_counts)
 
+    @property
+    def layout(self) -> Layout:
+        first_slots = np.array(list(self.first_slots.values()))
+        return Layout(self.slot_columns, first_slots, self.width, len(self.level_counts))
+
+    def without_numbers(self) -> "Encoder":
+        return replace(self, bin_edges={}) if self.bin_edges else self
+
     def level_table(self, spark: SparkSession) -> DataFrame:
         """The vocabulary as rows of ``(feature, level, slot)``."""
         if isinstance(self.levels, DataFrame):

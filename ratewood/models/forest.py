@@ -1,50 +1,57 @@
-"""A fitted forest: an encoder and a table of trees, applied to rows by joins."""
+"""A fitted forest: an encoder and a table of trees."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from typing import Literal
+from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.functions.values import literal_array, quoted
+from ratewood.functions.values import quoted
+from ratewood.models.batches import arrow_schema
 from ratewood.models.encoder import UNSEEN, Encoder, slot_column
-from ratewood.models.splitting import LEAF
-from ratewood.operators.joins import broadcast_if_small, broadcast_within_limit
+from ratewood.models.walking import NODE_ARRAYS, Summary, Walk, Walker, sum_card_rates
+from ratewood.operators import joins
 from ratewood.workspace import checkpoint, small_table, task_count
 
-# A tree is four arrays with one entry per node. A row starts at node 0 and moves to the on child
-# if it sets the node's slot, else to the off child, until the slot is LEAF.
-NODE_ARRAYS = ("slots", "off_children", "on_children", "rates")
 TREE_DDL = (
     "tree_no int, slots array<int>, off_children array<int>, on_children array<int>, "
     "rates array<double>"
 )
 BYTES_PER_NODE = 20
 MAX_CARD_CELLS = 500_000
+TREES_PER_CARD_TASK = 100
+CELLS_PER_SLICE = 50_000
 
 OnUnseen = Literal["error", "null", "zero"]
 
 
+def largest_tree_bytes(max_depth: int) -> int:
+    """The size of a tree in which every node splits."""
+    return BYTES_PER_NODE << (max_depth + 1)
+
+
 @dataclass(frozen=True)
 class Forest:
     """Predicts claims per year as the mean leaf rate over its trees.
 
     Attributes:
-        trees: One row per tree, with the columns of `TREE_DDL` and ``by``.
-        by: Integer columns that choose among several forests sharing the encoder, such as a fold
-            or the slot of a region. Empty for a single forest.
+        trees: One row per tree, with the columns of `TREE_DDL`.
+        by: An integer column of trees and rows that chooses among several forests with the same
+            encoder, such as a fold or the slot of a region. None for a single forest.
     """
 
     encoder: Encoder
     trees: DataFrame
     n_trees: int
     max_depth: int
-    by: tuple[str, ...] = ()
+    by: str | None = None
     stored_card: DataFrame | None = None
 
     def predict(
@@ -56,8 +63,9 @@ class Forest:
             on_unseen: What a level that the encoder does not know leads to: a failed job, a null
                 prediction, or an all-zero block that takes the off child at its feature's splits.
         """
-        if on_unseen not in ("error", "null", "zero"):
+        if on_unseen not in get_args(OnUnseen):
             raise ValueError(f"unknown way to treat unseen levels: {on_unseen!r}")
+        rows = rows.drop(name)
         rated = self.predict_encoded(self.encoder.encode(rows, strict=on_unseen == "error"), name)
         if on_unseen == "null":
             rated = rated.withColumn(name, F.when(self.encoder.n_unseen() == 0, F.col(name)))
@@ -66,18 +74,25 @@ class Forest:
     def predict_encoded(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
         """`predict` for encoded rows, with unseen levels as all-zero blocks.
 
-        With a rate card this is one broadcast lookup per row, whatever the number of trees.
-        Otherwise the distinct cells of the rows are sent down the trees and joined back.
+        With a rate card this is one lookup per row inside the JVM, whatever the number of trees.
         """
-        if not self.has_card:
-            return self.with_tree_summary(encoded, F.avg("rate").alias(name))
-        card = self._card().withColumnRenamed("prediction", name)
-        return encoded.join(F.broadcast(card), self.encoder.slot_columns, "left")
+        if self.has_card:
+            card = F.broadcast(self._card().toDF("_cell_no", name))
+            numbered = encoded.withColumn("_cell_no", self._cell_no())
+            return numbered.join(card, "_cell_no", "left").drop("_cell_no")
+
+        def mean_rate(walk: Walk) -> dict[str, np.ndarray]:
+            return {name: walk.rates().mean(axis=1)}
+
+        # With numeric features few rows are alike, so finding the distinct ones would not pay.
+        walk = self.walk if self.encoder.bin_edges else self.walk_distinct
+        return walk(encoded, mean_rate, f"{name} double")
 
     @property
     def has_card(self) -> bool:
         """Whether the combinations of levels are few enough to rate them all in advance."""
-        return not self.by and not self.encoder.bin_edges and self._n_cells <= MAX_CARD_CELLS
+        is_plain = self.by is None and not self.encoder.bin_edges
+        return is_plain and math.prod(self._card_shape) <= MAX_CARD_CELLS
 
     def rate_card(self) -> DataFrame:
         """Slots and ``prediction`` of every combination of known levels."""
@@ -85,9 +100,9 @@ class Forest:
             raise ValueError("only a single forest over categorical features has a rate card")
         is_known = self.encoder.n_unseen() == 0
         if self.has_card:
-            return self._card().where(is_known)
-        cells = self.trees.sparkSession.range(self._n_cells).selectExpr(*self._slots_of("id"))
-        return self.summarise(cells.where(is_known), F.avg("rate").alias("prediction"))
+            return self._card().selectExpr(*self._slots_of("cell_no"), "prediction").where(is_known)
+        numbers = self.trees.sparkSession.range(math.prod(self._card_shape))
+        return self.predict_encoded(numbers.selectExpr(*self._slots_of("id")).where(is_known))
 
     def pinned(self) -> "Forest":
         """The same forest with its rate card computed once, for use on many inputs."""
@@ -98,130 +113,140 @@ class Forest:
     def with_trees(self, trees: DataFrame, **changes: object) -> "Forest":
         return replace(self, trees=trees, stored_card=None, **changes)
 
-    @property
-    def tree_numbers(self) -> list[int]:
-        return self._inventory[0]
-
-    def leaves(self, cells: DataFrame) -> DataFrame:
-        """Send encoded cells down every tree: one row per cell and tree.
-
-        Adds ``tree_no``, the node arrays, ``node_<d>`` for the node reached after up to d splits,
-        and the leaf's ``node_no``, ``depth`` and ``rate``. Pass summed cells rather than rows.
-        """
-        tree_numbers, n_nodes = self._inventory
-        trees = broadcast_within_limit(self.trees, n_nodes * BYTES_PER_NODE)
-        depths = range(self.max_depth)
-        spread = cells.repartition(task_count(cells.sparkSession), *self.encoder.slot_columns)
-        return (
-            spread.withColumn("tree_no", F.explode(literal_array(tree_numbers, "int")))
-            .join(trees, [*self.by, "tree_no"])
-            .selectExpr(
-                "*", "0 AS node_0", *(f"{self._child(f'node_{d}')} AS node_{d + 1}" for d in depths)
-            )
-            .selectExpr(
-                "*",
-                f"coalesce(node_{self.max_depth}, 0) AS node_no",
-                " + ".join(["0", *(f"int(node_{d} != node_{d + 1})" for d in depths)]) + " AS depth",
-                f"rates[node_{self.max_depth}] AS rate",
-            )
-        )
-
-    def summarise(self, cells: DataFrame, *aggregates: Column) -> DataFrame:
-        """Add aggregates over `leaves` to encoded cells, no two of which are alike."""
-        return self.leaves(cells).groupBy(*cells.columns).agg(*aggregates)
-
-    def with_tree_summary(self, encoded: DataFrame, *aggregates: Column) -> DataFrame:
-        """Add aggregates over `leaves` to encoded rows, computing them once per distinct cell."""
-        keys = list(dict.fromkeys([*self.by, *self.encoder.slot_columns]))
-        summary = self.summarise(encoded.select(*keys).distinct(), *aggregates)
-        return encoded.join(broadcast_if_small(summary), keys, "left")
-
-    def cut_prediction(self, n_trees: int, max_depth: int) -> Column:
-        """Aggregate over `leaves`: the prediction of the first trees, stopped at a depth."""
-        last_tree = self.tree_numbers[:n_trees][-1] if self.tree_numbers else 0
-        return F.expr(f"avg(if(tree_no <= {last_tree}, rates[node_{max_depth}], NULL))")
+    def member(self, number: int) -> "Forest":
+        """The single forest whose value of ``by`` is this number."""
+        return self.with_trees(self.trees.where(F.col(self.by) == number).drop(self.by), by=None)
 
     def for_level(self, level: str | None) -> "Forest":
         """The forest of one level, out of those that `TrainingSet.fit_per_level` made."""
-        (key,) = self.by
         features = self.encoder.categorical
         ddl = ", ".join(f"{name} string" for name in features)
         probe = small_table(self.trees.sparkSession, [[level] * len(features)], ddl)
-        slot = replace(self.encoder, bin_edges={}).encode(probe).first()[key]
+        slot = self.encoder.without_numbers().encode(probe).first()[self.by]
         if slot == UNSEEN:
             raise KeyError(f"no forest was fitted for level {level!r}")
-        return self.with_trees(self.trees.where(F.col(key) == slot).drop(key), by=())
+        return self.member(slot)
 
-    @cached_property
-    def _inventory(self) -> tuple[list[int], int]:
-        """The distinct tree numbers in order, and the number of nodes."""
-        totals = ("sort_array(collect_set(tree_no))", "coalesce(sum(size(rates)), 0)")
-        return tuple(self.trees.selectExpr(*totals).first())
-
-    def _child(self, node: str) -> str:
-        slot, first_slots = f"slots[{node}]", self.encoder.first_slots
-        tests = [f"{slot} IN ({', '.join(map(slot_column, self.encoder.categorical))})"]
-        for name in self.encoder.bin_edges:
-            tests.append(f"{slot} >= {first_slots[name]} AND {slot} <= {slot_column(name)}")
-        return (
-            f"CASE WHEN {slot} = {LEAF} THEN {node} "
-            f"WHEN {' OR '.join(tests)} THEN on_children[{node}] ELSE off_children[{node}] END"
-        )
+    def walk(
+        self, encoded: DataFrame, summary: Summary, ddl: str, inputs: Sequence[str] = ()
+    ) -> DataFrame:
+        """Send encoded rows down all trees, and add the columns that ``summary`` makes of that.
+
+        Trees that fit a broadcast go to the rows. Otherwise rows and trees meet by shuffle.
+
+        Args:
+            ddl: Names and types of the summary's columns.
+            inputs: Further non-null columns that the summary reads from `Walk.rows`.
+        """
+        if self._shared_trees is None:
+            return self.walk_distinct(encoded, summary, ddl, inputs)
+        shared, schema, new_walker = self._shared_trees, arrow_schema(ddl), self._new_walker
+
+        @F.arrow_udf(ddl)
+        def summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            walkers = {}
+            for batch in batches:
+                rows = pa.Table.from_struct_array(batch)
+                members, pieces = rows["_member"].to_numpy(), []
+                for number in np.unique(members):
+                    if number not in walkers:
+                        own = shared.value.filter(pc.equal(shared.value["_member"], number))
+                        walkers[number] = new_walker(own)
+                    pieces.append(walkers[number].summarise(rows.filter(members == number), summary, schema))
+                in_order = pa.concat_tables(pieces).take(members.argsort(kind="stable").argsort())
+                yield in_order.to_struct_array().combine_chunks()
+
+        given = F.struct(self._member, *self.encoder.slot_columns, *inputs)
+        walked = encoded.withColumn("_summary", summarise(given))
+        return walked.select(*map(quoted, encoded.columns), "_summary.*")
+
+    def walk_cells(self, cells: DataFrame, summary: Summary, ddl: str) -> DataFrame:
+        """`walk` for summed cells, which are too few bytes for Spark to spread on its own."""
+        return self.walk(cells.repartition(task_count(cells.sparkSession)), summary, ddl)
+
+    def walk_distinct(
+        self, encoded: DataFrame, summary: Summary, ddl: str, inputs: Sequence[str] = ()
+    ) -> DataFrame:
+        """`walk` for rows that repeat few cells: each cell is walked once and joined back."""
+        keys = list(dict.fromkeys(filter(None, [self.by, *self.encoder.slot_columns, *inputs])))
+        cells = encoded.select(*keys).distinct()
+        if self._shared_trees is None:
+            walked = self._walk_by_shuffle(checkpoint(cells), summary, ddl)
+        else:
+            spread = cells.repartition(task_count(cells.sparkSession))
+            walked = self.walk(spread, summary, ddl, inputs)
+        return encoded.join(joins.broadcast_if_small(walked), keys, "left")
+
+    def _walk_by_shuffle(self, cells: DataFrame, summary: Summary, ddl: str) -> DataFrame:
+        """Cut each forest's cells into slices, and send every slice a copy of that forest."""
+        keys, schema, new_walker = cells.columns, arrow_schema(ddl), self._new_walker
+
+        def summarise(rows: pa.Table, trees: pa.Table) -> pa.Table:
+            added = new_walker(trees).summarise(rows, summary, schema)
+            return pa.table([*rows.select(keys).columns, *added.columns], [*keys, *schema.names])
+
+        def sliced(table: DataFrame, slice_no: str) -> DataFrame:
+            n_slices = F.expr(f"int(count(*) DIV {CELLS_PER_SLICE}) + 1 AS _n_slices")
+            sizes = cells.groupBy(self._member).agg(n_slices)
+            joined = table.select("*", self._member).join(sizes, "_member")
+            return joined.selectExpr(*table.columns, "_member AS _forest", f"{slice_no} AS _slice")
+
+        rows = sliced(cells, f"pmod(hash({', '.join(keys)}), _n_slices)")
+        trees = sliced(self.trees, "explode(sequence(0, _n_slices - 1))")
+        groups = rows.groupBy("_forest", "_slice").cogroup(trees.groupBy("_forest", "_slice"))
+        key_ddl = ", ".join(f"{name} {kind}" for name, kind in cells.dtypes)
+        return groups.applyInArrow(summarise, f"{key_ddl}, {ddl}")
 
     @property
-    def _card_shape(self) -> list[int]:
-        """Each feature's levels, and a last place for any unseen one."""
-        return [count + 1 for count in self.encoder.level_counts.values()]
+    def _member(self) -> Column:
+        return F.expr(f"int({self.by or 0}) AS _member")
 
     @property
-    def _n_cells(self) -> int:
-        return math.prod(self._card_shape)
+    def _new_walker(self) -> partial[Walker]:
+        return partial(Walker, layout=self.encoder.layout, max_depth=self.max_depth)
 
-    def _slots_of(self, cell_no: str) -> Iterator[str]:
-        """The slot columns of the cell at a row-major position of the card."""
-        shape = self._card_shape
-        for axis, (name, first) in enumerate(self.encoder.first_slots.items()):
-            place = f"int({cell_no} DIV {math.prod(shape[axis + 1 :])} % {shape[axis]})"
-            slot = f"if({place} = {shape[axis] - 1}, {UNSEEN}, {first} + {place})"
-            yield f"{slot} AS {slot_column(name)}"
+    @cached_property
+    def _shared_trees(self) -> Broadcast | None:
+        """The trees as a broadcast, if their depth or else their measured size allows one."""
+        n_bytes = self.n_trees * largest_tree_bytes(self.max_depth)
+        if self.by or n_bytes > joins.BROADCAST_BYTES:
+            n_bytes = BYTES_PER_NODE * (self.trees.selectExpr("sum(size(rates))").first()[0] or 0)
+        if n_bytes > joins.BROADCAST_BYTES:
+            return None
+        trees = self.trees.select(self._member, "tree_no", *NODE_ARRAYS).toArrow()
+        return self.trees.sparkSession.sparkContext.broadcast(trees)
 
     def _card(self) -> DataFrame:
+        """The ``prediction`` for every ``cell_no``, a row-major position in `_card_shape`."""
         if self.stored_card is not None:
             return self.stored_card
-        n_tasks = min(self.trees.sparkSession.sparkContext.defaultParallelism, self.n_trees, 32)
         return (
             self.trees.select(*NODE_ARRAYS)
-            .repartition(n_tasks)
-            .mapInArrow(partial(_sum_leaf_rates, self._card_shape), "cell_no long, total double")
+            .coalesce(self.n_trees // TREES_PER_CARD_TASK or 1)
+            .mapInArrow(partial(sum_card_rates, self._card_shape), "cell_no long, total double")
             .groupBy("cell_no")
             .agg(F.expr(f"sum(total) / {self.n_trees} AS prediction"))
-            .selectExpr(*self._slots_of("cell_no"), "prediction")
         )
 
+    @property
+    def _card_shape(self) -> list[int]:
+        """Each feature's levels, and a last place for any unseen one."""
+        return [count + 1 for count in self.encoder.level_counts.values()]
+
+    def _card_axes(self) -> Iterator[tuple[str, int, int, int]]:
+        """Slot column, first slot, size and stride of each feature on the card."""
+        shape = self._card_shape
+        for axis, (name, first) in enumerate(self.encoder.first_slots.items()):
+            yield slot_column(name), first, shape[axis], math.prod(shape[axis + 1 :])
 
-def _sum_leaf_rates(
-    shape: list[int], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add up, for every cell of the card, the leaf rates of a share of the trees.
+    def _cell_no(self) -> Column:
+        terms = (
+            f"{stride}L * if({slot} = {UNSEEN}, {size - 1}, {slot} - {first})"
+            for slot, first, size, stride in self._card_axes()
+        )
+        return F.expr(" + ".join(terms))
 
-    No cell is walked. A node's off side fills the node's whole region of the card, and its on
-    side then overwrites the slice of one level, so the work is about one write per leaf.
-    """
-    places = [(axis, place) for axis, size in enumerate(shape) for place in range(size - 1)]
-    any_level = slice(None)
-    total, leaf_rates = np.zeros(shape), np.empty(shape)
-    for batch in batches:
-        for tree in zip(*batch.columns, strict=True):
-            slots, off, on, rates = (array.values.to_numpy().tolist() for array in tree)
-            waiting = [(0, (any_level,) * len(shape))]
-            while waiting:
-                node, region = waiting.pop()
-                if slots[node] == LEAF:
-                    leaf_rates[region] = rates[node]
-                    continue
-                axis, place = places[slots[node]]
-                if region[axis] in (any_level, place):
-                    waiting.append((on[node], (*region[:axis], place, *region[axis + 1 :])))
-                waiting.append((off[node], region))
-            total += leaf_rates
-    yield pa.record_batch({"cell_no": np.arange(total.size), "total": total.ravel()})
+    def _slots_of(self, cell_no: str) -> Iterator[str]:
+        for slot, first, size, stride in self._card_axes():
+            place = f"int({cell_no} DIV {stride} % {size})"
+            yield f"if({place} = {size - 1}, {UNSEEN}, {first} + {place}) AS {slot}"

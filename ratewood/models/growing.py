@@ -22,12 +22,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ratewood.models.batches import in_chunks, run_starts, stacked
+from ratewood.models.batches import arrow_schema, in_chunks, run_starts, stacked
 from ratewood.models.bootstrap import Resampler
-from ratewood.models.forest import BYTES_PER_NODE, TREE_DDL
+from ratewood.models.forest import TREE_DDL, largest_tree_bytes
 from ratewood.models.splitting import (
     Histogram,
     Layout,
@@ -54,7 +52,6 @@ class Growth:
     """What the tasks need to know about the trees to grow."""
 
     layout: Layout
-    slot_columns: Sequence[str]
     memberships: Sequence[Sequence[int]]
     n_trees: int
     max_depth: int
@@ -73,10 +70,6 @@ class Growth:
                 yield chunk, np.outer(copies, np.ones(self.n_trees))
 
 
-def _arrow_schema() -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(GROWN_DDL))
-
-
 def grow_by_tree(samples: DataFrame, growth: Growth, n_cells: int) -> DataFrame:
     """Grow whole trees side by side from per-cell sums.
 
@@ -87,12 +80,12 @@ def grow_by_tree(samples: DataFrame, growth: Growth, n_cells: int) -> DataFrame:
     cores = samples.sparkSession.sparkContext.defaultParallelism
     needed = math.ceil(n_cells * growth.n_trees * 16 / TASK_BYTES)
     blocks = np.array_split(np.arange(growth.n_trees), min(growth.n_trees, max(cores, needed)))
-    cell = ["segment", *growth.slot_columns, "part"]
+    cell = ["segment", *growth.layout.slot_columns, "part"]
     ddl = ", ".join([*(f"{name} long" for name in [*cell, "draw_key", "block"]), "sums binary"])
     resampled = samples.sortWithinPartitions(*cell, "draw_key").mapInArrow(
         partial(_sum_resamples, growth, cell, blocks), ddl
     )
-    n_tasks, schema = max(cores, len(blocks)), _arrow_schema()
+    n_tasks, schema = max(cores, len(blocks)), arrow_schema(GROWN_DDL)
     return (
         resampled.selectExpr("*", f"int((segment * {len(blocks)} + block) % {n_tasks}) AS task")
         .repartitionById(n_tasks, "task")
@@ -130,9 +123,9 @@ def _grow_block(
 ) -> pa.Table:
     """Grow one block of trees, for every member, from the sums of one segment."""
     # Adding in a fixed order keeps the trees the same to the last bit.
-    table = table.sort_by([(n, "ascending") for n in (*growth.slot_columns, "part", "draw_key")])
+    table = table.sort_by([(n, "ascending") for n in (*growth.layout.slot_columns, "part", "draw_key")])
     segment, tree_numbers = table["segment"][0].as_py(), blocks[table["block"][0].as_py()]
-    all_slots = stacked(table, growth.slot_columns)
+    all_slots = stacked(table, growth.layout.slot_columns)
     all_sums = np.frombuffer(b"".join(table["sums"].to_numpy())).reshape(table.num_rows, 2, -1)
     trees = []
     for member, parts in enumerate(growth.memberships):
@@ -165,7 +158,7 @@ def grow_by_level(samples: DataFrame, growth: Growth, segment: int) -> DataFrame
     splits, stay within the broadcast limit.
     """
     spark = samples.sparkSession
-    group_size = max(joins.BROADCAST_BYTES // (BYTES_PER_NODE << (growth.max_depth + 1)), 1)
+    group_size = max(joins.BROADCAST_BYTES // largest_tree_bytes(growth.max_depth), 1)
     grown = []
     for member, parts in enumerate(growth.memberships):
         own = samples.where((F.col("segment") == segment) & F.col("part").isin(*parts))
@@ -176,7 +169,7 @@ def grow_by_level(samples: DataFrame, growth: Growth, segment: int) -> DataFrame
                 for tree_no, levels in _grow_group(own, growth, group).items()
                 if levels
             ]
-            table = pa.Table.from_pylist(trees, _arrow_schema())
+            table = pa.Table.from_pylist(trees, arrow_schema(GROWN_DDL))
             grown.append(checkpoint(spark.createDataFrame(table, GROWN_DDL)))
     return reduce(DataFrame.union, grown)
 
@@ -215,7 +208,7 @@ def _node_histograms(
 ) -> Iterator[pa.RecordBatch]:
     """Route samples to the open nodes of each tree, and sum them per node and slot."""
     for chunk, counts in growth.drawn_chunks(batches, _DRAWS_PER_HISTOGRAM_CHUNK):
-        slots = stacked(chunk, growth.slot_columns)
+        slots = stacked(chunk, growth.layout.slot_columns)
         exposure, claims = chunk["exposure"].to_numpy(), chunk["claims"].to_numpy()
         for tree_no, levels in trees.value.items():
             drawn = np.ascontiguousarray(counts[:, tree_no])

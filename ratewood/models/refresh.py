@@ -1,45 +1,56 @@
 """New leaf rates for an existing forest, as a cheap alternative to growing new trees."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewood.functions.metrics import label_totals
 from ratewood.models.forest import Forest
 from ratewood.models.splitting import LEAF
+from ratewood.models.walking import Walk
 from ratewood.operators.cells import VOLUMES, sums
 from ratewood.operators.prepare import usable_rows
 from ratewood.schema import MOTOR, RateSpec
 
 
+def _leaf_ids(walk: Walk) -> dict[str, np.ndarray]:
+    """Tree and node number of each leaf reached, in the two halves of one integer."""
+    return {"leaf_ids": (walk.tree_numbers.astype(np.int64) << 32) + walk.leaf_numbers()}
+
+
 def observed_leaf_rates(rows: DataFrame, forest: Forest, spec: RateSpec = MOTOR) -> DataFrame:
     """For every leaf, the usable rows with known levels that reach it, and old and new rate.
 
     A leaf that no row reaches keeps its rate.
     """
+    if forest.by:
+        raise ValueError("leaves are refreshed one forest at a time")
     totals = usable_rows(rows, spec).groupBy(*forest.encoder.features).agg(*label_totals(spec))
-    reached = forest.leaves(forest.encoder.known_rows(totals))
-    observed = reached.groupBy(*forest.by, "tree_no", "node_no").agg(*sums(*VOLUMES))
-    nodes = forest.trees.selectExpr("*", "posexplode(slots) AS (node_no, slot)")
+    observed = (
+        forest.walk_cells(forest.encoder.known_rows(totals), _leaf_ids, "leaf_ids array<bigint>")
+        .select(F.explode_outer("leaf_ids").alias("leaf_id"), *VOLUMES)
+        .groupBy("leaf_id")
+        .agg(*sums(*VOLUMES))
+    )
     return (
-        nodes.where(F.col("slot") == LEAF)
-        .selectExpr(*forest.by, "tree_no", "node_no", "rates[node_no] AS old_rate")
-        .join(observed, [*forest.by, "tree_no", "node_no"], "left")
+        forest.trees.selectExpr("tree_no", "posexplode(arrays_zip(slots, rates)) AS (node_no, node)")
+        .where(F.col("node.slots") == LEAF)
+        .withColumn("leaf_id", F.expr("shiftleft(bigint(tree_no), 32) + node_no"))
+        .join(observed, "leaf_id", "left")
         .selectExpr(
-            *forest.by,
             "tree_no",
             "node_no",
             "coalesce(n_rows, 0) AS n_rows",
             "coalesce(exposure, 0) AS exposure",
-            "old_rate",
-            "coalesce(claims / exposure, old_rate) AS new_rate",
+            "node.rates AS old_rate",
+            "coalesce(claims / exposure, node.rates) AS new_rate",
         )
     )
 
 
 def with_leaf_rates(forest: Forest, leaf_rates: DataFrame) -> Forest:
     """The same splits with the ``new_rate`` of each leaf. Inner nodes keep their rates."""
-    tree = [*forest.by, "tree_no"]
     rate_by_node = F.expr("map_from_entries(collect_list(struct(node_no, new_rate))) AS new_rates")
     refreshed = F.expr("transform(rates, (rate, node_no) -> coalesce(new_rates[node_no], rate))")
-    trees = forest.trees.join(leaf_rates.groupBy(*tree).agg(rate_by_node), tree, "left")
+    trees = forest.trees.join(leaf_rates.groupBy("tree_no").agg(rate_by_node), "tree_no", "left")
     return forest.with_trees(trees.withColumn("rates", refreshed).drop("new_rates"))

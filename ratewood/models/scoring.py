@@ -1,6 +1,6 @@
 """Answers for rows, requests and messages, where one that cannot be scored fails only itself."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from ratewood.models.encoder import UNSEEN, slot_column
 from ratewood.models.forest import Forest
 from ratewood.operators.prepare import has_exposure
 from ratewood.schema import RECORD_KEYS
-from ratewood.sources.messages import UNREADABLE
+from ratewood.sources.messages import UNREADABLE, parse_records
 
 _STATUS = "if(prediction IS NULL, 'unseen_level', 'ok')"
 
@@ -108,3 +108,9 @@ def score_messages(parsed: DataFrame, forest: Forest) -> DataFrame:
             "if(status = 'ok', prediction, NULL) AS prediction",
         )
     )
+
+
+def score_records(records: Sequence[Mapping[str, object]], forest: Forest) -> DataFrame:
+    """`score_messages` for a caller's own few records, numbered in the order given."""
+    parsed = parse_records(forest.trees.sparkSession, records)
+    return score_messages(parsed, forest).drop("message_id")

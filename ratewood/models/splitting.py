@@ -20,6 +20,7 @@ LEAF = -1
 class Layout(NamedTuple):
     """Where each feature's slots begin. Features after the categorical ones are ordered bins."""
 
+    slot_columns: Sequence[str]
     first_slots: np.ndarray
     width: int
     n_categorical: int
@@ -27,6 +28,12 @@ class Layout(NamedTuple):
     def feature_of(self, slots: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first_slots, slots, side="right") - 1
 
+    def sets(self, held: np.ndarray, tested: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """Whether rows that hold one slot of a feature set another. A bin sets all lower bins."""
+        if self.n_categorical == len(self.first_slots):
+            return held == tested
+        return (held == tested) | ((feature >= self.n_categorical) & (held > tested))
+
 
 class Points(NamedTuple):
     """Drawn cells of one tree: their node within its current level, slots and positive weights."""
@@ -120,7 +127,7 @@ def descend(points: Points, node_slots: np.ndarray, layout: Layout) -> Points:
         points = Points(*(values.take(moving, axis=-1) for values in points))
     tested, feature = node_slots[points.node], layout.feature_of(node_slots)[points.node]
     held = points.slots.take(feature * feature.size + np.arange(feature.size))
-    is_on = (held == tested) | ((feature >= layout.n_categorical) & (held > tested))
+    is_on = layout.sets(held, tested, feature)
     return points._replace(node=2 * (np.cumsum(splits) - 1)[points.node] + is_on)
 
 

@@ -71,13 +71,13 @@ class ModelFolder:
     def load(self, name: str) -> Forest:
         path, about = self._find(name, "forest")
         levels = about["levels"] or self.spark.read.parquet(f"{path}/levels")
-        ddl = ", ".join([*(f"{column} int" for column in about["by"]), TREE_DDL])
+        ddl = f"{about['by']} int, {TREE_DDL}" if about["by"] else TREE_DDL
         return Forest(
             Encoder(about["level_counts"], levels, about["bin_edges"]),
             self.spark.read.schema(ddl).parquet(f"{path}/trees"),
             about["n_trees"],
             about["max_depth"],
-            tuple(about["by"]),
+            about["by"],
         )
 
     def load_all(self) -> dict[str, Forest]:

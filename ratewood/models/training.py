@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,6 @@ from ratewood.models.bootstrap import to_samples, to_single_samples
 from ratewood.models.encoder import Encoder, fit_bin_edges, slot_column
 from ratewood.models.forest import Forest
 from ratewood.models.growing import Growth, grow_by_level, grow_by_tree
-from ratewood.models.splitting import Layout
 from ratewood.operators.cells import cell_totals
 from ratewood.operators.prepare import require_columns, usable_rows
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
@@ -80,14 +78,14 @@ class TrainingSet:
     def fit_members(self, settings: ForestSettings, memberships: Sequence[Sequence[int]]) -> Forest:
         """Fit one forest per list of parts, told apart by ``member``, from one pass over the rows."""
         trees = self._grow(settings, memberships).drop("segment")
-        return Forest(self.encoder, trees, settings.n_trees, settings.max_depth, by=("member",))
+        return Forest(self.encoder, trees, settings.n_trees, settings.max_depth, by="member")
 
     def fit_per_level(self, settings: ForestSettings, feature: str) -> Forest:
         """Fit a forest for every level of a feature, each on that level's rows alone."""
         key = slot_column(feature)
         trees = self._grow(settings, [[0]], segment=key).drop("member")
         trees = trees.withColumnRenamed("segment", key)
-        return Forest(self.encoder, trees, settings.n_trees, settings.max_depth, by=(key,))
+        return Forest(self.encoder, trees, settings.n_trees, settings.max_depth, by=key)
 
     def _grow(
         self,
@@ -98,15 +96,13 @@ class TrainingSet:
     ) -> DataFrame:
         """Grow each segment tree by tree if its cells fit a task, and otherwise level by level."""
         encoder = self.encoder
-        first_slots = np.array(list(encoder.first_slots.values()))
-        layout = Layout(first_slots, encoder.width, len(encoder.categorical))
         sizes = (settings.n_trees, settings.max_depth, settings.bootstrap)
-        growth = Growth(layout, encoder.slot_columns, memberships, *sizes)
+        growth = Growth(encoder.layout, memberships, *sizes)
         cell = [f"{segment} AS segment", "part", *encoder.slot_columns]
         samples = encoder.encode(self._samples(settings, by_row)).selectExpr(
             *cell, "double(claims) AS claims", "double(exposure) AS exposure", "copies", "draw_key"
         )
-        cells = replace(encoder, bin_edges={}).encode(self.cells).selectExpr("*", cell[0])
+        cells = encoder.without_numbers().encode(self.cells).selectExpr("*", cell[0])
         n_cells, n_rows, largest_cell = cells.selectExpr(
             "count(*)", "coalesce(sum(n_rows), 0)", "coalesce(max(n_rows), 0)"
         ).first()

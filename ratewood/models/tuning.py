@@ -8,13 +8,16 @@ is read off it. The forest on all folds grows alongside, and cutting it to size
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewood.functions.metrics import label_totals, r2_of_totals
+from ratewood.functions.values import literal_array
 from ratewood.models.forest import Forest
 from ratewood.models.splitting import LEAF
 from ratewood.models.training import ForestSettings, TrainingSet
+from ratewood.models.walking import Walk
 from ratewood.operators.cells import sums
 from ratewood.operators.splits import N_FOLDS
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
@@ -56,17 +59,21 @@ def other_folds(n_folds: int) -> list[list[int]]:
 def cut_predictions(
     forest: Forest, cells: DataFrame, candidates: list[tuple[int, int]]
 ) -> DataFrame:
-    """Repeat distinct encoded cells with ``max_depth``, ``n_trees`` and ``prediction`` per cut."""
-    cuts = [
-        F.struct(
-            F.expr(f"{depth} AS max_depth"),
-            F.expr(f"{size} AS n_trees"),
-            forest.cut_prediction(size, depth).alias("prediction"),
-        )
-        for depth, size in candidates
-    ]
-    summary = forest.summarise(cells, F.array(*cuts).alias("cuts"))
-    return summary.select(*cells.columns, F.inline("cuts"))
+    """Repeat encoded cells with ``max_depth``, ``n_trees`` and ``prediction`` for each cut."""
+
+    def mean_rates(walk: Walk) -> dict[str, np.ndarray]:
+        rates = {depth: walk.rates(depth) for depth in {depth for depth, _ in candidates}}
+        means = [rates[depth][:, :size].mean(axis=1) for depth, size in candidates]
+        return {"predictions": np.column_stack(means)}
+
+    walked = forest.walk_cells(cells, mean_rates, "predictions array<double>")
+    depths, sizes = (literal_array(values, "int") for values in zip(*candidates, strict=True))
+    return (
+        walked.selectExpr(*cells.columns, "posexplode_outer(predictions) AS (cut, prediction)")
+        .where("cut IS NOT NULL")
+        .withColumns({"max_depth": depths[F.col("cut")], "n_trees": sizes[F.col("cut")]})
+        .drop("cut")
+    )
 
 
 def search_grid(
@@ -92,8 +99,7 @@ def search_grid(
     forests = training.fit_members(largest, [*other_folds(n_folds), range(n_folds)])
     scores = _fold_scores(training, forests, grid, n_folds)
     winner = scores.where("is_best").first()
-    whole = forests.trees.where(F.col("member") == n_folds).drop("member")
-    return Search(scores, _cut(forests.with_trees(whole, by=()), winner.n_trees, winner.max_depth))
+    return Search(scores, _cut(forests.member(n_folds), winner.n_trees, winner.max_depth))
 
 
 def search_tree_depth(

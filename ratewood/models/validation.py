@@ -1,10 +1,9 @@
 """Predictions and scores from models that never saw the rows that they are judged on."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +12,11 @@ from ratewood.functions.values import literal_array, quoted
 from ratewood.models.bootstrap import Resampler, to_single_samples
 from ratewood.models.training import DEFAULT_FOREST, ForestSettings, TrainingSet
 from ratewood.models.tuning import other_folds
+from ratewood.models.walking import Walk
 from ratewood.operators.cells import by_level, cell_totals, sums
 from ratewood.operators.splits import N_FOLDS, Holdout, share_of
 from ratewood.schema import MOTOR, RateSpec
-from ratewood.workspace import checkpoint
+from ratewood.workspace import checkpoint, spread
 
 LEARNING_SHARES = (0.05, 0.1, 0.2, 0.4, 0.7, 1.0)
 
@@ -58,8 +58,7 @@ def out_of_bag_predictions(
 ) -> DataFrame:
     """Predict each usable row from just the trees that never drew it.
 
-    Draws are recomputed from the row's key instead of being stored, and each cell goes down the
-    trees once.
+    Draws are recomputed from the row's key, so they are neither stored nor joined.
 
     Returns:
         The key, ``label``, ``weight``, ``oob_trees`` and ``prediction``, null without such trees.
@@ -68,27 +67,23 @@ def out_of_bag_predictions(
         raise ValueError("without resampling no row is out of bag")
     training = TrainingSet.of(rows, spec)
     forest = training.fit(settings, by_row=True)
-    n_trees, tree_numbers = settings.n_trees, forest.tree_numbers
-
-    @F.arrow_udf("array<int>")
-    def undrawn_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        resampler = Resampler(n_trees)
-        for draw_keys in batches:
-            keys = draw_keys.to_numpy()
-            undrawn = (resampler.draw(keys, np.ones_like(keys)) == 0)[:, tree_numbers]
-            offsets = np.concatenate(([0], undrawn.sum(axis=1).cumsum())).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.nonzero(undrawn)[1].astype(np.int32))
-
-    samples = to_single_samples(training.rows, [spec.key, *spec.features], spec, settings.seed)
-    rates_in_order = F.expr("sort_array(collect_list(struct(tree_no, rate))).rate AS tree_rates")
-    encoded = forest.encoder.encode(samples).withColumn("undrawn", undrawn_trees("draw_key"))
-    total = "aggregate(undrawn, 0D, (total, tree) -> total + tree_rates[tree])"
-    return forest.with_tree_summary(encoded, rates_in_order).selectExpr(
+    resampler = Resampler(settings.n_trees)
+
+    def undrawn_rates(walk: Walk) -> dict[str, np.ndarray]:
+        keys = walk.rows["draw_key"].to_numpy()
+        undrawn = (resampler.draw(keys, np.ones_like(keys)) == 0)[:, walk.tree_numbers]
+        return {"oob_trees": undrawn.sum(axis=1), "total": (walk.rates() * undrawn).sum(axis=1)}
+
+    columns = [spec.key, *spec.features]
+    samples = to_single_samples(spread(training.rows), columns, spec, settings.seed)
+    encoded = forest.encoder.encode(samples)
+    walked = forest.walk(encoded, undrawn_rates, "oob_trees int, total double", ["draw_key"])
+    return walked.selectExpr(
         spec.key,
         "claims / exposure AS label",
         "exposure AS weight",
-        "size(undrawn) AS oob_trees",
-        f"try_divide({total}, size(undrawn)) AS prediction",
+        "oob_trees",
+        "try_divide(total, oob_trees) AS prediction",
     )
 
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,8 @@ def vector_levels(encoder: PipelineModel) -> list[list[str | None]]:
 
 def assemble_vectors(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
     """Add one ``features`` vector per row, with the vocabulary of these rows."""
+    if rows.isEmpty():
+        return rows.withColumn("features", F.lit(None).cast(VectorUDT()))
     return vector_encoder(spec).fit(rows).transform(rows).select(*rows.columns, "features")
 
 

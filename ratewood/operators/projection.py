@@ -1,0 +1,28 @@
+"""Projections whose expressions are too large to be left to the optimizer and the compiler."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+
+_COLUMNS_PER_STEP = 2
+
+
+def fence(rows: DataFrame) -> DataFrame:
+    """Have the columns so far computed once, in a generated method of their own.
+
+    Pushing a later filter down would copy the definition of every column that it uses. Through a
+    chain of dependent columns those copies multiply, and each is evaluated separately.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def with_large_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` in fenced steps.
+
+    The JVM never compiles a method of over 8,000 bytes, which a few number parsers exceed.
+    Interpreted, they run three to four times slower.
+    """
+    pending = list(columns.items())
+    for start in range(0, len(pending), _COLUMNS_PER_STEP):
+        rows = fence(rows).withColumns(dict(pending[start : start + _COLUMNS_PER_STEP]))
+    return fence(rows)

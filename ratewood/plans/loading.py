@@ -89,9 +89,12 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _embedded_database(spark: SparkSession) -> str:
-    if not runs_on_one_machine(spark):
+    folder = scratch_path(spark, "database")
+    if not runs_on_one_machine(spark) or not folder.startswith("file:"):
         raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
-    return "jdbc:derby:memory:ratewood;create=true"
+    folder = folder.removeprefix("file:")
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
+    return f"jdbc:derby:{folder};create=true"
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewood.functions.metrics import r2
 from ratewood.jobs import build, ingest, score
-from ratewood.models import mllib, poisson, refresh, scoring, tuning, validation
+from ratewood.models import mllib, poisson, refresh, scoring, segments, tuning, validation
 from ratewood.models.forest import Forest
 from ratewood.models.training import ForestSettings, TrainingSet
 from ratewood.models.vectors import vector_encoder
@@ -51,14 +51,7 @@ def regional_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_single_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment the portfolio with one greedy tree, and describe the leaf of every cell."""
-    training = TrainingSet.of(Dataset(spark, data_dir).policies())
-    tree = training.fit(ForestSettings.single_tree(max_depth=6))
-    placed = tree.leaves(tree.encoder.encode(training.cells))
-    placed = checkpoint(placed.select(*CATEGORICAL_FEATURES, "n_rows", "node_no", "depth", "rate"))
-    leaf_sizes = placed.groupBy("node_no").agg(F.sum("n_rows").alias("leaf_rows"))
-    return placed.join(leaf_sizes, "node_no").selectExpr(
-        *CATEGORICAL_FEATURES, "depth AS leaf_depth", "leaf_rows", "rate AS prediction"
-    )
+    return segments.segment_portfolio(Dataset(spark, data_dir).policies())
 
 
 def tree_depth_cv(spark: SparkSession, data_dir: str) -> DataFrame:

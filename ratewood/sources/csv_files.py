@@ -13,9 +13,10 @@ from ratewood.functions.csv_fields import field_text, header_names, split_fields
 from ratewood.functions.numbers import parse_as, parse_double, parse_plain_integer
 from ratewood.functions.values import literal_array, quoted
 from ratewood.operators.joins import broadcast_if_small
+from ratewood.operators.projection import with_large_columns
 from ratewood.schema import POLICY_SCHEMA
 from ratewood.sources import files
-from ratewood.workspace import checkpoint, fence
+from ratewood.workspace import checkpoint, spread
 
 REJECTION_COLUMNS = ("reason", "bad_column", "line")
 
@@ -71,7 +72,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank lines after the header, with their ``fields`` and their file's layout."""
     return (
-        lines.join(broadcast_if_small(layouts), "file_name")
+        spread(lines)
+        .join(broadcast_if_small(layouts), "file_name")
         .selectExpr("*", f"{_WITHOUT_RETURN} AS text")
         .where("line_no > header_no AND trim(text) != ''")
         .withColumn("fields", split_fields("text"))
@@ -101,36 +103,30 @@ def parse_lines(lines: DataFrame, schema: StructType = POLICY_SCHEMA) -> DataFra
         )
         .selectExpr("*", "coalesce(array_min(places) >= 0, false) AS complete")
     )
-    numbers = range(len(schema))
-    texts = {f"text_{no}": field_text(f"get(fields, places[{no}])") for no in numbers}
-    values = {f"value_{no}": parse_as(f"text_{no}", schema[no].dataType) for no in numbers}
-    refusals = " ".join(
-        f"WHEN text_{no} IS NOT NULL AND value_{no} IS NULL THEN {no}" for no in numbers
-    )
-    judged = (
-        _data_lines(lines, layouts)
-        .withColumns(texts)
-        .withColumns(values)
-        .selectExpr("*", f"CASE {refusals} END AS refused")
-        .selectExpr(
-            "*",
-            """CASE
-                WHEN NOT complete THEN 'bad_header'
-                WHEN fields IS NULL THEN 'broken_quoting'
-                WHEN size(fields) > width THEN 'surplus_fields'
-                WHEN refused IS NOT NULL THEN 'bad_number'
-            END AS reason""",
-        )
-    )
-    parsed = judged.select(
+    texts = [field_text(f"get(fields, places[{no}])").alias(f"text_{no}") for no in range(len(schema))]
+    flaw = """CASE
+        WHEN NOT complete THEN 'bad_header'
+        WHEN fields IS NULL THEN 'broken_quoting'
+        WHEN size(fields) > width THEN 'surplus_fields'
+    END AS flaw"""
+    split = _data_lines(lines, layouts).select("file_name", "line_no", "line", F.expr(flaw), *texts)
+    numeric = [no for no, field in enumerate(schema) if field.dataType != StringType()]
+    values = {f"value_{no}": parse_as(f"text_{no}", schema[no].dataType) for no in numeric}
+    refusals = [f"if(isnotnull(text_{no}) AND isnull(value_{no}), {no}, NULL)" for no in numeric]
+    refused = F.expr(f"coalesce({', '.join([*refusals, 'int(NULL)'])})")
+    declared = [
+        F.expr(f"{'value' if no in numeric else 'text'}_{no} AS {quoted(field.name)}")
+        for no, field in enumerate(schema)
+    ]
+    typed = with_large_columns(split, values).withColumn("refused", refused)
+    return typed.select(
         "file_name",
         "line_no",
-        *(F.expr(f"value_{no} AS {quoted(schema[no].name)}") for no in numbers),
-        "reason",
-        F.when(F.expr("reason = 'bad_number'"), wanted[F.col("refused")]).alias("bad_column"),
-        F.expr("if(reason IS NULL, NULL, line) AS line"),
+        *declared,
+        F.expr("if(flaw IS NULL AND refused IS NOT NULL, 'bad_number', flaw) AS reason"),
+        F.when(F.isnull("flaw"), wanted[F.col("refused")]).alias("bad_column"),
+        F.expr("if(flaw IS NULL AND refused IS NULL, NULL, line) AS line"),
     )
-    return fence(parsed)
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

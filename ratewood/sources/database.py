@@ -6,8 +6,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StringType
+from pyspark.sql.types import DoubleType, IntegralType
 
 from ratewood.functions.values import finite_or_null, quoted
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ratewood.functions.numbers import parse_as
+from ratewood.operators.projection import fence, with_large_columns
 from ratewood.schema import MESSAGE_SCHEMA, RECORD_KEYS, RECORD_SCHEMA
 from ratewood.workspace import small_table
 
@@ -47,18 +48,17 @@ def _split_records(messages: DataFrame) -> DataFrame:
 
 
 def _text_if_well_typed(key: str) -> Column:
-    kind = f"left(schema_of_variant(record.{key}), 7)"
     if RECORD_SCHEMA[key.lower()].dataType == StringType():
         accepted = "'STRING'"
     else:
         accepted = "'BIGINT', 'DECIMAL', 'DOUBLE'"
-    return F.expr(f"if({kind} IN ({accepted}), try_cast(record.{key} AS STRING), NULL)")
+    return F.expr(f"if({key}_kind IN ({accepted}), try_cast(record.{key} AS STRING), NULL)")
 
 
 def _keys_where(test: str) -> Column:
     """The record keys that pass a test written in terms of ``{key}`` and its ``{column}``."""
-    hits = (f"if({test.format(key=k, column=k.lower())}, array('{k}'), array())" for k in RECORD_KEYS)
-    return F.expr(f"concat({', '.join(hits)})")
+    hits = (f"if({test.format(key=key, column=key.lower())}, '{key}', NULL)" for key in RECORD_KEYS)
+    return F.expr(f"array_compact(array({', '.join(hits)}))")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -72,21 +72,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         ``absent`` and ``mistyped``. A payload that cannot be read gives one row, with
         ``record_no`` `UNREADABLE` and the text in ``payload``.
     """
-    texts = {f"{key.lower()}_text": _text_if_well_typed(key) for key in RECORD_KEYS}
-    values = {f.name: parse_as(f"{f.name}_text", f.dataType) for f in RECORD_SCHEMA}
-    refused = "{column} IS NULL AND record.{key} IS NOT NULL AND NOT is_variant_null(record.{key})"
-    return (
-        _split_records(messages)
-        .withColumns(texts)
-        .withColumns(values)
-        .select(
-            "message_id",
-            "record_no",
-            *RECORD_SCHEMA.names,
-            _keys_where("record.{key} IS NULL").alias("absent"),
-            _keys_where(refused).alias("mistyped"),
-            "payload",
-        )
+    kinds = (f"left(schema_of_variant(record.{key}), 7) AS {key}_kind" for key in RECORD_KEYS)
+    records = fence(_split_records(messages).selectExpr("*", *kinds))
+    texts = records.withColumns({key.lower(): _text_if_well_typed(key) for key in RECORD_KEYS})
+    numeric = [field for field in RECORD_SCHEMA if field.dataType != StringType()]
+    numbers = {field.name: parse_as(field.name, field.dataType) for field in numeric}
+    return with_large_columns(texts.drop("record"), numbers).select(
+        "message_id",
+        "record_no",
+        *RECORD_SCHEMA.names,
+        _keys_where("{key}_kind IS NULL").alias("absent"),
+        _keys_where("{column} IS NULL AND {key}_kind != 'VOID'").alias("mistyped"),
+        "payload",
     )
 
 
@@ -101,7 +98,7 @@ def unreadable_payloads(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record_no") == UNREADABLE).select("message_id", "payload")
 
 
-def records_table(spark: SparkSession, records: Sequence[Mapping[str, object]]) -> DataFrame:
-    """A caller's own records, such as ``{"Area": "D", ...}``, typed like those of a message."""
-    message = small_table(spark, [(0, json.dumps(list(records), allow_nan=False))], MESSAGE_SCHEMA)
-    return typed_records(parse_messages(message)).drop("message_id")
+def parse_records(spark: SparkSession, records: Sequence[Mapping[str, object]]) -> DataFrame:
+    """`parse_messages` for a caller's own few records, such as ``{"Area": "D", ...}``."""
+    message = small_table(spark, [(0, json.dumps(records, allow_nan=False))], MESSAGE_SCHEMA)
+    return parse_messages(message)

@@ -47,13 +47,10 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def fence(rows: DataFrame) -> DataFrame:
-    """Keep later filters from being pushed into the columns computed so far.
-
-    Pushing a filter down copies the definition of every column that it uses. Through a chain of
-    dependent columns those copies multiply, and each is evaluated on its own.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a scan that has too few splits to occupy the cores, before heavy work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def task_count(spark: SparkSession) -> int:

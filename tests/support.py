@@ -1,8 +1,10 @@
 """Ways to build small inputs and to compare results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratewood.schema import STORED_POLICY_SCHEMA
+from ratewood.sources import files
 from ratewood.workspace import small_table
 
 ORDINARY_VALUES = {
@@ -88,3 +91,22 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stop_before_publishing(location: str, *, after: bool = False) -> Iterator[None]:
+    """Stop a job whose data is written under a location, just before or after it is published."""
+    write_text = files.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if after or not path.startswith(location):
+            write_text(spark, path, text)
+        if path.startswith(location):
+            raise Stopped
+
+    with mock.patch.object(files, "write_text", write_or_stop):
+        yield

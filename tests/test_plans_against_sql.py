@@ -87,3 +87,8 @@ def test_on_the_sample_tables(spark, small_data, query):
 @each_query
 def test_on_odd_and_skewed_tables(spark, odd_data, query):
     assert_matches_sql(query(spark, odd_data), STATEMENTS[query], odd_data)
+
+
+@each_query
+def test_on_empty_tables(spark, empty_data, query):
+    assert_matches_sql(query(spark, empty_data), STATEMENTS[query], empty_data)
