@@ -45,17 +45,14 @@ def split_fields(line: str) -> Column:
     )
 
 
-def _unquoted(field: str) -> str:
-    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {inside}, {field})"""
+def unquoted(field: Column) -> Column:
+    """A field without its enclosing quotes, and with doubled quotes made single."""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    text = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
-def header_names(fields: str) -> Column:
-    """The column names in a split header line."""
-    return F.expr(f"transform({fields}, field -> {_unquoted('field')})")
-
-
-def field_text(field: str) -> Column:
-    """A field without its quotes; null if it spells a missing value."""
-    spellings = ", ".join(f"'{token}', '\"{token}\"'" for token in NULL_TOKENS)
-    return F.expr(f"if({field} IN ({spellings}), NULL, {_unquoted(field)})")
+def field_text(field: Column) -> Column:
+    """The `unquoted` field; null if it spells a missing value."""
+    spellings = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
+    return F.when(~field.isin(spellings), unquoted(field))

@@ -1,50 +1,45 @@
 """Strict parsing of numbers from text.
 
 Spark's casts accept too much (``Infinity``, ``1f``, tabs) and too little (``1e+05`` as an
-integer). Each function takes the name of a text column and gives null for anything it refuses.
+integer). Each function here gives null for any text that it refuses.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType
 
-_NUMBER = r"r'^ *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z'"
-_PLAIN_INTEGER = r"r'^ *+[+-]?[0-9]++ *+\z'"
+_NUMBER = r"^ *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
+_PLAIN_INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
+_INTEGER_AND_ZEROS = r"^ *+[+-]?[0-9]++\.?0*+ *+\z"
 
 
-def parse_double(text: str) -> Column:
+def parse_double(text: Column) -> Column:
     """A finite decimal or scientific literal, with optional sign and surrounding spaces."""
-    return F.expr(
-        f"if({text} RLIKE {_NUMBER} AND abs(double({text})) < double('inf'), double({text}), NULL)"
-    )
+    value = text.cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
 
 
-def parse_plain_integer(text: str) -> Column:
+def parse_plain_integer(text: Column) -> Column:
     """An integer that is written without point or exponent and fits 64 bits."""
-    return F.expr(f"if({text} RLIKE {_PLAIN_INTEGER}, try_cast({text} AS BIGINT), NULL)")
+    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
 
 
-def parse_bigint(text: str) -> Column:
+def parse_bigint(text: Column) -> Column:
     """Any number that is exactly whole and fits 64 bits, such as ``7``, ``1.0`` or ``1e+05``."""
-    digits = f"replace(regexp_extract({text}, '([0-9.]+)'), '.')"
-    significant = f"trim(TRAILING '0' FROM {digits})"
-    decimals = f"length(regexp_extract({text}, '[.]([0-9]*)'))"
-    exponent = f"double(coalesce(regexp_substr({text}, '(?<=[eE])[+-]?[0-9]+'), '0'))"
-    is_whole = f"{exponent} + length({digits}) - length({significant}) >= {decimals}"
-    return F.expr(
-        f"""CASE
-            WHEN {text} RLIKE {_PLAIN_INTEGER} THEN try_cast({text} AS BIGINT)
-            WHEN {text} IS NULL OR {text} NOT RLIKE {_NUMBER} THEN NULL
-            WHEN {significant} = '' THEN 0
-            WHEN abs(double({text})) < 1e19 AND {is_whole}
-                THEN try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)
-        END"""
+    digits = F.regexp_replace(text, "[eE].*|[^0-9]", "")
+    n_trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    n_decimals = F.length(F.regexp_extract(text, "[.]([0-9]*)", 1))
+    exponent = F.regexp_substr(text, F.lit("(?<=[eE])[+-]?[0-9]+")).cast("double")
+    is_whole = F.coalesce(exponent, F.lit(0)) + n_trailing_zeros >= n_decimals
+    is_in_range = F.abs(text.cast("double")) < 1e19
+    return (
+        F.when(text.rlike(_INTEGER_AND_ZEROS), F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(text.isNull() | ~text.rlike(_NUMBER), None)
+        .when(n_trailing_zeros == F.length(digits), 0)
+        .when(is_in_range & is_whole, text.try_cast("decimal(38, 0)").try_cast("bigint"))
     )
 
 
-def parse_as(text: str, data_type: DataType) -> Column:
-    """Parse text as one of the three types that a declared column can have."""
-    parsers = {LongType(): parse_bigint, DoubleType(): parse_double, StringType(): F.expr}
-    if data_type not in parsers:
-        raise TypeError(f"cannot parse text as {data_type.simpleString()}")
-    return parsers[data_type](text)
+NUMBER_PARSERS = {LongType(): parse_bigint, DoubleType(): parse_double}

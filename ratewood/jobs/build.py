@@ -109,10 +109,12 @@ def retrain(
 
     It is saved under ``new_name``; the rows carry ``old_prediction`` and ``new_prediction``.
     """
-    encoder = old.encoder
-    spec = RateSpec("idpol", categorical=tuple(encoder.categorical), numeric=tuple(encoder.bin_edges))
-    current = current_policies(policies, updates)
-    usable = screen(stage(current.select(spec.key, spec.claims, spec.exposure, *spec.features)))
+    categorical, numeric = tuple(old.encoder.categorical), tuple(old.encoder.bin_edges)
+    spec = RateSpec(key="idpol", categorical=categorical, numeric=numeric)
+    needed = (spec.key, spec.claims, spec.exposure, *spec.features)
+    unused = [name for name in POLICY_COLUMNS if name not in needed]
+    current = current_policies(policies.drop(*unused), updates.drop(*unused))
+    usable = screen(stage(current.select(*needed)))
     marked = Holdout(seed=seed).mark(usable.rows, spec.key)
     settings = ForestSettings(old.n_trees, old.max_depth, seed=seed)
     new = fit_forest(marked.where("NOT is_test"), settings, spec)

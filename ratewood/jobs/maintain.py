@@ -20,9 +20,10 @@ def upsert_policies(
 ) -> DataFrame:
     """Merge updates into a table with one current row per policy, and return that table.
 
-    The table starts as a copy of ``policies``. Each row remembers which version it is, so a late
-    or repeated update never displaces a newer one. The earlier table stays readable until the
-    merged one is complete. Rows without a policy number gather in ``quarantine``.
+    The first merge copies ``policies`` on the way, and later ones work on that copy. Each row
+    remembers which version it is, so a late or repeated update never displaces a newer one. The
+    earlier table stays readable until the merged one is complete. Rows without a policy number
+    gather in ``quarantine``.
     """
     versions = read_table(spark, updates, UPDATE_SCHEMA)
     stored = read_table(spark, policies, STORED_POLICY_SCHEMA)
@@ -30,13 +31,18 @@ def upsert_policies(
     arrived = history.all_versions(stored if is_first_merge else stored.limit(0), versions)
     _add_new_rows(history.unidentified(arrived), quarantine)
     if is_first_merge:
-        write_table(history.stored_policies(stored), merged_table)
-    current = read_table(spark, merged_table)
-    winners = history.winning_updates(current, versions)
+        write_table(history.current_policies(stored, versions), merged_table)
+    else:
+        _merge_into(merged_table, versions)
+    return read_table(spark, merged_table)
+
+
+def _merge_into(location: str, updates: DataFrame) -> None:
+    current = read_table(updates.sparkSession, location)
+    winners = history.winning_updates(current, updates)
     if not winners.isEmpty():
         merged = history.replace_rows(current, history.as_current(winners))
-        write_table(merged, merged_table, replace=True)
-    return read_table(spark, merged_table)
+        write_table(merged, location, replace=True)
 
 
 def _add_new_rows(rows: DataFrame, location: str) -> None:

@@ -31,6 +31,13 @@ def stacked(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return np.array([table[name].to_numpy() for name in columns], dtype=np.int64)
 
 
+def packed_rows(values: np.ndarray) -> pa.Array:
+    """The bytes of each row of a contiguous array, which Spark shuffles without decoding them."""
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * values[0].nbytes
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(values), buffers)
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """Positions at which a new run of equal keys begins. A 2-D array holds one key per column."""
     changed = np.atleast_2d(keys[..., 1:] != keys[..., :-1]).any(axis=0)

@@ -5,7 +5,8 @@ result depends on how rows are partitioned. Because n draws of Poisson(1) add up
 Poisson(n), identical rows are first collapsed into one *sample* with a number of ``copies``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,6 +17,10 @@ from ratewood.schema import RateSpec
 
 _TABULATED_COPIES = 32
 _UNIFORM_VALUES = 1 << 16
+_LARGEST_TABULATED_COUNT = 127
+
+# Draws are made in pieces that stay in the processor's cache.
+_DRAWS_PER_PIECE = 1 << 15
 
 # Increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
@@ -41,19 +46,54 @@ class Resampler:
 
     def __init__(self, n_resamples: int) -> None:
         self.n_resamples = n_resamples
-        self._quantiles = None
 
     def draw(self, draw_keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """Counts of shape (samples, resamples). Further resamples never change earlier ones."""
-        if self._quantiles is None:
-            self._quantiles = np.concatenate([_quantiles(n) for n in range(_TABULATED_COPIES + 1)])
+        counts = np.empty((copies.size, self.n_resamples), order="F")
+        for piece in self._pieces(copies.size):
+            counts[piece] = self._draw_piece(draw_keys[piece], copies[piece])
+        return counts
+
+    def sum_runs(
+        self, draw_keys: np.ndarray, copies: np.ndarray, values: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """What each resample draws of some values, summed over runs of neighbouring samples.
+
+        Args:
+            values: Of shape (samples, values).
+            starts: Position of the first sample of each run.
+
+        Returns:
+            Sums of shape (runs, values, resamples).
+        """
+        run_numbers = np.repeat(np.arange(starts.size), np.diff(starts, append=copies.size))
+        totals = np.zeros((starts.size, values.shape[1], self.n_resamples))
+        for piece in self._pieces(copies.size):
+            runs = run_numbers[piece]
+            touched = totals[runs[0] : runs[-1] + 1]
+            by_run = np.zeros((*touched.shape[:2], runs.size))
+            by_run[runs - runs[0], :, np.arange(runs.size)] = values[piece]
+            counts = self._draw_piece(draw_keys[piece], copies[piece])
+            touched += (by_run.reshape(-1, runs.size) @ counts).reshape(touched.shape)
+        return totals
+
+    def _pieces(self, n_samples: int) -> Iterator[slice]:
+        step = min(_DRAWS_PER_PIECE // self.n_resamples + 1, 256)
+        return (slice(start, start + step) for start in range(0, n_samples, step))
+
+    def _draw_piece(self, draw_keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
         keys = draw_keys.view(np.uint64)
-        table_starts = np.minimum(copies, _TABULATED_COPIES) * _UNIFORM_VALUES
-        counts = self._quantiles.take(table_starts[:, None] + self._uniforms(keys)).astype(float)
+        places = self._uniforms(keys).astype(np.intp)
+        places += np.minimum(copies, _TABULATED_COPIES)[:, None] * _UNIFORM_VALUES
+        counts = self._count_tables.take(places).astype(float)
         for row in np.flatnonzero(copies > _TABULATED_COPIES):
             counts[row] = np.random.default_rng(keys[row]).poisson(copies[row], self.n_resamples)
         return counts
 
+    @cached_property
+    def _count_tables(self) -> np.ndarray:
+        return np.concatenate([_poisson_quantiles(mean) for mean in range(_TABULATED_COPIES + 1)])
+
     def _uniforms(self, keys: np.ndarray) -> np.ndarray:
         """16-bit uniforms, four from each step of a SplitMix64 stream that starts at the key."""
         steps = np.arange(1, (self.n_resamples + 3) // 4 + 1, dtype=np.uint64)
@@ -65,8 +105,16 @@ class Resampler:
         return state.view(np.uint16)[:, : self.n_resamples]
 
 
-def _quantiles(mean: int) -> np.ndarray:
+class AllRows(Resampler):
+    """Draws every row exactly once, for trees that are grown without resampling."""
+
+    def _draw_piece(self, draw_keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        return np.outer(copies, np.ones(self.n_resamples))
+
+
+def _poisson_quantiles(mean: int) -> np.ndarray:
     """The Poisson count for each value of a 16-bit uniform."""
-    chances = np.exp(-mean) * np.cumprod(np.concatenate(([1], mean / np.arange(1, 128))))
+    counts = np.arange(_LARGEST_TABULATED_COUNT + 1, dtype=np.uint8)
+    chances = np.exp(-mean) * np.cumprod(np.concatenate(([1], mean / counts[1:].astype(float))))
     ends = np.rint(np.cumsum(chances) * _UNIFORM_VALUES).astype(int)
-    return np.repeat(np.arange(128, dtype=np.uint8), np.diff(ends, prepend=0))
+    return np.repeat(counts, np.diff(ends, prepend=0))

@@ -1,11 +1,8 @@
-"""The Spark jobs that grow trees. Both apply the same rule to the same draws.
+"""Growing whole trees side by side, for the usual case in which rows collapse into few cells.
 
-`grow_by_tree` is for the usual case, where rows collapse into a modest number of cells. One pass
-sums every tree's resample per cell; a shuffle then hands each task the sums of a few trees. The
-pass is shared by all depths, forest sizes and folds, and the rest does not grow with the rows.
-
-`grow_by_level` has no bound on the number of cells. Each pass over the samples adds one level to
-the trees, with the sums per node and slot combined by an ordinary aggregation.
+One pass sums every tree's resample per cell; a shuffle then hands each task the sums of a few
+trees. The pass is shared by all depths, forest sizes and folds, and the rest does not grow with
+the rows. `ratewood.models.growing_by_level` grows the same trees from any number of cells.
 
 Both take encoded samples (see `ratewood.models.bootstrap`) with two more integer columns. Each
 ``segment`` gets forests of its own. Within a segment, forest number ``member`` learns from the
@@ -15,19 +12,16 @@ rows whose ``part`` is in ``memberships[member]``.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ratewood.models.batches import arrow_schema, in_chunks, run_starts, stacked
-from ratewood.models.bootstrap import Resampler
-from ratewood.models.forest import TREE_DDL, largest_tree_bytes
+from ratewood.models.batches import arrow_schema, in_chunks, packed_rows, run_starts, stacked
+from ratewood.models.bootstrap import AllRows, Resampler
+from ratewood.models.forest import TREE_DDL
 from ratewood.models.splitting import (
-    Histogram,
     Layout,
     Level,
     Points,
@@ -36,15 +30,12 @@ from ratewood.models.splitting import (
     histogram,
     tree_arrays,
 )
-from ratewood.operators import joins
-from ratewood.operators.cells import sums
-from ratewood.workspace import checkpoint
 
 GROWN_DDL = f"segment int, member int, {TREE_DDL}"
 TASK_BYTES = 128 << 20
 
-_DRAWS_PER_CHUNK = 1 << 18
-_DRAWS_PER_HISTOGRAM_CHUNK = 1 << 23
+_BYTES_PER_CELL_AND_TREE = 16
+_DRAWS_PER_CHUNK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -57,28 +48,23 @@ class Growth:
     max_depth: int
     bootstrap: bool
 
-    def drawn_chunks(
-        self, batches: Iterable[pa.RecordBatch], n_draws: int
-    ) -> Iterator[tuple[pa.Table, np.ndarray]]:
-        """Chunks of samples, each with how often every tree draws them."""
-        resampler = Resampler(self.n_trees)
-        for chunk in in_chunks(batches, n_draws // max(self.n_trees, 16) + 1):
-            copies = chunk["copies"].to_numpy()
-            if self.bootstrap:
-                yield chunk, resampler.draw(chunk["draw_key"].to_numpy(), copies)
-            else:
-                yield chunk, np.outer(copies, np.ones(self.n_trees))
+    def resampler(self) -> Resampler:
+        return Resampler(self.n_trees) if self.bootstrap else AllRows(self.n_trees)
+
+    def chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Samples in portions whose draws take a few megabytes."""
+        return in_chunks(batches, _DRAWS_PER_CHUNK // max(self.n_trees, 16) + 1)
 
 
 def grow_by_tree(samples: DataFrame, growth: Growth, n_cells: int) -> DataFrame:
-    """Grow whole trees side by side from per-cell sums.
+    """One row of `GROWN_DDL` per segment, member and tree.
 
     Args:
         samples: Partitioned so that each cell lies in few partitions.
         n_cells: Upper bound on the combinations of part and cell in any one segment.
     """
     cores = samples.sparkSession.sparkContext.defaultParallelism
-    needed = math.ceil(n_cells * growth.n_trees * 16 / TASK_BYTES)
+    needed = math.ceil(n_cells * growth.n_trees * _BYTES_PER_CELL_AND_TREE / TASK_BYTES)
     blocks = np.array_split(np.arange(growth.n_trees), min(growth.n_trees, max(cores, needed)))
     cell = ["segment", *growth.layout.slot_columns, "part"]
     ddl = ", ".join([*(f"{name} long" for name in [*cell, "draw_key", "block"]), "sums binary"])
@@ -101,20 +87,16 @@ def _sum_resamples(
 
     ``sums`` packs doubles of shape (2, trees + 1); the extra column is the undrawn total.
     """
-    for chunk, counts in growth.drawn_chunks(batches, _DRAWS_PER_CHUNK):
-        keys = stacked(chunk, [*cell, "draw_key"])
+    resampler = growth.resampler()
+    for chunk in growth.chunks(batches):
+        keys, copies = stacked(chunk, [*cell, "draw_key"]), chunk["copies"].to_numpy()
+        volumes = np.column_stack((chunk["exposure"], chunk["claims"]))
         starts = run_starts(keys[:-1])
-        totals = np.empty((starts.size, 2, growth.n_trees + 1))
-        for side, name in enumerate(("exposure", "claims")):
-            values = chunk[name].to_numpy()
-            totals[:, side, :-1] = np.add.reduceat(counts * values[:, None], starts)
-            totals[:, side, -1] = np.add.reduceat(chunk["copies"].to_numpy() * values, starts)
+        drawn = resampler.sum_runs(keys[-1], copies, volumes, starts)
+        undrawn = np.add.reduceat(copies[:, None] * volumes, starts)[:, :, None]
         for block, trees in enumerate(blocks):
-            packed = totals.take([*trees, -1], axis=2)
-            offsets = np.arange(starts.size + 1, dtype=np.int32) * packed[0].nbytes
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
-            blobs = pa.Array.from_buffers(pa.binary(), starts.size, buffers)
-            columns = [*keys[:, starts], np.full(starts.size, block), blobs]
+            sums = np.concatenate((drawn[:, :, trees[0] : trees[-1] + 1], undrawn), axis=2)
+            columns = [*keys[:, starts], np.full(starts.size, block), packed_rows(sums)]
             yield pa.record_batch(columns, [*cell, "draw_key", "block", "sums"])
 
 
@@ -123,104 +105,34 @@ def _grow_block(
 ) -> pa.Table:
     """Grow one block of trees, for every member, from the sums of one segment."""
     # Adding in a fixed order keeps the trees the same to the last bit.
-    table = table.sort_by([(n, "ascending") for n in (*growth.layout.slot_columns, "part", "draw_key")])
+    order = (*growth.layout.slot_columns, "part", "draw_key")
+    table = table.sort_by([(name, "ascending") for name in order])
     segment, tree_numbers = table["segment"][0].as_py(), blocks[table["block"][0].as_py()]
     all_slots = stacked(table, growth.layout.slot_columns)
     all_sums = np.frombuffer(b"".join(table["sums"].to_numpy())).reshape(table.num_rows, 2, -1)
+    sums_by_tree = np.ascontiguousarray(all_sums.T)
     trees = []
     for member, parts in enumerate(growth.memberships):
         used = np.flatnonzero(np.isin(table["part"].to_numpy(), parts))
         if not used.size:
             continue
         starts = run_starts(all_slots[:, used])
-        slots = all_slots[:, used[starts]]
-        *resamples, undrawn = np.ascontiguousarray(np.add.reduceat(all_sums[used], starts).T)
-        for tree_no, resample in zip(tree_numbers, resamples, strict=True):
-            # A resample of very few rows can be empty; that tree learns from all of them.
-            points = Points.at_root(slots, *(resample if resample[0].any() else undrawn))
-            nodes = tree_arrays(_grow_levels(points, growth))
+        slots = all_slots.take(used[starts], axis=1)
+        for tree_no, sums in zip(tree_numbers, sums_by_tree[:-1], strict=True):
+            drawn = sums.take(used, axis=1)
+            if not drawn[0].any():
+                # A resample of very few rows can be empty; that tree learns from all of them.
+                drawn = sums_by_tree[-1].take(used, axis=1)
+            points = Points.at_root(*np.add.reduceat(drawn, starts, axis=1))
+            nodes = tree_arrays(_grow_levels(points, slots, growth))
             trees.append({"segment": segment, "member": member, "tree_no": tree_no, **nodes})
     return pa.Table.from_pylist(trees, schema)
 
 
-def _grow_levels(points: Points, growth: Growth) -> list[Level]:
-    levels = [choose_splits(histogram(points, growth.layout), growth.layout)]
+def _grow_levels(points: Points, slots: np.ndarray, growth: Growth) -> list[Level]:
+    layout = growth.layout
+    levels = [choose_splits(histogram(points, slots, layout), layout)]
     while len(levels) < growth.max_depth and levels[-1].child_rates.size:
-        points = descend(points, levels[-1].slot, growth.layout)
-        levels.append(choose_splits(histogram(points, growth.layout), growth.layout))
+        points = descend(points, slots, levels[-1].slot, layout)
+        levels.append(choose_splits(histogram(points, slots, layout), layout))
     return levels
-
-
-def grow_by_level(samples: DataFrame, growth: Growth, segment: int) -> DataFrame:
-    """Grow the trees of one segment a level at a time, from stored samples of any size.
-
-    Only the splits leave the executors. Trees are taken in groups that, even if every node
-    splits, stay within the broadcast limit.
-    """
-    spark = samples.sparkSession
-    group_size = max(joins.BROADCAST_BYTES // largest_tree_bytes(growth.max_depth), 1)
-    grown = []
-    for member, parts in enumerate(growth.memberships):
-        own = samples.where((F.col("segment") == segment) & F.col("part").isin(*parts))
-        for first in range(0, growth.n_trees, group_size):
-            group = range(growth.n_trees)[first : first + group_size]
-            trees = [
-                {"segment": segment, "member": member, "tree_no": tree_no, **tree_arrays(levels)}
-                for tree_no, levels in _grow_group(own, growth, group).items()
-                if levels
-            ]
-            table = pa.Table.from_pylist(trees, arrow_schema(GROWN_DDL))
-            grown.append(checkpoint(spark.createDataFrame(table, GROWN_DDL)))
-    return reduce(DataFrame.union, grown)
-
-
-def _grow_group(samples: DataFrame, growth: Growth, tree_numbers: range) -> dict[int, list[Level]]:
-    trees = {tree_no: [] for tree_no in tree_numbers}
-    growing = list(tree_numbers)
-    for _ in range(growth.max_depth):
-        splits = {no: [level.slot for level in trees[no]] for no in growing}
-        shared = samples.sparkSession.sparkContext.broadcast(splits)
-        chosen = (
-            samples.mapInArrow(
-                partial(_node_histograms, growth, shared),
-                "tree_no long, key long, exposure double, claims double",
-            )
-            .groupBy("tree_no", "key")
-            .agg(*sums("exposure", "claims"))
-            .groupBy("tree_no")
-            .applyInArrow(
-                lambda table: _next_level(growth.layout, table),
-                "tree_no long, slot array<long>, rate array<double>, child_rates array<double>",
-            )
-            .collect()
-        )
-        shared.unpersist()
-        for tree_no, *arrays in chosen:
-            trees[tree_no].append(Level(*map(np.array, arrays)))
-        growing = [row.tree_no for row in chosen if row.child_rates]
-        if not growing:
-            break
-    return trees
-
-
-def _node_histograms(
-    growth: Growth, trees: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Route samples to the open nodes of each tree, and sum them per node and slot."""
-    for chunk, counts in growth.drawn_chunks(batches, _DRAWS_PER_HISTOGRAM_CHUNK):
-        slots = stacked(chunk, growth.layout.slot_columns)
-        exposure, claims = chunk["exposure"].to_numpy(), chunk["claims"].to_numpy()
-        for tree_no, levels in trees.value.items():
-            drawn = np.ascontiguousarray(counts[:, tree_no])
-            points = Points.at_root(slots, drawn * exposure, drawn * claims)
-            for node_slots in levels:
-                points = descend(points, node_slots, growth.layout)
-            if points.node.size:
-                found = histogram(points, growth.layout)
-                yield pa.record_batch({"tree_no": np.full_like(found.key, tree_no), **found._asdict()})
-
-
-def _next_level(layout: Layout, table: pa.Table) -> pa.Table:
-    table = table.sort_by("key")
-    level = choose_splits(Histogram(*(table[name].to_numpy() for name in Histogram._fields)), layout)
-    return pa.Table.from_pylist([{"tree_no": table["tree_no"][0].as_py(), **level._asdict()}])

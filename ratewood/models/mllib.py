@@ -8,12 +8,13 @@ from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.param import Param
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewood.functions.metrics import r2
+from ratewood.functions.metrics import label_totals, r2, r2_of_totals
 from ratewood.models.vectors import vector_encoder
+from ratewood.operators.cells import sums
 from ratewood.operators.prepare import modelling_frame, usable_rows
 from ratewood.operators.splits import N_FOLDS, Holdout
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
@@ -22,16 +23,21 @@ from ratewood.workspace import checkpoint, small_table, stage
 CELLS_PER_TASK = 100_000
 PARALLEL_FITS = 4
 
+_CANDIDATE_DDL = (
+    "candidate_no int, parameters string, mean_r2 double, std_r2 double, is_best boolean, "
+    "test_r2 double"
+)
 
-class R2Evaluator(Evaluator):
-    """`ratewood.functions.metrics.r2` for MLlib's tuning tools."""
 
-    def __init__(self, weight: str | None = None) -> None:
+class AggregateEvaluator(Evaluator):
+    """A score from `ratewood.functions.metrics`, for MLlib's tuning tools."""
+
+    def __init__(self, score: Column) -> None:
         super().__init__()
-        self.weight = weight
+        self.score = score
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        return dataset.agg(r2(weight=self.weight)).first()[0]
+        return dataset.agg(self.score).first()[0]
 
 
 class Tuned(NamedTuple):
@@ -50,6 +56,8 @@ def tune_estimator(
     spec: RateSpec = MOTOR,
     seed: int = DEFAULT_SEED,
     n_folds: int = N_FOLDS,
+    *,
+    merge_alike: bool = False,
 ) -> Tuned:
     """Hold out, search, refit and score as for the forest, with the caller's own stages.
 
@@ -57,33 +65,45 @@ def tune_estimator(
         encoder: Adds ``features``. It is fitted anew within every fold, so it may use the label.
         regressor: Has a ``weightCol``, which is set to the exposure.
         grid: Parameter maps for either stage, as from ``ParamGridBuilder``. The first best wins.
+        merge_alike: Merge the rows of a fold that have equal features into one weighted row, so
+            that no fit reads the table again. Scores stay those of the single rows. This suits
+            any regressor that minimises weighted squared error or deviance and does not resample.
     """
-    frame = modelling_frame(usable_rows(rows, spec), spec.features, spec)
-    marked = stage(Holdout(seed=seed).mark_with_folds(frame, spec.key, n_folds))
-    train = marked.where("NOT is_test")
-    if train.count() < 2 * n_folds:
+    marked = Holdout(seed=seed).mark_with_folds(usable_rows(rows, spec), spec.key, n_folds)
+    if merge_alike:
+        totals = marked.groupBy("fold", *spec.features).agg(*label_totals(spec))
+        frame = totals.selectExpr("*", "claims / exposure AS label", "exposure AS weight")
+        fold_score, test_score = r2_of_totals(weighted=False), r2_of_totals(weighted=True)
+    else:
+        frame = modelling_frame(marked, ["fold", *spec.features], spec)
+        frame = frame.withColumn("n_rows", F.lit(1))
+        fold_score, test_score = r2(), r2(weight="weight")
+    frame = stage(frame)
+    train, test = frame.where("fold >= 0"), frame.where("fold < 0")
+    if train.agg(*sums("n_rows")).first().n_rows < 2 * n_folds:
         raise ValueError(f"each of the {n_folds} folds needs at least two usable rows")
     weighted = regressor.copy({regressor.getParam("weightCol"): "weight"})
     search = CrossValidator(
         estimator=Pipeline(stages=[encoder, weighted]),
         estimatorParamMaps=list(grid),
-        evaluator=R2Evaluator(),
+        evaluator=AggregateEvaluator(fold_score),
         numFolds=n_folds,
         foldCol="fold",
         parallelism=PARALLEL_FITS,
     ).fit(train)
-    test_r2 = R2Evaluator("weight").evaluate(search.bestModel.transform(marked.where("is_test")))
-    means = [float(mean) for mean in search.avgMetrics]
-    best = means.index(max(means))
-    scores = [
-        (no, _describe(grid[no]), mean, float(spread), no == best, test_r2 if no == best else None)
-        for no, (mean, spread) in enumerate(zip(means, search.stdMetrics, strict=True))
-    ]
-    ddl = (
-        "candidate_no int, parameters string, mean_r2 double, std_r2 double, is_best boolean, "
-        "test_r2 double"
-    )
-    return Tuned(small_table(rows.sparkSession, scores, ddl), search.bestModel, test_r2)
+    test_r2 = AggregateEvaluator(test_score).evaluate(search.bestModel.transform(test))
+    return Tuned(_candidate_scores(rows.sparkSession, search, test_r2), search.bestModel, test_r2)
+
+
+def _candidate_scores(
+    spark: SparkSession, search: CrossValidatorModel, test_r2: float
+) -> DataFrame:
+    best, scores = search.avgMetrics.index(max(search.avgMetrics)), []
+    for no, candidate in enumerate(search.getEstimatorParamMaps()):
+        over_folds = float(search.avgMetrics[no]), float(search.stdMetrics[no])
+        outcome = (True, test_r2) if no == best else (False, None)
+        scores.append((no, _describe(candidate), *over_folds, *outcome))
+    return small_table(spark, scores, _CANDIDATE_DDL)
 
 
 def _describe(candidate: dict[Param, object]) -> str:

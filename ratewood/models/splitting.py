@@ -1,4 +1,4 @@
-"""The split rule, as array steps that the Spark jobs in `ratewood.models.growing` apply.
+"""The split rule, as array steps that the Spark jobs which grow trees apply.
 
 With label ``claims / exposure`` and weight ``exposure``, a split lowers the weighted squared error
 by ``W_on * W_off / W * (rate_on - rate_off)^2``. So sums of exposure and claims per node and slot
@@ -36,17 +36,22 @@ class Layout(NamedTuple):
 
 
 class Points(NamedTuple):
-    """Drawn cells of one tree: their node within its current level, slots and positive weights."""
+    """The cells that one tree has drawn and that are not yet in a leaf.
 
+    Attributes:
+        cell: Position in an array of slots of shape (features, cells), which all trees share.
+        node: Number of the cell's node within the tree's current level.
+    """
+
+    cell: np.ndarray
     node: np.ndarray
-    slots: np.ndarray
     exposure: np.ndarray
     claims: np.ndarray
 
     @classmethod
-    def at_root(cls, slots: np.ndarray, exposure: np.ndarray, claims: np.ndarray) -> "Points":
-        drawn = np.flatnonzero(exposure)
-        return cls(np.zeros_like(drawn), slots.take(drawn, axis=1), exposure[drawn], claims[drawn])
+    def at_root(cls, exposure: np.ndarray, claims: np.ndarray) -> "Points":
+        drawn = np.flatnonzero(exposure > 0)
+        return cls(drawn, np.zeros_like(drawn), exposure.take(drawn), claims.take(drawn))
 
 
 class Histogram(NamedTuple):
@@ -56,6 +61,10 @@ class Histogram(NamedTuple):
     exposure: np.ndarray
     claims: np.ndarray
 
+    def plus(self, other: "Histogram") -> "Histogram":
+        key, exposure, claims = map(np.concatenate, zip(self, other, strict=True))
+        return sum_by_key(key[None], exposure, claims)
+
 
 class Level(NamedTuple):
     """The nodes at one depth. The k-th node that splits has children 2k (off) and 2k + 1 (on)."""
@@ -65,14 +74,23 @@ class Level(NamedTuple):
     child_rates: np.ndarray
 
 
-def histogram(points: Points, layout: Layout) -> Histogram:
-    keys = (points.node * layout.width + points.slots).ravel()
-    sparse = (points.node.max() + 1) * layout.width > 8 * keys.size
-    distinct, bins = np.unique(keys, return_inverse=True) if sparse else (None, keys)
-    exposure = np.bincount(bins, np.tile(points.exposure, len(points.slots)))
-    claims = np.bincount(bins, np.tile(points.claims, len(points.slots)))
-    filled = np.flatnonzero(exposure > 0)
-    return Histogram(distinct[filled] if sparse else filled, exposure[filled], claims[filled])
+def histogram(points: Points, slots: np.ndarray, layout: Layout) -> Histogram:
+    keys = slots.take(points.cell, axis=1)
+    keys += points.node * layout.width
+    return sum_by_key(keys, points.exposure, points.claims)
+
+
+def sum_by_key(keys: np.ndarray, exposure: np.ndarray, claims: np.ndarray) -> Histogram:
+    """Add the n-th exposure and claims under every key in the n-th column of ``keys``."""
+    is_sparse = keys.max() > 8 * keys.size
+    distinct, bins = np.unique(keys, return_inverse=True) if is_sparse else (None, keys)
+    bins, claiming = bins.reshape(keys.shape), np.flatnonzero(claims > 0)
+    exposure_sums = np.bincount(bins.ravel(), np.tile(exposure, len(keys)))
+    claim_bins = bins.take(claiming, axis=1).ravel()
+    claim_sums = np.bincount(claim_bins, np.tile(claims[claiming], len(keys)), exposure_sums.size)
+    filled = np.flatnonzero(exposure_sums > 0)
+    found = distinct[filled] if is_sparse else filled
+    return Histogram(found, exposure_sums[filled], claim_sums[filled].astype(float))
 
 
 def choose_splits(sums: Histogram, layout: Layout) -> Level:
@@ -119,16 +137,17 @@ def _sides(
     return sides
 
 
-def descend(points: Points, node_slots: np.ndarray, layout: Layout) -> Points:
+def descend(points: Points, slots: np.ndarray, node_slots: np.ndarray, layout: Layout) -> Points:
     """Move points to the children of their nodes, leaving behind those that are in a leaf."""
     splits = node_slots != LEAF
     if not splits.all():
-        moving = np.flatnonzero(splits[points.node])
-        points = Points(*(values.take(moving, axis=-1) for values in points))
-    tested, feature = node_slots[points.node], layout.feature_of(node_slots)[points.node]
-    held = points.slots.take(feature * feature.size + np.arange(feature.size))
-    is_on = layout.sets(held, tested, feature)
-    return points._replace(node=2 * (np.cumsum(splits) - 1)[points.node] + is_on)
+        moving = np.flatnonzero(splits.take(points.node))
+        points = Points(*(values.take(moving) for values in points))
+    feature = layout.feature_of(node_slots).take(points.node)
+    held = slots.take(feature * slots.shape[1] + points.cell)
+    child = (2 * np.cumsum(splits) - 2).take(points.node)
+    child += layout.sets(held, node_slots.take(points.node), feature)
+    return points._replace(node=child)
 
 
 def tree_arrays(levels: Sequence[Level]) -> dict[str, np.ndarray]:

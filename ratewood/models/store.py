@@ -84,7 +84,8 @@ class ModelFolder:
         return {name: self.load(name) for name in self.saved_times()}
 
     def saved_times(self) -> dict[str, datetime]:
-        found = {name: self._latest(name)[1] for name in files.list_names(self.spark, self.folder)}
+        names = sorted(files.names_descending(self.spark, self.folder))
+        found = {name: self._latest(name)[1] for name in names}
         return {
             name: datetime.fromisoformat(about["saved_at"])
             for name, about in found.items()
@@ -103,7 +104,7 @@ class ModelFolder:
     def _saving(self, name: str, description: dict, saved_at: datetime | None) -> Iterator[str]:
         if not _MODEL_NAME.fullmatch(name):
             raise ValueError(f"a model name holds letters, digits, '.', '_' and '-', not {name!r}")
-        with publishing.publishing(self.spark, f"{self.folder}/{name}") as path:
+        with publishing.publishing(self.spark, self._location(name)) as path:
             yield path
             moment = saved_at or datetime.now(UTC)
             moment = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -112,12 +113,13 @@ class ModelFolder:
 
     def _latest(self, name: str) -> tuple[str, dict]:
         """Path and description of the model in force under a name; both empty if there is none."""
-        is_valid = _MODEL_NAME.fullmatch(name)
-        saved = publishing.versions(self.spark, f"{self.folder}/{name}") if is_valid else []
+        saved = _MODEL_NAME.fullmatch(name) and publishing.latest(self.spark, self._location(name))
         if not saved:
             return "", {}
-        path = saved[-1].path
-        return path, json.loads(files.read_text(self.spark, f"{path}/{_DESCRIPTION}"))
+        return saved.path, json.loads(files.read_text(self.spark, f"{saved.path}/{_DESCRIPTION}"))
+
+    def _location(self, name: str) -> str:
+        return f"{self.folder}/{name}"
 
     def _find(self, name: str, kind: str) -> tuple[str, dict]:
         path, about = self._latest(name)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ratewood.models.bootstrap import to_samples, to_single_samples
 from ratewood.models.encoder import Encoder, fit_bin_edges, slot_column
 from ratewood.models.forest import Forest
-from ratewood.models.growing import Growth, grow_by_level, grow_by_tree
+from ratewood.models.growing import Growth, grow_by_tree
+from ratewood.models.growing_by_level import grow_by_level
 from ratewood.operators.cells import cell_totals
 from ratewood.operators.prepare import require_columns, usable_rows
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.operators.joins import broadcast_if_small
+from ratewood.operators.joins import broadcast_stored_if_small
 from ratewood.operators.ordering import latest_per_key
 from ratewood.schema import POLICY_COLUMNS
 from ratewood.workspace import checkpoint
@@ -44,9 +44,14 @@ def stored_policies(policies: DataFrame) -> DataFrame:
 
 
 def current_policies(policies: DataFrame, updates: DataFrame) -> DataFrame:
-    """The policy columns of the newest version of each policy."""
+    """The newest version of each policy, from one shuffle of the columns that the tables have.
+
+    Its ``origin`` is ``kept`` without updates, ``updated`` if it was stored and else ``inserted``.
+    """
     versions = identified(all_versions(policies, updates))
-    return latest_per_key(versions, "idpol", VERSION_ORDER).select(*POLICY_COLUMNS)
+    latest = latest_per_key(versions, "idpol", VERSION_ORDER, F.count("row_no").alias("n_stored"))
+    origin = "if(update_id IS NULL, 'kept', if(n_stored > 0, 'updated', 'inserted')) AS origin"
+    return latest.selectExpr(*policies.drop("row_no").columns, origin, *UPDATE_ORDER)
 
 
 def winning_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def winning_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     broadcast, ``current`` is only scanned and never shuffled.
     """
     latest = checkpoint(latest_per_key(identified(updates), "idpol", UPDATE_ORDER))
-    touched = current.join(broadcast_if_small(latest.select("idpol")), "idpol", "left_semi")
+    touched = current.join(_keys_of(latest), "idpol", "left_semi")
     paired = latest.join(touched.selectExpr("idpol", "struct(*) AS old"), "idpol", "left")
     is_newer = F.struct(*UPDATE_ORDER) > F.struct(*(f"old.{name}" for name in UPDATE_ORDER))
     return checkpoint(paired.where(is_newer))
@@ -69,9 +74,12 @@ def as_current(winners: DataFrame) -> DataFrame:
 
 
 def replace_rows(current: DataFrame, newer: DataFrame) -> DataFrame:
-    """``current`` with the rows of ``newer`` added, or put in place of those of their policy."""
-    kept = current.join(broadcast_if_small(newer.select("idpol")), "idpol", "left_anti")
-    return kept.unionByName(newer)
+    """``current`` with the stored rows ``newer`` added, or in place of those of their policy."""
+    return current.join(_keys_of(newer), "idpol", "left_anti").unionByName(newer)
+
+
+def _keys_of(stored: DataFrame) -> DataFrame:
+    return broadcast_stored_if_small(stored.select("idpol"))
 
 
 def differing_columns(columns: Sequence[str], other: str) -> Column:

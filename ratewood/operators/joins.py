@@ -22,19 +22,19 @@ def _field_bytes(field: StructField) -> str:
     return "8L"
 
 
-def broadcast_within_limit(table: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark a table of known size for broadcast if it fits.
+def broadcast_stored_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table of scalars and numeric arrays, and broadcast it if it fits.
 
     A larger one is joined by shuffle, where adaptive execution splits hot keys.
     """
+    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
+    n_bytes = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
     return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table.hint("merge")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a table of scalars and numeric arrays once, and broadcast it if it measures small."""
-    table = checkpoint(table)
-    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
-    return broadcast_within_limit(table, table.selectExpr(f"sum({row_bytes})").first()[0] or 0)
+    """`broadcast_stored_if_small` for a table that is yet to be computed, and only once."""
+    return broadcast_stored_if_small(checkpoint(table))
 
 
 def join_null_safe(

@@ -12,6 +12,9 @@ from ratewood.workspace import checkpoint, stage, task_count
 
 HISTOGRAM_BITS = 12
 
+# Keys that are still in question are stored apart once they are this small a share of a pass.
+_STORED_SHARE = 1 / 16
+
 # monotonically_increasing_id() puts the partition above a row counter of this many bits.
 _ROW_COUNTER_BITS = 33
 
@@ -65,11 +68,26 @@ def with_running_total(rows: DataFrame, by: Sequence[str], order: str, value: st
 
 
 class _Span(NamedTuple):
-    """A stretch of sorted keys: its least and greatest key, and the rank of its first row."""
+    """A stretch of the sorted keys, from its least to its greatest key."""
 
     low: int
     high: int
     first_rank: int
+    n_rows: int
+
+    @property
+    def condition(self) -> str:
+        return f"key BETWEEN {self.low}L AND {self.high}L"
+
+    @property
+    def shift(self) -> int:
+        """The low bits that the keys of one bucket may differ in. Few keys get a bucket each."""
+        if self.n_rows <= 1 << HISTOGRAM_BITS:
+            return 0
+        return max((self.high - self.low).bit_length() - HISTOGRAM_BITS, 0)
+
+
+_ALL_KEYS = _Span(-(1 << 63), (1 << 63) - 1, 0, 1 << 64)
 
 
 def keys_at_ranks(
@@ -78,7 +96,8 @@ def keys_at_ranks(
     """Find the exact keys at chosen places of the sorted order, without sorting or moving rows.
 
     Each pass counts the keys near every wanted rank in a few thousand buckets and narrows the
-    search to one of them. A 64-bit key takes at most six passes, and usually two or three.
+    search to one of them. The table itself is read two or three times; any further pass reads
+    only the keys that are left.
 
     Args:
         key: Unique, non-null integer.
@@ -88,50 +107,44 @@ def keys_at_ranks(
         The row count, and the key at each rank; None for a rank beyond the last row.
     """
     keys = rows.select(key.cast("bigint").alias("key"))
-    everything = _Span(-(1 << 63), (1 << 63) - 1, 0)
-    histograms = _count_buckets(keys, [everything])
-    n_rows = sum(count for _, _, count in histograms[everything])
-    ranks = ranks_for(n_rows)
-    spans = {rank: everything for rank in ranks if rank < n_rows}
-    while histograms:
-        for rank, span in spans.items():
-            if span in histograms:
-                spans[rank] = _bucket_holding(rank, span, histograms[span])
-        histograms = _count_buckets(keys, sorted({s for s in spans.values() if s.low < s.high}))
-    if any(span.first_rank != rank for rank, span in spans.items()):
+    spans = _subdivide(keys, [_ALL_KEYS])
+    n_rows = n_read = sum(span.n_rows for span in spans)
+    ranks, found = ranks_for(n_rows), {}
+    while True:
+        for rank in ranks:
+            found |= {rank: span for span in spans if 0 <= rank - span.first_rank < span.n_rows}
+        unsettled = sorted({span for span in found.values() if span.low < span.high})
+        if not unsettled:
+            break
+        keys = keys.where(" OR ".join(span.condition for span in unsettled))
+        n_left = sum(span.n_rows for span in unsettled)
+        if n_left < _STORED_SHARE * n_read and any(span.shift for span in unsettled):
+            keys, n_read = stage(keys), n_left
+        spans = _subdivide(keys, unsettled)
+    if any(span.first_rank != rank for rank, span in found.items()):
         raise ValueError("the key is repeated, so the rows cannot be cut at exact sizes")
-    return n_rows, [spans[rank].low if rank in spans else None for rank in ranks]
+    return n_rows, [found[rank].low if rank in found else None for rank in ranks]
 
 
-def _count_buckets(keys: DataFrame, spans: list[_Span]) -> dict[_Span, list[tuple[int, int, int]]]:
-    """Least key, greatest key and row count of the buckets of each span, in ascending order."""
-    if not spans:
-        return {}
-    inside = [f"key BETWEEN {span.low}L AND {span.high}L" for span in spans]
-    shifts = [max((span.high - span.low).bit_length() - HISTOGRAM_BITS, 0) for span in spans]
-    span_no = " ".join(f"WHEN {test} THEN {no}" for no, test in enumerate(inside))
+def _subdivide(keys: DataFrame, spans: list[_Span]) -> list[_Span]:
+    """Count the keys of each span in buckets, and give the buckets that hold any."""
+    span_no = " ".join(f"WHEN {span.condition} THEN {no}" for no, span in enumerate(spans))
+    shifts = ", ".join(str(span.shift) for span in spans)
     buckets = (
-        keys.where(" OR ".join([*inside, "key IS NULL"]))
-        .selectExpr("key", f"CASE {span_no} END AS span_no")
-        .groupBy("span_no", F.expr(f"shiftright(key, array({str(shifts)[1:-1]})[span_no])"))
+        keys.selectExpr("key", f"CASE {span_no} END AS span_no")
+        .groupBy("span_no", F.expr(f"shiftright(key, array({shifts})[span_no])"))
         .agg(F.expr("min(key) AS low"), F.expr("max(key) AS high"), F.expr("count(*) AS n"))
         .collect()
     )
     if any(bucket.low is None for bucket in buckets):
         raise ValueError("the key must not be null")
-    histograms = {span: [] for span in spans}
+    next_ranks, parts = [span.first_rank for span in spans], []
     for no, _, low, high, count in sorted(buckets):
-        histograms[spans[no]].append((low, high, count))
-    return histograms
-
-
-def _bucket_holding(rank: int, span: _Span, buckets: list[tuple[int, int, int]]) -> _Span:
-    first_rank = span.first_rank
-    for low, high, count in buckets:
-        if rank < first_rank + count:
-            return _Span(low, high, first_rank)
-        first_rank += count
-    raise RuntimeError("the rows changed between two passes")
+        parts.append(_Span(low, high, next_ranks[no], count))
+        next_ranks[no] += count
+    if spans != [_ALL_KEYS] and next_ranks != [span.first_rank + span.n_rows for span in spans]:
+        raise RuntimeError("the rows changed between two passes")
+    return parts
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], *extra: Column) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
-    DoubleType,
     FractionalType,
     LongType,
     StringType,
@@ -18,7 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ratewood.functions.numbers import parse_as
+from ratewood.functions.numbers import NUMBER_PARSERS
 from ratewood.functions.values import finite_or_null, quoted
 from ratewood.schema import MOTOR, RateSpec
 
@@ -44,7 +43,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """
     require_columns(rows, schema.names)
     stored = {field.name.lower(): field for field in reversed(rows.schema.fields)}
-    return rows.select(*(_converted(stored[field.name.lower()], field) for field in schema))
+    matched = [stored[field.name.lower()] for field in schema]
+    if all(own.dataType == field.dataType for own, field in zip(matched, schema, strict=True)):
+        return rows.selectExpr(*(quoted(own.name) for own in matched)).toDF(*schema.names)
+    return rows.select(*map(_converted, matched, schema))
 
 
 def _converted(stored: StructField, declared: StructField) -> Column:
@@ -58,8 +60,8 @@ def _converted(stored: StructField, declared: StructField) -> Column:
 
 
 def _cast_or_null(name: str, source: DataType, target: DataType) -> Column:
-    if isinstance(source, StringType) and isinstance(target, LongType | DoubleType):
-        return parse_as(name, target)
+    if isinstance(source, StringType) and target in NUMBER_PARSERS:
+        return NUMBER_PARSERS[target](F.col(name))
     if isinstance(source, FractionalType) and isinstance(target, LongType):
         return F.expr(f"if({name} % 1 = 0, try_cast({name} AS BIGINT), NULL)")
     if isinstance(source, TimestampType) and isinstance(target, TimestampNTZType):

@@ -1,5 +1,9 @@
 """Scoring requests, which may be delivered more than once."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,20 @@ def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.select("request_id", *CATEGORICAL_FEATURES, *columns).distinct()
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each request of a stream once. There is no watermark, which would drop late requests.
+
+    Streams do not combine duplicates before their shuffle. Those within an Arrow batch are
+    dropped first, so that one request that is resent without end cannot swamp a task.
+    """
+    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates(["request_id"])
+
+
+def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+
 def request_time() -> Column:
     """The caller's time, or the time of arrival where the caller gave none."""
     return F.coalesce("requested_at", "received_at")

@@ -166,4 +166,4 @@ def tune_custom_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     ridge = LinearRegression(solver="normal")
     grid = ParamGridBuilder().addGrid(ridge.regParam, [0.01, 0.1, 1.0]).build()
     policies = Dataset(spark, data_dir).policies()
-    return mllib.tune_estimator(policies, vector_encoder(), ridge, grid).scores
+    return mllib.tune_estimator(policies, vector_encoder(), ridge, grid, merge_alike=True).scores

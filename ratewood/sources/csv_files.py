@@ -4,16 +4,16 @@ Files become a table of ``(file_name, line_no, line)``. Everything else works on
 by line, so one huge file is parsed by as many tasks as a thousand small ones.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from ratewood.functions.csv_fields import field_text, header_names, split_fields
-from ratewood.functions.numbers import parse_as, parse_double, parse_plain_integer
+from ratewood.functions.csv_fields import field_text, split_fields, unquoted
+from ratewood.functions.numbers import parse_double, parse_plain_integer
 from ratewood.functions.values import literal_array, quoted
 from ratewood.operators.joins import broadcast_if_small
-from ratewood.operators.projection import with_large_columns
+from ratewood.operators.parsing import with_typed_record
 from ratewood.schema import POLICY_SCHEMA
 from ratewood.sources import files
 from ratewood.workspace import checkpoint, spread
@@ -66,7 +66,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
     text = first.withColumn("text", F.regexp_replace(F.expr(_WITHOUT_RETURN), _BYTE_ORDER_MARK, ""))
     fields = text.withColumn("fields", split_fields("text"))
-    return fields.select("file_name", "header_no", header_names("fields").alias("names"))
+    return fields.select("file_name", "header_no", F.transform("fields", unquoted).alias("names"))
 
 
 def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -103,26 +103,24 @@ def parse_lines(lines: DataFrame, schema: StructType = POLICY_SCHEMA) -> DataFra
         )
         .selectExpr("*", "coalesce(array_min(places) >= 0, false) AS complete")
     )
-    texts = [field_text(f"get(fields, places[{no}])").alias(f"text_{no}") for no in range(len(schema))]
+    texts = F.transform("places", lambda place: field_text(F.get("fields", place)))
     flaw = """CASE
         WHEN NOT complete THEN 'bad_header'
         WHEN fields IS NULL THEN 'broken_quoting'
         WHEN size(fields) > width THEN 'surplus_fields'
     END AS flaw"""
-    split = _data_lines(lines, layouts).select("file_name", "line_no", "line", F.expr(flaw), *texts)
-    numeric = [no for no, field in enumerate(schema) if field.dataType != StringType()]
-    values = {f"value_{no}": parse_as(f"text_{no}", schema[no].dataType) for no in numeric}
-    refusals = [f"if(isnotnull(text_{no}) AND isnull(value_{no}), {no}, NULL)" for no in numeric]
-    refused = F.expr(f"coalesce({', '.join([*refusals, 'int(NULL)'])})")
-    declared = [
-        F.expr(f"{'value' if no in numeric else 'text'}_{no} AS {quoted(field.name)}")
-        for no, field in enumerate(schema)
-    ]
-    typed = with_large_columns(split, values).withColumn("refused", refused)
+    split = _data_lines(lines, layouts).select(
+        "file_name", "line_no", "line", F.expr(flaw), texts.alias("texts")
+    )
+    refusals = " ".join(
+        f"WHEN texts[{no}] IS NOT NULL AND record.{quoted(name)} IS NULL THEN {no}"
+        for no, name in enumerate(schema.names)
+    )
+    typed = with_typed_record(split, schema).selectExpr("*", f"CASE {refusals} END AS refused")
     return typed.select(
         "file_name",
         "line_no",
-        *declared,
+        "record.*",
         F.expr("if(flaw IS NULL AND refused IS NOT NULL, 'bad_number', flaw) AS reason"),
         F.when(F.isnull("flaw"), wanted[F.col("refused")]).alias("bad_column"),
         F.expr("if(flaw IS NULL AND refused IS NULL, NULL, line) AS line"),
@@ -137,30 +135,37 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_name", "line_no", *REJECTION_COLUMNS)
 
 
+def _narrowest_type(text: Column) -> Column:
+    """One digit: 0 for null, 1 for a plain integer, 2 for another number and 3 for other text."""
+    return (
+        F.when(text.isNull(), "0")
+        .when(parse_plain_integer(text).isNotNull(), "1")
+        .when(parse_double(text).isNotNull(), "2")
+        .otherwise("3")
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The type that each column of each file gets when no schema is declared.
 
     A column is ``bigint`` if it holds plain integers and no null, ``double`` if all its values
     are numbers, and otherwise ``string``. Every well-formed line counts, not just a sample.
+    Lines with the same pattern of types are counted together before they are cut into columns.
     """
-    headers = _headers(lines).where("names IS NOT NULL")
-    headers = checkpoint(headers)
+    headers = checkpoint(_headers(lines).where("names IS NOT NULL"))
     layouts = headers.selectExpr("file_name", "header_no", "size(names) AS width")
-    fields = _data_lines(lines, layouts).selectExpr(
-        "file_name", "posexplode(if(size(fields) <= width, fields, NULL)) AS (column_no, field)"
-    )
-    kind = (
-        F.when(parse_plain_integer("text").isNotNull(), 0)
-        .when(F.col("text").isNull() | parse_double("text").isNotNull(), 1)
-        .otherwise(2)
-    )
+    pattern = F.array_join(F.transform(F.transform("fields", field_text), _narrowest_type), "")
+    digits = "if(length(pattern) <= width, regexp_extract_all(pattern, '(.)'), NULL)"
     seen = (
-        fields.withColumn("text", field_text("field"))
+        _data_lines(lines, layouts)
+        .groupBy("file_name", "width", pattern.alias("pattern"))
+        .agg(F.count("*").alias("n_lines"))
+        .selectExpr("file_name", "n_lines", f"posexplode({digits}) AS (column_no, digit)")
         .groupBy("file_name", "column_no")
         .agg(
-            F.count("*").alias("n_fields"),
-            F.count("text").alias("n_values"),
-            F.max(kind).alias("widest"),
+            F.expr("sum(n_lines) AS n_fields"),
+            F.expr("sum(n_lines) FILTER (WHERE digit != '0') AS n_values"),
+            F.expr("max(int(digit)) AS widest"),
         )
     )
     return (
@@ -173,8 +178,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             "column_no",
             "column_name",
             """CASE
-                WHEN n_rows = 0 OR widest = 2 THEN 'string'
-                WHEN n_values = n_rows AND widest = 0 THEN 'bigint'
+                WHEN n_rows = 0 OR widest = 3 THEN 'string'
+                WHEN n_values = n_rows AND widest = 1 THEN 'bigint'
                 ELSE 'double'
             END AS inferred_type""",
             "n_rows",

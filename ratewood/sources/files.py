@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,12 +22,14 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of a folder; none if it does not exist."""
-    system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The entries of a folder from the greatest name down; none if there is no such folder.
+
+    Each name is fetched only when it is asked for, since a stream leaves an entry per batch.
+    """
+    system, pattern = _resolve(spark, f"{folder}/*")
+    entries = system.globStatus(pattern) or []
+    return (entries[no].getPath().getName() for no in reversed(range(len(entries))))
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

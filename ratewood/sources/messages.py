@@ -7,58 +7,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ratewood.functions.numbers import parse_as
-from ratewood.operators.projection import fence, with_large_columns
+from ratewood.operators.parsing import with_typed_record
 from ratewood.schema import MESSAGE_SCHEMA, RECORD_KEYS, RECORD_SCHEMA
 from ratewood.workspace import small_table
 
 UNREADABLE = -1
 
 
-def _split_records(messages: DataFrame) -> DataFrame:
-    """One row per object of a good payload, and one, numbered `UNREADABLE`, per other payload."""
+def _split_objects(messages: DataFrame) -> DataFrame:
+    """One row per object of a good payload, and one, numbered `UNREADABLE`, per other payload.
+
+    ``members`` maps an object's keys to their values as text. In the struct ``strings`` a field
+    is set only where the value is a JSON string, since nothing else can be read as binary.
+    """
     # Without this Spark refuses a repeated key; with it the last one counts, as is usual.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Parsing "[payload, its hash]" and
     # finding the hash in second place proves that the payload is exactly one value.
-    sealed = messages.selectExpr(
-        "message_id",
-        "payload",
-        "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']')) AS sealed",
-    )
-    record_type = ", ".join(f"{key}: variant" for key in RECORD_KEYS)
-    opened = sealed.selectExpr(
-        "*",
-        f"""if(try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(payload),
-               try_variant_get(sealed, '$[0]', 'array<struct<{record_type}>>'), NULL) AS records""",
-    )
-    judged = opened.selectExpr("*", "forall(records, item -> item IS NOT NULL) IS TRUE AS readable")
+    sealed = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
+    is_one_value = "try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(payload)"
+    binary_fields = ", ".join(f"{key}: binary" for key in RECORD_KEYS)
+    holds_objects = "forall(members, item -> item IS NOT NULL)"
+    objects = "if(readable, arrays_zip(members, strings), NULL)"
     return (
-        judged.selectExpr(
+        messages.selectExpr("message_id", "payload", f"{sealed} AS sealed")
+        .selectExpr(
             "message_id",
-            "readable",
-            "if(readable, NULL, payload) AS payload",
-            "posexplode_outer(if(readable, records, NULL)) AS (record_no, record)",
+            "payload",
+            f"{is_one_value} AS is_one_value",
+            "try_variant_get(sealed, '$[0]', 'array<map<string, string>>') AS members",
+            f"try_variant_get(sealed, '$[0]', 'array<struct<{binary_fields}>>') AS strings",
         )
+        .selectExpr("*", f"(is_one_value AND {holds_objects}) IS TRUE AS readable")
+        .withColumn("payload", F.expr("if(readable, NULL, payload)"))
+        .selectExpr("*", f"posexplode_outer({objects}) AS (record_no, item)")
         .where("record_no IS NOT NULL OR NOT readable")
         .selectExpr(
-            "message_id", f"coalesce(record_no, {UNREADABLE}) AS record_no", "record", "payload"
+            "message_id", f"coalesce(record_no, {UNREADABLE}) AS record_no", "item.*", "payload"
         )
     )
 
 
 def _text_if_well_typed(key: str) -> Column:
-    if RECORD_SCHEMA[key.lower()].dataType == StringType():
-        accepted = "'STRING'"
-    else:
-        accepted = "'BIGINT', 'DECIMAL', 'DOUBLE'"
-    return F.expr(f"if({key}_kind IN ({accepted}), try_cast(record.{key} AS STRING), NULL)")
+    wants_string = RECORD_SCHEMA[key.lower()].dataType == StringType()
+    return F.expr(f"if(isnotnull(strings.{key}) = {wants_string}, members['{key}'], NULL)")
 
 
 def _keys_where(test: str) -> Column:
     """The record keys that pass a test written in terms of ``{key}`` and its ``{column}``."""
-    hits = (f"if({test.format(key=key, column=key.lower())}, '{key}', NULL)" for key in RECORD_KEYS)
-    return F.expr(f"array_compact(array({', '.join(hits)}))")
+    tests = {key: test.format(key=key, column=key.lower()) for key in RECORD_KEYS}
+    hits = ", ".join(f"if({tests[key]}, '{key}', NULL)" for key in RECORD_KEYS)
+    return F.expr(f"array_compact(array({hits}))")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -72,17 +71,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         ``absent`` and ``mistyped``. A payload that cannot be read gives one row, with
         ``record_no`` `UNREADABLE` and the text in ``payload``.
     """
-    kinds = (f"left(schema_of_variant(record.{key}), 7) AS {key}_kind" for key in RECORD_KEYS)
-    records = fence(_split_records(messages).selectExpr("*", *kinds))
-    texts = records.withColumns({key.lower(): _text_if_well_typed(key) for key in RECORD_KEYS})
-    numeric = [field for field in RECORD_SCHEMA if field.dataType != StringType()]
-    numbers = {field.name: parse_as(field.name, field.dataType) for field in numeric}
-    return with_large_columns(texts.drop("record"), numbers).select(
+    texts = F.array(*map(_text_if_well_typed, RECORD_KEYS))
+    objects = _split_objects(messages).withColumn("texts", texts).drop("strings")
+    return with_typed_record(objects, RECORD_SCHEMA).select(
         "message_id",
         "record_no",
-        *RECORD_SCHEMA.names,
-        _keys_where("{key}_kind IS NULL").alias("absent"),
-        _keys_where("{column} IS NULL AND {key}_kind != 'VOID'").alias("mistyped"),
+        "record.*",
+        _keys_where("NOT map_contains_key(members, '{key}')").alias("absent"),
+        _keys_where("record.{column} IS NULL AND members['{key}'] IS NOT NULL").alias("mistyped"),
         "payload",
     )
 

@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 from ratewood.sources import files
 
 _MARKERS = "_published"
-_VERSION_NAME = re.compile(r"(\d{8,})-(full|part)-[0-9a-f]{32}")
+_VERSION_NAME = re.compile(r"(\d{8})-(full|part)-[0-9a-f]{32}")
 
 
 class Version(NamedTuple):
@@ -36,20 +36,30 @@ def is_version_name(name: str) -> bool:
     return _VERSION_NAME.fullmatch(name) is not None
 
 
-def versions(spark: SparkSession, location: str) -> list[Version]:
-    """All finished writes, oldest first."""
-    names = map(_VERSION_NAME.fullmatch, files.list_names(spark, f"{location}/{_MARKERS}"))
-    return sorted(Version(int(m[1]), m[2] == "full", f"{location}/{m[0]}") for m in names if m)
+def newest_first(spark: SparkSession, location: str) -> Iterator[Version]:
+    """All finished writes."""
+    names = map(_VERSION_NAME.fullmatch, files.names_descending(spark, f"{location}/{_MARKERS}"))
+    return (Version(int(m[1]), m[2] == "full", f"{location}/{m[0]}") for m in names if m)
+
+
+def latest(spark: SparkSession, location: str) -> Version | None:
+    return next(newest_first(spark, location), None)
 
 
 def live_versions(spark: SparkSession, location: str, before: int | None = None) -> list[Version]:
     """The latest full write and the parts added since, optionally as they stood earlier."""
-    known = [v for v in versions(spark, location) if before is None or v.number < before]
-    return known[max((place for place, v in enumerate(known) if v.is_full), default=0) :]
+    live = []
+    for version in newest_first(spark, location):
+        if before is None or version.number < before:
+            live.append(version)
+            if version.is_full:
+                break
+    return live[::-1]
 
 
 def next_number(spark: SparkSession, location: str) -> int:
-    return max((version.number for version in versions(spark, location)), default=-1) + 1
+    version = latest(spark, location)
+    return version.number + 1 if version else 0
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from ratewood.operators.prepare import conform
 from ratewood.sources import database, files, publishing
+from ratewood.workspace import stage
 
 _CATALOG = "catalog:"
 _DATABASE = "jdbc:"
@@ -34,9 +35,10 @@ def _url_and_table(location: str) -> tuple[str, str]:
     return url, table
 
 
-def _foreign_entries(spark: SparkSession, location: str) -> list[str]:
-    names = files.list_names(spark, location)
-    return [n for n in names if not n.startswith(("_", ".")) and not publishing.is_version_name(n)]
+def _holds_other_files(spark: SparkSession, folder: str) -> bool:
+    """Whether another writer has put data into a folder."""
+    visible = (name for name in files.names_descending(spark, folder) if name[0] not in "_.")
+    return not all(map(publishing.is_version_name, visible))
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
@@ -45,9 +47,9 @@ def table_exists(spark: SparkSession, location: str) -> bool:
         return spark.catalog.tableExists(location.removeprefix(_CATALOG))
     if location.startswith(_DATABASE):
         return database.table_exists(spark, *_url_and_table(location))
-    if publishing.versions(spark, location) or files.is_file(spark, location):
+    if files.is_file(spark, location) or publishing.latest(spark, location):
         return True
-    if not _foreign_entries(spark, location):
+    if not _holds_other_files(spark, location):
         return False
     if not files.is_file(spark, f"{location}/_SUCCESS"):
         raise IncompleteTableError(f"{location} holds files but no finished table")
@@ -60,15 +62,21 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
         rows = spark.table(location.removeprefix(_CATALOG))
     elif location.startswith(_DATABASE):
         rows = database.read_table(spark, *_url_and_table(location))
-    elif live := publishing.live_versions(spark, location):
-        rows = spark.read.parquet(*(version.path for version in live))
-    elif _foreign_entries(spark, location):
-        rows = spark.read.parquet(location)
     else:
-        raise FileNotFoundError(f"no table at {location}")
+        rows = spark.read.parquet(*_parquet_paths(spark, location))
     return rows if schema is None else conform(rows, schema)
 
 
+def _parquet_paths(spark: SparkSession, location: str) -> list[str]:
+    if files.is_file(spark, location):
+        return [location]
+    if live := publishing.live_versions(spark, location):
+        return [version.path for version in live]
+    if _holds_other_files(spark, location):
+        return [location]
+    raise FileNotFoundError(f"no table at {location}")
+
+
 def write_table(
     rows: DataFrame, location: str, schema: StructType | None = None, *, replace: bool = False
 ) -> None:
@@ -81,14 +89,17 @@ def write_table(
     rows = rows if schema is None else conform(rows, schema)
     if not replace and table_exists(spark, location):
         raise TableExistsError(f"table {location.rpartition('#')[2]} already exists")
+    if not location.startswith((_CATALOG, _DATABASE)):
+        with publishing.publishing(spark, location) as folder:
+            rows.write.parquet(folder)
+        return
+    # Replacing such a table drops it first, and the new rows may be computed from the old ones.
+    rows = stage(rows) if replace and table_exists(spark, location) else rows
     if location.startswith(_CATALOG):
         mode = "overwrite" if replace else "errorifexists"
         rows.write.saveAsTable(location.removeprefix(_CATALOG), mode=mode)
-    elif location.startswith(_DATABASE):
-        database.write_table(rows, *_url_and_table(location), replace=replace)
     else:
-        with publishing.publishing(spark, location) as folder:
-            rows.write.parquet(folder)
+        database.write_table(rows, *_url_and_table(location), replace=replace)
 
 
 def write_numbered(rows: DataFrame, location: str, number: int, *, is_full: bool = False) -> None:

@@ -12,6 +12,7 @@ from ratewood.schema import CATEGORICAL_FEATURES, STORED_POLICY_SCHEMA, UPDATE_S
 from ratewood.sources import publishing
 from ratewood.sources.tables import read_before, read_table, write_numbered
 from ratewood.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_parquet_stream, start
+from ratewood.workspace import checkpoint
 
 BATCHES_PER_SNAPSHOT = 100
 
@@ -56,7 +57,8 @@ def read_current_policies(spark: SparkSession, output: str, before: int | None =
     if not changes:
         return current
     newer = spark.read.schema(current.schema).parquet(*(change.path for change in changes))
-    return history.replace_rows(current, latest_per_key(newer, "idpol", history.UPDATE_ORDER))
+    newest = checkpoint(latest_per_key(newer, "idpol", history.UPDATE_ORDER))
+    return history.replace_rows(current, newest)
 
 
 def _volumes(policies: DataFrame, sign: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewood.sources import csv_files
 from ratewood.sources.tables import write_numbered
 from ratewood.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
-from ratewood.workspace import stage
+from ratewood.workspace import cached
 
 
 def ingest_deliveries(
@@ -20,11 +20,10 @@ def ingest_deliveries(
     """
 
     def load(batch: DataFrame, number: int) -> None:
-        lines = csv_files.number_lines(batch)
-        parsed = stage(csv_files.parse_lines(lines))
-        write_numbered(csv_files.rejected_lines(parsed), f"{output}/quarantine", number)
-        write_numbered(csv_files.good_records(parsed), f"{output}/policies", number)
-        write_numbered(_ledger(batch, parsed), f"{output}/ledger", number)
+        with cached(csv_files.parse_lines(csv_files.number_lines(batch))) as parsed:
+            write_numbered(csv_files.rejected_lines(parsed), f"{output}/quarantine", number)
+            write_numbered(csv_files.good_records(parsed), f"{output}/policies", number)
+            write_numbered(_ledger(batch, parsed), f"{output}/ledger", number)
 
     return start(csv_files.scan_blocks(spark, pace.reader(spark), landing), load, output, pace)
 

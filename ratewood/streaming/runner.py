@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from ratewood.sources import files
 from ratewood.workspace import session_settings
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # No request is ever too late, so state is never evicted and has to live off the heap.
@@ -56,9 +58,7 @@ def read_parquet_stream(
     return pace.reader(spark).schema(schema).parquet(source)
 
 
-def start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace
-) -> StreamingQuery:
+def start(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace) -> StreamingQuery:
     """Start or resume a stream whose micro-batches go to ``handle``, numbered from 1."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))

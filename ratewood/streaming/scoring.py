@@ -1,6 +1,5 @@
 """The scoring service, and the daily figures that watch over it."""
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,17 @@ from ratewood.models.forest import Forest
 from ratewood.models.scoring import model_in_force, score, score_by_model
 from ratewood.models.store import ModelStore
 from ratewood.operators.cells import sums
-from ratewood.operators.requests import request_time
+from ratewood.operators.requests import first_deliveries, request_time
 from ratewood.schema import REQUEST_SCHEMA
 from ratewood.sources.tables import read_before, write_numbered
-from ratewood.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_parquet_stream, start
-from ratewood.workspace import checkpoint
+from ratewood.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    BatchHandler,
+    Pace,
+    read_parquet_stream,
+    start,
+)
+from ratewood.workspace import cached
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -54,21 +59,26 @@ class _LoadedModels:
     def needed_for(
         self, requests: DataFrame, column: str, saved_times: dict[str, datetime]
     ) -> dict[str, Forest]:
+        """The saved models that the requests name in a column."""
         named = requests.where(F.col(column).isin(*saved_times)).select(column).distinct()
-        return dict(self._current(sorted(row[0] for row in named.collect()), saved_times))
+        return {name: self._as_of(name, saved_times[name]) for (name,) in sorted(named.collect())}
 
-    def _current(
-        self, names: list[str], saved_times: dict[str, datetime]
-    ) -> Iterable[tuple[str, Forest]]:
-        for name in names:
-            if name not in self._loaded or self._loaded[name][0] != saved_times[name]:
-                self._loaded[name] = saved_times[name], self._models.load(name).pinned()
-            yield name, self._loaded[name][1]
+    def _as_of(self, name: str, saved_at: datetime) -> Forest:
+        if name not in self._loaded or self._loaded[name][0] != saved_at:
+            self._loaded[name] = saved_at, self._models.load(name).pinned()
+        return self._loaded[name][1]
 
 
-def _first_deliveries(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """Each request once. There is no watermark, which would drop late requests."""
-    return read_parquet_stream(spark, source, REQUEST_SCHEMA, pace).dropDuplicates(["request_id"])
+def _start_on_new_requests(
+    spark: SparkSession, source: str, handle: BatchHandler, output: str, pace: Pace
+) -> StreamingQuery:
+    def handle_cached(batch: DataFrame, number: int) -> None:
+        # Computing the batch also commits its state, which a replayed batch must do as well.
+        with cached(batch) as requests:
+            handle(requests, number)
+
+    requests = first_deliveries(read_parquet_stream(spark, source, REQUEST_SCHEMA, pace))
+    return start(requests, handle_cached, output, pace)
 
 
 def serve_latest_model(
@@ -80,15 +90,15 @@ def serve_latest_model(
     """
     loaded = _LoadedModels(models)
 
-    def answer(batch: DataFrame, number: int) -> None:
+    def answer(requests: DataFrame, number: int) -> None:
         saved_times = models.saved_times()
-        # Computing the batch also commits its state, which a replayed batch must do as well.
-        requests = checkpoint(batch.withColumn("model_used", model_in_force(saved_times, request_time())))
-        forests = loaded.needed_for(requests, "model_used", saved_times)
-        answers = score_by_model(requests, forests, "model_used")
-        write_numbered(answers.select("request_id", "model_used", "status", "prediction"), output, number)
+        routed = requests.withColumn("model_used", model_in_force(saved_times, request_time()))
+        forests = loaded.needed_for(routed, "model_used", saved_times)
+        scored = score_by_model(routed, forests, "model_used")
+        answers = scored.select("request_id", "model_used", "status", "prediction")
+        write_numbered(answers, output, number)
 
-    return start(_first_deliveries(spark, source, pace), answer, output, pace)
+    return _start_on_new_requests(spark, source, answer, output, pace)
 
 
 def monitor_scoring(
@@ -100,8 +110,7 @@ def monitor_scoring(
     """
     loaded = _LoadedModels(models)
 
-    def count(batch: DataFrame, number: int) -> None:
-        requests = checkpoint(batch)
+    def count(requests: DataFrame, number: int) -> None:
         forests = loaded.needed_for(requests, "model_name", models.saved_times())
         figures = score_by_model(requests, forests).select(
             request_time().cast("date").alias("request_day"),
@@ -111,10 +120,10 @@ def monitor_scoring(
             F.expr(f"bigint(received_at > requested_at + {LATE_AFTER}) AS n_late"),
             F.expr("prediction AS prediction_sum"),
         )
-        if (earlier := read_before(batch.sparkSession, output, number)) is not None:
+        if (earlier := read_before(requests.sparkSession, output, number)) is not None:
             figures = figures.unionByName(earlier.drop("mean_prediction"))
         daily = figures.groupBy("request_day", "model_name").agg(*sums(*_DAILY_SUMS))
         mean = F.expr("try_divide(prediction_sum, n_requests - n_failed)")
         write_numbered(daily.withColumn("mean_prediction", mean), output, number, is_full=True)
 
-    return start(_first_deliveries(spark, source, pace), count, output, pace)
+    return _start_on_new_requests(spark, source, count, output, pace)

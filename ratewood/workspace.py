@@ -47,10 +47,22 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the length of a block, leaving nothing behind, as a stream must."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that has too few splits to occupy the cores, before heavy work per row."""
+    """Share out a scan of few files, which may leave cores idle, before heavy work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    is_narrow = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def task_count(spark: SparkSession) -> int:

@@ -133,11 +133,11 @@ def test_merging_in_batches_with_a_stop_equals_merging_at_once(spark, data, at,
         merge(update_batches[1])
     assert_same_rows(read_table(spark, at("t")), earlier)
     merge(update_batches[1])
-    written = [publishing.versions(spark, at(name)) for name in "tq"]
+    written = [list(publishing.newest_first(spark, at(name))) for name in "tq"]
 
     merged = merge(update_batches[2])
 
-    assert [publishing.versions(spark, at(name)) for name in "tq"] == written
+    assert [list(publishing.newest_first(spark, at(name))) for name in "tq"] == written
     assert_matches_sql(merged.drop("updated_at"), loading_sql.MERGED_POLICIES, data.folder)
     unidentified = [t.where("idpol IS NULL").distinct() for t in (data.policies(), data.updates())]
     assert read_table(spark, at("q")).count() == sum(rows.count() for rows in unidentified)
@@ -149,7 +149,7 @@ def test_rescoring_in_batches_equals_a_full_rescoring(spark, data, at, update_ba
         changes = score.rescore_updated(spark, forest, data.location("policies"), updates, at("t"))
 
     assert changes.isEmpty()
-    assert len(publishing.versions(spark, at("t"))) == 3
+    assert len(list(publishing.newest_first(spark, at("t")))) == 3
     expected = forest.predict(current_policies(data.policies(), data.updates()), "null")
     columns = ["idpol", "area", "prediction"]
     assert_same_rows(read_table(spark, at("t")).select(columns), expected.select(columns))

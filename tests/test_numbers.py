@@ -29,6 +29,6 @@ def test_parsers_agree_with_exact_arithmetic(spark):
     # Made-up strings of the characters that numbers consist of.
     texts = ["".join(chance.choices("0001159.e+- ", k=chance.randint(1, 7))) for _ in range(5000)]
     table = small_table(spark, [(text,) for text in EDGE_CASES + texts], "text string")
-    parsers = (parse_double("text"), parse_bigint("text"), parse_plain_integer("text"))
+    parsers = [parse(table.text) for parse in (parse_double, parse_bigint, parse_plain_integer)]
     for text, *parsed in table.select("text", *parsers).collect():
         assert tuple(parsed) == exactly(text), text

@@ -50,7 +50,9 @@ def test_running_totals_restart_for_each_group(spark):
     ],
     ids=["dense", "exponential", "random"],
 )
-def test_keys_at_ranks_are_exact(spark, keys):
+@pytest.mark.parametrize("histogram_bits", [ordering.HISTOGRAM_BITS, 4])
+def test_keys_at_ranks_are_exact(spark, monkeypatch, keys, histogram_bits):
+    monkeypatch.setattr(ordering, "HISTOGRAM_BITS", histogram_bits)
     table = small_table(spark, [(key,) for key in keys], "key long")
 
     def ranks(n):

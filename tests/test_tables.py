@@ -37,6 +37,13 @@ def test_a_table_is_replaced_only_when_asked(spark, location):
     assert_same_rows(tables.read_table(spark, location), spark.range(7, 9))
 
 
+def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, location):
+    tables.write_table(spark.range(5), location)
+    doubled = tables.read_table(spark, location).selectExpr("2 * id AS id")
+    tables.write_table(doubled, location, replace=True)
+    assert_same_rows(tables.read_table(spark, location), spark.range(0, 10, 2))
+
+
 def test_a_missing_declared_column_is_named(spark, location):
     tables.write_table(policies_of(spark, [{}]).drop("vehgas"), location)
     with pytest.raises(MissingColumnError, match="vehgas"):
