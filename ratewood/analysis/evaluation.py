@@ -9,15 +9,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.functions.metrics import label_totals, poisson_deviance, r2_of_totals
-from ratewood.models.batches import in_chunks
+from ratewood.functions.metrics import DECIMALS, label_totals, poisson_deviance, r2_of_totals
 from ratewood.models.bootstrap import Resampler, to_samples
 from ratewood.models.forest import Forest
-from ratewood.models.scoring import predict_with_each
+from ratewood.models.scoring import predict_with_all, predict_with_each
 from ratewood.models.tuning import DEFAULT_GRID, Grid, cut_predictions
 from ratewood.operators.cells import VOLUMES, level_totals, sums
 from ratewood.operators.ordering import with_running_total
@@ -28,11 +26,16 @@ from ratewood.workspace import checkpoint, small_table, task_count
 
 Forests = Mapping[str, Forest]
 
-# Rates that agree to this many decimals are treated as equal when rows are ranked or banded.
-DECIMALS = 9
 N_RESAMPLES = 400
 
 _RESAMPLE_TOTALS = ("n_rows", "exposure", "claims", "weighted_squares", "error")
+_RESAMPLE_COLUMNS = ("resample", "model_name", "min_label", "max_label", *_RESAMPLE_TOTALS)
+_RESAMPLE_DDL = ", ".join(
+    ["resample long", "model_name string", *(f"{name} double" for name in _RESAMPLE_COLUMNS[2:])]
+)
+
+# A spread below this share of the summed squares is what rounding leaves of a constant label.
+_ROUNDING = 1e-12
 
 
 def _features(forests: Iterable[Forest], spec: RateSpec) -> list[str]:
@@ -63,7 +66,7 @@ def weighted_r2(rows: DataFrame, forests: Forests, spec: RateSpec = MOTOR) -> Da
     scored = predict_with_each(_totals(rows, forests.values(), spec), forests)
     names = [(name,) for name in forests]
     return (
-        _with_empty_groups(scored.where("prediction IS NOT NULL"), names, "model_name string")
+        _with_empty_groups(scored, names, "model_name string")
         .groupBy("model_name")
         .agg(*sums("n_rows", "exposure"), r2_of_totals(weighted=True).alias("weighted_r2"))
     )
@@ -78,7 +81,7 @@ def r2_by_fold(
     groups = [(name, fold) for name in forests for fold in range(n_folds)]
     ddl = "model_name string, fold int"
     return (
-        _with_empty_groups(scored.where("prediction IS NOT NULL"), groups, ddl)
+        _with_empty_groups(scored, groups, ddl)
         .groupBy("model_name", "fold")
         .agg(*sums("n_rows"), r2_of_totals(weighted=False).alias("r2"))
     )
@@ -98,57 +101,55 @@ def r2_standard_error(
     """
     samples = to_samples(usable_rows(rows, spec), _features(forests.values(), spec), spec, seed)
     spread = samples.repartition(task_count(rows.sparkSession), "draw_key")
-    scored = predict_with_each(spread, forests).where("prediction IS NOT NULL")
-    ddl = ", ".join(f"{name} double" for name in (*_RESAMPLE_TOTALS, "min_label", "max_label"))
+    scored = predict_with_all(spread, forests)
+    totals = scored.select("draw_key", "copies", "claims", "exposure", "predictions").mapInArrow(
+        partial(_resample_totals, list(forests), n_resamples), _RESAMPLE_DDL
+    )
     return (
-        scored.select("model_name", "draw_key", "copies", "claims", "exposure", "prediction")
-        .mapInArrow(partial(_resample_totals, n_resamples), f"model_name string, resample long, {ddl}")
-        .groupBy("model_name", "resample")
+        totals.groupBy("model_name", "resample")
         .agg(*sums(*_RESAMPLE_TOTALS), F.expr("min(min_label) < max(max_label) AS varies"))
-        .where("varies")
-        .selectExpr("*", "1 - try_divide(error, weighted_squares - claims * claims / exposure) AS r2")
+        .withColumn("spread", F.expr("weighted_squares - claims * claims / nullif(exposure, 0)"))
+        .where(f"if(resample = 0, varies, spread > {_ROUNDING} * weighted_squares)")
+        .withColumn("r2", F.expr("1 - try_divide(error, spread)"))
         .groupBy("model_name")
         .agg(
             F.expr("bigint(max(n_rows) FILTER (WHERE resample = 0)) AS n_rows"),
             F.expr("max(r2) FILTER (WHERE resample = 0) AS weighted_r2"),
             F.expr("stddev(r2) FILTER (WHERE resample > 0) AS std_error"),
         )
+        .where("n_rows IS NOT NULL")
     )
 
 
 def _resample_totals(
-    n_resamples: int, batches: Iterable[pa.RecordBatch]
+    models: list[str], n_resamples: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per model, the sums behind R-squared in every resample; number 0 is the rows themselves."""
-    resampler = Resampler(n_resamples)
-    for chunk in in_chunks(batches, 4096):
-        for name in chunk["model_name"].unique():
-            own = chunk.filter(pc.equal(chunk["model_name"], name))
-            keys, copies, claims, exposure, prediction = (c.to_numpy() for c in own.columns[1:])
-            label = claims / exposure
-            by_label = np.argsort(label)
-            counts = np.column_stack((copies[by_label], resampler.draw(keys[by_label], copies[by_label])))
-            error = exposure * (label - prediction) ** 2
-            terms = np.array([np.ones_like(label), exposure, claims, claims * label, error])
-            totals = np.einsum("ts,sr->tr", terms[:, by_label], counts)
-            drawn, ascending = counts > 0, label[by_label]
-            yield pa.record_batch(
-                {
-                    "model_name": pa.repeat(name, n_resamples + 1),
-                    "resample": np.arange(n_resamples + 1),
-                    **dict(zip(_RESAMPLE_TOTALS, totals, strict=True)),
-                    "min_label": ascending[drawn.argmax(axis=0)],
-                    "max_label": ascending[::-1][drawn[::-1].argmax(axis=0)],
-                }
-            ).filter(totals[0] > 0)
+    resampler, one_run = Resampler(n_resamples), np.array([0])
+    totals = np.zeros((len(models), len(_RESAMPLE_TOTALS), 1 + n_resamples))
+    lowest, highest = np.full(len(models), np.inf), np.full(len(models), -np.inf)
+    for batch in batches:
+        keys, copies = batch["draw_key"].to_numpy(), batch["copies"].to_numpy()
+        claims, exposure = (batch[name].to_numpy()[:, None] for name in ("claims", "exposure"))
+        predictions = np.array(batch["predictions"].flatten()).reshape(keys.size, len(models))
+        label, is_known = claims / exposure, ~np.isnan(predictions)
+        terms = (1, exposure, claims, claims * label, exposure * (label - predictions) ** 2)
+        values = np.dstack([np.where(is_known, term, 0) for term in terms]).reshape(keys.size, -1)
+        drawn = resampler.sum_runs(keys, copies, values, one_run)[0]
+        totals += np.column_stack((copies @ values, drawn)).reshape(totals.shape)
+        lowest = np.minimum(lowest, np.where(is_known, label, np.inf).min(axis=0))
+        highest = np.maximum(highest, np.where(is_known, label, -np.inf).max(axis=0))
+    for name, own, low, high in zip(models, totals, lowest, highest, strict=True):
+        repeated = [pa.repeat(value, 1 + n_resamples) for value in (name, low, high)]
+        yield pa.record_batch([np.arange(1 + n_resamples), *repeated, *own], _RESAMPLE_COLUMNS)
 
 
 def deviance(rows: DataFrame, forests: Forests, spec: RateSpec = MOTOR) -> DataFrame:
     """Poisson deviance per unit of exposure, of each model and of one flat rate."""
     scored = predict_with_each(_totals(rows, forests.values(), spec), forests)
-    per_model = scored.where("prediction IS NOT NULL").groupBy("model_name")
     return (
-        per_model.agg(
+        scored.groupBy("model_name")
+        .agg(
             *sums(*VOLUMES, "claim_logs"),
             F.sum(poisson_deviance("prediction")).alias("own"),
             F.expr("min(min_label) < max(max_label) AS varies"),
@@ -169,8 +170,7 @@ def gini(rows: DataFrame, forests: Forests, spec: RateSpec = MOTOR) -> DataFrame
     label = F.expr(f"{spec.claims} / {spec.exposure} AS label")
     scored = predict_with_each(_totals(rows, forests.values(), spec, label), forests)
     pools = (
-        scored.where("prediction IS NOT NULL")
-        .unpivot(["model_name", *VOLUMES], ["prediction", "label"], "ranking", "rate")
+        scored.unpivot(["model_name", *VOLUMES], ["prediction", "label"], "ranking", "rate")
         .groupBy("model_name", "ranking", F.round("rate", DECIMALS).alias("rate"))
         .agg(*sums(*VOLUMES))
     )
@@ -225,7 +225,32 @@ def lift_table(
     )
 
 
-def compare_versions(rows: DataFrame, old: Forest, new: Forest, spec: RateSpec = MOTOR) -> DataFrame:
+def claim_count_fit(
+    rows: DataFrame, forest: Forest, most_claims: int = 4, spec: RateSpec = MOTOR
+) -> DataFrame:
+    """Rows by number of claims, beside what Poisson counts at the predicted rates would give.
+
+    More rows with several claims than expected mean that risks differ in ways that the model
+    does not see. The last row stands for ``most_claims`` or more.
+    """
+    scored = forest.predict(usable_rows(rows, spec), "null").where("prediction IS NOT NULL")
+    # Beyond a mean of 1000 the chance of a small count is zero, and its power could overflow.
+    mean = f"least(prediction * {spec.exposure}, 1000)"
+    chances = [f"exp(-{mean}) * pow({mean}, {k}) / factorial({k})" for k in range(most_claims)]
+    expected = [f"coalesce(sum({chance}), 0)" for chance in chances]
+    expected.append(f"greatest(count(*) - ({' + '.join(expected)}), 0)")
+    counts = (
+        f"struct({k}, count_if(least({spec.claims}, {most_claims}) = {k}), {expected[k]})"
+        for k in range(most_claims + 1)
+    )
+    return scored.selectExpr(f"array({', '.join(counts)}) AS counts").selectExpr(
+        "inline(counts) AS (n_claims, actual_rows, expected_rows)"
+    )
+
+
+def compare_versions(
+    rows: DataFrame, old: Forest, new: Forest, spec: RateSpec = MOTOR
+) -> DataFrame:
     """Actual and expected claims by how far the prediction moves from one model to the next.
 
     A band is a tenth of the old prediction wide: 10 is no change, and 20 twice as much or more.
@@ -256,7 +281,8 @@ def size_curve(
         if cuts:
             groups += [(name, size, depth) for depth, size in cuts]
             cells = forest.encoder.known_rows(totals).drop(*forest.encoder.categorical)
-            predicted.append(cut_predictions(forest, cells, cuts).withColumn("model_name", F.lit(name)))
+            of_cuts = cut_predictions(forest, cells, cuts)
+            predicted.append(of_cuts.withColumn("model_name", F.lit(name)))
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), predicted)
     return (
         _with_empty_groups(together, groups, "model_name string, n_trees int, max_depth int")

@@ -8,11 +8,13 @@ nothing is sampled.
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewood.functions.metrics import DECIMALS
 from ratewood.functions.values import literal_array, quoted
 from ratewood.models.encoder import slot_column
 from ratewood.models.forest import Forest
@@ -24,7 +26,7 @@ from ratewood.operators.prepare import has_exposure, usable_rows
 from ratewood.schema import MOTOR, RateSpec
 from ratewood.workspace import checkpoint
 
-DECIMALS = 9
+_MEAN_PREDICTION = "sum(prediction * weight) / sum(weight)"
 
 
 def _by_coalition(cells: DataFrame, forest: Forest, coalitions: Sequence[int]) -> DataFrame:
@@ -48,9 +50,9 @@ def _by_coalition(cells: DataFrame, forest: Forest, coalitions: Sequence[int]) -
 def _swapped(
     forest: Forest, cells: DataFrame, coalitions: Sequence[int], totals: Sequence[str]
 ) -> DataFrame:
-    """Each cell of the card, per coalition, with the totals of the rows that a swap turns into it."""
+    """Each cell of the card, per coalition, with totals of the rows that a swap turns into it."""
     outside = _by_coalition(cells, forest, coalitions).groupBy("coalition", "outside")
-    card = _by_coalition(forest.rate_card(), forest, coalitions)
+    card = _by_coalition(forest.all_cells(), forest, coalitions)
     return card.join(outside.agg(*sums(*totals)), ["coalition", "outside"])
 
 
@@ -63,7 +65,10 @@ def _weighted_cells(rows: DataFrame, forest: Forest, weight: str) -> DataFrame:
     return forest.encoder.known_rows(cells)
 
 
-_MEAN_PREDICTION = "sum(prediction * weight) / sum(weight)"
+def _coalition_values(forest: Forest, cells: DataFrame, coalitions: Sequence[int]) -> DataFrame:
+    """The mean prediction, as ``value``, if all weighted cells had the levels ``inside``."""
+    swapped = _swapped(forest, cells, coalitions, ["weight"])
+    return swapped.groupBy("coalition", "inside").agg(F.expr(f"{_MEAN_PREDICTION} AS value"))
 
 
 def shapley_effects(rows: DataFrame, background: DataFrame, forest: Forest) -> DataFrame:
@@ -73,11 +78,7 @@ def shapley_effects(rows: DataFrame, background: DataFrame, forest: Forest) -> D
     """
     features, slots = forest.encoder.features, forest.encoder.slot_columns
     n, coalitions = len(features), range(1 << len(features))
-    values = (
-        _swapped(forest, _weighted_cells(background, forest, "1"), coalitions, ["weight"])
-        .groupBy("coalition", "inside")
-        .agg(F.expr(f"{_MEAN_PREDICTION} AS value"))
-    )
+    values = _coalition_values(forest, _weighted_cells(background, forest, "1"), coalitions)
 
     def share(no: int, coalition: int) -> float:
         """Weight of a coalition's value in the effect of one feature."""
@@ -121,6 +122,46 @@ def partial_dependence(rows: DataFrame, forest: Forest, spec: RateSpec = MOTOR)
     )
 
 
+def interaction_strength(rows: DataFrame, forest: Forest, spec: RateSpec = MOTOR) -> DataFrame:
+    """For each pair of features, how much of their joint effect is not the sum of their own.
+
+    ``joint_variance`` is the exposure-weighted variance of the pair's partial dependence over the
+    rows, and ``h_squared`` the share of it that is interaction (Friedman and Popescu, 2008).
+    """
+    cells = checkpoint(_weighted_cells(rows.where(has_exposure(spec)), forest, spec.exposure))
+    names = _single_features(forest)
+    pairs = list(combinations(names, 2))
+    if not pairs:
+        raise ValueError("an interaction takes two features")
+    coalitions = [*names, *(one | other for one, other in pairs)]
+    dependence = (
+        _by_coalition(cells, forest, coalitions)
+        .join(_coalition_values(forest, cells, coalitions), ["coalition", "inside"])
+        .groupBy(*forest.encoder.slot_columns, "weight")
+        .agg(*(F.expr(f"max(if(coalition = {c}, value, NULL)) AS of_{c}") for c in coalitions))
+    )
+
+    def variance(value: str) -> str:
+        mean, squares = (f"sum(weight * pow({value}, {n})) / sum(weight)" for n in (1, 2))
+        return f"greatest({squares} - pow({mean}, 2), 0)"
+
+    variances = (
+        f"struct('{names[one]}', '{names[other]}', {variance(f'of_{one | other}')}, "
+        f"{variance(f'of_{one | other} - of_{one} - of_{other}')})"
+        for one, other in pairs
+    )
+    return (
+        dependence.selectExpr(f"array({', '.join(variances)}) AS pairs")
+        .selectExpr("inline(pairs) AS (feature, other_feature, joint, interaction)")
+        .selectExpr(
+            "feature",
+            "other_feature",
+            f"round(joint, {DECIMALS}) AS joint_variance",
+            f"if(joint_variance > 0, round(interaction / joint, {DECIMALS}), NULL) AS h_squared",
+        )
+    )
+
+
 def permutation_importance(rows: DataFrame, forest: Forest, spec: RateSpec = MOTOR) -> DataFrame:
     """Weighted R-squared lost when a feature is shuffled across the rows.
 
@@ -131,13 +172,11 @@ def permutation_importance(rows: DataFrame, forest: Forest, spec: RateSpec = MOT
     coalitions = [0, *singles]
     donors = _by_coalition(cells, forest, coalitions).groupBy("coalition", "inside")
     # The sum of exposure * label^2 is the same under every shuffle and is added at the end.
-    error = "prediction * (prediction * exposure - 2 * claims)"
+    error = "sum(n_rows * prediction * (prediction * exposure - 2 * claims))"
     errors = (
         _swapped(forest, cells, coalitions, ["claims", "exposure"])
         .join(donors.agg(*sums("n_rows")), ["coalition", "inside"])
-        .selectExpr(
-            *(f"sum(n_rows * {error}) FILTER (WHERE coalition = {c}) AS error_{c}" for c in coalitions)
-        )
+        .selectExpr(*(f"{error} FILTER (WHERE coalition = {c}) AS error_{c}" for c in coalitions))
     )
     whole = cells.selectExpr(
         """struct(

@@ -1,7 +1,6 @@
 """Signs that the risks being quoted are no longer those that the models learned from."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +29,11 @@ def unseen_levels(requests: DataFrame, encoders: Mapping[str, Encoder]) -> DataF
             F.expr("date(max(received_at)) AS last_day"),
         )
     )
-    known = reduce(
-        DataFrame.union,
-        (e.level_table(spark).select(F.lit(name), "feature", "level") for name, e in encoders.items()),
-        small_table(spark, [], "model_name string, feature string, level string"),
-    )
-    per_model = requested.select(F.explode(literal_array(encoders, "string")).alias("model_name"), "*")
+    known = small_table(spark, [], "model_name string, feature string, level string")
+    for name, encoder in encoders.items():
+        known = known.union(encoder.level_table(spark).select(F.lit(name), "feature", "level"))
+    model_name = F.explode(literal_array(encoders, "string"))
+    per_model = requested.select(model_name.alias("model_name"), "*")
     return join_null_safe(per_model, known, known.columns, "left_anti")
 
 
@@ -62,7 +60,8 @@ def request_drift(requests: DataFrame, policies: DataFrame) -> DataFrame:
         return f"({requested} - {stored}) * ln({requested} / {stored})"
 
     dated = distinct_requests(requests.where("requested_at IS NOT NULL"), "requested_at")
-    monthly = _level_shares(dated.withColumn("month_start", month_start("requested_at")), ["month_start"])
+    dated = dated.withColumn("month_start", month_start("requested_at"))
+    monthly = _level_shares(dated, ["month_start"])
     stored = (
         _level_shares(policies, [])
         .selectExpr("feature", "level", "share AS stored_share")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewood.functions.metrics import DECIMALS
 from ratewood.operators.bands import banded_values, by_value
 from ratewood.operators.cells import VOLUMES, cell_totals, level_totals, sums
 from ratewood.operators.history import VERSION_ORDER, all_versions, identified
@@ -24,6 +25,26 @@ def cell_rates(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
     return cells.selectExpr(*spec.categorical, *VOLUMES, _FREQUENCY)
 
 
+def credibility_rates(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
+    """`cell_rates` drawn towards the portfolio's frequency, the more so the thinner a cell is.
+
+    ``credibility`` is the Buhlmann-Straub weight of a cell's own experience for Poisson counts.
+    It is 0 throughout if the cells differ by no more than chance would make them.
+    """
+    cells = checkpoint(cell_rates(rows, spec))
+    mean = "try_divide(sum(claims), sum(exposure))"
+    beyond_chance = f"sum(claims * frequency) - {mean} * (sum(claims) + count(*) - 1)"
+    scale = "sum(exposure) - try_divide(sum(exposure * exposure), sum(exposure))"
+    variance = f"if(count(*) > 1, greatest(try_divide({beyond_chance}, {scale}), 0), 0)"
+    prior = cells.selectExpr(f"struct({mean} AS mean, {variance} AS variance)")
+    evidence = "exposure * prior.variance"
+    return cells.withColumn("prior", prior.scalar()).selectExpr(
+        *cells.columns,
+        f"coalesce(try_divide({evidence}, {evidence} + prior.mean), 0) AS credibility",
+        "credibility * frequency + (1 - credibility) * prior.mean AS credible_frequency",
+    )
+
+
 def _levels_beside_portfolio(rows: DataFrame, spec: RateSpec) -> DataFrame:
     """Volumes per level, with those of all usable rows in the struct ``whole``."""
     cells = cell_totals(usable_rows(rows, spec), spec)
@@ -45,6 +66,7 @@ def one_way_frequency(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
 
 def split_gains(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
     """How much weighted squared error falls if a level is split from all the other rows."""
+    gain = "exposure / whole.exposure * exposure_out * pow(rate_in - rate_out, 2)"
     return (
         _levels_beside_portfolio(rows, spec)
         .where("n_rows < whole.n_rows")
@@ -54,13 +76,7 @@ def split_gains(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
             "claims / exposure AS rate_in",
             "try_divide(whole.claims - claims, exposure_out) AS rate_out",
         )
-        .selectExpr(
-            "feature",
-            "level",
-            "rate_in",
-            "rate_out",
-            "round(exposure / whole.exposure * exposure_out * pow(rate_in - rate_out, 2), 9) AS gain",
-        )
+        .selectExpr("feature", "level", "rate_in", "rate_out", f"round({gain}, {DECIMALS}) AS gain")
     )
 
 

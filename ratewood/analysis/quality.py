@@ -94,7 +94,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     def summary(field: StructField) -> str:
         number = f"double({field.name if isinstance(field.dataType, NumericType) else 'NULL'})"
-        return f"""struct('{field.name}' AS column_name, count_if({field.name} IS NULL) AS n_missing,
+        return f"""struct(
+            '{field.name}' AS column_name, count_if({field.name} IS NULL) AS n_missing,
             min({number}) AS min_value, max({number}) AS max_value,
             avg({number}) AS mean_value, stddev_samp({number}) AS std_value)"""
 

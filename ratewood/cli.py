@@ -1,4 +1,7 @@
-"""Run a job from the command line: ``python -m ratewood <job> --help`` lists its options."""
+"""Run a job from the command line: ``python -m ratewood <job> --help`` lists its options.
+
+Options that many runs share can be kept in a file, one per line, and passed as ``@<file>``.
+"""
 
 import argparse
 import json
@@ -12,8 +15,10 @@ from ratewood.models.scoring import score_records
 from ratewood.models.store import ModelFolder, ModelStore, ModelTables
 from ratewood.models.tuning import DEFAULT_GRID, Grid
 from ratewood.operators.splits import TEST_SHARE
-from ratewood.schema import DEFAULT_SEED, NUMERIC_FEATURES, RateSpec
+from ratewood.plans.catalogue import all_queries
+from ratewood.schema import DEFAULT_SEED, NUMERIC_FEATURES, UPDATE_SCHEMA, RateSpec
 from ratewood.session import get_session
+from ratewood.sources.tables import read_table, write_table
 from ratewood.streaming import cell_rates, deliveries, scoring
 from ratewood.streaming.runner import Pace
 
@@ -30,6 +35,9 @@ _REQUIRED = {
     "quarantine": "location for the rows that are set aside",
     "models": "the model folder, or with --trees the table of models",
     "name": "the model's name",
+    "new-models": "the folder for the new model",
+    "new-name": "the new model's name",
+    "data": "a folder of the standard tables",
     "records": "a JSON array of request records",
 }
 
@@ -76,6 +84,24 @@ def _build(spark: SparkSession, given: Options) -> None:
     candidates.distinct().orderBy("max_depth", "n_trees").show(len(given.depths) * len(given.sizes))
 
 
+def _retrain(spark: SparkSession, given: Options) -> None:
+    """Fit a forest of a saved one's size on the updated policies, and compare the two."""
+    build.retrain(
+        build.read_policies(spark, given.policies),
+        read_table(spark, given.updates, UPDATE_SCHEMA),
+        _store(spark, given).load(given.name),
+        ModelFolder(spark, given.new_models),
+        given.new_name,
+    )
+
+
+def _refresh(spark: SparkSession, given: Options) -> None:
+    """Re-estimate the leaf rates of a saved forest, keeping its splits."""
+    policies = build.read_policies(spark, given.policies)
+    old = _store(spark, given).load(given.name)
+    build.refresh(policies, old, ModelFolder(spark, given.new_models), given.new_name)
+
+
 def _predict(spark: SparkSession, given: Options) -> None:
     """Print the answers for a few records as JSON lines."""
     answers = score_records(json.loads(given.records), _store(spark, given).load(given.name))
@@ -141,9 +167,20 @@ def _track_rates(spark: SparkSession, given: Options) -> None:
     ).awaitTermination()
 
 
+def _query(spark: SparkSession, given: Options) -> None:
+    """Run a ready-made query, and store its result or show the first rows."""
+    result = all_queries()[given.query](spark, given.data)
+    if given.output:
+        write_table(result, given.output, replace=given.replace)
+    else:
+        result.show(given.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ratewood", description="Claim-frequency jobs on Spark.")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser = argparse.ArgumentParser(
+        prog="ratewood", description="Claim-frequency jobs on Spark.", fromfile_prefix_chars="@"
+    )
+    parser.add_argument("--log-level", default="INFO", choices=logging.getLevelNamesMapping())
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def add(run: Callable, required: str, *, streams: bool = False) -> argparse.ArgumentParser:
@@ -155,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         if "models" in required and run is not _build:
             job.add_argument("--trees", help="the table of trees, for models kept in tables")
         if streams:
-            job.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
+            job.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
             job.add_argument("--max-files", type=int, help="most files in one batch")
         return job
 
@@ -169,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--sizes", type=int, nargs="+", default=DEFAULT_GRID.sizes)
     building.add_argument("--numeric", nargs="+", default=(), choices=NUMERIC_FEATURES)
     building.add_argument("--strict", action="store_true", help="fail if any row is unusable")
+    add(_retrain, "models name policies updates new-models new-name")
+    add(_refresh, "models name policies new-models new-name")
     add(_predict, "models name records")
     add(_score, "models name table output")
     add(_score_requests, "models table output")
@@ -179,6 +218,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_monitor, "models source output", streams=True)
     add(_watch_deliveries, "landing output", streams=True)
     add(_track_rates, "policies source output", streams=True)
+    querying = add(_query, "data")
+    querying.add_argument("query", choices=all_queries(), help="%(choices)s", metavar="name")
+    querying.add_argument("--output", help=_REQUIRED["output"])
+    querying.add_argument("--replace", action="store_true", help="replace an existing result")
+    querying.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     return parser
 
 

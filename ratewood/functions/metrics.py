@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ratewood.schema import MOTOR, RateSpec
 
+# Figures that agree to this many decimals count as equal when they are ranked, banded or reported.
+DECIMALS = 9
 PERFECT_FIT_TOLERANCE = 1e-12
 SMALLEST_RATE = 1e-9
 

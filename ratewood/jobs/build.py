@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratewood.functions.values import is_finite
 from ratewood.models.forest import Forest
 from ratewood.models.mllib import fit_boosted_trees
+from ratewood.models.refresh import observed_leaf_rates, with_leaf_rates
 from ratewood.models.store import ModelFolder
 from ratewood.models.training import DEFAULT_FOREST, ForestSettings, TrainingSet, fit_forest
 from ratewood.models.tuning import DEFAULT_GRID, Grid, search_grid
@@ -28,7 +29,7 @@ from ratewood.schema import (
     RateSpec,
 )
 from ratewood.sources.tables import read_table
-from ratewood.workspace import stage
+from ratewood.workspace import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -124,6 +125,13 @@ def retrain(
     return _judge(scored, ["old_prediction", "new_prediction"], usable.n_unusable, spec)
 
 
+def refresh(policies: DataFrame, old: Forest, models: ModelFolder, new_name: str) -> DataFrame:
+    """Save the old forest's splits with leaf rates from these policies, and report every leaf."""
+    leaf_rates = checkpoint(observed_leaf_rates(policies, old))
+    models.save(new_name, with_leaf_rates(old, leaf_rates))
+    return leaf_rates
+
+
 def try_numeric_features(
     policies: DataFrame,
     numeric: tuple[str, ...] = NUMERIC_FEATURES,

@@ -42,6 +42,7 @@ def ingest_if_absent(spark: SparkSession, source: str, table: str, quarantine: s
 
 def read_messages(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Parse a table of messages once, and quarantine the unreadable payloads with their ids."""
-    parsed = stage(messages.parse_messages(spread(read_table(spark, source, MESSAGE_SCHEMA))))
+    received = spread(read_table(spark, source, MESSAGE_SCHEMA), "message_id")
+    parsed = stage(messages.parse_messages(received))
     write_table(messages.unreadable_payloads(parsed), quarantine, replace=True)
     return parsed

@@ -72,7 +72,12 @@ def score_requests(
 
 
 def score_message_table(
-    spark: SparkSession, models: ModelStore, model_name: str, table: str, output: str, quarantine: str
+    spark: SparkSession,
+    models: ModelStore,
+    model_name: str,
+    table: str,
+    output: str,
+    quarantine: str,
 ) -> Scored:
     """Answer every record of every JSON message, and quarantine the unreadable payloads."""
     forest = models.load(model_name)
@@ -93,7 +98,8 @@ def rescore_updated(
     forest, features = forest.pinned(), forest.encoder.features
     columns = ("idpol", *features, *history.UPDATE_ORDER)
     if not table_exists(spark, scored_table):
-        stored = history.stored_policies(read_table(spark, policies, STORED_POLICY_SCHEMA))
+        rows = read_table(spark, policies, STORED_POLICY_SCHEMA)
+        stored = history.stored_policies(rows.select("row_no", "idpol", *features))
         write_table(forest.predict(stored.select(*columns), "null"), scored_table)
     scored = read_table(spark, scored_table)
     versions = read_table(spark, updates, UPDATE_SCHEMA).select(*columns)

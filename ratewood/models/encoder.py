@@ -36,7 +36,7 @@ def slot_column(feature: str) -> str:
 
 
 def number_levels(levels: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Give distinct ``(feature, level)`` rows their ``level_no`` within the feature and ``slot``."""
+    """Number distinct ``(feature, level)`` rows: ``level_no`` per feature, ``slot`` overall."""
     feature_no = F.array_position(literal_array(features, "string"), F.col("feature"))
     numbered = with_row_index(levels, [feature_no, F.asc_nulls_last("level")], "slot")
     first_slots = numbered.groupBy("feature").agg(F.min("slot").alias("first_slot"))
@@ -91,6 +91,10 @@ class Encoder:
             return listed
         return cls(listed.level_counts, listed.level_table(spark))
 
+    @property
+    def is_listed(self) -> bool:
+        return not isinstance(self.levels, DataFrame)
+
     @property
     def categorical(self) -> list[str]:
         return list(self.level_counts)
@@ -125,7 +129,7 @@ class Encoder:
 
     def level_table(self, spark: SparkSession) -> DataFrame:
         """The vocabulary as rows of ``(feature, level, slot)``."""
-        if isinstance(self.levels, DataFrame):
+        if not self.is_listed:
             return self.levels
         pairs = [(name, level) for name, values in self.levels.items() for level in values]
         rows = [(*pair, slot) for slot, pair in enumerate(pairs)]
@@ -138,10 +142,7 @@ class Encoder:
         the lowest bin.
         """
         require_columns(rows, self.features)
-        if isinstance(self.levels, DataFrame):
-            rows = self._join_slots(rows)
-        else:
-            rows = rows.withColumns(self._listed_slots)
+        rows = rows.withColumns(self._listed_slots) if self.is_listed else self._join_slots(rows)
         if strict:
             rows = rows.withColumns({slot_column(n): _or_fail(n) for n in self.categorical})
         return self._add_bins(rows) if self.bin_edges else rows

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewood.functions.values import quoted
+from ratewood.models import cards
 from ratewood.models.batches import arrow_schema
-from ratewood.models.encoder import UNSEEN, Encoder, slot_column
-from ratewood.models.walking import NODE_ARRAYS, Summary, Walk, Walker, sum_card_rates
+from ratewood.models.encoder import UNSEEN, Encoder
+from ratewood.models.walking import NODE_ARRAYS, Summary, Walk, Walker
 from ratewood.operators import joins
+from ratewood.operators.prepare import require_columns
 from ratewood.workspace import checkpoint, small_table, task_count
 
 TREE_DDL = (
@@ -25,8 +27,6 @@ TREE_DDL = (
     "rates array<double>"
 )
 BYTES_PER_NODE = 20
-MAX_CARD_CELLS = 500_000
-TREES_PER_CARD_TASK = 100
 CELLS_PER_SLICE = 50_000
 
 OnUnseen = Literal["error", "null", "zero"]
@@ -45,6 +45,7 @@ class Forest:
         trees: One row per tree, with the columns of `TREE_DDL`.
         by: An integer column of trees and rows that chooses among several forests with the same
             encoder, such as a fold or the slot of a region. None for a single forest.
+        stored_card: The rate card, once `pinned` has computed it.
     """
 
     encoder: Encoder
@@ -52,7 +53,7 @@ class Forest:
     n_trees: int
     max_depth: int
     by: str | None = None
-    stored_card: DataFrame | None = None
+    stored_card: cards.RateCard | None = None
 
     def predict(
         self, rows: DataFrame, on_unseen: OnUnseen = "error", name: str = "prediction"
@@ -65,21 +66,20 @@ class Forest:
         """
         if on_unseen not in get_args(OnUnseen):
             raise ValueError(f"unknown way to treat unseen levels: {on_unseen!r}")
+        require_columns(rows, self.encoder.features)
         rows = rows.drop(name)
+        if on_unseen == "null" and self.tariff_bytes <= joins.BROADCAST_BYTES:
+            tariff = self.card.tariff().withColumnRenamed("prediction", name)
+            return joins.join_null_safe(rows, F.broadcast(tariff), self.encoder.features)
         rated = self.predict_encoded(self.encoder.encode(rows, strict=on_unseen == "error"), name)
         if on_unseen == "null":
             rated = rated.withColumn(name, F.when(self.encoder.n_unseen() == 0, F.col(name)))
         return rated.select(*map(quoted, rows.columns), name)
 
     def predict_encoded(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
-        """`predict` for encoded rows, with unseen levels as all-zero blocks.
-
-        With a rate card this is one lookup per row inside the JVM, whatever the number of trees.
-        """
-        if self.has_card:
-            card = F.broadcast(self._card().toDF("_cell_no", name))
-            numbered = encoded.withColumn("_cell_no", self._cell_no())
-            return numbered.join(card, "_cell_no", "left").drop("_cell_no")
+        """`predict` for encoded rows, with unseen levels as all-zero blocks."""
+        if self.card:
+            return self.card.look_up(encoded, name)
 
         def mean_rate(walk: Walk) -> dict[str, np.ndarray]:
             return {name: walk.rates().mean(axis=1)}
@@ -88,27 +88,32 @@ class Forest:
         walk = self.walk if self.encoder.bin_edges else self.walk_distinct
         return walk(encoded, mean_rate, f"{name} double")
 
+    @cached_property
+    def card(self) -> cards.RateCard | None:
+        """The rate card, if the combinations of levels are few enough to rate them all."""
+        if not self._is_plain or cards.card_size(self.encoder) > cards.MAX_CARD_CELLS:
+            return None
+        return self.stored_card or cards.RateCard.of_trees(self.encoder, self.trees, self.n_trees)
+
     @property
-    def has_card(self) -> bool:
-        """Whether the combinations of levels are few enough to rate them all in advance."""
-        is_plain = self.by is None and not self.encoder.bin_edges
-        return is_plain and math.prod(self._card_shape) <= MAX_CARD_CELLS
-
-    def rate_card(self) -> DataFrame:
-        """Slots and ``prediction`` of every combination of known levels."""
-        if self.by or self.encoder.bin_edges:
-            raise ValueError("only a single forest over categorical features has a rate card")
-        is_known = self.encoder.n_unseen() == 0
-        if self.has_card:
-            return self._card().selectExpr(*self._slots_of("cell_no"), "prediction").where(is_known)
-        numbers = self.trees.sparkSession.range(math.prod(self._card_shape))
-        return self.predict_encoded(numbers.selectExpr(*self._slots_of("id")).where(is_known))
+    def tariff_bytes(self) -> float:
+        """Size of the card with its levels spelled out; infinite without a card."""
+        return self.card.tariff_bytes if self.card else math.inf
+
+    def all_cells(self) -> DataFrame:
+        """Slots and ``prediction`` of every combination of known levels, however many."""
+        if not self._is_plain:
+            raise ValueError("only a single forest over categorical features rates whole cells")
+        if self.card:
+            return cards.known_cells(self.card.rates, self.encoder)
+        numbers = self.trees.sparkSession.range(cards.card_size(self.encoder)).toDF("cell_no")
+        return self.predict_encoded(cards.known_cells(numbers, self.encoder))
 
     def pinned(self) -> "Forest":
         """The same forest with its rate card computed once, for use on many inputs."""
-        if not self.has_card or self.stored_card is not None:
+        if self.stored_card or not self.card:
             return self
-        return replace(self, stored_card=checkpoint(self._card()))
+        return replace(self, stored_card=replace(self.card, rates=checkpoint(self.card.rates)))
 
     def with_trees(self, trees: DataFrame, **changes: object) -> "Forest":
         return replace(self, trees=trees, stored_card=None, **changes)
@@ -152,7 +157,8 @@ class Forest:
                     if number not in walkers:
                         own = shared.value.filter(pc.equal(shared.value["_member"], number))
                         walkers[number] = new_walker(own)
-                    pieces.append(walkers[number].summarise(rows.filter(members == number), summary, schema))
+                    own_rows = rows.filter(members == number)
+                    pieces.append(walkers[number].summarise(own_rows, summary, schema))
                 in_order = pa.concat_tables(pieces).take(members.argsort(kind="stable").argsort())
                 yield in_order.to_struct_array().combine_chunks()
 
@@ -197,6 +203,10 @@ class Forest:
         key_ddl = ", ".join(f"{name} {kind}" for name, kind in cells.dtypes)
         return groups.applyInArrow(summarise, f"{key_ddl}, {ddl}")
 
+    @property
+    def _is_plain(self) -> bool:
+        return self.by is None and not self.encoder.bin_edges
+
     @property
     def _member(self) -> Column:
         return F.expr(f"int({self.by or 0}) AS _member")
@@ -215,38 +225,3 @@ class Forest:
             return None
         trees = self.trees.select(self._member, "tree_no", *NODE_ARRAYS).toArrow()
         return self.trees.sparkSession.sparkContext.broadcast(trees)
-
-    def _card(self) -> DataFrame:
-        """The ``prediction`` for every ``cell_no``, a row-major position in `_card_shape`."""
-        if self.stored_card is not None:
-            return self.stored_card
-        return (
-            self.trees.select(*NODE_ARRAYS)
-            .coalesce(self.n_trees // TREES_PER_CARD_TASK or 1)
-            .mapInArrow(partial(sum_card_rates, self._card_shape), "cell_no long, total double")
-            .groupBy("cell_no")
-            .agg(F.expr(f"sum(total) / {self.n_trees} AS prediction"))
-        )
-
-    @property
-    def _card_shape(self) -> list[int]:
-        """Each feature's levels, and a last place for any unseen one."""
-        return [count + 1 for count in self.encoder.level_counts.values()]
-
-    def _card_axes(self) -> Iterator[tuple[str, int, int, int]]:
-        """Slot column, first slot, size and stride of each feature on the card."""
-        shape = self._card_shape
-        for axis, (name, first) in enumerate(self.encoder.first_slots.items()):
-            yield slot_column(name), first, shape[axis], math.prod(shape[axis + 1 :])
-
-    def _cell_no(self) -> Column:
-        terms = (
-            f"{stride}L * if({slot} = {UNSEEN}, {size - 1}, {slot} - {first})"
-            for slot, first, size, stride in self._card_axes()
-        )
-        return F.expr(" + ".join(terms))
-
-    def _slots_of(self, cell_no: str) -> Iterator[str]:
-        for slot, first, size, stride in self._card_axes():
-            place = f"int({cell_no} DIV {stride} % {size})"
-            yield f"if({place} = {size - 1}, {UNSEEN}, {first} + {place}) AS {slot}"

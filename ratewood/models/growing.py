@@ -33,9 +33,9 @@ from ratewood.models.splitting import (
 
 GROWN_DDL = f"segment int, member int, {TREE_DDL}"
 TASK_BYTES = 128 << 20
+DRAWS_PER_CHUNK = 1 << 20
 
 _BYTES_PER_CELL_AND_TREE = 16
-_DRAWS_PER_CHUNK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Growth:
 
     def chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         """Samples in portions whose draws take a few megabytes."""
-        return in_chunks(batches, _DRAWS_PER_CHUNK // max(self.n_trees, 16) + 1)
+        return in_chunks(batches, DRAWS_PER_CHUNK // max(self.n_trees, 16) + 1)
 
 
 def grow_by_tree(samples: DataFrame, growth: Growth, n_cells: int) -> DataFrame:

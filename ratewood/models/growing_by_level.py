@@ -35,10 +35,9 @@ from ratewood.workspace import checkpoint, task_count
 MAX_HELD_SUMS = 4_000_000
 SUMS_PER_BLOCK = 1 << 14
 
-_SUMS_DDL = "tree_no long, block long, key array<long>, exposure array<double>, claims array<double>"
-_LEVEL_DDL = (
-    "tree_no long, block long, slot array<long>, rate array<double>, child_rates array<double>"
-)
+_BLOCK_DDL = "tree_no long, block long"
+_SUMS_DDL = f"{_BLOCK_DDL}, key array<long>, exposure array<double>, claims array<double>"
+_LEVEL_DDL = f"{_BLOCK_DDL}, slot array<long>, rate array<double>, child_rates array<double>"
 
 
 def grow_by_level(samples: DataFrame, growth: Growth, segment: int) -> DataFrame:

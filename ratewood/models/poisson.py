@@ -90,10 +90,12 @@ def _fit_in_turns(cells: DataFrame, features: Sequence[str]) -> DataFrame:
             expected = f"{base_rate()!r}D * sum({relative})"
             step = f"(sum(claims) - {expected} - {coefficient}) / ({expected} + 1)"
             steps = cells.groupBy(name, coefficient).agg(F.expr(f"least({step}, 1) AS step"))
-            steps = broadcast_if_small(steps.selectExpr(name, "step", f"{coefficient} + step AS new"))
+            steps = steps.selectExpr(name, "step", f"{coefficient} + step AS new")
+            steps = broadcast_if_small(steps)
             # At the minimum a feature's coefficients sum to zero; the base absorbs the shift.
             shift, size = steps.selectExpr("avg(new)", "max(abs(step))").first()
-            moved = join_null_safe(cells, steps, [name]).withColumn(coefficient, F.col("new") - shift)
+            joined = join_null_safe(cells, steps, [name])
+            moved = joined.withColumn(coefficient, F.col("new") - shift)
             cells = checkpoint(moved.drop("step", "new"))
             largest_step = max(largest_step, size)
         if largest_step < TOLERANCE:

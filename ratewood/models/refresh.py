@@ -32,8 +32,9 @@ def observed_leaf_rates(rows: DataFrame, forest: Forest, spec: RateSpec = MOTOR)
         .groupBy("leaf_id")
         .agg(*sums(*VOLUMES))
     )
+    nodes = F.posexplode(F.arrays_zip("slots", "rates")).alias("node_no", "node")
     return (
-        forest.trees.selectExpr("tree_no", "posexplode(arrays_zip(slots, rates)) AS (node_no, node)")
+        forest.trees.select("tree_no", nodes)
         .where(F.col("node.slots") == LEAF)
         .withColumn("leaf_id", F.expr("shiftleft(bigint(tree_no), 32) + node_no"))
         .join(observed, "leaf_id", "left")

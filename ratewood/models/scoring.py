@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from ratewood.functions.values import literal_array, quoted
 from ratewood.models.encoder import UNSEEN, slot_column
 from ratewood.models.forest import Forest
-from ratewood.operators.prepare import has_exposure
+from ratewood.operators import joins
+from ratewood.operators.prepare import has_exposure, require_columns
 from ratewood.schema import RECORD_KEYS
 from ratewood.sources.messages import UNREADABLE, parse_records
 
@@ -17,7 +19,7 @@ _STATUS = "if(prediction IS NULL, 'unseen_level', 'ok')"
 
 
 def score(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``status``, which is ``ok`` or ``unseen_level``, and ``prediction`` in claims per year."""
+    """Add ``status``, ``ok`` or ``unseen_level``, and the ``prediction`` in claims per year."""
     predicted = forest.predict(rows, "null")
     return predicted.selectExpr(*map(quoted, rows.columns), f"{_STATUS} AS status", "prediction")
 
@@ -34,37 +36,55 @@ def expected_claims() -> Column:
     return F.when(has_exposure(), F.expr("prediction * exposure"))
 
 
-def _with_all_predictions(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
-    """Add ``_predictions``, one per model in order, in a single pass over the rows."""
+def predict_with_all(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+    """Add ``predictions``, one per model in order and null where a level is unseen."""
     names = [f"_prediction_{no}" for no in range(len(forests))]
     for name, forest in zip(names, forests.values(), strict=True):
         rows = forest.predict(rows, "null", name)
-    return rows.withColumn("_predictions", F.array(*names).cast("array<double>")).drop(*names)
+    return rows.withColumn("predictions", F.array(*names).cast("array<double>")).drop(*names)
 
 
 def predict_with_each(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
-    """Repeat each row per ``model_name``, with a null ``prediction`` where a level is unseen."""
-    repeated = _with_all_predictions(rows, forests).selectExpr(
-        *map(quoted, rows.columns), "posexplode(_predictions) AS (_model_no, prediction)"
+    """Repeat each row with the ``model_name`` and ``prediction`` of every model that knows it."""
+    repeated = predict_with_all(rows, forests).selectExpr(
+        *map(quoted, rows.columns), "posexplode(predictions) AS (_model_no, prediction)"
     )
     name = literal_array(forests, "string")[F.col("_model_no")]
-    return repeated.withColumn("model_name", name).drop("_model_no")
+    return repeated.where("prediction IS NOT NULL").withColumn("model_name", name).drop("_model_no")
 
 
 def score_by_model(
     rows: DataFrame, forests: Mapping[str, Forest], chosen: str = "model_name"
 ) -> DataFrame:
-    """`score` each row with the model that it names exactly, or give it ``missing_model``."""
-    model_no = F.array_position(literal_array(forests, "string"), F.col(chosen)).cast("int") - 1
-    return (
-        _with_all_predictions(rows, forests)
-        .withColumns({"_model_no": model_no, "prediction": F.get("_predictions", model_no)})
-        .selectExpr(
-            *map(quoted, rows.columns),
-            f"if(_model_no >= 0, {_STATUS}, 'missing_model') AS status",
-            "prediction",
-        )
-    )
+    """`score` each row with the model that it names exactly, or give it ``missing_model``.
+
+    The tariffs that fit one broadcast are looked up together, in a single join.
+    """
+    together = _with_joint_tariff(forests)
+    if together:
+        tariffs = (forests[name].card.tariff().withColumn(chosen, F.lit(name)) for name in together)
+        joint = F.broadcast(reduce(DataFrame.union, tariffs))
+        keys = joint.drop("prediction").columns
+        require_columns(rows, keys)
+        rated = joins.join_null_safe(rows, joint, keys)
+    else:
+        rated = rows.withColumn("prediction", F.lit(None).cast("double"))
+    for name in sorted(forests.keys() - together):
+        chosen_rate = F.when(F.col(chosen) == name, F.col("_own")).otherwise(F.col("prediction"))
+        rated = forests[name].predict(rated, "null", "_own").withColumn("prediction", chosen_rate)
+    status = F.when(F.col(chosen).isin(*forests), F.expr(_STATUS)).otherwise("missing_model")
+    return rated.select(*map(quoted, rows.columns), status.alias("status"), "prediction")
+
+
+def _with_joint_tariff(forests: Mapping[str, Forest]) -> list[str]:
+    """The models with the smallest tariffs over the same features, as many as fit a broadcast."""
+    names, n_bytes = [], 0
+    for name, forest in sorted(forests.items(), key=lambda item: item[1].tariff_bytes):
+        is_alike = not names or forest.encoder.features == forests[names[0]].encoder.features
+        if is_alike and n_bytes + forest.tariff_bytes <= joins.BROADCAST_BYTES:
+            names.append(name)
+            n_bytes += forest.tariff_bytes
+    return names
 
 
 def model_in_force(saved_times: Mapping[str, datetime], time: Column) -> Column:

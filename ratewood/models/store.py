@@ -53,19 +53,18 @@ class ModelFolder:
     def save(self, name: str, forest: Forest, saved_at: datetime | None = None) -> None:
         """Save the encoder and the trees together."""
         encoder = forest.encoder
-        is_listed = not isinstance(encoder.levels, DataFrame)
         description = {
             "kind": "forest",
             "n_trees": forest.n_trees,
             "max_depth": forest.max_depth,
             "by": forest.by,
             "level_counts": encoder.level_counts,
-            "levels": encoder.levels if is_listed else None,
+            "levels": encoder.levels if encoder.is_listed else None,
             "bin_edges": encoder.bin_edges,
         }
         with self._saving(name, description, saved_at) as path:
             forest.trees.write.parquet(f"{path}/trees")
-            if not is_listed:
+            if not encoder.is_listed:
                 encoder.levels.write.parquet(f"{path}/levels")
 
     def load(self, name: str) -> Forest:

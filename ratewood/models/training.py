@@ -26,6 +26,9 @@ MAX_DEPTH = 20
 MAX_TASK_CELLS = 500_000
 ROWS_PER_TASK = 5_000_000
 
+# Every task sends sums for each of its cells, so more tasks than this per core only add traffic.
+_MAX_TASKS_PER_CORE = 8
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -77,7 +80,7 @@ class TrainingSet:
         return Forest(self.encoder, trees, settings.n_trees, settings.max_depth)
 
     def fit_members(self, settings: ForestSettings, memberships: Sequence[Sequence[int]]) -> Forest:
-        """Fit one forest per list of parts, told apart by ``member``, from one pass over the rows."""
+        """Fit one forest per list of parts, told apart by ``member``, in one pass over the rows."""
         trees = self._grow(settings, memberships).drop("segment")
         return Forest(self.encoder, trees, settings.n_trees, settings.max_depth, by="member")
 
@@ -110,11 +113,12 @@ class TrainingSet:
 
         # With numeric features nearly every row is a cell of its own.
         limit = 0 if encoder.bin_edges else MAX_TASK_CELLS
-        large = {}
+        large, grown = {}, []
         if n_cells > limit:
             large = dict(cells.groupBy("segment").count().where(F.col("count") > limit).collect())
-        samples = stage(samples.repartition(self._n_tasks(n_rows), "draw_key")) if large else samples
-        grown = [grow_by_level(samples, growth, number) for number in large]
+        if large:
+            samples = stage(samples.repartition(self._n_tasks(n_rows), "draw_key"))
+            grown += [grow_by_level(samples, growth, number) for number in large]
         if not large or sum(large.values()) < n_cells:
             small = samples.where(~F.col("segment").isin(*large))
             small = self._gather_cells(small, cells, n_rows, largest_cell)
@@ -129,7 +133,7 @@ class TrainingSet:
 
     def _n_tasks(self, n_rows: int) -> int:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return cores * min(math.ceil((n_rows + 1) / (cores * ROWS_PER_TASK)), 8)
+        return cores * min(math.ceil((n_rows + 1) / (cores * ROWS_PER_TASK)), _MAX_TASKS_PER_CORE)
 
     def _gather_cells(
         self, samples: DataFrame, cells: DataFrame, n_rows: int, largest_cell: int

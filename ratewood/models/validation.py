@@ -75,9 +75,10 @@ def out_of_bag_predictions(
         return {"oob_trees": undrawn.sum(axis=1), "total": (walk.rates() * undrawn).sum(axis=1)}
 
     columns = [spec.key, *spec.features]
-    samples = to_single_samples(spread(training.rows), columns, spec, settings.seed)
-    encoded = forest.encoder.encode(samples)
-    walked = forest.walk(encoded, undrawn_rates, "oob_trees int, total double", ["draw_key"])
+    samples = to_single_samples(training.rows, columns, spec, settings.seed)
+    encoded = forest.encoder.encode(spread(samples, spec.key))
+    by_cell = encoded.sortWithinPartitions(F.hash(*forest.encoder.slot_columns))
+    walked = forest.walk(by_cell, undrawn_rates, "oob_trees int, total double", ["draw_key"])
     return walked.selectExpr(
         spec.key,
         "claims / exposure AS label",
@@ -123,7 +124,8 @@ def learning_curve(
         .groupBy("member", F.expr("step < 0 AS is_test"))
         .agg(*sums("n_rows"), r2_of_totals(weighted=True).alias("r2"))
     )
-    return scores.groupBy(literal_array(shares, "double")[F.col("member")].alias("train_share")).agg(
+    train_share = literal_array(shares, "double")[F.col("member")]
+    return scores.groupBy(train_share.alias("train_share")).agg(
         F.expr("max(n_rows) FILTER (WHERE NOT is_test) AS n_train"),
         F.expr("max(n_rows) FILTER (WHERE is_test) AS n_test"),
         F.expr("max(r2) FILTER (WHERE NOT is_test) AS train_r2"),

@@ -93,7 +93,8 @@ def dummy_encode(rows: DataFrame, features: Sequence[str] = MOTOR.categorical) -
     found = distinct.limit(MAX_DUMMY_COLUMNS + 1).collect()
     if len(found) > MAX_DUMMY_COLUMNS:
         raise ValueError(f"over {MAX_DUMMY_COLUMNS} levels do not fit a table; use vectors")
-    kept = {name: sorted(row.level for row in found if row.feature == name)[1:] for name in features}
+    found.sort()
+    kept = {name: [row.level for row in found if row.feature == name][1:] for name in features}
     flags = [
         F.equal_null(name, F.lit(level)).alias(f"{name}_{level}")
         for name in features

@@ -1,13 +1,13 @@
 """The task side of applying a forest: a batch of encoded rows goes down all of its trees."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratewood.models.batches import stacked
+from ratewood.models.batches import run_starts, stacked
 from ratewood.models.splitting import LEAF, Layout
 
 # A tree is four arrays with one entry per node. A row starts at node 0 and moves to the on child
@@ -61,9 +61,9 @@ class Walker:
         self._layout, self._max_depth = layout, max_depth
 
     def summarise(self, rows: pa.Table, summary: Summary, schema: pa.Schema) -> pa.Table:
-        """The summary of every row, in chunks that fit the processor's cache; null without trees."""
+        """The summary of every row, in chunks that fit the processor's cache; null if no trees."""
         if not self._roots.size or not rows.num_rows:
-            return pa.table([pa.nulls(rows.num_rows, field.type) for field in schema], schema=schema)
+            return pa.table({field.name: pa.nulls(rows.num_rows, field.type) for field in schema})
         step = _PAIRS_PER_CHUNK // self._roots.size + 1
         held = np.ascontiguousarray(stacked(rows, self._layout.slot_columns).T)
         pieces = [
@@ -74,6 +74,9 @@ class Walker:
         return pa.table(columns, schema.names).cast(schema)
 
     def _walk(self, rows: pa.Table, held: np.ndarray) -> Walk:
+        """Neighbouring rows of one cell go down the trees together."""
+        starts = run_starts(held.T)
+        held = held[starts]
         row_starts = np.arange(0, held.size, held.shape[1])[:, None]
         nodes = [np.tile(self._roots, (len(held), 1))]
         for _ in range(self._max_depth):
@@ -81,6 +84,9 @@ class Walker:
             own, tested = held.take(row_starts + features), self._slots.take(nodes[-1])
             is_on = self._layout.sets(own, tested, features)
             nodes.append(self._children.take(2 * nodes[-1] + is_on))
+        if starts.size < rows.num_rows:
+            run_lengths = np.diff(starts, append=rows.num_rows)
+            nodes = [reached.repeat(run_lengths, axis=0) for reached in nodes]
         return Walk(rows, nodes, self._rates, self._tree_numbers)
 
 
@@ -89,34 +95,3 @@ def _to_arrow(values: np.ndarray) -> pa.Array:
         return pa.array(values)
     offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
     return pa.ListArray.from_arrays(offsets, values.ravel())
-
-
-def sum_card_rates(
-    shape: Sequence[int], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add up the leaf rates of some trees for every combination of levels.
-
-    No cell is walked. A node's off side fills the node's whole region of the card, and its on
-    side then overwrites the slice of one level, so the work is about one write per leaf.
-
-    Args:
-        shape: Per feature, the number of its levels plus a last place for an unseen one.
-    """
-    places = [(axis, place) for axis, size in enumerate(shape) for place in range(size - 1)]
-    any_level = slice(None)
-    total, leaf_rates = np.zeros(shape), np.empty(shape)
-    for batch in batches:
-        for tree in zip(*batch.columns, strict=True):
-            slots, off, on, rates = (array.values.to_numpy().tolist() for array in tree)
-            waiting = [(0, (any_level,) * len(shape))]
-            while waiting:
-                node, region = waiting.pop()
-                if slots[node] == LEAF:
-                    leaf_rates[region] = rates[node]
-                    continue
-                axis, place = places[slots[node]]
-                if region[axis] in (any_level, place):
-                    waiting.append((on[node], (*region[:axis], place, *region[axis + 1 :])))
-                waiting.append((off[node], region))
-            total += leaf_rates
-    yield pa.record_batch({"cell_no": np.arange(total.size), "total": total.ravel()})

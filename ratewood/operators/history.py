@@ -34,9 +34,9 @@ def unidentified(versions: DataFrame) -> DataFrame:
 
 
 def stored_policies(policies: DataFrame) -> DataFrame:
-    """The last stored row of each policy, in `CURRENT_COLUMNS` and with origin ``kept``."""
+    """The last stored row of each policy: `current_policies` before any update."""
     return latest_per_key(identified(policies), "idpol", ["row_no"]).selectExpr(
-        *POLICY_COLUMNS,
+        "* EXCEPT (row_no)",
         "'kept' AS origin",
         "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at",
         "CAST(NULL AS BIGINT) AS update_id",

@@ -54,6 +54,12 @@ def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.lift_table(data.policies(), data.model_in_service())
 
 
+def claim_count_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies by number of claims, actual and as the model in service would have it."""
+    data = Dataset(spark, data_dir)
+    return evaluation.claim_count_fit(data.policies(), data.model_in_service())
+
+
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictions moved with the model in service, and which version the claims bear out."""
     data = Dataset(spark, data_dir)

@@ -89,11 +89,23 @@ SELECT CAST(least(10, 1 + floor(round(10 * share_below, 9))) AS INTEGER) AS band
 FROM placed GROUP BY band
 """
 
+CLAIM_COUNT_FIT = f"""{_BY_MODEL_IN_SERVICE},
+chances AS (
+    SELECT claimnb, prediction * exposure AS mean,
+           [exp(-mean) * mean ^ k / factorial(k) FOR k IN [0, 1, 2, 3]] AS of_few
+    FROM scored)
+SELECT n_claims, count(*) FILTER (claimnb >= 0 AND least(claimnb, 4) = n_claims) AS actual_rows,
+       coalesce(sum(coalesce(of_few[n_claims + 1], 1 - list_sum(of_few))), 0) AS expected_rows
+FROM unnest([0, 1, 2, 3, 4]) AS counts(n_claims) LEFT JOIN chances ON true GROUP BY n_claims
+"""
+
 VERSION_COMPARISON = f"""{_BY_ALL_MODELS}
 SELECT CAST(if(old.prediction = 0, 20,
-               least(20, floor(round(10 * new.prediction / old.prediction, 9)))) AS INTEGER) AS band,
+               least(20, floor(round(10 * new.prediction / old.prediction, 9))))
+            AS INTEGER) AS band,
        count(*) AS n_rows, sum(exposure) AS exposure, CAST(sum(claimnb) AS BIGINT) AS actual_claims,
-       sum(old.prediction * exposure) AS old_expected, sum(new.prediction * exposure) AS new_expected
+       sum(old.prediction * exposure) AS old_expected,
+       sum(new.prediction * exposure) AS new_expected
 FROM usable JOIN predicted AS old USING (cell) JOIN predicted AS new USING (cell)
 WHERE old.model_name = 'freq_v2' AND new.model_name = 'freq_v3' GROUP BY band
 """

@@ -21,6 +21,12 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.partial_dependence(data.policies(), data.model_in_service())
 
 
+def feature_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pairs of features act together in the model, beyond the sum of their own effects."""
+    data = Dataset(spark, data_dir)
+    return explanation.interaction_strength(data.policies(), data.model_in_service())
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted R-squared that the model loses when each feature is shuffled."""
     data = Dataset(spark, data_dir)

@@ -11,6 +11,11 @@ _EVERY_CELL = f"""every_cell AS (
     WHERE model_name = 'freq_v3'),
 {walks("every_cell")}"""
 
+_SIDES = """sides AS (
+    SELECT *, [cell[i] FOR i IN [1, 2, 3, 4] IF coalition >> (i - 1) & 1 = 1] AS inside,
+           [cell[i] FOR i IN [1, 2, 3, 4] IF coalition >> (i - 1) & 1 = 0] AS outside
+    FROM predicted, range(16) AS coalitions(coalition))"""
+
 _SWAPPED = "[if(i = feature_no, level, own.cell[i]) FOR i IN [1, 2, 3, 4]]"
 
 
@@ -21,13 +26,10 @@ def _effect(bit: int, feature: str) -> str:
 
 
 SHAPLEY_EFFECTS = f"""
-WITH RECURSIVE {REQUESTS}, {ALL_POLICIES}, {_EVERY_CELL},
-sides AS (
-    SELECT *, [cell[i] FOR i IN [1, 2, 3, 4] IF coalition >> (i - 1) & 1 = 1] AS inside,
-           [cell[i] FOR i IN [1, 2, 3, 4] IF coalition >> (i - 1) & 1 = 0] AS outside
-    FROM predicted, range(16) AS coalitions(coalition)),
+WITH RECURSIVE {REQUESTS}, {ALL_POLICIES}, {_EVERY_CELL}, {_SIDES},
 background AS (
-    SELECT coalition, outside, count(*) AS n FROM all_policies JOIN sides USING (cell) GROUP BY ALL),
+    SELECT coalition, outside, count(*) AS n
+    FROM all_policies JOIN sides USING (cell) GROUP BY ALL),
 game AS (
     SELECT coalition, inside, sum(n * prediction) / sum(n) AS value
     FROM sides JOIN background USING (coalition, outside) GROUP BY ALL)
@@ -51,6 +53,31 @@ SELECT feature, level, sum(w * prediction) / sum(w) AS mean_prediction,
 FROM swapped JOIN predicted USING (cell) GROUP BY feature, level
 """
 
+FEATURE_INTERACTIONS = f"""
+WITH RECURSIVE {ALL_POLICIES}, {_EVERY_CELL}, {_SIDES},
+own AS (
+    SELECT cell_no, coalition, inside, outside, sum(exposure) AS w
+    FROM all_policies JOIN sides USING (cell)
+    WHERE exposure > 0 AND isfinite(exposure) GROUP BY ALL),
+game AS (
+    SELECT coalition, inside, sum(w * prediction) / sum(w) AS value
+    FROM sides JOIN (SELECT coalition, outside, sum(w) AS w FROM own GROUP BY ALL)
+    USING (coalition, outside) GROUP BY ALL),
+centred AS (
+    SELECT cell_no, coalition, w, value - sum(w * value) OVER whole / sum(w) OVER whole AS effect
+    FROM own JOIN game USING (coalition, inside) WINDOW whole AS (PARTITION BY coalition)),
+singles AS (SELECT feature, 1 << (feature_no - 1) AS bit FROM {FEATURES})
+SELECT one.feature, other.feature AS other_feature,
+       coalesce(round(sum(ab.w * ab.effect ^ 2) / sum(ab.w), 9), 0) AS joint_variance,
+       if(joint_variance > 0, round(sum(ab.w * (ab.effect - a.effect - b.effect) ^ 2)
+                                    / sum(ab.w * ab.effect ^ 2), 9), NULL) AS h_squared
+FROM singles AS one JOIN singles AS other ON one.bit < other.bit
+LEFT JOIN centred AS ab ON ab.coalition = one.bit + other.bit
+LEFT JOIN centred AS a ON a.coalition = one.bit AND a.cell_no = ab.cell_no
+LEFT JOIN centred AS b ON b.coalition = other.bit AND b.cell_no = ab.cell_no
+GROUP BY one.feature, other.feature
+"""
+
 PERMUTATION_IMPORTANCE = f"""
 WITH RECURSIVE {USABLE}, {_EVERY_CELL},
 own AS (

@@ -41,6 +41,11 @@ def rating_cell_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.cell_rates(Dataset(spark, data_dir).policies())
 
 
+def credibility_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's frequency blended with the portfolio's, so that thin cells get usable rates."""
+    return portfolio.credibility_rates(Dataset(spark, data_dir).policies())
+
+
 def one_way_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed claim frequency of every level, relative to the portfolio's."""
     return portfolio.one_way_frequency(Dataset(spark, data_dir).policies())

@@ -48,6 +48,19 @@ COLUMN_PROFILE = "UNION ALL".join(map(_profile, POLICY_COLUMNS))
 
 CELL_RATES = f"WITH {USABLE} SELECT {CELL}, {_VOLUMES} FROM usable GROUP BY ALL"
 
+CREDIBILITY_RATES = f"""
+WITH cells AS ({CELL_RATES}),
+whole AS (SELECT sum(claims) / sum(exposure) AS mean, sum(exposure) AS total FROM cells),
+prior AS (
+    SELECT mean, (sum(exposure * (frequency - mean) ^ 2) - (count(*) - 1) * mean)
+                 / sum(exposure * (1 - exposure / total)) AS variance, count(*) AS n_cells
+    FROM cells, whole GROUP BY mean)
+SELECT cells.*,
+       if(n_cells > 1 AND variance > 0, exposure / (exposure + mean / variance), 0) AS credibility,
+       mean + credibility * (frequency - mean) AS credible_frequency
+FROM cells, prior
+"""
+
 ONE_WAY_FREQUENCY = f"""
 WITH {USABLE}, {USABLE_LEVELS}
 SELECT feature, level, {_VOLUMES},
@@ -93,8 +106,9 @@ as_of AS (
     SELECT *, claimnb >= 0 AND exposure > 0 AND isfinite(exposure) AS counts
     FROM months, (FROM policies UNION ALL BY NAME FROM policy_updates)
     WHERE idpol IS NOT NULL AND (updated_at IS NULL OR updated_at < month_start + INTERVAL 1 MONTH)
-    QUALIFY row_number() OVER (PARTITION BY month_start, idpol
-                               ORDER BY updated_at DESC NULLS LAST, update_id DESC, row_no DESC) = 1)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY month_start, idpol
+        ORDER BY updated_at DESC NULLS LAST, update_id DESC, row_no DESC))
 SELECT month_start, count(*) FILTER (counts) AS n_policies,
        CAST(coalesce(sum(claimnb) FILTER (counts), 0) AS BIGINT) AS claims,
        coalesce(sum(exposure) FILTER (counts), 0) AS exposure,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewood.functions.metrics import r2
 from ratewood.jobs import build, ingest, score
-from ratewood.models import mllib, poisson, refresh, scoring, segments, tuning, validation
+from ratewood.models import mllib, poisson, scoring, segments, tuning, validation
 from ratewood.models.forest import Forest
 from ratewood.models.training import ForestSettings, TrainingSet
 from ratewood.models.vectors import vector_encoder
@@ -19,7 +19,7 @@ from ratewood.operators.requests import distinct_requests
 from ratewood.operators.splits import with_folds
 from ratewood.plans.dataset import MODEL_IN_SERVICE, NEXT_MODEL, Dataset, scratch_models
 from ratewood.schema import CATEGORICAL_FEATURES
-from ratewood.workspace import checkpoint, scratch_path, stage
+from ratewood.workspace import scratch_path, stage
 
 log = logging.getLogger(__name__)
 
@@ -140,12 +140,8 @@ def retrain_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_leaf_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-estimate the leaves of the model in service, and save the result under a new name."""
-    data = Dataset(spark, data_dir)
-    forest = data.model_in_service()
-    leaf_rates = checkpoint(refresh.observed_leaf_rates(data.policies(), forest))
-    refreshed = refresh.with_leaf_rates(forest, leaf_rates)
-    scratch_models(spark).save(f"{MODEL_IN_SERVICE}_refreshed", refreshed)
-    return leaf_rates
+    data, name = Dataset(spark, data_dir), f"{MODEL_IN_SERVICE}_refreshed"
+    return build.refresh(data.policies(), data.model_in_service(), scratch_models(spark), name)
 
 
 def poisson_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ SETTINGS = {
 }
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or a new one. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("ratewood").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

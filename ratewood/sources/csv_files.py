@@ -72,7 +72,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank lines after the header, with their ``fields`` and their file's layout."""
     return (
-        spread(lines)
+        spread(lines, "file_name", F.expr("line_no DIV 256"))
         .join(broadcast_if_small(layouts), "file_name")
         .selectExpr("*", f"{_WITHOUT_RETURN} AS text")
         .where("line_no > header_no AND trim(text) != ''")

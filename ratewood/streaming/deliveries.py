@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewood.sources import csv_files
 from ratewood.sources.tables import write_numbered
 from ratewood.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
-from ratewood.workspace import cached
+from ratewood.workspace import cached, small_table
+
+_LEDGER_DDL = "file_name string, n_loaded bigint, n_rejected bigint, claims bigint, exposure double"
 
 
 def ingest_deliveries(
@@ -18,6 +20,7 @@ def ingest_deliveries(
     Three tables grow under ``output``: ``policies`` has the good records with their file name and
     line number, ``quarantine`` the rejected lines, and ``ledger`` one row per file.
     """
+    write_numbered(small_table(spark, [], _LEDGER_DDL), f"{output}/ledger", 0)
 
     def load(batch: DataFrame, number: int) -> None:
         with cached(csv_files.parse_lines(csv_files.number_lines(batch))) as parsed:

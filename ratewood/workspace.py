@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,11 +58,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan of few files, which may leave cores idle, before heavy work per row."""
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Before heavy work per row, share out a scan that has too few splits to even out the load."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
-    return rows.repartition(cores) if is_narrow else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
 def task_count(spark: SparkSession) -> int:

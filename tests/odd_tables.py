@@ -39,7 +39,9 @@ HOT_POLICY = 7
 _NODE = pa.struct(
     {"slot": pa.int32(), "off_child": pa.int32(), "on_child": pa.int32(), "rate": pa.float64()}
 )
-_TREE_SCHEMA = pa.schema({"model_name": pa.string(), "tree_no": pa.int32(), "nodes": pa.list_(_NODE)})
+_TREE_SCHEMA = pa.schema(
+    {"model_name": pa.string(), "tree_no": pa.int32(), "nodes": pa.list_(_NODE)}
+)
 
 
 def _mostly(chance: random.Random, usual: object, *odd: object) -> object:
@@ -127,10 +129,11 @@ def _csv_lines(chance: random.Random) -> list[dict]:
 def _record(chance: random.Random) -> dict:
     policy = _policy(chance) | {"exposure": 0.5}
     odd_values = ["7", 6.0, 2.5, True, [1], {"Area": "A"}, None, 77]
-    return {
-        key.lower() if chance.random() < 0.03 else key: _mostly(chance, policy[key.lower()], *odd_values)
-        for key in chance.sample(RECORD_KEYS, len(RECORD_KEYS))
-    }
+    record = {}
+    for key in chance.sample(RECORD_KEYS, len(RECORD_KEYS)):
+        spelling = key.lower() if chance.random() < 0.03 else key
+        record[spelling] = _mostly(chance, policy[key.lower()], *odd_values)
+    return record
 
 
 def _messages(chance: random.Random) -> list[dict]:
@@ -164,8 +167,8 @@ def _models(chance: random.Random) -> tuple[pa.Table, pa.Table]:
             f"{feature}_levels": sorted(levels[:-n_unknown], key=lambda text: (text is None, text))
             for feature, levels in LEVELS.items()
         }
-        about = {"saved_at": START + timedelta(days=day), "n_trees": n_trees, "max_depth": max_depth}
-        models.append({"model_name": name, **about, **lists})
+        size = {"n_trees": n_trees, "max_depth": max_depth}
+        models.append({"model_name": name, "saved_at": START + timedelta(day), **size, **lists})
         width = sum(map(len, lists.values()))
         for no in range(n_trees):
             nodes = _tree(chance, width, max_depth)
@@ -180,7 +183,9 @@ def write(folder: Path, max_rows: int | None = None, seed: int = 1) -> str:
     row_numbers = chance.sample([*range(-300, 900), *range(2**62, 2**62 + 300)], 600)
     policies = [_policy(chance) | {"row_no": number} for number in row_numbers]
     policies += [policy | {"row_no": 1000 + no} for no, policy in enumerate(policies[:10])]
-    updates = [_policy(chance) | {"update_id": no, "updated_at": _moment(chance)} for no in range(200)]
+    updates = [
+        _policy(chance) | {"update_id": no, "updated_at": _moment(chance)} for no in range(200)
+    ]
     requests = [_request(chance, number) for number in range(400)]
     growing = {
         "policies": (policies, STORED_POLICY_SCHEMA),

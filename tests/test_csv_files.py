@@ -31,7 +31,8 @@ def test_null_tokens_and_missing_trailing_fields_are_null(spark):
 
 def test_quoted_text_is_kept_whole(spark):
     long_note = 'say "hi", ' * 20_000
-    rows = parse(spark, "id,share,note", '1,2,""""', '1,2,"{}"'.format(long_note.replace('"', '""')))
+    escaped = long_note.replace('"', '""')
+    rows = parse(spark, "id,share,note", '1,2,""""', f'1,2,"{escaped}"')
     assert [row.note for row in rows] == ['"', long_note]
 
 

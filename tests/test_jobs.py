@@ -41,7 +41,8 @@ def update_batches(data, at):
 
 
 def deliver(path, n_rows):
-    lines = [f"{no},{no % 2},0.5,{'AD'[no % 2]},5,0,20,100,B12,Regular,9,R82" for no in range(n_rows)]
+    rest = "5,0,20,100,B12,Regular,9,R82"
+    lines = [f"{no},{no % 2},0.5,{'AD'[no % 2]},{rest}" for no in range(n_rows)]
     # The last line is made up to be rejected.
     path.write_text("\n".join([HEADER, *lines, "not,a,number"]))
     return str(path)
@@ -76,6 +77,26 @@ def test_from_files_to_answers_on_the_command_line(spark, tmp_path, at, capsys):
     assert read_table(spark, at("scored")).where("prediction = claimnb / exposure").count() == 80
 
 
+def test_updating_a_model_and_querying_on_the_command_line(spark, data, tmp_path, at):
+    shared = {
+        "models": data.location("saved_models"),
+        "trees": data.location("model_trees"),
+        "name": "freq_v2",
+        "policies": data.location("policies"),
+        "new-models": at("models"),
+    }
+    (tmp_path / "shared").write_text("\n".join(f"--{key}={shared[key]}" for key in shared))
+    updates = data.location("policy_updates")
+
+    cli.main(["refresh", f"@{at('shared')}", "--new-name", "refreshed"])
+    cli.main(["retrain", f"@{at('shared')}", "--new-name", "retrained", "--updates", updates])
+    cli.main(["query", "preview_rows", "--data", data.folder, "--output", at("preview")])
+
+    saved = ModelFolder(spark, at("models")).load_all()
+    assert {name: saved[name].trees.count() for name in saved} == {"refreshed": 7, "retrained": 7}
+    assert_matches_sql(read_table(spark, at("preview")), loading_sql.FIRST_POLICIES, data.folder)
+
+
 def test_test_rows_have_no_influence_on_the_saved_model(spark, data, at):
     first = build.build_model(spark, data.location("policies"), at("m"), "a", grid=SMALL_GRID)
     altered = first.trial.rows.withColumns(

@@ -22,7 +22,8 @@ def policies(large_data):
 
 @pytest.fixture(scope="module")
 def requests(large_data):
-    return run_sql("SELECT DISTINCT * FROM scoring_requests", large_data).df()[["request_id", *CELL]]
+    distinct = run_sql("SELECT DISTINCT * FROM scoring_requests", large_data).df()
+    return distinct[["request_id", *CELL]]
 
 
 def beside(rows, result, key="row_no"):

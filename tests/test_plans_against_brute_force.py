@@ -80,7 +80,8 @@ def test_percentiles_lie_near_their_rank(spark, data):
 def test_distinct_estimates_are_close(spark, data):
     sql = """
         SELECT grouping(region) = 1, region, count(*), count(DISTINCT idpol),
-               count(DISTINCT (area, vehbrand, vehgas, region, vehpower, vehage, drivage, bonusmalus))
+               count(DISTINCT (area, vehbrand, vehgas, region,
+                               vehpower, vehage, drivage, bonusmalus))
         FROM policies GROUP BY ROLLUP (region)"""
     exact = {row[:2]: row[2:] for row in run_sql(sql, data).fetchall()}
     result = {row[:2]: row[2:] for row in profiling.approx_distinct_profiles(spark, data).collect()}

@@ -36,6 +36,7 @@ STATEMENTS = {
     profiling.repeated_policy_keys: profiling_sql.REPEATED_KEYS,
     profiling.column_profile: profiling_sql.COLUMN_PROFILE,
     profiling.rating_cell_rates: profiling_sql.CELL_RATES,
+    profiling.credibility_rates: profiling_sql.CREDIBILITY_RATES,
     profiling.one_way_frequency: profiling_sql.ONE_WAY_FREQUENCY,
     profiling.numeric_band_frequency: profiling_sql.BAND_FREQUENCY,
     profiling.split_gains: profiling_sql.SPLIT_GAINS,
@@ -57,6 +58,7 @@ STATEMENTS = {
     evaluation.forest_size_curve: evaluation_sql.FOREST_SIZE_CURVE,
     evaluation.actual_vs_expected: evaluation_sql.ACTUAL_VS_EXPECTED,
     evaluation.lift_table: evaluation_sql.LIFT_TABLE,
+    evaluation.claim_count_fit: evaluation_sql.CLAIM_COUNT_FIT,
     evaluation.compare_model_versions: evaluation_sql.VERSION_COMPARISON,
     scoring.score_table: scoring_sql.SCORED_POLICIES,
     scoring.score_by_named_model: scoring_sql.ANSWERS_BY_NAMED_MODEL,
@@ -67,6 +69,7 @@ STATEMENTS = {
     scoring.top_risk_policies: scoring_sql.TOP_RISKS,
     insight.explain_predictions: insight_sql.SHAPLEY_EFFECTS,
     insight.partial_dependence: insight_sql.PARTIAL_DEPENDENCE,
+    insight.feature_interactions: insight_sql.FEATURE_INTERACTIONS,
     insight.permutation_importance: insight_sql.PERMUTATION_IMPORTANCE,
     insight.unseen_levels: insight_sql.UNSEEN_LEVELS,
     insight.request_drift: insight_sql.REQUEST_DRIFT,

@@ -4,13 +4,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ratewood.models import encoder, refresh
+from ratewood.models import cards, encoder, refresh
 from ratewood.models import forest as forest_module
 from ratewood.models.mllib import fit_boosted_trees
-from ratewood.models.scoring import score_records
+from ratewood.models.scoring import score_by_model, score_records
 from ratewood.models.store import ModelFolder, ModelNotFoundError
 from ratewood.models.training import ForestSettings, TrainingSet, fit_forest
 from ratewood.operators import joins
+from ratewood.operators.prepare import usable_rows
 from ratewood.plans.dataset import Dataset
 from ratewood.schema import RateSpec
 from tests.support import assert_same_rows, physical_plan, policies_of
@@ -33,12 +34,12 @@ def predictions(forest, data):
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_walking_the_trees_gives_what_the_rate_card_says(data, monkeypatch, broadcast_bytes):
     expected = predictions(data.model_in_service(), data)
-    card = data.model_in_service().rate_card().collect()
-    monkeypatch.setattr(forest_module, "MAX_CARD_CELLS", 0)
+    card = data.model_in_service().all_cells().collect()
+    monkeypatch.setattr(cards, "MAX_CARD_CELLS", 0)
     monkeypatch.setattr(forest_module, "CELLS_PER_SLICE", 50)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     assert_same_rows(predictions(data.model_in_service(), data), expected)
-    assert_same_rows(data.model_in_service().rate_card(), card)
+    assert_same_rows(data.model_in_service().all_cells(), card)
 
 
 def test_scoring_by_the_card_is_a_pruned_scan_without_shuffle_or_python(data):
@@ -49,6 +50,18 @@ def test_scoring_by_the_card_is_a_pruned_scan_without_shuffle_or_python(data):
     assert "struct<area:string,vehbrand:string,vehgas:string,region:string>" in plan
 
 
+def test_named_models_share_one_join_as_far_as_their_tariffs_fit(data, monkeypatch):
+    def answers():
+        scored = score_by_model(data.requests(), data.models.load_all())
+        return scored.select("request_id", "status", "prediction")
+
+    expected = answers().collect()
+    assert physical_plan(answers()).count("BroadcastHashJoin") == 1
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", data.models.load("freq_v2").tariff_bytes)
+    assert physical_plan(answers()).count("BroadcastHashJoin") == 3
+    assert_same_rows(answers(), expected)
+
+
 def test_an_unseen_level_fails_unless_told_otherwise(spark, data):
     forest, rows = data.model_in_service(), policies_of(spark, [{"area": "Z"}])
     with pytest.raises(Exception, match="unseen level of area: Z"):
@@ -81,7 +94,8 @@ def test_saving_replaces_a_model_as_a_whole(data, models):
 
 def test_a_stopped_save_leaves_the_earlier_model(data, models):
     forest = data.model_in_service()
-    broken = replace(forest, trees=forest.trees.withColumn("tree_no", F.raise_error(F.lit("stop")) + 1))
+    failing = F.raise_error(F.lit("stop")) + 1
+    broken = replace(forest, trees=forest.trees.withColumn("tree_no", failing))
     models.save("old", forest)
     for name in ("old", "new"):
         with pytest.raises(Exception, match="stop"):
@@ -120,7 +134,8 @@ def test_boosted_trees_survive_saving_and_repeat(data, models):
 
 def test_refreshed_leaves_reproduce_the_observed_claims(data):
     forest = data.model_in_service()
-    refreshed = refresh.with_leaf_rates(forest, refresh.observed_leaf_rates(data.policies(), forest))
-    scored = refreshed.predict(TrainingSet.of(data.policies()).rows, "null").dropna(subset="prediction")
+    leaf_rates = refresh.observed_leaf_rates(data.policies(), forest)
+    refreshed = refresh.with_leaf_rates(forest, leaf_rates)
+    scored = refreshed.predict(usable_rows(data.policies()), "null").dropna(subset="prediction")
     expected, actual = scored.selectExpr("sum(prediction * exposure)", "sum(claimnb)").first()
     assert expected == pytest.approx(actual)

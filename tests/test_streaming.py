@@ -137,7 +137,8 @@ def test_a_corrected_huge_exposure_leaves_no_trace(spark, source, output, tmp_pa
         update = {"update_id": number, "updated_at": datetime(2025, 1, 1), "exposure": exposure}
         land(table_of(spark, UPDATE_SCHEMA, [update | {"idpol": 1}]), source)
 
-    cell_rates.track_cell_rates(spark, stored, source, output, ONE_FILE_AT_A_TIME).awaitTermination()
+    query = cell_rates.track_cell_rates(spark, stored, source, output, ONE_FILE_AT_A_TIME)
+    query.awaitTermination()
 
     assert read_table(spark, f"{output}/cell_rates").first().exposure == pytest.approx(0.8)
 
@@ -158,7 +159,8 @@ def test_each_delivery_is_loaded_once(spark, data, source, output, tmp_path):
     expected = f"SELECT * EXCLUDE (row_no) FROM ({loading_sql.INGESTED_POLICIES})"
     assert_matches_sql(policies.select(*POLICY_COLUMNS), expected, data.folder)
     rejected = read_table(spark, f"{output}/quarantine").select("reason", "line")
-    assert_matches_sql(rejected, f"SELECT reason, line FROM ({loading_sql.REJECTED_LINES})", data.folder)
+    reasons = f"SELECT reason, line FROM ({loading_sql.REJECTED_LINES})"
+    assert_matches_sql(rejected, reasons, data.folder)
     assert ledger.count() == lines.file_name.nunique()
     loaded = ledger.where("n_loaded > 0").select("file_name", "n_loaded")
     assert_same_rows(loaded, policies.groupBy("file_name").count())

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -6,7 +7,16 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
-from ratewood.models import encoder, growing, mllib, poisson, training, tuning, validation
+from ratewood.models import (
+    encoder,
+    growing,
+    growing_by_level,
+    mllib,
+    poisson,
+    training,
+    tuning,
+    validation,
+)
 from ratewood.models.bootstrap import Resampler, to_single_samples
 from ratewood.models.training import ForestSettings, TrainingSet, fit_forest
 from ratewood.models.vectors import vector_encoder
@@ -50,6 +60,13 @@ def test_a_deep_tree_predicts_each_cells_claims_over_exposure(spark):
     assert predictions(tree, table) == pytest.approx([0.8, 0.8, 2.4, 2.4, 2.4, 0])
 
 
+def test_a_rate_with_an_exposure_of_one_is_fitted_without_weights(spark):
+    table = policies_of(spark, [{"claimnb": 1, "exposure": 0.4}, {}])
+    rates = table.selectExpr("*", "claimnb / exposure AS rate", "1 AS one")
+    tree = fit_forest(rates, ForestSettings.single_tree(1), RateSpec(claims="rate", exposure="one"))
+    assert list(predictions(tree, rates)) == [1.25, 1.25]
+
+
 def test_each_tree_is_the_greedy_tree_of_its_resample(rows, odd_data):
     frame = usable_policies(odd_data)
     samples = to_single_samples(rows, ["row_no"], MOTOR, SMALL.seed).orderBy("row_no").toPandas()
@@ -90,11 +107,17 @@ def test_one_seed_gives_one_forest_whatever_the_layout_and_the_numbers(spark, ro
     "limits",
     [
         {(training, "MAX_TASK_CELLS"): 0, (joins, "BROADCAST_BYTES"): 1500},
+        {
+            (training, "MAX_TASK_CELLS"): 0,
+            (growing, "DRAWS_PER_CHUNK"): 160,
+            (growing_by_level, "MAX_HELD_SUMS"): 150,
+            (growing_by_level, "SUMS_PER_BLOCK"): 1,
+        },
         {(training, "ROWS_PER_TASK"): 40},
-        {(growing, "TASK_BYTES"): 1},
+        {(growing, "TASK_BYTES"): 1, (growing, "DRAWS_PER_CHUNK"): 160},
         {(encoder, "MAX_LISTED_LEVELS"): 3},
     ],
-    ids=["too many cells", "hot cells", "little memory", "many levels"],
+    ids=["too many cells", "too many sums", "hot cells", "little memory", "many levels"],
 )
 def test_the_ways_beyond_each_limit_give_the_same_forest(rows, monkeypatch, limits):
     expected = predictions(fit_forest(rows, SMALL), rows)
@@ -168,20 +191,23 @@ def test_folds_of_under_two_rows_have_no_score(spark):
     assert all(math.isnan(row.fold_r2) and row.is_best == (row.max_depth == 3) for row in scores)
 
 
-def test_a_callers_estimator_gets_the_same_search(rows):
+@pytest.mark.parametrize("merge_alike", [False, True])
+def test_a_callers_estimator_gets_the_same_search(rows, merge_alike):
+    tune = partial(mllib.tune_estimator, merge_alike=merge_alike)
     tree = DecisionTreeRegressor()
     grid = ParamGridBuilder().addGrid(tree.maxDepth, [0, 1]).build()
     marked = Holdout().mark_with_folds(rows)
     own = tuning.search_tree_depth(marked.where("NOT is_test"), depths=(0, 1))
 
-    tuned = mllib.tune_estimator(rows, vector_encoder(), tree, grid)
+    tuned = tune(rows, vector_encoder(), tree, grid)
 
     expected = own.select("max_depth", "mean_r2", "is_best").distinct()
     assert_same_rows(tuned.scores.select("candidate_no", "mean_r2", "is_best"), expected)
     test = tuned.model.transform(marked.where("is_test"))
     assert tuned.test_r2 == pytest.approx(validation.weighted_scores(test)["prediction"])
+    few = rows.where("row_no < -290")
     with pytest.raises(ValueError, match="at least two"):
-        mllib.tune_estimator(rows.where("row_no < -290"), vector_encoder(), LinearRegression(), [{}])
+        tune(few, vector_encoder(), LinearRegression(), [{}])
 
 
 def test_poisson_factors_beyond_the_limit_of_joint_steps(rows, odd_data, monkeypatch):
