@@ -19,7 +19,7 @@ from ratewood.models.vectors import vector_encoder, vector_levels
 from ratewood.operators.cells import by_level
 from ratewood.operators.joins import broadcast_if_small, join_null_safe
 from ratewood.schema import MOTOR, RateSpec
-from ratewood.workspace import checkpoint, small_table
+from ratewood.workspace import checkpoint, small_table, stage
 
 # MLlib's reweighted least squares takes at most this many coefficients.
 MAX_NEWTON_LEVELS = 4096
@@ -96,7 +96,8 @@ def _fit_in_turns(cells: DataFrame, features: Sequence[str]) -> DataFrame:
             shift, size = steps.selectExpr("avg(new)", "max(abs(step))").first()
             joined = join_null_safe(cells, steps, [name])
             moved = joined.withColumn(coefficient, F.col("new") - shift)
-            cells = checkpoint(moved.drop("step", "new"))
+            # A checkpoint would keep the join's size estimate, whose digits double with each step.
+            cells = stage(moved.drop("step", "new"))
             largest_step = max(largest_step, size)
         if largest_step < TOLERANCE:
             base = small_table(cells.sparkSession, [("base", None, base_rate())], _FACTOR_DDL)

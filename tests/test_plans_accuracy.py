@@ -1,6 +1,7 @@
 """Models that involve chance are calibrated, and hold their own against one greedy tree."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -173,10 +174,7 @@ def test_saved_and_loaded_forest_agree(spark, large_data, policies, requests):
 def test_cold_start_tells_risks_apart(spark, large_data, requests):
     records = run_sql(f"FROM ({INGESTED_POLICIES}) WHERE {USABLE}", large_data).df()
     answers = beside(requests, training.build_and_score_from_csv(spark, large_data), "request_id")
-    n_records = [
-        answers[name].fillna("\0").map(records[name].fillna("\0").value_counts()).fillna(0)
-        for name in CELL
-    ]
+    n_records = [answers[name].map(Counter(records[name])) for name in CELL]
     rarest = np.min(n_records, axis=0)
     assert set(answers.status[rarest == 0]) == {"unseen_level"}
     assert set(answers.status[rarest >= 20]) == {"ok"}
