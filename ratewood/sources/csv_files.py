@@ -4,6 +4,8 @@ Files become a table of ``(file_name, line_no, line)``. Everything else works on
 by line, so one huge file is parsed by as many tasks as a thousand small ones.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -69,6 +71,24 @@ def _headers(lines: DataFrame) -> DataFrame:
     return fields.select("file_name", "header_no", F.transform("fields", unquoted).alias("names"))
 
 
+def _declared_layouts(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each header's ``width``, the ``places`` of the declared columns, and whether it has all."""
+    # Matched by pattern, because the first use of lower() costs each executor seconds of set-up.
+    patterns = literal_array([rf"(?iu)^{re.escape(name)}\z" for name in schema.names], "string")
+    place = "int(array_position(transform(names, name -> name RLIKE pattern), true)) - 1"
+    return (
+        _headers(lines)
+        .withColumn("patterns", patterns)
+        .selectExpr(
+            "file_name",
+            "header_no",
+            "array_size(names) AS width",
+            f"transform(patterns, pattern -> {place}) AS places",
+        )
+        .selectExpr("*", "coalesce(array_min(places) >= 0, false) AS complete")
+    )
+
+
 def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank lines after the header, with their ``fields`` and their file's layout."""
     return (
@@ -90,26 +110,13 @@ def parse_lines(lines: DataFrame, schema: StructType = POLICY_SCHEMA) -> DataFra
         for a good record. ``reason`` is the first that applies of ``bad_header``,
         ``broken_quoting``, ``surplus_fields`` and ``bad_number``.
     """
-    wanted = literal_array([name.lower() for name in schema.names], "string")
-    lowered = "transform(names, name -> lower(name))"
-    layouts = (
-        _headers(lines)
-        .withColumn("wanted", wanted)
-        .selectExpr(
-            "file_name",
-            "header_no",
-            "array_size(names) AS width",
-            f"transform(wanted, name -> int(array_position({lowered}, name)) - 1) AS places",
-        )
-        .selectExpr("*", "coalesce(array_min(places) >= 0, false) AS complete")
-    )
     texts = F.transform("places", lambda place: field_text(F.get("fields", place)))
     flaw = """CASE
         WHEN NOT complete THEN 'bad_header'
         WHEN fields IS NULL THEN 'broken_quoting'
         WHEN size(fields) > width THEN 'surplus_fields'
     END AS flaw"""
-    split = _data_lines(lines, layouts).select(
+    split = _data_lines(lines, _declared_layouts(lines, schema)).select(
         "file_name", "line_no", "line", F.expr(flaw), texts.alias("texts")
     )
     refusals = " ".join(
@@ -117,12 +124,13 @@ def parse_lines(lines: DataFrame, schema: StructType = POLICY_SCHEMA) -> DataFra
         for no, name in enumerate(schema.names)
     )
     typed = with_typed_record(split, schema).selectExpr("*", f"CASE {refusals} END AS refused")
+    refused_column = literal_array(schema.names, "string")[F.col("refused")]
     return typed.select(
         "file_name",
         "line_no",
         "record.*",
         F.expr("if(flaw IS NULL AND refused IS NOT NULL, 'bad_number', flaw) AS reason"),
-        F.when(F.isnull("flaw"), wanted[F.col("refused")]).alias("bad_column"),
+        F.when(F.isnull("flaw"), refused_column).alias("bad_column"),
         F.expr("if(flaw IS NULL AND refused IS NULL, NULL, line) AS line"),
     )
 

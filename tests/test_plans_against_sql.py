@@ -79,19 +79,9 @@ STATEMENTS = {
     streams.stream_cell_rates: streams_sql.CURRENT_CELL_RATES,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-
-@each_query
-def test_on_the_sample_tables(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), STATEMENTS[query], small_data)
-
-
-@each_query
-def test_on_odd_and_skewed_tables(spark, odd_data, query):
-    assert_matches_sql(query(spark, odd_data), STATEMENTS[query], odd_data)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), STATEMENTS[query], empty_data)
+@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_a_query_matches_its_statement(spark, request, query, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
