@@ -6,7 +6,6 @@ Poisson(n), identical rows are first collapsed into one *sample* with a number o
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -46,6 +45,7 @@ class Resampler:
 
     def __init__(self, n_resamples: int) -> None:
         self.n_resamples = n_resamples
+        self._tables = None
 
     def draw(self, draw_keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """Counts of shape (samples, resamples). Further resamples never change earlier ones."""
@@ -85,14 +85,17 @@ class Resampler:
         keys = draw_keys.view(np.uint64)
         places = self._uniforms(keys).astype(np.intp)
         places += np.minimum(copies, _TABULATED_COPIES)[:, None] * _UNIFORM_VALUES
-        counts = self._count_tables.take(places).astype(float)
+        counts = self._count_tables().take(places).astype(float)
         for row in np.flatnonzero(copies > _TABULATED_COPIES):
             counts[row] = np.random.default_rng(keys[row]).poisson(copies[row], self.n_resamples)
         return counts
 
-    @cached_property
     def _count_tables(self) -> np.ndarray:
-        return np.concatenate([_poisson_quantiles(mean) for mean in range(_TABULATED_COPIES + 1)])
+        """Built at first use, so that they are not shipped to the tasks."""
+        if self._tables is None:
+            means = range(_TABULATED_COPIES + 1)
+            self._tables = np.concatenate([_poisson_quantiles(mean) for mean in means])
+        return self._tables
 
     def _uniforms(self, keys: np.ndarray) -> np.ndarray:
         """16-bit uniforms, four from each step of a SplitMix64 stream that starts at the key."""

@@ -18,7 +18,7 @@ from ratewood.operators.joins import broadcast_if_small
 from ratewood.operators.parsing import with_typed_record
 from ratewood.schema import POLICY_SCHEMA
 from ratewood.sources import files
-from ratewood.workspace import checkpoint, spread
+from ratewood.workspace import checkpoint, spread, stage
 
 REJECTION_COLUMNS = ("reason", "bad_column", "line")
 
@@ -41,12 +41,17 @@ def scan_blocks(
     )
 
 
-def number_lines(blocks: DataFrame) -> DataFrame:
-    """Number the lines of `scan_blocks` from 1 within each file, without shuffling them.
+def with_places(blocks: DataFrame) -> DataFrame:
+    """Give the lines of `scan_blocks` a ``place`` that rises by one from line to line of a block.
 
-    One pass counts the lines of every block; a line's number follows from its place in its block.
+    Store or cache the result. Blocks depend on the number of live cores, so a second scan after
+    the loss of an executor might cut the files differently.
     """
-    placed = blocks.withColumn("place", F.monotonically_increasing_id())
+    return blocks.withColumn("place", F.monotonically_increasing_id())
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Number the lines of `with_places` from 1 within each file, without shuffling them."""
     sizes = placed.groupBy("file_name", "block").agg(
         F.count("*").alias("n_lines"), F.max("place").alias("last_place")
     )
@@ -58,7 +63,7 @@ def number_lines(blocks: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of a CSV file, or of all files under a folder."""
-    return number_lines(scan_blocks(spark, spark.read, source))
+    return number_lines(stage(with_places(scan_blocks(spark, spark.read, source))))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

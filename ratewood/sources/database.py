@@ -13,6 +13,7 @@ from ratewood.functions.values import finite_or_null, quoted
 CONNECTIONS_SETTING = "spark.ratewood.jdbc.connections"
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_BATCH = 10_000
+WRITE_ATTEMPTS = 3
 
 # Spark reports a missing table as one of these, depending on the database's own error code.
 _NO_SUCH_TABLE = re.compile("TABLE_OR_VIEW_NOT_FOUND|JDBC_EXTERNAL_ENGINE_SYNTAX_ERROR")
@@ -64,13 +65,16 @@ def write_table(rows: DataFrame, url: str, table: str, *, replace: bool = False)
     """Create a table. NaN and infinities, which SQL databases cannot hold, are stored as null.
 
     Every task commits one transaction. A task that is retried after its commit would store its
-    rows twice, so the stored row count is checked afterwards.
+    rows twice, so the table is written again if it ends up with the wrong number of rows.
     """
     spark = rows.sparkSession
     doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
     storable = rows.withColumns({name: finite_or_null(quoted(name)) for name in doubles})
     writer = storable.write.options(batchsize=ROWS_PER_BATCH, numPartitions=_connections(spark))
-    writer.jdbc(url, table, mode="overwrite" if replace else "errorifexists")
-    (n_stored,) = _query(spark, url, f"SELECT count(*) AS n FROM {table}")
-    if n_stored != (n_rows := rows.count()):
-        raise RuntimeError(f"table {table} holds {n_stored} rows instead of {n_rows}; replace it")
+    n_rows = rows.count()
+    for attempt in range(WRITE_ATTEMPTS):
+        writer.jdbc(url, table, mode="overwrite" if replace or attempt else "errorifexists")
+        (n_stored,) = _query(spark, url, f"SELECT count(*) AS n FROM {table}")
+        if n_stored == n_rows:
+            return
+    raise RuntimeError(f"table {table} holds {n_stored} rows instead of {n_rows}; replace it")

@@ -20,10 +20,13 @@ def ingest_deliveries(
     """
 
     def load(batch: DataFrame, number: int) -> None:
-        with cached(csv_files.parse_lines(csv_files.number_lines(batch))) as parsed:
+        with (
+            cached(csv_files.with_places(batch)) as lines,
+            cached(csv_files.parse_lines(csv_files.number_lines(lines))) as parsed,
+        ):
             write_numbered(csv_files.rejected_lines(parsed), f"{output}/quarantine", number)
             write_numbered(csv_files.good_records(parsed), f"{output}/policies", number)
-            write_numbered(_ledger(batch, parsed), f"{output}/ledger", number)
+            write_numbered(_ledger(lines, parsed), f"{output}/ledger", number)
 
     return start(csv_files.scan_blocks(spark, pace.reader(spark), landing), load, output, pace)
 

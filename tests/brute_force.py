@@ -41,13 +41,15 @@ def greedy_tree(
         for frame in (train, rows)
     )
     claims, exposure = train.claimnb.to_numpy(float), train.exposure.to_numpy(float)
+    columns = [np.unique(column, return_inverse=True) for column in known.T]
     leaves = np.empty((len(rows), 3))
 
     def candidates(members: np.ndarray) -> list[tuple[float, int, float]]:
         found, own_claims, own_exposure = [], claims[members], exposure[members]
-        for column in range(known.shape[1]):
-            values, places = np.unique(known[members, column], return_inverse=True)
-            c, w = np.bincount(places, own_claims), np.bincount(places, own_exposure)
+        for column, (all_values, places) in enumerate(columns):
+            c, w = (np.bincount(places[members], own) for own in (own_claims, own_exposure))
+            present = np.flatnonzero(w)
+            values, c, w = all_values[present], c[present], w[present]
             below = c.cumsum()[:-1] ** 2 / w.cumsum()[:-1]
             above = (c[::-1].cumsum() ** 2 / w[::-1].cumsum())[::-1][1:]
             gains = below + above - c.sum() ** 2 / w.sum()

@@ -68,7 +68,9 @@ def test_files_are_numbered_by_line_however_they_are_split(spark, tmp_path):
     expected = [(name, *line) for name, lines in contents.items() for line in enumerate(lines, 1)]
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert_same_rows(csv_files.read_lines(spark, str(tmp_path)), expected)
+        lines = csv_files.read_lines(spark, str(tmp_path))
+        assert_same_rows(lines, expected)
+    assert_same_rows(lines.where("line_no > 0"), expected)
     assert_same_rows(csv_files.read_lines(spark, str(tmp_path / "packed.csv.gz")), expected[-2:])
 
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what DuckDB computes from that statement."""
 
+import re
+
 import pytest
 
 from ratewood.plans import (
@@ -20,7 +22,7 @@ from ratewood.plans import (
     training,
     training_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATEMENTS = {
     loading.csv_scan: loading_sql.INFERRED_COLUMN_TYPES,
@@ -84,4 +86,6 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_a_query_matches_its_statement(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+    result = query(spark, folder)
+    assert_matches_sql(result, STATEMENTS[query], folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))

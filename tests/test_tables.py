@@ -1,6 +1,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratewood.operators.prepare import MissingColumnError
@@ -83,6 +84,20 @@ def test_numbered_writes_take_effect_once(spark, tmp_path):
     assert tables.read_before(spark, location, 1) is None
 
 
+def test_rows_that_reach_a_database_twice_are_stored_once(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_with_a_repeated_commit(writer, url, table, mode):
+        monkeypatch.undo()
+        write(writer, url, table, mode)
+        write(writer, url, table, "append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_a_repeated_commit)
+    location = database_table()
+    tables.write_table(spark.range(5), location)
+    assert_same_rows(tables.read_table(spark, location), spark.range(5))
+
+
 def test_a_divided_database_read_returns_every_row_unchanged(spark):
     odd = [{"idpol": None, "area": ""}, {"area": "A "}, {"area": None}, {"region": "\xe9" * 40_000}]
     rows = policies_of(spark, odd + [{}] * 40 + [{"idpol": 5}] * 20).drop("row_no")
