@@ -4,50 +4,31 @@ A model is judged on the usable rows whose levels it knows. Rows are summed per
 model sees them, so each report reads the table once, however many models and trees there are.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewood.functions.metrics import DECIMALS, label_totals, poisson_deviance, r2_of_totals
-from ratewood.models.bootstrap import Resampler, to_samples
 from ratewood.models.forest import Forest
-from ratewood.models.scoring import predict_with_all, predict_with_each
+from ratewood.models.scoring import features_used, predict_with_each
 from ratewood.models.tuning import DEFAULT_GRID, Grid, cut_predictions
 from ratewood.operators.cells import VOLUMES, level_totals, sums
 from ratewood.operators.ordering import with_running_total
 from ratewood.operators.prepare import usable_rows
 from ratewood.operators.splits import N_FOLDS, with_folds
-from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
-from ratewood.workspace import checkpoint, small_table, task_count
+from ratewood.schema import MOTOR, RateSpec
+from ratewood.workspace import checkpoint, small_table
 
 Forests = Mapping[str, Forest]
 
-N_RESAMPLES = 400
-
-_RESAMPLE_TOTALS = ("n_rows", "exposure", "claims", "weighted_squares", "error")
-_RESAMPLE_COLUMNS = ("resample", "model_name", "min_label", "max_label", *_RESAMPLE_TOTALS)
-_RESAMPLE_DDL = ", ".join(
-    ["resample long", "model_name string", *(f"{name} double" for name in _RESAMPLE_COLUMNS[2:])]
-)
-
-# A spread below this share of the summed squares is what rounding leaves of a constant label.
-_ROUNDING = 1e-12
-
-
-def _features(forests: Iterable[Forest], spec: RateSpec) -> list[str]:
-    used = [name for forest in forests for name in forest.encoder.features]
-    return list(dict.fromkeys([*spec.categorical, *used]))
-
 
 def _totals(
     rows: DataFrame, forests: Iterable[Forest], spec: RateSpec, *by: Column | str
 ) -> DataFrame:
     """`label_totals` of the usable rows that are alike in ``by`` and to every model."""
-    return usable_rows(rows, spec).groupBy(*by, *_features(forests, spec)).agg(*label_totals(spec))
+    return usable_rows(rows, spec).groupBy(*by, *features_used(forests)).agg(*label_totals(spec))
 
 
 def _scored_totals(rows: DataFrame, forest: Forest, spec: RateSpec) -> DataFrame:
@@ -87,63 +68,6 @@ def r2_by_fold(
     )
 
 
-def r2_standard_error(
-    rows: DataFrame,
-    forests: Forests,
-    spec: RateSpec = MOTOR,
-    n_resamples: int = N_RESAMPLES,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Each model's weighted R-squared, and its standard deviation over bootstrap resamples.
-
-    All resamples come from one pass, and all models share them. A resample with a constant label
-    is skipped, and a model whose rows all have the same label is left out.
-    """
-    samples = to_samples(usable_rows(rows, spec), _features(forests.values(), spec), spec, seed)
-    spread = samples.repartition(task_count(rows.sparkSession), "draw_key")
-    scored = predict_with_all(spread, forests)
-    totals = scored.select("draw_key", "copies", "claims", "exposure", "predictions").mapInArrow(
-        partial(_resample_totals, list(forests), n_resamples), _RESAMPLE_DDL
-    )
-    return (
-        totals.groupBy("model_name", "resample")
-        .agg(*sums(*_RESAMPLE_TOTALS), F.expr("min(min_label) < max(max_label) AS varies"))
-        .withColumn("spread", F.expr("weighted_squares - claims * claims / nullif(exposure, 0)"))
-        .where(f"if(resample = 0, varies, spread > {_ROUNDING} * weighted_squares)")
-        .withColumn("r2", F.expr("1 - try_divide(error, spread)"))
-        .groupBy("model_name")
-        .agg(
-            F.expr("bigint(max(n_rows) FILTER (WHERE resample = 0)) AS n_rows"),
-            F.expr("max(r2) FILTER (WHERE resample = 0) AS weighted_r2"),
-            F.expr("stddev(r2) FILTER (WHERE resample > 0) AS std_error"),
-        )
-        .where("n_rows IS NOT NULL")
-    )
-
-
-def _resample_totals(
-    models: list[str], n_resamples: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per model, the sums behind R-squared in every resample; number 0 is the rows themselves."""
-    resampler, one_run = Resampler(n_resamples), np.array([0])
-    totals = np.zeros((len(models), len(_RESAMPLE_TOTALS), 1 + n_resamples))
-    lowest, highest = np.full(len(models), np.inf), np.full(len(models), -np.inf)
-    for batch in batches:
-        keys, copies = batch["draw_key"].to_numpy(), batch["copies"].to_numpy()
-        claims, exposure = (batch[name].to_numpy()[:, None] for name in ("claims", "exposure"))
-        predictions = np.array(batch["predictions"].flatten()).reshape(keys.size, len(models))
-        label, is_known = claims / exposure, ~np.isnan(predictions)
-        terms = (1, exposure, claims, claims * label, exposure * (label - predictions) ** 2)
-        values = np.dstack([np.where(is_known, term, 0) for term in terms]).reshape(keys.size, -1)
-        drawn = resampler.sum_runs(keys, copies, values, one_run)[0]
-        totals += np.column_stack((copies @ values, drawn)).reshape(totals.shape)
-        lowest = np.minimum(lowest, np.where(is_known, label, np.inf).min(axis=0))
-        highest = np.maximum(highest, np.where(is_known, label, -np.inf).max(axis=0))
-    for name, own, low, high in zip(models, totals, lowest, highest, strict=True):
-        repeated = [pa.repeat(value, 1 + n_resamples) for value in (name, low, high)]
-        yield pa.record_batch([np.arange(1 + n_resamples), *repeated, *own], _RESAMPLE_COLUMNS)
-
-
 def deviance(rows: DataFrame, forests: Forests, spec: RateSpec = MOTOR) -> DataFrame:
     """Poisson deviance per unit of exposure, of each model and of one flat rate."""
     scored = predict_with_each(_totals(rows, forests.values(), spec), forests)

@@ -140,6 +140,8 @@ def fit_boosted_trees(
         "double(float(exposure)) AS weight",
     )
     cells = checkpoint(cells)
+    if cells.isEmpty():
+        raise ValueError("there are no usable rows to fit boosted trees on")
     booster = GBTRegressor(
         weightCol="weight",
         predictionCol="_boosted",

@@ -1,6 +1,6 @@
 """Answers for rows, requests and messages, where one that cannot be scored fails only itself."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -36,6 +36,11 @@ def expected_claims() -> Column:
     return F.when(has_exposure(), F.expr("prediction * exposure"))
 
 
+def features_used(forests: Iterable[Forest]) -> list[str]:
+    """The features that any of the models looks at, each once."""
+    return list(dict.fromkeys(name for forest in forests for name in forest.encoder.features))
+
+
 def predict_with_all(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Add ``predictions``, one per model in order and null where a level is unseen."""
     names = [f"_prediction_{no}" for no in range(len(forests))]

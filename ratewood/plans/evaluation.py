@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewood.analysis import evaluation
+from ratewood.analysis import evaluation, uncertainty
 from ratewood.plans.dataset import PREVIOUS_MODEL, Dataset
 
 
@@ -21,7 +21,7 @@ def weighted_r2_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def r2_standard_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampling noise in each model's weighted R-squared, to tell a difference from luck."""
     data = Dataset(spark, data_dir)
-    return evaluation.r2_standard_error(data.policies(), data.models.load_all())
+    return uncertainty.r2_standard_error(data.policies(), data.models.load_all())
 
 
 def poisson_deviance(spark: SparkSession, data_dir: str) -> DataFrame:
