@@ -40,8 +40,15 @@ def score(rows, prediction):
     return r2(rows.label, prediction, rows.exposure)
 
 
+def one_tree(train, rows, depth, numeric=()):
+    """The greedy tree of the training rows, grown faster from their sums per set of features."""
+    alike = train.groupby([*CELL, *numeric], dropna=False)
+    totals = alike[["claimnb", "exposure"]].transform("sum")
+    return greedy_tree(train.assign(**totals)[alike.cumcount() == 0], rows, depth, numeric)
+
+
 def tree_score(train, rows, depth=6, numeric=()):
-    return score(rows, greedy_tree(train, rows, depth, numeric).prediction)
+    return score(rows, one_tree(train, rows, depth, numeric).prediction)
 
 
 def assert_calibrated(rows, name="prediction"):
@@ -106,7 +113,7 @@ def test_grid_search(spark, large_data, policies):
         of_trees = []
         for fold in range(5):
             held_out = policies[folds == fold]
-            tree = greedy_tree(policies[folds != fold], held_out, depth)
+            tree = one_tree(policies[folds != fold], held_out, depth)
             of_trees.append(r2(held_out.label, tree.prediction))
         assert scores.mean_r2[scores.max_depth == depth].min() >= np.mean(of_trees) - 0.001
 
@@ -126,7 +133,7 @@ def test_out_of_fold_predictions(spark, large_data, policies):
     rows = beside(policies, training.out_of_fold_predictions(spark, large_data))
     assert (rows.fold == fold_numbers(len(rows))).all()
     assert_equal_within_cells(rows, by=["fold"])
-    trees = [greedy_tree(rows[rows.fold != no], rows[rows.fold == no], 6) for no in range(5)]
+    trees = [one_tree(rows[rows.fold != no], rows[rows.fold == no], 6) for no in range(5)]
     of_trees = score(rows, np.concatenate([tree.prediction for tree in trees]))
     assert score(rows, rows.prediction) >= of_trees - 0.003
 
