@@ -1,17 +1,24 @@
-"""Joins against lookup tables whose size is only known at run time."""
+"""Joins whose sizes and hot keys are only known at run time."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from ratewood.functions.values import quoted
-from ratewood.workspace import checkpoint
+from ratewood.functions.values import literal_array, quoted
+from ratewood.workspace import checkpoint, task_count
 
 BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 24
 
+ROWS_PER_SLICE = 100_000
+
+# A key that is not among this many of the most frequent holds under a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
+_SAMPLES_PER_SLICE = 20
+
 
 def _field_bytes(field: StructField) -> str:
     name = quoted(field.name)
@@ -19,11 +26,13 @@ def _field_bytes(field: StructField) -> str:
         return f"8L + coalesce(octet_length({name}), 0)"
     if isinstance(field.dataType, ArrayType):
         return f"24L + 8L * coalesce(array_size({name}), 0)"
+    if isinstance(field.dataType, StructType):
+        return f"16L + 8L * {len(field.dataType)} + coalesce(octet_length(string({name})), 0)"
     return "8L"
 
 
 def broadcast_stored_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table of scalars and numeric arrays, and broadcast it if it fits.
+    """Measure a stored table of scalars, structs and numeric arrays, and broadcast it if it fits.
 
     A larger one is joined by shuffle, where adaptive execution splits hot keys.
     """
@@ -44,3 +53,39 @@ def join_null_safe(
     renamed = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _slice_count(rows: DataFrame, key_hash: Column, rows_per_slice: int) -> Column | None:
+    """How many slices each row's key needs, judged by a sample. None if no key is hot."""
+    sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE / rows_per_slice), seed=0)
+    per_slice = min(_SAMPLES_PER_SLICE, rows_per_slice)
+    counts = sample.groupBy(key_hash).count().where(F.col("count") > per_slice)
+    hot = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
+    if not hot:
+        return None
+    most = task_count(rows.sparkSession)
+    hashes = [hashed for hashed, _ in hot]
+    slices = [min(most, math.ceil(count / per_slice)) for _, count in hot]
+    by_hash = F.map_from_arrays(literal_array(hashes, "bigint"), literal_array(slices, "int"))
+    return F.when(key_hash.isin(hashes), by_hash[key_hash]).otherwise(1)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """An inner, left, semi or anti join on ``key`` that shares a hot key out over many tasks.
+
+    The ``rows`` of a hot key are dealt into slices by their ``spread_by`` columns, and its rows
+    of ``table`` are sent to every slice. The result is that of the plain join.
+    """
+    n_slices = _slice_count(rows, F.xxhash64(key), rows_per_slice)
+    if n_slices is None:
+        return rows.join(table, key, how)
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), n_slices).cast("int"))
+    copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return dealt.join(copied, [key, "_slice"], how).drop("_slice")

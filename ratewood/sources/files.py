@@ -6,19 +6,20 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.isFile(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
@@ -27,14 +28,14 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
 
     Each name is fetched only when it is asked for, since a stream leaves an entry per batch.
     """
-    system, pattern = _resolve(spark, f"{folder}/*")
+    system, pattern = resolve(spark, f"{folder}/*")
     entries = system.globStatus(pattern) or []
     return (entries[no].getPath().getName() for no in reversed(range(len(entries))))
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file. An existing one is never overwritten."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.create(path, False)
     try:
         stream.write(text.encode())
@@ -43,7 +44,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()

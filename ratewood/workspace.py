@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -10,6 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratewood.sources import files
+
+Stage = Callable[[DataFrame], DataFrame]
+
+# Once a table is written, nothing reads the shuffles that produced it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -40,13 +47,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet, so that later passes read only what they need."""
-    path = scratch_path(rows.sparkSession, "staged")
-    rows.write.parquet(path)
+def _stage_at(rows: DataFrame, path: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute a large table once, as Parquet, so that later passes read only what they need.
+
+    The table lasts as long as the application. `staging` is for those that no result reads.
+    """
+    return _stage_at(rows, scratch_path(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Give a `stage` function whose tables are deleted when the block ends."""
+    folder = scratch_path(spark, "staging")
+    try:
+        yield lambda rows: _stage_at(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        system, path = files.resolve(spark, folder)
+        system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the length of a block, leaving nothing behind, as a stream must."""
