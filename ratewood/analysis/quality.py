@@ -9,11 +9,11 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructF
 from ratewood.functions.values import finite_or_null, is_finite, literal_array, row_hash
 from ratewood.operators.cells import sums
 from ratewood.operators.history import differing_columns, identified, stored_policies
-from ratewood.operators.joins import broadcast_if_small
+from ratewood.operators.joins import look_up
 from ratewood.operators.ordering import latest_per_key
 from ratewood.operators.prepare import has_exposure
 from ratewood.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, POLICY_COLUMNS
-from ratewood.workspace import small_table
+from ratewood.workspace import checkpoint, small_table
 
 BONUS_MALUS_RANGE = (50, 230)
 PROFILE_COLUMNS = (*CATEGORICAL_FEATURES, "vehpower", "vehage", "drivage", "bonusmalus")
@@ -41,7 +41,7 @@ def offending_rows(policies: DataFrame) -> DataFrame:
     copies = identified(policies).groupBy("idpol").agg(F.count("*").alias("n_copies"))
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in _rules().items())))
     return (
-        policies.join(broadcast_if_small(copies.where("n_copies > 1")), "idpol", "left")
+        look_up(policies, checkpoint(copies.where("n_copies > 1")), ["idpol"])
         .where(F.greatest(*_rules().values()))
         .select(*policies.columns, broken.alias("broken_rules"))
     )

@@ -77,7 +77,7 @@ def _build(spark: SparkSession, given: Options) -> None:
         given.seed,
         Grid(tuple(given.depths), tuple(given.sizes)),
         given.test_share,
-        RateSpec(numeric=tuple(given.numeric)),
+        RateSpec(numeric=tuple(given.numeric), max_bins=given.max_bins, weighted=given.weighted),
         strict=given.strict,
     )
     candidates = built.search_scores.select("max_depth", "n_trees", "mean_r2", "is_best")
@@ -205,6 +205,8 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--depths", type=int, nargs="+", default=DEFAULT_GRID.depths)
     building.add_argument("--sizes", type=int, nargs="+", default=DEFAULT_GRID.sizes)
     building.add_argument("--numeric", nargs="+", default=(), choices=NUMERIC_FEATURES)
+    building.add_argument("--max-bins", type=int, help="bin numbers instead of trying every value")
+    building.add_argument("--unweighted", dest="weighted", action="store_false")
     building.add_argument("--strict", action="store_true", help="fail if any row is unusable")
     add(_retrain, "models name policies updates new-models new-name")
     add(_refresh, "models name policies new-models new-name")

@@ -5,6 +5,7 @@ result depends on how rows are partitioned. Because n draws of Poisson(1) add up
 Poisson(n), identical rows are first collapsed into one *sample* with a number of ``copies``.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,7 +17,6 @@ from ratewood.schema import RateSpec
 
 _TABULATED_COPIES = 32
 _UNIFORM_VALUES = 1 << 16
-_LARGEST_TABULATED_COUNT = 127
 
 # Draws are made in pieces that stay in the processor's cache.
 _DRAWS_PER_PIECE = 1 << 15
@@ -82,19 +82,19 @@ class Resampler:
         return (slice(start, start + step) for start in range(0, n_samples, step))
 
     def _draw_piece(self, draw_keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        keys = draw_keys.view(np.uint64)
-        places = self._uniforms(keys).astype(np.intp)
-        places += np.minimum(copies, _TABULATED_COPIES)[:, None] * _UNIFORM_VALUES
+        uniforms = self._uniforms(draw_keys.view(np.uint64))
+        places = uniforms + np.minimum(copies, _TABULATED_COPIES)[:, None] * _UNIFORM_VALUES
         counts = self._count_tables().take(places).astype(float)
-        for row in np.flatnonzero(copies > _TABULATED_COPIES):
-            counts[row] = np.random.default_rng(keys[row]).poisson(copies[row], self.n_resamples)
+        for mean in np.unique(copies[copies > _TABULATED_COPIES]):
+            counts[copies == mean] = _poisson_quantiles(mean, uniforms[copies == mean])
         return counts
 
     def _count_tables(self) -> np.ndarray:
-        """Built at first use, so that they are not shipped to the tasks."""
+        """`_poisson_quantiles` of small means. Built at first use, so as not to be shipped."""
         if self._tables is None:
-            means = range(_TABULATED_COPIES + 1)
-            self._tables = np.concatenate([_poisson_quantiles(mean) for mean in means])
+            uniforms = np.arange(_UNIFORM_VALUES)
+            tables = (_poisson_quantiles(mean + 1, uniforms) for mean in range(_TABULATED_COPIES))
+            self._tables = np.concatenate([0 * uniforms, *tables]).astype(np.uint8)
         return self._tables
 
     def _uniforms(self, keys: np.ndarray) -> np.ndarray:
@@ -115,9 +115,10 @@ class AllRows(Resampler):
         return np.outer(copies, np.ones(self.n_resamples))
 
 
-def _poisson_quantiles(mean: int) -> np.ndarray:
-    """The Poisson count for each value of a 16-bit uniform."""
-    counts = np.arange(_LARGEST_TABULATED_COUNT + 1, dtype=np.uint8)
-    chances = np.exp(-mean) * np.cumprod(np.concatenate(([1], mean / counts[1:].astype(float))))
-    ends = np.rint(np.cumsum(chances) * _UNIFORM_VALUES).astype(int)
-    return np.repeat(counts, np.diff(ends, prepend=0))
+def _poisson_quantiles(mean: int, uniforms: np.ndarray) -> np.ndarray:
+    """The Poisson counts for 16-bit uniforms, by inverting the distribution function."""
+    reach = 6 * math.isqrt(mean) + 12
+    counts = np.arange(max(mean - reach, 0), mean + reach)
+    log_chances = np.append(0, np.log(mean / counts[1:]).cumsum())
+    ends = np.exp(log_chances - log_chances.max()).cumsum()
+    return counts[ends.searchsorted((uniforms + 0.5) * (ends[-1] / _UNIFORM_VALUES))]

@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from ratewood.functions.values import finite_or_null, literal_array
 from ratewood.models.splitting import Layout
-from ratewood.operators.bands import banded_values, by_value
 from ratewood.operators.cells import by_level
-from ratewood.operators.joins import broadcast_if_small, join_null_safe
+from ratewood.operators.joins import look_up
 from ratewood.operators.ordering import with_row_index
 from ratewood.operators.prepare import require_columns
 from ratewood.workspace import small_table
 
 UNSEEN = -1
 MAX_LISTED_LEVELS = 256
-MAX_BINS = 128
 
 Levels = Mapping[str, Sequence[str | None]]
 
@@ -45,16 +43,6 @@ def number_levels(levels: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    """Lower bounds of all but the first of up to `MAX_BINS` equal-count bins per feature.
-
-    They are exact, since a quantile sketch would make the model depend on the partitioning.
-    """
-    bands = banded_values(by_value(rows, features), MAX_BINS).where("band > 1")
-    edges = bands.groupBy("feature", "band").agg(F.min("value").alias("edge")).collect()
-    return {name: sorted(row.edge for row in edges if row.feature == name) for name in features}
-
-
 @dataclass(frozen=True)
 class Encoder:
     """A fitted vocabulary.
@@ -149,7 +137,8 @@ class Encoder:
 
     def n_unseen(self) -> Column:
         """For an encoded row, the number of its levels that are unknown."""
-        return F.expr(" + ".join(f"int({slot_column(n)} = {UNSEEN})" for n in self.categorical))
+        flags = (f"int({slot_column(name)} = {UNSEEN})" for name in self.categorical)
+        return F.expr(" + ".join(flags) or "0")
 
     def known_rows(self, rows: DataFrame) -> DataFrame:
         """The encoded rows whose levels are all known."""
@@ -172,15 +161,11 @@ class Encoder:
             slots[slot_column(name)] = F.coalesce(by_place[place.cast("int")], F.lit(null_slot))
         return slots
 
-    @cached_property
-    def _joinable_levels(self) -> DataFrame:
-        return broadcast_if_small(self.levels)
-
     def _join_slots(self, rows: DataFrame) -> DataFrame:
         for name in self.categorical:
-            own = self._joinable_levels.where(F.col("feature") == name)
+            own = self.levels.where(F.col("feature") == name)
             own = own.selectExpr(f"level AS {name}", f"slot AS {slot_column(name)}")
-            rows = join_null_safe(rows.drop(slot_column(name)), own, [name])
+            rows = look_up(rows.drop(slot_column(name)), own, [name])
         return rows.fillna(UNSEEN, [slot_column(name) for name in self.categorical])
 
     def _add_bins(self, rows: DataFrame) -> DataFrame:

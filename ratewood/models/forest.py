@@ -181,7 +181,7 @@ class Forest:
         else:
             spread = cells.repartition(task_count(cells.sparkSession))
             walked = self.walk(spread, summary, ddl, inputs)
-        return encoded.join(joins.broadcast_if_small(walked), keys, "left")
+        return joins.look_up(encoded, checkpoint(walked), keys)
 
     def _walk_by_shuffle(self, cells: DataFrame, summary: Summary, ddl: str) -> DataFrame:
         """Cut each forest's cells into slices, and send every slice a copy of that forest."""

@@ -10,7 +10,7 @@ rows whose ``part`` is in ``memberships[member]``.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,6 +37,9 @@ DRAWS_PER_CHUNK = 1 << 20
 
 _BYTES_PER_CELL_AND_TREE = 16
 
+# Chunks of cells in order: keys of shape (columns, cells) and sums of shape (cells, 2, trees + 1).
+_Runs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -51,42 +54,53 @@ class Growth:
     def resampler(self) -> Resampler:
         return Resampler(self.n_trees) if self.bootstrap else AllRows(self.n_trees)
 
-    def chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """Samples in portions whose draws take a few megabytes."""
-        return in_chunks(batches, DRAWS_PER_CHUNK // max(self.n_trees, 16) + 1)
+    def chunks(self, batches: Iterable[pa.RecordBatch], scale: int = 1) -> Iterator[pa.Table]:
+        """Samples in portions whose draws take a few megabytes, times ``scale``."""
+        return in_chunks(batches, scale * DRAWS_PER_CHUNK // max(self.n_trees, 16) + 1)
 
 
-def grow_by_tree(samples: DataFrame, growth: Growth, n_cells: int) -> DataFrame:
+def grow_by_tree(samples: DataFrame, growth: Growth, n_cells: int, *, salted: bool) -> DataFrame:
     """One row of `GROWN_DDL` per segment, member and tree.
 
+    A task that grows trees reads one row per cell, however many samples there were. Members share
+    a task's sums, unless the trees alone are too few to keep all cores busy.
+
     Args:
-        samples: Partitioned so that each cell lies in few partitions.
+        samples: Partitioned so that each cell lies in one partition, or in several if ``salted``.
         n_cells: Upper bound on the combinations of part and cell in any one segment.
     """
     cores = samples.sparkSession.sparkContext.defaultParallelism
     needed = math.ceil(n_cells * growth.n_trees * _BYTES_PER_CELL_AND_TREE / TASK_BYTES)
     blocks = np.array_split(np.arange(growth.n_trees), min(growth.n_trees, max(cores, needed)))
+    members = range(len(growth.memberships))
+    groups = [[member] for member in members] if len(blocks) < cores else [list(members)]
+
     cell = ["segment", *growth.layout.slot_columns, "part"]
     ddl = ", ".join([*(f"{name} long" for name in [*cell, "draw_key", "block"]), "sums binary"])
-    resampled = samples.sortWithinPartitions(*cell, "draw_key").mapInArrow(
-        partial(_sum_resamples, growth, cell, blocks), ddl
-    )
-    n_tasks, schema = max(cores, len(blocks)), arrow_schema(GROWN_DDL)
+
+    def summed(rows: DataFrame, runs_of: Callable, into: list[np.ndarray]) -> DataFrame:
+        return rows.sortWithinPartitions(*cell, "draw_key").mapInArrow(
+            lambda batches: _in_blocks(_whole_runs(runs_of(growth, cell, batches)), cell, into), ddl
+        )
+
+    if salted:
+        slices = summed(samples, _resampled_runs, [np.arange(growth.n_trees)])
+        cells = summed(slices.repartition(*cell), _stored_runs, blocks)
+    else:
+        cells = summed(samples, _resampled_runs, blocks)
+    n_tasks, schema = max(cores, len(blocks) * len(groups)), arrow_schema(GROWN_DDL)
+    task = f"((segment * {len(blocks)} + block) * {len(groups)} + member) % {n_tasks}"
     return (
-        resampled.selectExpr("*", f"int((segment * {len(blocks)} + block) % {n_tasks}) AS task")
+        cells.selectExpr("*", f"explode(sequence(0, {len(groups) - 1})) AS member")
+        .selectExpr("*", f"int({task}) AS task")
         .repartitionById(n_tasks, "task")
-        .groupBy("task", "segment", "block")
-        .applyInArrow(lambda table: _grow_block(growth, blocks, schema, table), GROWN_DDL)
+        .groupBy("task", "segment", "block", "member")
+        .applyInArrow(lambda table: _grow_block(growth, blocks, groups, schema, table), GROWN_DDL)
     )
 
 
-def _sum_resamples(
-    growth: Growth, cell: list[str], blocks: list[np.ndarray], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per run of one cell and per block of trees: each tree's drawn exposure and claims.
-
-    ``sums`` packs doubles of shape (2, trees + 1); the extra column is the undrawn total.
-    """
+def _resampled_runs(growth: Growth, cell: list[str], batches: Iterable[pa.RecordBatch]) -> _Runs:
+    """Each tree's drawn exposure and claims per cell; one more column has the undrawn total."""
     resampler = growth.resampler()
     for chunk in growth.chunks(batches):
         keys, copies = stacked(chunk, [*cell, "draw_key"]), chunk["copies"].to_numpy()
@@ -94,26 +108,62 @@ def _sum_resamples(
         starts = run_starts(keys[:-1])
         drawn = resampler.sum_runs(keys[-1], copies, volumes, starts)
         undrawn = np.add.reduceat(copies[:, None] * volumes, starts)[:, :, None]
+        yield keys[:, starts], np.concatenate((drawn, undrawn), axis=2)
+
+
+def _stored_runs(growth: Growth, cell: list[str], batches: Iterable[pa.RecordBatch]) -> _Runs:
+    """Add up what the slices of each cell have summed."""
+    for chunk in growth.chunks(batches):
+        keys = stacked(chunk, [*cell, "draw_key"])
+        starts = run_starts(keys[:-1])
+        yield keys[:, starts], np.add.reduceat(_unpacked_sums(chunk), starts)
+
+
+def _whole_runs(chunks: _Runs) -> _Runs:
+    """Hold back the last cell of each chunk, since it may go on in the next."""
+    held = None
+    for keys, sums in chunks:
+        if held and np.array_equal(held[0][:-1], keys[:-1, :1]):
+            sums[:1] += held[1]
+        elif held:
+            yield held
+        if len(sums) > 1:
+            yield keys[:, :-1], sums[:-1]
+        held = keys[:, -1:], sums[-1:]
+    if held:
+        yield held
+
+
+def _in_blocks(runs: _Runs, cell: list[str], blocks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A row per cell and block of trees, whose ``sums`` end with the undrawn total."""
+    for keys, sums in runs:
         for block, trees in enumerate(blocks):
-            sums = np.concatenate((drawn[:, :, trees[0] : trees[-1] + 1], undrawn), axis=2)
-            columns = [*keys[:, starts], np.full(starts.size, block), packed_rows(sums)]
+            own = np.concatenate((sums[:, :, trees[0] : trees[-1] + 1], sums[:, :, -1:]), axis=2)
+            columns = [*keys, np.full(len(own), block), packed_rows(own)]
             yield pa.record_batch(columns, [*cell, "draw_key", "block", "sums"])
 
 
+def _unpacked_sums(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["sums"].to_numpy())).reshape(table.num_rows, 2, -1)
+
+
 def _grow_block(
-    growth: Growth, blocks: list[np.ndarray], schema: pa.Schema, table: pa.Table
+    growth: Growth,
+    blocks: list[np.ndarray],
+    groups: list[list[int]],
+    schema: pa.Schema,
+    table: pa.Table,
 ) -> pa.Table:
-    """Grow one block of trees, for every member, from the sums of one segment."""
+    """Grow one block of trees, for one group of members, from the sums of one segment."""
     # Adding in a fixed order keeps the trees the same to the last bit.
     order = (*growth.layout.slot_columns, "part", "draw_key")
     table = table.sort_by([(name, "ascending") for name in order])
     segment, tree_numbers = table["segment"][0].as_py(), blocks[table["block"][0].as_py()]
     all_slots = stacked(table, growth.layout.slot_columns)
-    all_sums = np.frombuffer(b"".join(table["sums"].to_numpy())).reshape(table.num_rows, 2, -1)
-    sums_by_tree = np.ascontiguousarray(all_sums.T)
+    sums_by_tree = np.ascontiguousarray(_unpacked_sums(table).T)
     trees = []
-    for member, parts in enumerate(growth.memberships):
-        used = np.flatnonzero(np.isin(table["part"].to_numpy(), parts))
+    for member in groups[table["member"][0].as_py()]:
+        used = np.flatnonzero(np.isin(table["part"].to_numpy(), growth.memberships[member]))
         if not used.size:
             continue
         starts = run_starts(all_slots[:, used])

@@ -1,13 +1,14 @@
 """Growing trees a level at a time, for numeric features or more cells than one task can hold.
 
-Each pass over the stored samples routes them to the open nodes of every tree and sums them per
-node and slot. A shuffle adds up the tasks' sums, a block of nodes at a time, and chooses the
-splits. Only those splits leave the executors.
+Each pass over the stored samples routes them to the open nodes of every tree of every member, and
+sums them per node and slot. A shuffle adds up the tasks' sums, a block of nodes at a time, and
+chooses the splits. Only those splits leave the executors.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from ratewood.models.batches import arrow_schema, run_starts, stacked
-from ratewood.models.forest import largest_tree_bytes
 from ratewood.models.growing import GROWN_DDL, Growth
 from ratewood.models.splitting import (
     Histogram,
@@ -33,54 +33,72 @@ from ratewood.workspace import checkpoint, task_count
 
 # A task passes its sums on once it holds this many.
 MAX_HELD_SUMS = 4_000_000
-SUMS_PER_BLOCK = 1 << 14
+SUMS_PER_BLOCK = 1 << 17
 
-_BLOCK_DDL = "tree_no long, block long"
+# Larger chunks than usual let more samples share each sum before it is merged.
+_CHUNK_SCALE = 8
+
+_BYTES_PER_SPLIT = 4
+
+_BLOCK_DDL = "member long, tree_no long, block long"
 _SUMS_DDL = f"{_BLOCK_DDL}, key array<long>, exposure array<double>, claims array<double>"
 _LEVEL_DDL = f"{_BLOCK_DDL}, slot array<long>, rate array<double>, child_rates array<double>"
 
 
-def grow_by_level(samples: DataFrame, growth: Growth, segment: int) -> DataFrame:
+class _Tree(NamedTuple):
+    member: int
+    tree_no: int
+
+
+class _Progress(NamedTuple):
+    """The slots tested at each depth of the growing trees, and the trees that use all rows."""
+
+    splits: dict[_Tree, list[np.ndarray]]
+    undrawn: set[_Tree]
+
+
+def grow_by_level(samples: DataFrame, growth: Growth, segment: int, n_rows: int) -> DataFrame:
     """One row of `GROWN_DDL` per member and tree of one segment.
 
     Trees are taken in groups that, even if every node splits, stay within the broadcast limit.
     """
-    spark = samples.sparkSession
-    group_size = max(joins.BROADCAST_BYTES // largest_tree_bytes(growth.max_depth), 1)
+    spark, own = samples.sparkSession, samples.where(samples.segment == segment)
+    most_splits = min(1 << growth.max_depth, 2 * n_rows)
+    group_size = max(joins.BROADCAST_BYTES // (_BYTES_PER_SPLIT * most_splits), 1)
+    wanted = list(map(_Tree._make, np.ndindex(len(growth.memberships), growth.n_trees)))
     grown = []
-    for member, parts in enumerate(growth.memberships):
-        own = samples.where((samples.segment == segment) & samples.part.isin(*parts))
-        for first in range(0, growth.n_trees, group_size):
-            group = range(growth.n_trees)[first : first + group_size]
-            trees = [
-                {"segment": segment, "member": member, "tree_no": tree_no, **tree_arrays(levels)}
-                for tree_no, levels in _grow_group(own, growth, group).items()
-                if levels
-            ]
-            table = pa.Table.from_pylist(trees, arrow_schema(GROWN_DDL))
-            grown.append(checkpoint(spark.createDataFrame(table, GROWN_DDL)))
+    for first in range(0, len(wanted), group_size):
+        trees = [
+            {"segment": segment, **tree._asdict(), **tree_arrays(levels)}
+            for tree, levels in _grow_group(own, growth, wanted[first : first + group_size]).items()
+            if levels
+        ]
+        table = pa.Table.from_pylist(trees, arrow_schema(GROWN_DDL))
+        grown.append(checkpoint(spark.createDataFrame(table, GROWN_DDL)))
     return reduce(DataFrame.union, grown)
 
 
-def _grow_group(samples: DataFrame, growth: Growth, tree_numbers: range) -> dict[int, list[Level]]:
-    trees = {tree_no: [] for tree_no in tree_numbers}
-    growing = list(tree_numbers)
-    for _ in range(growth.max_depth):
-        splits = {no: [level.slot for level in trees[no]] for no in growing}
-        shared = samples.sparkSession.sparkContext.broadcast(splits)
+def _grow_group(samples: DataFrame, growth: Growth, group: list[_Tree]) -> dict[_Tree, list[Level]]:
+    trees, growing, undrawn = {tree: [] for tree in group}, set(group), set()
+    while growing:
+        splits = {tree: [np.int32(level.slot) for level in trees[tree]] for tree in growing}
+        shared = samples.sparkSession.sparkContext.broadcast(_Progress(splits, undrawn))
         next_levels = _next_levels(samples, growth, shared)
         shared.unpersist()
-        for tree_no, level in next_levels.items():
-            trees[tree_no].append(level)
-        growing = [tree_no for tree_no, level in next_levels.items() if level.child_rates.size]
-        if not growing:
-            break
+        # A resample of very few rows can be empty; that tree learns from all of them.
+        growing -= next_levels.keys() | undrawn
+        undrawn = undrawn | growing
+        for tree, level in next_levels.items():
+            trees[tree].append(level)
+            if level.child_rates.size and len(trees[tree]) < growth.max_depth:
+                growing.add(tree)
     return trees
 
 
-def _next_levels(samples: DataFrame, growth: Growth, trees: Broadcast) -> dict[int, Level]:
+def _next_levels(samples: DataFrame, growth: Growth, progress: Broadcast) -> dict[_Tree, Level]:
     """One pass, which gives each tree that still grows its next level."""
     layout, schema = growth.layout, arrow_schema(_LEVEL_DDL)
+    keys = [*_Tree._fields, "block"]
 
     def choose(
         group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -88,54 +106,57 @@ def _next_levels(samples: DataFrame, growth: Growth, trees: Broadcast) -> dict[i
         sums = reduce(Histogram.plus, map(_added_up, batches))
         first_key = sums.key[0] - sums.key[0] % layout.width
         level = choose_splits(sums._replace(key=sums.key - first_key), layout)
-        row = {"tree_no": group[0].as_py(), "block": group[1].as_py(), **level._asdict()}
-        yield pa.RecordBatch.from_pylist([row], schema)
+        row = {name: value.as_py() for name, value in zip(keys, group, strict=True)}
+        yield pa.RecordBatch.from_pylist([row | level._asdict()], schema)
 
     blocks = (
-        samples.mapInArrow(partial(_sum_nodes, growth, trees), _SUMS_DDL)
-        .repartition(task_count(samples.sparkSession), "tree_no", "block")
-        .groupBy("tree_no", "block")
+        samples.mapInArrow(partial(_sum_nodes, growth, progress), _SUMS_DDL)
+        .repartition(task_count(samples.sparkSession), *keys)
+        .groupBy(*keys)
         .applyInArrow(choose, _LEVEL_DDL)
         .collect()
     )
     levels = {}
-    for tree_no, own in groupby(sorted(blocks), key=lambda block: block.tree_no):
-        _, _, *arrays = zip(*own, strict=True)
-        levels[tree_no] = Level(*map(np.concatenate, arrays))
+    for tree, own in groupby(sorted(blocks), key=lambda block: _Tree(*block[:2])):
+        arrays = zip(*(block[len(keys) :] for block in own), strict=True)
+        levels[tree] = Level(*map(np.concatenate, arrays))
     return levels
 
 
 def _sum_nodes(
-    growth: Growth, trees: Broadcast, batches: Iterable[pa.RecordBatch]
+    growth: Growth, progress: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Route a task's samples to the open nodes of each tree, and sum them per node and slot."""
     layout, resampler, held = growth.layout, growth.resampler(), {}
-    for chunk in growth.chunks(batches):
+    splits, undrawn = progress.value
+    for chunk in growth.chunks(batches, _CHUNK_SCALE):
         slots = stacked(chunk, layout.slot_columns)
-        exposure, claims = chunk["exposure"].to_numpy(), chunk["claims"].to_numpy()
-        counts = resampler.draw(chunk["draw_key"].to_numpy(), chunk["copies"].to_numpy())
-        for tree_no, levels in trees.value.items():
-            points = Points.at_root(counts[:, tree_no] * exposure, counts[:, tree_no] * claims)
+        volumes = np.array([chunk["exposure"], chunk["claims"]])
+        copies, parts = chunk["copies"].to_numpy(), chunk["part"].to_numpy()
+        by_member = [volumes * np.isin(parts, own) for own in growth.memberships]
+        counts = resampler.draw(chunk["draw_key"].to_numpy(), copies)
+        for tree, levels in splits.items():
+            drawn = copies if tree in undrawn else counts[:, tree.tree_no]
+            points = Points.at_root(*(drawn * by_member[tree.member]))
             for node_slots in levels:
                 points = descend(points, slots, node_slots, layout)
-            if points.cell.size:
-                sums = histogram(points, slots, layout)
-                held[tree_no] = held[tree_no].plus(sums) if tree_no in held else sums
-        if sum(sums.key.size for sums in held.values()) > MAX_HELD_SUMS:
-            yield from _in_blocks(held, layout.width)
-            held = {}
-    yield from _in_blocks(held, layout.width)
+            if not points.cell.size:
+                continue
+            sums = histogram(points, slots, layout)
+            held[tree] = held[tree].plus(sums) if tree in held else sums
+            if held[tree].key.size * len(splits) > MAX_HELD_SUMS:
+                yield _in_blocks(tree, held.pop(tree), layout.width)
+    yield from (_in_blocks(tree, sums, layout.width) for tree, sums in held.items())
 
 
-def _in_blocks(held: dict[int, Histogram], width: int) -> Iterator[pa.RecordBatch]:
-    """Rows of `_SUMS_DDL`. A block holds whole nodes, and about `SUMS_PER_BLOCK` sums at most."""
+def _in_blocks(tree: _Tree, sums: Histogram, width: int) -> pa.RecordBatch:
+    """Rows of `_SUMS_DDL`. A block holds one node, or several within `SUMS_PER_BLOCK` sums."""
     keys_per_block = max(SUMS_PER_BLOCK // width, 1) * width
-    for tree_no, sums in held.items():
-        starts = run_starts(sums.key // keys_per_block)
-        blocks, offsets = sums.key[starts] // keys_per_block, np.append(starts, sums.key.size)
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in sums]
-        columns = [np.full_like(blocks, tree_no), blocks, *lists]
-        yield pa.record_batch(columns, ["tree_no", "block", *Histogram._fields])
+    starts = run_starts(sums.key // keys_per_block)
+    blocks, offsets = sums.key[starts] // keys_per_block, np.append(starts, sums.key.size)
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in sums]
+    columns = [*(np.full_like(blocks, number) for number in tree), blocks, *lists]
+    return pa.record_batch(columns, [*_Tree._fields, "block", *Histogram._fields])
 
 
 def _added_up(batch: pa.RecordBatch) -> Histogram:

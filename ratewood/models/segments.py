@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ratewood.models.training import ForestSettings, TrainingSet
 from ratewood.models.walking import Walk
+from ratewood.operators.joins import look_up
 from ratewood.schema import MOTOR, RateSpec
 from ratewood.workspace import checkpoint
 
@@ -29,7 +30,5 @@ def segment_portfolio(rows: DataFrame, max_depth: int = 6, spec: RateSpec = MOTO
     cells = tree.encoder.encode(training.cells.select(*spec.categorical, "n_rows"))
     placed = checkpoint(tree.walk(cells, _only_leaf, _LEAF_DDL))
     leaf_sizes = placed.groupBy("leaf").agg(F.sum("n_rows").alias("leaf_rows"))
-    # There are at most 2^max_depth leaves.
-    return placed.join(F.broadcast(leaf_sizes), "leaf").select(
-        *spec.categorical, "leaf_depth", "leaf_rows", "prediction"
-    )
+    described = look_up(placed, checkpoint(leaf_sizes), ["leaf"])
+    return described.select(*spec.categorical, "leaf_depth", "leaf_rows", "prediction")

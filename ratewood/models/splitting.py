@@ -6,6 +6,7 @@ are all that a tree needs, and those can be added up across tasks.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -119,20 +120,20 @@ def _sides(
     """Exposure and claims on the off and the on side of a split at each entry."""
     feature = layout.feature_of(slot)
     block = node * len(layout.first_slots) + feature
-    ordered = np.flatnonzero(feature >= layout.n_categorical)
+    ordered = []
+    if layout.n_categorical < len(layout.first_slots):
+        bounds = pairwise([*run_starts(block), block.size])
+        ordered = [slice(*own) for own in bounds if feature[own[0]] >= layout.n_categorical]
     sides = []
     for own in (sums.exposure, sums.claims):
         # Subtracting a level that holds nearly everything from the total would cancel digits.
         total = np.bincount(block, own)[block]
         dominant = own > total / 2
-        off, on = np.where(dominant, np.bincount(block, own * ~dominant)[block], total - own), own
-        if ordered.size:
-            row, place = block[ordered], (slot - layout.first_slots[feature])[ordered]
-            bins = np.zeros((row[-1] + 1, place.max() + 2))
-            bins[row, place + 1] = own[ordered]
-            on = own.copy()
-            off[ordered] = bins.cumsum(axis=1)[row, place]
-            on[ordered] = bins[:, ::-1].cumsum(axis=1)[:, ::-1][row, place + 1]
+        off = np.where(dominant, np.bincount(block, own * ~dominant)[block], total - own)
+        on = own.copy()
+        for run in ordered:
+            off[run] = np.append(0, own[run][:-1]).cumsum()
+            on[run] = own[run][::-1].cumsum()[::-1]
         sides.append((off, on))
     return sides
 

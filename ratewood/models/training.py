@@ -13,22 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewood.models.bootstrap import to_samples, to_single_samples
-from ratewood.models.encoder import Encoder, fit_bin_edges, slot_column
+from ratewood.models.encoder import Encoder, slot_column
 from ratewood.models.forest import Forest
 from ratewood.models.growing import Growth, grow_by_tree
 from ratewood.models.growing_by_level import grow_by_level
+from ratewood.models.thresholds import Thresholds
 from ratewood.operators.cells import cell_totals
-from ratewood.operators.prepare import require_columns, usable_rows
+from ratewood.operators.joins import look_up
+from ratewood.operators.prepare import fitting_rows
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
 from ratewood.workspace import checkpoint, stage
 
-MAX_DEPTH = 20
 MAX_TASK_CELLS = 500_000
 ROWS_PER_TASK = 5_000_000
 
-# Every task sends sums for each of its cells, so more tasks than this per core only add traffic.
-_MAX_TASKS_PER_CORE = 8
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -38,8 +36,8 @@ class ForestSettings:
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if self.n_trees < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
-            raise ValueError(f"a forest has at least one tree and a depth from 1 to {MAX_DEPTH}")
+        if self.n_trees < 1 or self.max_depth < 1:
+            raise ValueError("a forest has at least one tree and a depth of at least 1")
 
     @classmethod
     def single_tree(cls, max_depth: int) -> "ForestSettings":
@@ -62,34 +60,32 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, spec: RateSpec = MOTOR, part: str | None = None) -> "TrainingSet":
         """Summarise the usable ones of ``rows``; without a ``part`` column they all are part 0."""
-        require_columns(rows, [spec.claims, spec.exposure, *spec.features])
-        rows = usable_rows(rows, spec).withColumn("part", F.col(part) if part else F.lit(0))
+        if not spec.categorical:
+            raise ValueError("a forest needs at least one categorical feature")
+        rows = fitting_rows(rows, spec).withColumn("part", F.col(part) if part else F.lit(0))
         cells = checkpoint(cell_totals(rows, spec, ["part"]))
-        encoder = Encoder.fit(cells, spec.categorical)
-        return cls(rows, cells, encoder, spec).with_numeric(spec.numeric)
+        return cls(rows, cells, Encoder.fit(cells, spec.categorical), spec)
 
     def with_numeric(self, features: Sequence[str]) -> "TrainingSet":
         """The same rows and vocabulary with another choice of numeric features."""
-        edges = fit_bin_edges(self.rows, features) if features else {}
-        spec = replace(self.spec, numeric=tuple(features))
-        return replace(self, encoder=replace(self.encoder, bin_edges=edges), spec=spec)
+        return replace(self, spec=replace(self.spec, numeric=tuple(features)))
 
     def fit(self, settings: ForestSettings = DEFAULT_FOREST, *, by_row: bool = False) -> Forest:
         """Fit a forest on part 0. With ``by_row``, draws follow from each row's key."""
-        trees = self._grow(settings, [[0]], by_row=by_row).drop("segment", "member")
-        return Forest(self.encoder, trees, settings.n_trees, settings.max_depth)
+        grown = self._grow(settings, [[0]], by_row=by_row)
+        return grown.with_trees(grown.trees.drop("segment", "member"))
 
     def fit_members(self, settings: ForestSettings, memberships: Sequence[Sequence[int]]) -> Forest:
-        """Fit one forest per list of parts, told apart by ``member``, in one pass over the rows."""
-        trees = self._grow(settings, memberships).drop("segment")
-        return Forest(self.encoder, trees, settings.n_trees, settings.max_depth, by="member")
+        """Fit one forest per list of parts, told apart by ``member``, in the same passes."""
+        grown = self._grow(settings, memberships)
+        return grown.with_trees(grown.trees.drop("segment"), by="member")
 
     def fit_per_level(self, settings: ForestSettings, feature: str) -> Forest:
         """Fit a forest for every level of a feature, each on that level's rows alone."""
         key = slot_column(feature)
-        trees = self._grow(settings, [[0]], segment=key).drop("member")
-        trees = trees.withColumnRenamed("segment", key)
-        return Forest(self.encoder, trees, settings.n_trees, settings.max_depth, by=key)
+        grown = self._grow(settings, [[0]], segment=key)
+        trees = grown.trees.drop("member").withColumnRenamed("segment", key)
+        return grown.with_trees(trees, by=key)
 
     def _grow(
         self,
@@ -97,57 +93,61 @@ class TrainingSet:
         memberships: Sequence[Sequence[int]],
         segment: str = "0",
         by_row: bool = False,
-    ) -> DataFrame:
+    ) -> Forest:
         """Grow each segment tree by tree if its cells fit a task, and otherwise level by level."""
-        encoder = self.encoder
-        sizes = (settings.n_trees, settings.max_depth, settings.bootstrap)
-        growth = Growth(encoder.layout, memberships, *sizes)
-        cell = [f"{segment} AS segment", "part", *encoder.slot_columns]
-        samples = encoder.encode(self._samples(settings, by_row)).selectExpr(
-            *cell, "double(claims) AS claims", "double(exposure) AS exposure", "copies", "draw_key"
-        )
-        cells = encoder.without_numbers().encode(self.cells).selectExpr("*", cell[0])
+        spec, segment = self.spec, f"{segment} AS segment"
+        thresholds = Thresholds.fit(self.rows, self.encoder, spec.numeric, spec.max_bins)
+        sizes = settings.n_trees, settings.max_depth
+        growth = Growth(thresholds.layout, memberships, *sizes, settings.bootstrap)
+        cells = self.encoder.encode(self.cells).selectExpr("*", segment)
         n_cells, n_rows, largest_cell = cells.selectExpr(
             "count(*)", "coalesce(sum(n_rows), 0)", "coalesce(max(n_rows), 0)"
         ).first()
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(cores, math.ceil(n_rows / ROWS_PER_TASK))
 
         # With numeric features nearly every row is a cell of its own.
-        limit = 0 if encoder.bin_edges else MAX_TASK_CELLS
+        limit = 0 if spec.numeric else MAX_TASK_CELLS
         large, grown = {}, []
         if n_cells > limit:
             large = dict(cells.groupBy("segment").count().where(F.col("count") > limit).collect())
+
+        def encoded(samples: DataFrame) -> DataFrame:
+            volumes = "double(claims) AS claims", "double(exposure) AS exposure"
+            columns = segment, "part", *growth.layout.slot_columns, *volumes, "copies", "draw_key"
+            return thresholds.encode(samples).selectExpr(*columns)
+
         if large:
-            samples = stage(samples.repartition(self._n_tasks(n_rows), "draw_key"))
-            grown += [grow_by_level(samples, growth, number) for number in large]
+            samples = self._samples(self.rows, settings, by_row)
+            samples = stage(encoded(samples).repartition(n_tasks, "draw_key"))
+            grown += [grow_by_level(samples, growth, number, n_rows) for number in large]
         if not large or sum(large.values()) < n_cells:
-            small = samples.where(~F.col("segment").isin(*large))
-            small = self._gather_cells(small, cells, n_rows, largest_cell)
-            grown.append(checkpoint(grow_by_tree(small, growth, min(n_cells, limit))))
-        return reduce(DataFrame.union, grown)
-
-    def _samples(self, settings: ForestSettings, by_row: bool) -> DataFrame:
+            slice_rows = max(n_rows // (4 * n_tasks), ROWS_PER_TASK // 100, 1)
+            is_salted = settings.bootstrap and largest_cell > slice_rows
+            if is_salted:
+                samples = self._samples(self.rows, settings, by_row)
+                samples = self._in_slices(samples, slice_rows, n_tasks)
+            else:
+                # Cells are too small for merging rows first to pay, so one shuffle serves both.
+                by_cell = self.rows.repartition(n_tasks, "part", *spec.categorical)
+                samples = self._samples(by_cell, settings, by_row)
+            small = encoded(samples).where(~F.col("segment").isin(*large))
+            trees = grow_by_tree(small, growth, min(n_cells, limit), salted=is_salted)
+            grown.append(checkpoint(trees))
+        return Forest(*thresholds.keep_used(reduce(DataFrame.union, grown)), *sizes)
+
+    def _samples(self, rows: DataFrame, settings: ForestSettings, by_row: bool) -> DataFrame:
         if not settings.bootstrap and not self.spec.numeric:
             return self.cells.selectExpr("*", "1L AS copies", "0L AS draw_key")
         sampler = to_single_samples if by_row else to_samples
-        return sampler(self.rows, ["part", *self.spec.features], self.spec, settings.seed)
-
-    def _n_tasks(self, n_rows: int) -> int:
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return cores * min(math.ceil((n_rows + 1) / (cores * ROWS_PER_TASK)), _MAX_TASKS_PER_CORE)
+        return sampler(rows, ["part", *self.spec.features], self.spec, settings.seed)
 
-    def _gather_cells(
-        self, samples: DataFrame, cells: DataFrame, n_rows: int, largest_cell: int
-    ) -> DataFrame:
+    def _in_slices(self, samples: DataFrame, slice_rows: int, n_tasks: int) -> DataFrame:
         """Bring each cell's samples together, salting the cells that would overload a task."""
-        n_tasks = self._n_tasks(n_rows)
-        cell = ["part", *map(slot_column, self.spec.categorical)]
-        slice_rows = max(n_rows // (4 * n_tasks), ROWS_PER_TASK // 100, 1)
-        if largest_cell <= slice_rows:
-            return samples.repartition(n_tasks, *cell)
-        # Each hot cell holds over a quarter of a task's rows, so there are at most 4 * n_tasks.
-        hot = cells.where(F.col("n_rows") > slice_rows)
+        cell = ["part", *self.spec.categorical]
+        hot = self.cells.where(F.col("n_rows") > slice_rows)
         hot = hot.selectExpr(*cell, f"n_rows DIV {slice_rows} + 1 AS n_slices")
-        salted = samples.join(F.broadcast(hot), cell, "left")
+        salted = look_up(samples, hot, cell)
         return salted.repartition(n_tasks, *cell, F.pmod("draw_key", "n_slices")).drop("n_slices")
 
 

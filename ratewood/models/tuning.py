@@ -118,7 +118,7 @@ def _fold_scores(training: TrainingSet, forests: Forest, grid: Grid, n_folds: in
     spec, totals = training.spec, training.cells
     if spec.numeric:
         totals = training.rows.groupBy("part", *spec.features).agg(*label_totals(spec))
-    held_out = training.encoder.encode(totals).drop(*spec.categorical)
+    held_out = forests.encoder.encode(totals).drop(*spec.categorical)
     fold_forests = forests.with_trees(forests.trees.where(F.col("member") < n_folds))
     predicted = cut_predictions(
         fold_forests, held_out.withColumnRenamed("part", "member"), grid.candidates

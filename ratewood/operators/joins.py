@@ -1,6 +1,7 @@
 """Joins whose sizes and hot keys are only known at run time."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,14 +32,15 @@ def _field_bytes(field: StructField) -> str:
     return "8L"
 
 
-def broadcast_stored_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table of scalars, structs and numeric arrays, and broadcast it if it fits.
-
-    A larger one is joined by shuffle, where adaptive execution splits hot keys.
-    """
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table of scalars, structs and numeric arrays."""
     row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
-    n_bytes = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table.hint("merge")
+    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_stored_if_small(table: DataFrame) -> DataFrame:
+    """Broadcast a stored table if it fits. Where the other side may have hot keys, `look_up`."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -89,3 +91,14 @@ def salted_join(
     dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), n_slices).cast("int"))
     copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return dealt.join(copied, [key, "_slice"], how).drop("_slice")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`join_null_safe` with a stored table: broadcast if it fits, and else with hot keys salted."""
+    if fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    key = F.struct(*keys).alias("_key")
+    hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    keyed = rows.select("*", key)
+    table = table.withColumn("_key", key.cast(keyed.dtypes[-1][1])).drop(*keys).hint("merge")
+    return salted_join(keyed, table, "_key", hashable, how, ROWS_PER_SLICE).drop("_key")

@@ -88,6 +88,15 @@ def usable_rows(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
     return rows.where(is_usable(spec))
 
 
+def fitting_rows(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
+    """The usable rows. Without weights, each is restated as its rate over an exposure of one."""
+    require_columns(rows, [spec.claims, spec.exposure, *spec.features])
+    rows = usable_rows(rows, spec)
+    if spec.weighted:
+        return rows
+    return with_rate(rows, spec, spec.claims).withColumn(spec.exposure, F.lit(1.0))
+
+
 class Screened(NamedTuple):
     rows: DataFrame
     n_usable: int

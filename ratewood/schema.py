@@ -81,6 +81,8 @@ class RateSpec:
         exposure: Time at risk, which is also the row's weight.
         categorical: Features that get one indicator per level.
         numeric: Features that are split by threshold. The default model uses none.
+        max_bins: Split numbers only between this many equal-count bins, not at every value.
+        weighted: If false, every row weighs the same in a fit, whatever its exposure.
     """
 
     key: str = "row_no"
@@ -88,6 +90,8 @@ class RateSpec:
     exposure: str = "exposure"
     categorical: tuple[str, ...] = CATEGORICAL_FEATURES
     numeric: tuple[str, ...] = ()
+    max_bins: int | None = None
+    weighted: bool = True
 
     def __post_init__(self) -> None:
         names = (self.key, self.claims, self.exposure, *self.features)
@@ -96,8 +100,10 @@ class RateSpec:
                 raise ValueError(f"column name {name!r} is not a plain identifier")
         if len({name.lower() for name in names}) < len(names):
             raise ValueError("a column can play only one role")
-        if not self.categorical:
-            raise ValueError("at least one categorical feature is needed")
+        if not self.features:
+            raise ValueError("at least one feature is needed")
+        if self.max_bins is not None and self.max_bins < 2:
+            raise ValueError("a split needs at least two bins")
 
     @property
     def features(self) -> tuple[str, ...]:

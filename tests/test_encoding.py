@@ -2,7 +2,7 @@ import pytest
 
 from ratewood.models import encoder as encoder_module
 from ratewood.models.encoder import UNSEEN, Encoder
-from ratewood.models.training import TrainingSet
+from ratewood.models.training import ForestSettings, fit_forest
 from ratewood.models.vectors import assemble_vectors, dummy_encode, vector_encoder, vector_levels
 from ratewood.operators import joins
 from ratewood.operators.prepare import MissingColumnError
@@ -43,9 +43,10 @@ def test_strict_encoding_names_the_unseen_level(spark, encoder):
         encoder.encode(policies_of(spark, KNOWN).drop("area"))
 
 
-def test_numbers_fall_in_bins_and_missing_ones_in_the_lowest(spark):
+def test_numbers_fall_between_the_used_thresholds_and_missing_ones_below(spark):
     spec = RateSpec(categorical=("area",), numeric=("vehage", "drivage"))
-    encoder = TrainingSet.of(policies_of(spark, [{"vehage": n} for n in (1, 5, 9)]), spec).encoder
+    training = policies_of(spark, [{"vehage": n, "claimnb": n // 4} for n in (1, 2, 5, 9)])
+    encoder = fit_forest(training, ForestSettings.single_tree(3), spec).encoder
     rows = policies_of(spark, [{"vehage": age} for age in (None, 4, 5, 99)])
     assert encoder.bin_edges == {"vehage": [5, 9], "drivage": []}
     slots = encoder.encode(rows).select(*encoder.slot_columns)

@@ -1,7 +1,10 @@
 import math
+from dataclasses import replace
 from functools import partial
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder
@@ -67,6 +70,12 @@ def test_a_rate_with_an_exposure_of_one_is_fitted_without_weights(spark):
     assert list(predictions(tree, rates)) == [1.25, 1.25]
 
 
+def test_weights_are_optional(spark):
+    table = policies_of(spark, [{"claimnb": 1, "exposure": 0.4}, {}, {"exposure": 0.0}])
+    tree = fit_forest(table, ForestSettings.single_tree(1), RateSpec(weighted=False))
+    assert list(predictions(tree, table)) == [1.25] * 3
+
+
 def test_each_tree_is_the_greedy_tree_of_its_resample(rows, odd_data):
     frame = usable_policies(odd_data)
     samples = to_single_samples(rows, ["row_no"], MOTOR, SMALL.seed).orderBy("row_no").toPandas()
@@ -85,7 +94,7 @@ def test_each_tree_is_the_greedy_tree_of_its_resample(rows, odd_data):
     assert_same_rows(out_of_bag.select("row_no", "oob_trees", "prediction"), expected)
 
 
-def test_thresholds_are_exact_while_every_value_has_a_bin(rows, odd_data):
+def test_thresholds_are_exact(rows, odd_data):
     numeric = ("vehage", "vehpower")
     complete = rows.dropna(subset=numeric)
     frame = usable_policies(odd_data).dropna(subset=list(numeric))
@@ -94,6 +103,55 @@ def test_thresholds_are_exact_while_every_value_has_a_bin(rows, odd_data):
     assert predictions(tree, complete) == pytest.approx(expected.to_numpy())
 
 
+def test_every_value_of_a_thin_tail_is_a_threshold_unless_bins_are_asked_for(spark):
+    densities = [*range(300), *[0] * 3000]
+    table = policies_of(spark, [{"density": float(x), "claimnb": int(x == 297)} for x in densities])
+    frame, spec = table.toPandas(), RateSpec(numeric=("density",))
+    tree = fit_forest(table, ForestSettings.single_tree(2), spec)
+    binned = fit_forest(table, ForestSettings.single_tree(2), replace(spec, max_bins=128))
+    expected = brute_force.greedy_tree(frame, frame, 2, spec.numeric).prediction
+    assert list(predictions(tree, table)) == list(expected) == list(frame.claimnb)
+    assert tree.encoder.bin_edges == {"density": [297, 298]}
+    assert binned.encoder.bin_edges == {"density": [275]}
+
+
+@pytest.mark.parametrize("numeric", [(), ("vehage",)])
+def test_trees_with_an_empty_resample_are_kept_at_any_depth(spark, numeric):
+    table = policies_of(spark, [{"claimnb": 1}, {"claimnb": 1, "vehage": 9}])
+    forest = fit_forest(table, ForestSettings(100, 40), RateSpec(numeric=numeric))
+    assert sorted(row.tree_no for row in forest.trees.collect()) == list(range(100))
+    assert list(predictions(forest, table)) == [1, 1]
+
+
+def test_all_folds_share_one_pass_per_level(rows, monkeypatch):
+    def out_of_fold():
+        return validation.out_of_fold_predictions(folded, SMALL).select("row_no", "prediction")
+
+    folded = with_folds(rows)
+    expected = out_of_fold().collect()
+    passes = mock.Mock(wraps=growing_by_level._next_levels)
+    monkeypatch.setattr(training, "MAX_TASK_CELLS", 0)
+    monkeypatch.setattr(growing_by_level, "_next_levels", passes)
+    assert_same_rows(out_of_fold(), expected)
+    assert passes.call_count == SMALL.max_depth
+
+
+@pytest.mark.parametrize("rows_per_task", [training.ROWS_PER_TASK, 400])
+def test_a_growing_task_reads_one_row_per_cell_and_folds_grow_apart(
+    spark, monkeypatch, rows_per_task
+):
+    def report_input(growth, blocks, groups, schema, table):
+        (member,) = groups[table["member"][0].as_py()]
+        return pa.Table.from_pylist([{"member": member, "tree_no": table.num_rows}], schema)
+
+    monkeypatch.setattr(growing, "_grow_block", report_input)
+    monkeypatch.setattr(growing, "DRAWS_PER_CHUNK", 160)
+    monkeypatch.setattr(training, "ROWS_PER_TASK", rows_per_task)
+    table = policies_of(spark, [{"area": "AB"[no % 2], "exposure": no + 1.0} for no in range(3000)])
+    trees = TrainingSet.of(table).fit_members(ForestSettings(1, 2), [[0]] * 3).trees
+    assert_same_rows(trees.select("member", "tree_no"), [(0, 2), (1, 2), (2, 2)])
+
+
 def test_one_seed_gives_one_forest_whatever_the_layout_and_the_numbers(spark, rows):
     expected = predictions(fit_forest(rows, SMALL), rows)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):

@@ -1,9 +1,12 @@
+from collections import Counter
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewood import workspace
 from ratewood.operators import joins
+from ratewood.sources import files
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -33,6 +36,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert_same_rows(staged, spark.range(5))
 
 
+def test_tables_of_a_staging_block_are_deleted_even_after_a_failure(spark):
+    with pytest.raises(KeyError), workspace.staging(spark) as keep:
+        path = keep(spark.range(5)).inputFiles()[0]
+        assert files.is_file(spark, path)
+        raise KeyError
+    assert not files.is_file(spark, path)
+
+
 def test_cached_rows_are_released_after_a_failure(spark):
     rows = spark.range(17)
     with pytest.raises(KeyError), workspace.cached(rows):
@@ -46,3 +57,17 @@ def test_a_table_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch,
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     table = spark.range(10).selectExpr("id", f"repeat('x', {length}) AS text")
     assert join in physical_plan(spark.range(100).join(joins.broadcast_if_small(table), "id"))
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_lookup_too_large_to_broadcast_shares_out_a_hot_key(spark, monkeypatch, hot_key):
+    rows = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id % 500) AS key")
+    table = spark.range(400).selectExpr("nullif(int(id), 0) AS key", "-id AS value")
+    expected = joins.look_up(rows, table, ["key"]).collect()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 500)
+    tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    with workspace.session_settings(spark, tasks):
+        found = joins.look_up(rows, table, ["key"]).select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert max(Counter(row[3] for row in found).values()) < 30_000 / 8
