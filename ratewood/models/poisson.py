@@ -3,107 +3,121 @@
 It minimises ``sum(exposure * rate - claims * ln(rate))`` plus half the sum of the squared level
 coefficients. The penalty makes the fit unique without dropping a level, and it draws the factors
 of thin levels towards 1.
+
+The solver is Newton's method for any number of levels. Each step sums the expected claims of the
+cells per pair of levels that occur together, which is the sparse Hessian, and solves with it by
+conjugate gradients. All coefficients move at once, so nested features do not slow it down.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
+from itertools import combinations_with_replacement
 
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.models.mllib import summed_cells
-from ratewood.models.vectors import vector_encoder, vector_levels
-from ratewood.operators.cells import by_level
-from ratewood.operators.joins import broadcast_if_small, join_null_safe
+from ratewood.functions.values import literal_array
+from ratewood.models.encoder import Encoder
+from ratewood.operators.cells import cell_totals
+from ratewood.operators.joins import fits_broadcast
+from ratewood.operators.prepare import fitting_rows
 from ratewood.schema import MOTOR, RateSpec
-from ratewood.workspace import checkpoint, small_table, stage
+from ratewood.workspace import checkpoint, small_table
+
+# Newton's error is about the square of its last step.
+LAST_STEP = 1e-6
 
-# MLlib's reweighted least squares takes at most this many coefficients.
-MAX_NEWTON_LEVELS = 4096
-MAX_ITERATIONS = 200
-TOLERANCE = 1e-9
+_RESIDUAL_SHARE = 1e-10
+_ROUNDING = 64 * np.finfo(float).eps
 
 _FACTOR_DDL = "feature string, level string, factor double"
 
+Product = Callable[[np.ndarray], np.ndarray]
+
 
 def fit_poisson_factors(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
     """One ``factor`` per ``feature`` and ``level``, and the rate they multiply as feature ``base``.
 
     The result is empty if the usable rows have no claims.
     """
-    spec = replace(spec, numeric=())
-    cells = checkpoint(summed_cells(rows, spec))
-    claims = cells.agg(F.sum("claims")).first()[0]
-    if not claims:
-        return small_table(rows.sparkSession, [], _FACTOR_DDL)
-    levels = by_level(cells.select(*spec.categorical), spec.categorical).distinct()
-    counts = dict(levels.groupBy("feature").count().collect())
-    # The only level of a feature cannot be told from the base, so the penalty keeps it at 1.
-    varying = tuple(name for name in spec.categorical if counts[name] > 1)
-    fixed = levels.where(~F.col("feature").isin(*varying)).withColumn("factor", F.lit(1.0))
-    factors = None
-    if varying and sum(counts.values()) <= MAX_NEWTON_LEVELS:
-        factors = _fit_jointly(cells, replace(spec, categorical=varying), claims)
-    return (_fit_in_turns(cells, varying) if factors is None else factors).union(fixed)
-
-
-def _fit_jointly(cells: DataFrame, spec: RateSpec, claims: int) -> DataFrame | None:
-    """Newton steps on all coefficients at once; None if they do not settle."""
-    encoder = vector_encoder(spec).fit(cells)
-    design = encoder.transform(cells).selectExpr("features", "claims", "ln(exposure) AS offset")
-    # MLlib scales the penalty by the sum of expected claims, which ends up equal to the claims.
-    model = GeneralizedLinearRegression(
-        family="poisson",
-        labelCol="claims",
-        offsetCol="offset",
-        regParam=1 / claims,
-        tol=TOLERANCE,
-        maxIter=MAX_ITERATIONS,
-    ).fit(checkpoint(design))
-    if model.summary.numIterations >= MAX_ITERATIONS:
-        return None
-    levels = zip(spec.categorical, vector_levels(encoder), strict=True)
-    terms = [("base", None), *((name, level) for name, own in levels for level in own)]
-    factors = map(math.exp, [model.intercept, *model.coefficients])
-    table = [(*term, factor) for term, factor in zip(terms, factors, strict=True)]
-    return small_table(cells.sparkSession, table, _FACTOR_DDL)
-
-
-def _fit_in_turns(cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Newton steps on one feature at a time, with the coefficients kept beside the cells.
-
-    Nothing but a few sums leaves the executors, so any number of levels will do.
+    spark, spec = rows.sparkSession, replace(spec, numeric=())
+    cells = checkpoint(cell_totals(fitting_rows(rows, spec), spec))
+    frequency = cells.selectExpr("sum(claims) / sum(exposure)").first()[0]
+    if not frequency:
+        return small_table(spark, [], _FACTOR_DDL)
+    encoder = Encoder.fit(cells, spec.categorical)
+    # The base takes the slot after the last level, which every cell sets.
+    slots = F.array(*encoder.slot_columns, F.lit(encoder.width)).alias("slots")
+    encoded = checkpoint(encoder.encode(cells).select(slots, "claims", "exposure"))
+    start = np.append(np.zeros(encoder.width), np.log(frequency))
+    factors = np.exp(_minimise(encoded, len(spec.categorical) + 1, start))
+    levels = encoder.level_table(spark).select("feature", "level", _at(factors, F.col("slot")))
+    return small_table(spark, [("base", None, factors[-1])], _FACTOR_DDL).union(levels)
+
+
+def _at(vector: np.ndarray, slot: Column) -> Column:
+    return literal_array(vector.tolist(), "double")[slot]
+
+
+def _per_slot(terms: DataFrame, width: int) -> np.ndarray:
+    """Add up rows of a slot and a value into a vector."""
+    slots, values = terms.toDF("slot", "value").groupBy("slot").sum("value").toArrow().columns
+    return np.bincount(slots, values, width)
+
+
+def _minimise(cells: DataFrame, n_slots_set: int, coefficients: np.ndarray) -> np.ndarray:
+    width = len(coefficients)
+    penalty = np.append(np.ones(width - 1), 0)
+    claims = _per_slot(cells.selectExpr("explode(slots)", "double(claims)"), width)
+    step, least_loss = np.zeros(width), np.inf
+    while True:
+        tried = coefficients + step
+        log_rate = F.aggregate("slots", F.lit(0.0), lambda total, slot: total + _at(tried, slot))
+        rated = cells.withColumn("expected", F.col("exposure") * F.exp(log_rate))
+        expected, product = _hessian(rated, n_slots_set, width)
+        loss = expected[-1] - claims @ tried + penalty @ tried**2 / 2
+        if not loss <= least_loss + _ROUNDING * (claims[-1] + claims @ np.abs(tried)):
+            step /= 2
+            continue
+        coefficients, least_loss = tried, loss
+        descent = claims - expected - penalty * coefficients
+        step = _solve(lambda x: product(x) + penalty * x, expected + penalty, descent)
+        # Sums of very many claims are themselves rounded by more than the usual last step.
+        if np.abs(step).max() <= max(LAST_STEP, _ROUNDING * claims[-1]):
+            return coefficients + step
+
+
+def _hessian(rated: DataFrame, n_slots_set: int, width: int) -> tuple[np.ndarray, Product]:
+    """The diagonal of the unpenalised Hessian, and a way to multiply a vector by all of it.
+
+    A small one is fetched. A large one stays a table, and each product is a pass over it.
     """
-    coefficients = [f"{name}_coefficient" for name in features]
-    relative = f"exposure * exp({' + '.join(['0', *coefficients])})"
-    cells = cells.withColumns(dict.fromkeys(coefficients, F.lit(0.0)))
-
-    def base_rate() -> float:
-        return cells.selectExpr(f"sum(claims) / sum({relative})").first()[0]
-
-    for _ in range(MAX_ITERATIONS):
-        largest_step = 0.0
-        for name, coefficient in zip(features, coefficients, strict=True):
-            expected = f"{base_rate()!r}D * sum({relative})"
-            step = f"(sum(claims) - {expected} - {coefficient}) / ({expected} + 1)"
-            steps = cells.groupBy(name, coefficient).agg(F.expr(f"least({step}, 1) AS step"))
-            steps = steps.selectExpr(name, "step", f"{coefficient} + step AS new")
-            steps = broadcast_if_small(steps)
-            # At the minimum a feature's coefficients sum to zero; the base absorbs the shift.
-            shift, size = steps.selectExpr("avg(new)", "max(abs(step))").first()
-            joined = join_null_safe(cells, steps, [name])
-            moved = joined.withColumn(coefficient, F.col("new") - shift)
-            # A checkpoint would keep the join's size estimate, whose digits double with each step.
-            cells = stage(moved.drop("step", "new"))
-            largest_step = max(largest_step, size)
-        if largest_step < TOLERANCE:
-            base = small_table(cells.sparkSession, [("base", None, base_rate())], _FACTOR_DDL)
-            factors = (
-                cells.selectExpr(f"'{name}'", name, f"exp({coefficient})").distinct()
-                for name, coefficient in zip(features, coefficients, strict=True)
-            )
-            return reduce(DataFrame.union, factors, base)
-    raise RuntimeError(f"the factors did not settle in {MAX_ITERATIONS} iterations")
+    places = combinations_with_replacement(range(n_slots_set), 2)
+    pairs = ", ".join(f"struct(slots[{a}] AS a, slots[{b}] AS b)" for a, b in places)
+    upper = rated.selectExpr(f"inline(array({pairs}))", "expected").groupBy("a", "b")
+    mirrored = "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b))))"
+    entries = checkpoint(upper.agg(F.sum("expected").alias("value")).selectExpr(mirrored, "value"))
+    if fits_broadcast(entries):
+        a, b, values = (column.to_numpy() for column in entries.toArrow().columns)
+        diagonal = np.bincount(a[a == b], values[a == b], width)
+        return diagonal, lambda vector: np.bincount(a, values * vector[b], width)
+
+    def product(vector: np.ndarray) -> np.ndarray:
+        return _per_slot(entries.select("a", F.col("value") * _at(vector, F.col("b"))), width)
+
+    return _per_slot(entries.where("a = b").drop("b"), width), product
+
+
+def _solve(product: Product, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, preconditioned by the diagonal."""
+    solution, residual = np.zeros_like(target), target
+    direction = residual / diagonal
+    size = first_size = residual @ direction
+    while size > _RESIDUAL_SHARE**2 * first_size:
+        image = product(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        size, last_size = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / last_size * direction
+    return solution

@@ -268,12 +268,31 @@ def test_a_callers_estimator_gets_the_same_search(rows, merge_alike):
         tune(few, vector_encoder(), LinearRegression(), [{}])
 
 
-def test_poisson_factors_beyond_the_limit_of_joint_steps(rows, odd_data, monkeypatch):
-    monkeypatch.setattr(poisson, "MAX_NEWTON_LEVELS", 0)
-    constant = {"vehbrand": "B1", "region": "R1"}
-    expected = brute_force.poisson_factors(usable_policies(odd_data).assign(**constant))
-    two_features = rows.withColumns({name: F.lit(level) for name, level in constant.items()})
-    assert_same_rows(poisson.fit_poisson_factors(two_features), expected)
+def test_a_hessian_that_stays_a_table_gives_the_same_factors(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    table = policies_of(spark, [{"claimnb": 3}, {"area": "B", "claimnb": 1}, {"vehgas": None}])
+    expected = brute_force.poisson_factors(table.toPandas())
+    assert_same_rows(poisson.fit_poisson_factors(table), expected)
+
+
+@pytest.mark.parametrize("years_per_row", [40, 4000])
+def test_poisson_factors_converge_on_thousands_of_nested_levels(spark, years_per_row):
+    table = spark.range(50_000).selectExpr(
+        "string(id % 5) AS area",
+        "string(id % 5500) AS region",
+        "string(id % 47) AS vehbrand",
+        "string(id % 2) AS vehgas",
+        f"{years_per_row}D AS exposure",
+        "bigint(exposure * (1 + id % 5) * pmod(hash(id), 10) / 100) AS claimnb",
+    )
+    fitted, frame = poisson.fit_poisson_factors(table).toPandas(), table.toPandas()
+    factors = {name: own.set_index("level").factor for name, own in fitted.groupby("feature")}
+    rate = factors.pop("base").item() * np.prod([frame[n].map(factors[n]) for n in factors], axis=0)
+    assert len(fitted) == 5555
+    # At the minimum, each level's unexplained claims equal its coefficient.
+    for name, own in factors.items():
+        unexplained = (frame.claimnb - rate * frame.exposure).groupby(frame[name]).sum()
+        assert (unexplained - np.log(own)).abs().max() < 1e-5
 
 
 def test_poisson_factors_of_degenerate_portfolios(spark):
