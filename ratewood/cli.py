@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from ratewood.jobs import build, ingest, maintain, score
+from ratewood.models.dummies import Dummies
 from ratewood.models.scoring import score_records
 from ratewood.models.store import ModelFolder, ModelStore, ModelTables
 from ratewood.models.tuning import DEFAULT_GRID, Grid
@@ -67,6 +68,12 @@ def _upsert(spark: SparkSession, given: Options) -> None:
     maintain.upsert_policies(spark, given.policies, given.updates, given.output, given.quarantine)
 
 
+def _dummies(spark: SparkSession, given: Options) -> None:
+    """Store the policies with a boolean column for each level."""
+    policies = build.read_policies(spark, given.policies)
+    Dummies.fit(policies).write(policies, given.output)
+
+
 def _build(spark: SparkSession, given: Options) -> None:
     """Tune a forest, score it on a holdout and save it."""
     built = build.build_model(
@@ -199,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest, "csv policies quarantine")
     add(_validate, "policies quarantine")
     add(_upsert, "policies updates output quarantine")
+    add(_dummies, "policies output")
     building = add(_build, "policies models name")
     building.add_argument("--seed", type=int, default=DEFAULT_SEED)
     building.add_argument("--test-share", type=float, default=TEST_SHARE)

@@ -1,7 +1,4 @@
-"""Feature encodings for use outside the forest: MLlib vectors and named boolean columns."""
-
-from collections.abc import Sequence
-from typing import NamedTuple
+"""Features as MLlib vectors, for use outside the forest."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -9,12 +6,9 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.functions.values import finite_or_null, literal_array, quoted
-from ratewood.operators.cells import by_level
+from ratewood.functions.values import finite_or_null
 from ratewood.schema import MOTOR, RateSpec
 
-MAX_DUMMY_COLUMNS = 10_000
-
 
 def vector_encoder(spec: RateSpec = MOTOR) -> Pipeline:
     """Stock MLlib stages that add ``features``: a slot per level, then the spec's numbers.
@@ -72,50 +66,3 @@ def vector_entries(rows: DataFrame, key: str) -> DataFrame:
         finite_or_null("entry").alias("slot_value"),
         F.expr("coalesce(vector.size, size(vector.values)) AS width"),
     )
-
-
-class Dummies(NamedTuple):
-    """A wide table, and the names of the boolean columns that end it, by feature.
-
-    Names may differ only in case, so refer to them by position or set ``spark.sql.caseSensitive``.
-    """
-
-    table: DataFrame
-    names: dict[str, list[str]]
-
-
-def dummy_encode(rows: DataFrame, features: Sequence[str] = MOTOR.categorical) -> Dummies:
-    """Replace each feature by boolean ``<feature>_<level>`` columns, dropping its first level.
-
-    Null gets no column, so it reads like the dropped level.
-    """
-    distinct = by_level(rows.select(*features), features).where("level IS NOT NULL").distinct()
-    found = distinct.limit(MAX_DUMMY_COLUMNS + 1).collect()
-    if len(found) > MAX_DUMMY_COLUMNS:
-        raise ValueError(f"over {MAX_DUMMY_COLUMNS} levels do not fit a table; use vectors")
-    found.sort()
-    kept = {name: [row.level for row in found if row.feature == name][1:] for name in features}
-    flags = [
-        F.equal_null(name, F.lit(level)).alias(f"{name}_{level}")
-        for name in features
-        for level in kept[name]
-    ]
-    others = [quoted(name) for name in rows.columns if name not in features]
-    names = {name: [f"{name}_{level}" for level in kept[name]] for name in features}
-    return Dummies(rows.select(*others, *flags), names)
-
-
-def true_dummies(dummies: Dummies, key: str) -> DataFrame:
-    """For each row the name of every feature's true column, if any, and ``n_dummies``."""
-    flags = {
-        feature: [f"_{feature}_{no}" for no in range(len(names))]
-        for feature, names in dummies.names.items()
-    }
-    plain_names = [flag for own in flags.values() for flag in own]
-    others = dummies.table.columns[: len(dummies.table.columns) - len(plain_names)]
-    chosen = []
-    for feature, names in dummies.names.items():
-        place = F.expr(f"int(array_position(array({', '.join([*flags[feature], 'false'])}), true))")
-        chosen.append(literal_array([None, *names], "string")[place].alias(f"{feature}_dummy"))
-    count = F.lit(len(plain_names)).alias("n_dummies")
-    return dummies.table.toDF(*others, *plain_names).select(key, *chosen, count)

@@ -1,10 +1,13 @@
 """From stored policies to model input: labels, weights, splits and encodings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewood.jobs import build
 from ratewood.models import validation, vectors
+from ratewood.models.dummies import Dummies
 from ratewood.models.encoder import number_levels
 from ratewood.operators.cells import cell_totals, level_totals
 from ratewood.operators.ordering import with_row_index
@@ -13,8 +16,9 @@ from ratewood.operators.requests import distinct_requests
 from ratewood.operators.splits import TEST_SHARE, Holdout, with_folds, with_positions_and_folds
 from ratewood.plans.dataset import Dataset
 from ratewood.schema import CATEGORICAL_FEATURES, DEFAULT_SEED, NUMERIC_FEATURES, RateSpec
-from ratewood.sources.tables import write_table
-from ratewood.workspace import scratch_path, session_settings
+from ratewood.workspace import scratch_path
+
+log = logging.getLogger(__name__)
 
 
 def prepare_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +81,13 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.vector_entries(assembled, "row_no")
 
 
-def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the policies with boolean columns for their levels, and name each row's true ones."""
-    dummies = vectors.dummy_encode(Dataset(spark, data_dir).policies())
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        write_table(dummies.table, scratch_path(spark, "dummy-encoded"))
-    return vectors.true_dummies(dummies, "row_no")
+def dummy_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the policies with boolean columns for their levels, and name each row's true ones.
+
+    `ratewood.models.dummies.read_dummies` reads the wide table from ``output``, which is logged.
+    """
+    policies, output = Dataset(spark, data_dir).policies(), output or scratch_path(spark, "dummies")
+    dummies = Dummies.fit(policies)
+    dummies.write(policies, output)
+    log.info("stored the dummy columns at %s", output)
+    return dummies.true_names(policies)

@@ -1,9 +1,10 @@
 import pytest
 
 from ratewood.models import encoder as encoder_module
+from ratewood.models.dummies import Dummies, read_dummies
 from ratewood.models.encoder import UNSEEN, Encoder
 from ratewood.models.training import ForestSettings, fit_forest
-from ratewood.models.vectors import assemble_vectors, dummy_encode, vector_encoder, vector_levels
+from ratewood.models.vectors import assemble_vectors, vector_encoder, vector_levels
 from ratewood.operators import joins
 from ratewood.operators.prepare import MissingColumnError
 from ratewood.schema import RateSpec
@@ -63,12 +64,26 @@ def test_vectors_have_the_same_slots_and_numbers_only_on_request(spark):
     assert list(with_age.features) == [0, 0, 0, 1, 0, 0, 1, 0, 40]
 
 
-def test_dummies_keep_levels_apart_that_differ_in_case(spark):
-    table = dummy_encode(policies_of(spark, KNOWN).select("idpol", *FEATURES), FEATURES).table
-    assert table.columns == "idpol area_A area_a vehbrand_B10 vehbrand_B2 vehbrand_b2".split()
-    assert table.collect() == [
-        (0, False, False, False, True, False),
-        (1, False, False, True, False, False),
-        (2, False, True, False, False, True),
-        (3, True, False, False, False, False),
+def test_stored_dummies_keep_levels_apart_that_differ_in_case(spark, tmp_path):
+    rows = policies_of(spark, KNOWN).select("row_no", "vehage", *FEATURES)
+    Dummies.fit(rows, FEATURES).write(rows, str(tmp_path))
+    first, second = read_dummies(spark, str(tmp_path))
+    assert first.columns == "row_no vehage area_A vehbrand_B10 vehbrand_B2".split()
+    assert second.columns == "row_no area_a vehbrand_b2".split()
+    assert sorted(first.join(second, "row_no").collect()) == [
+        (0, 2, False, False, True, False, False),
+        (1, 2, False, True, False, False, False),
+        (2, 2, False, False, False, True, True),
+        (3, 2, True, False, False, False, False),
     ]
+
+
+@pytest.mark.parametrize("n_levels", [1, 10_002])
+def test_any_number_of_levels_gets_dummies(spark, tmp_path, n_levels):
+    rows = spark.range(n_levels).selectExpr("id AS row_no", "lpad(id, 5, '0') AS area")
+    dummies, last = Dummies.fit(rows, ["area"]), n_levels - 1
+    dummies.write(rows.where(f"row_no = {last}").coalesce(1), str(tmp_path))
+    expected = [(no, f"area_{no:05d}" if no else None, last) for no in range(n_levels)]
+    assert sorted(dummies.true_names(rows).collect()) == expected
+    flags = [flag for group in read_dummies(spark, str(tmp_path)) for flag in group.first()[1:]]
+    assert flags == [no == last for no in range(1, n_levels)]
