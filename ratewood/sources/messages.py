@@ -3,42 +3,54 @@
 import json
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ratewood.operators.parsing import with_typed_record
 from ratewood.schema import MESSAGE_SCHEMA, RECORD_KEYS, RECORD_SCHEMA
+from ratewood.sources.exact_json import read_objects
 from ratewood.workspace import small_table
 
 UNREADABLE = -1
 
+_MEMBERS = "map<string, string>"
+_STRINGS = f"struct<{', '.join(f'{key}: binary' for key in RECORD_KEYS)}>"
+
+# A number with an exponent, or with more digits than a decimal holds.
+_READ_AS_DOUBLE = "[0-9]([eE][-+0-9]|[0-9.]{38})"
+
 
 def _split_objects(messages: DataFrame) -> DataFrame:
     """One row per object of a good payload, and one, numbered `UNREADABLE`, per other payload.
 
     ``members`` maps an object's keys to their values as text. In the struct ``strings`` a field
     is set only where the value is a JSON string, since nothing else can be read as binary.
+
+    Spark's parser settles ordinary payloads. It refuses repeated keys and very long or deep
+    values, and rounds some numbers, so only those payloads are read once more in Python.
     """
-    # Without this Spark refuses a repeated key; with it the last one counts, as is usual.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Parsing "[payload, its hash]" and
     # finding the hash in second place proves that the payload is exactly one value.
     sealed = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
     is_one_value = "try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(payload)"
-    binary_fields = ", ".join(f"{key}: binary" for key in RECORD_KEYS)
     holds_objects = "forall(members, item -> item IS NOT NULL)"
-    objects = "if(readable, arrays_zip(members, strings), NULL)"
+    is_exact = f"({is_one_value} AND NOT payload RLIKE '{_READ_AS_DOUBLE}')"
+    objects = "if(is_settled, arrays_zip(members, strings), reread)"
+    reread = F.arrow_udf(_read_exactly, f"array<struct<members: {_MEMBERS}, strings: {_STRINGS}>>")
     return (
         messages.selectExpr("message_id", "payload", f"{sealed} AS sealed")
         .selectExpr(
             "message_id",
             "payload",
-            f"{is_one_value} AS is_one_value",
-            "try_variant_get(sealed, '$[0]', 'array<map<string, string>>') AS members",
-            f"try_variant_get(sealed, '$[0]', 'array<struct<{binary_fields}>>') AS strings",
+            f"{is_exact} AS is_exact",
+            f"try_variant_get(sealed, '$[0]', 'array<{_MEMBERS}>') AS members",
+            f"try_variant_get(sealed, '$[0]', 'array<{_STRINGS}>') AS strings",
         )
-        .selectExpr("*", f"(is_one_value AND {holds_objects}) IS TRUE AS readable")
+        .selectExpr("*", f"(is_exact AND {holds_objects}) IS TRUE AS is_settled")
+        .withColumn("reread", reread(F.expr("if(is_settled, NULL, payload)")))
+        .selectExpr("*", "is_settled OR reread IS NOT NULL AS readable")
         .withColumn("payload", F.expr("if(readable, NULL, payload)"))
         .selectExpr("*", f"posexplode_outer({objects}) AS (record_no, item)")
         .where("record_no IS NOT NULL OR NOT readable")
@@ -48,6 +60,12 @@ def _split_objects(messages: DataFrame) -> DataFrame:
     )
 
 
+def _read_exactly(payloads: pa.Array) -> pa.Array:
+    strings = pa.struct(dict.fromkeys(RECORD_KEYS, pa.binary()))
+    item = pa.struct({"members": pa.map_(pa.string(), pa.string()), "strings": strings})
+    return pa.array(list(map(read_objects, payloads.to_pylist())), pa.list_(item))
+
+
 def _text_if_well_typed(key: str) -> Column:
     wants_string = RECORD_SCHEMA[key.lower()].dataType == StringType()
     return F.expr(f"if(isnotnull(strings.{key}) = {wants_string}, members['{key}'], NULL)")

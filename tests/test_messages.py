@@ -1,5 +1,7 @@
 """The payloads in these tests, the corrupted ones included, are made up."""
 
+import pytest
+
 from ratewood.schema import MESSAGE_SCHEMA
 from ratewood.sources.messages import parse_messages, typed_records, unreadable_payloads
 from ratewood.workspace import small_table
@@ -37,10 +39,45 @@ def test_values_are_never_coerced(spark):
         '"vehage": 1, "Broker": {"Area": "A"}': (None, None, None, 0),
     }
     payload = "[" + ",\n".join("{" + members + "}" for members in cases) + "]"
-    records = typed_records(parse(spark, payload)).orderBy("record_no")
-    assert records.select("vehage", "exposure", "area", "n_mistyped").collect() == [*cases.values()]
+    apart = ("[{" + members + "}]" for members in cases)
+    records = typed_records(parse(spark, payload, *apart)).orderBy("message_id", "record_no")
+    values = records.select("vehage", "exposure", "area", "n_mistyped")
+    assert values.collect() == [*cases.values()] * 2
 
 
 def test_a_large_batch_keeps_every_record_in_order(spark):
     payload = "[" + ",".join(f'{{"VehAge": {no}}}' for no in range(20_000)) + "]"
     assert typed_records(parse(spark, payload)).where("record_no = vehage").count() == 20_000
+
+
+@pytest.mark.parametrize(
+    "ignored",
+    [
+        '"' + "x" * 21_000_000 + '"',
+        "9" * 1200,
+        *('[{"]":' * depth + "0" + "}]" * depth for depth in (550, 20_000)),
+    ],
+    ids=["long string", "long number", "deep", "very deep"],
+)
+def test_no_valid_value_under_another_key_costs_a_payload_its_records(spark, ignored):
+    good = f'[{{"Note": {ignored}, "VehAge": 3}}, {{"Area": "A"}}]'
+    parsed = parse(spark, good, good.replace(ignored, f"{ignored[:-1]}!"))
+    records = typed_records(parsed).select("message_id", "vehage", "area", "n_mistyped")
+    assert_same_rows(records, [(0, 3, None, 0), (0, None, "A", 0)])
+
+
+def test_integers_are_judged_by_their_own_digits(spark):
+    cases = {
+        "9007199254740993e0": 9007199254740993,
+        "9.223372036854775807e18": 2**63 - 1,
+        "1e-400": None,
+        "1." + "0" * 50 + "1": None,
+        "7." + "0" * 50: 7,
+    }
+    records = typed_records(parse(spark, *(f'[{{"VehAge": {text}}}]' for text in cases)))
+    assert_same_rows(records.select("message_id", "vehage"), enumerate(cases.values()))
+
+
+def test_parsing_leaves_the_settings_of_the_session_alone(spark):
+    assert typed_records(parse(spark, '[{"VehAge": 1, "VehAge": 2}]')).first().vehage == 2
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
