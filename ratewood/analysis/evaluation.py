@@ -10,16 +10,17 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.functions.metrics import DECIMALS, label_totals, poisson_deviance, r2_of_totals
+from ratewood.functions.metrics import DECIMALS, label_totals, poisson_deviance
 from ratewood.models.forest import Forest
 from ratewood.models.scoring import features_used, predict_with_each
 from ratewood.models.tuning import DEFAULT_GRID, Grid, cut_predictions
-from ratewood.operators.cells import VOLUMES, level_totals, sums
+from ratewood.operators.cells import VOLUMES, level_totals, precise_totals, sums
 from ratewood.operators.ordering import with_running_total
 from ratewood.operators.prepare import usable_rows
+from ratewood.operators.scores import r2_by
 from ratewood.operators.splits import N_FOLDS, with_folds
 from ratewood.schema import MOTOR, RateSpec
-from ratewood.workspace import checkpoint, small_table
+from ratewood.workspace import small_table
 
 Forests = Mapping[str, Forest]
 
@@ -44,13 +45,10 @@ def _with_empty_groups(totals: DataFrame, groups: Sequence[tuple], ddl: str) ->
 
 def weighted_r2(rows: DataFrame, forests: Forests, spec: RateSpec = MOTOR) -> DataFrame:
     """Each model's exposure-weighted R-squared, the score that a holdout is judged by."""
-    scored = predict_with_each(_totals(rows, forests.values(), spec), forests)
+    totals = precise_totals(usable_rows(rows, spec), features_used(forests.values()), spec)
     names = [(name,) for name in forests]
-    return (
-        _with_empty_groups(scored, names, "model_name string")
-        .groupBy("model_name")
-        .agg(*sums("n_rows", "exposure"), r2_of_totals(weighted=True).alias("weighted_r2"))
-    )
+    scored = _with_empty_groups(predict_with_each(totals, forests), names, "model_name string")
+    return r2_by(scored, ["model_name"], weighted=True).withColumnRenamed("r2", "weighted_r2")
 
 
 def r2_by_fold(
@@ -58,14 +56,11 @@ def r2_by_fold(
 ) -> DataFrame:
     """Each model's unweighted R-squared, the score used in tuning, on contiguous folds."""
     folded = with_folds(usable_rows(rows, spec), spec.key, n_folds)
-    scored = predict_with_each(_totals(folded, forests.values(), spec, "fold"), forests)
+    totals = precise_totals(folded, ["fold", *features_used(forests.values())], spec)
     groups = [(name, fold) for name in forests for fold in range(n_folds)]
     ddl = "model_name string, fold int"
-    return (
-        _with_empty_groups(scored, groups, ddl)
-        .groupBy("model_name", "fold")
-        .agg(*sums("n_rows"), r2_of_totals(weighted=False).alias("r2"))
-    )
+    scored = _with_empty_groups(predict_with_each(totals, forests), groups, ddl)
+    return r2_by(scored, ["model_name", "fold"], weighted=False).drop("exposure")
 
 
 def deviance(rows: DataFrame, forests: Forests, spec: RateSpec = MOTOR) -> DataFrame:
@@ -198,7 +193,7 @@ def size_curve(
     rows: DataFrame, forests: Forests, grid: Grid = DEFAULT_GRID, spec: RateSpec = MOTOR
 ) -> DataFrame:
     """Weighted R-squared of each forest cut down to every size of the grid that it contains."""
-    totals = checkpoint(_totals(rows, forests.values(), spec))
+    totals = precise_totals(usable_rows(rows, spec), features_used(forests.values()), spec)
     groups, predicted = [], [totals.limit(0).withColumn("prediction", F.lit(0.0))]
     for name, forest in forests.items():
         cuts = [(d, n) for d, n in grid.candidates if d <= forest.max_depth and n <= forest.n_trees]
@@ -208,8 +203,6 @@ def size_curve(
             of_cuts = cut_predictions(forest, cells, cuts)
             predicted.append(of_cuts.withColumn("model_name", F.lit(name)))
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), predicted)
-    return (
-        _with_empty_groups(together, groups, "model_name string, n_trees int, max_depth int")
-        .groupBy("model_name", "n_trees", "max_depth")
-        .agg(r2_of_totals(weighted=True).alias("weighted_r2"))
-    )
+    scored = _with_empty_groups(together, groups, "model_name string, n_trees int, max_depth int")
+    keys = ["model_name", "n_trees", "max_depth"]
+    return r2_by(scored, keys, weighted=True).selectExpr(*keys, "r2 AS weighted_r2")

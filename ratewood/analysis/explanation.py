@@ -1,8 +1,8 @@
 """Why a model predicts what it does, and how sure its trees are.
 
 Shapley values, partial dependence and permutation importance all ask what the portfolio would be
-rated if some of its levels were swapped. Every such row is a cell of the model's rate card, so the
-answers are exact joins of the card with sums of the portfolio. No row is paired with another, and
+rated if some of its levels were swapped. Rows are summed per combination of the levels that stay,
+and only the cells that a swap can reach from those are rated. No row is paired with another, and
 nothing is sampled.
 """
 
@@ -14,46 +14,57 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.functions.metrics import DECIMALS
+from ratewood.functions.metrics import DECIMALS, moments_about
 from ratewood.functions.values import literal_array, quoted
 from ratewood.models.encoder import slot_column
 from ratewood.models.forest import Forest
 from ratewood.models.walking import Walk
-from ratewood.operators.cells import cell_totals, sums
-from ratewood.operators.joins import broadcast_if_small
+from ratewood.operators.cells import precise_totals, sums
+from ratewood.operators.joins import look_up, salted_join
 from ratewood.operators.ordering import top_per_group
 from ratewood.operators.prepare import has_exposure, usable_rows
 from ratewood.schema import MOTOR, RateSpec
 from ratewood.workspace import checkpoint
 
 _MEAN_PREDICTION = "sum(prediction * weight) / sum(weight)"
+_COMBINATIONS_PER_TASK = 2000
 
 
 def _by_coalition(cells: DataFrame, forest: Forest, coalitions: Sequence[int]) -> DataFrame:
     """Repeat encoded cells per ``coalition``, a set of features written as bits.
 
-    ``inside`` numbers the cell's combination of levels in those features, and ``outside`` its
-    combination in the others.
+    ``inside`` has the cell's slots of those features and null for the others; ``outside`` the rest.
     """
-    encoder = forest.encoder
-    inside, outside = [], []
-    for no, (name, first) in enumerate(encoder.first_slots.items()):
-        term = f"({slot_column(name)} - {first}) * {math.prod(encoder.slot_counts[:no])}L"
-        inside.append(f"getbit(coalition, {no}) * {term}")
-        outside.append(f"(1 - getbit(coalition, {no})) * {term}")
+    slots = F.array(*forest.encoder.slot_columns)
+
+    def side(bit: int) -> Column:
+        return F.transform(slots, lambda slot, no: F.when(F.getbit("coalition", no) == bit, slot))
+
     repeated = cells.withColumn("coalition", F.explode(literal_array(coalitions, "int")))
-    return repeated.selectExpr(
-        "*", f"{' + '.join(inside)} AS inside", f"{' + '.join(outside)} AS outside"
-    )
+    return repeated.withColumns({"inside": side(1), "outside": side(0)})
 
 
 def _swapped(
-    forest: Forest, cells: DataFrame, coalitions: Sequence[int], totals: Sequence[str]
+    forest: Forest, cells: DataFrame, swaps: DataFrame, totals: Sequence[str]
 ) -> DataFrame:
-    """Each cell of the card, per coalition, with totals of the rows that a swap turns into it."""
-    outside = _by_coalition(cells, forest, coalitions).groupBy("coalition", "outside")
-    card = _by_coalition(forest.all_cells(), forest, coalitions)
-    return card.join(outside.agg(*sums(*totals)), ["coalition", "outside"])
+    """The ``prediction`` after each swap, with the totals of the rows that it turns into one cell.
+
+    Args:
+        cells: The portfolio, from `_by_coalition`.
+        swaps: The distinct levels to put ``inside`` each ``coalition``.
+    """
+    staying = checkpoint(cells.groupBy("coalition", "outside").agg(*sums(*totals)))
+    swaps, reached = checkpoint(swaps), []
+    # Of the two sides of a coalition, that with more features is the one to share out.
+    is_small = F.bit_count("coalition") * 2 <= len(forest.encoder.features)
+    for many, few, side in (
+        (staying.where(is_small), swaps.where(is_small), "outside"),
+        (swaps.where(~is_small), staying.where(~is_small), "inside"),
+    ):
+        reached.append(salted_join(many, few, "coalition", [side], "inner", _COMBINATIONS_PER_TASK))
+    slots = enumerate(forest.encoder.slot_columns)
+    merged = (f"coalesce(inside[{no}], outside[{no}]) AS {name}" for no, name in slots)
+    return forest.predict_encoded(DataFrame.unionByName(*reached).selectExpr("*", *merged))
 
 
 def _single_features(forest: Forest) -> dict[int, str]:
@@ -65,9 +76,9 @@ def _weighted_cells(rows: DataFrame, forest: Forest, weight: str) -> DataFrame:
     return forest.encoder.known_rows(cells)
 
 
-def _coalition_values(forest: Forest, cells: DataFrame, coalitions: Sequence[int]) -> DataFrame:
-    """The mean prediction, as ``value``, if all weighted cells had the levels ``inside``."""
-    swapped = _swapped(forest, cells, coalitions, ["weight"])
+def _coalition_values(forest: Forest, cells: DataFrame, asked: DataFrame) -> DataFrame:
+    """The mean prediction, as ``value``, if all weighted cells had the asked levels ``inside``."""
+    swapped = _swapped(forest, cells, asked.select("coalition", "inside").distinct(), ["weight"])
     return swapped.groupBy("coalition", "inside").agg(F.expr(f"{_MEAN_PREDICTION} AS value"))
 
 
@@ -78,7 +89,9 @@ def shapley_effects(rows: DataFrame, background: DataFrame, forest: Forest) -> D
     """
     features, slots = forest.encoder.features, forest.encoder.slot_columns
     n, coalitions = len(features), range(1 << len(features))
-    values = _coalition_values(forest, _weighted_cells(background, forest, "1"), coalitions)
+    known = forest.encoder.known_rows(rows)
+    asked = _by_coalition(checkpoint(known.select(*slots).distinct()), forest, coalitions)
+    cells = _by_coalition(_weighted_cells(background, forest, "1"), forest, coalitions)
 
     def share(no: int, coalition: int) -> float:
         """Weight of a coalition's value in the effect of one feature."""
@@ -90,10 +103,8 @@ def shapley_effects(rows: DataFrame, background: DataFrame, forest: Forest) -> D
         shares = literal_array([share(no, coalition) for coalition in coalitions], "double")
         effect = F.sum(shares[F.col("coalition")] * F.col("value"))
         effects.append(F.round(effect, DECIMALS).alias(f"{name}_effect"))
-    known = forest.encoder.known_rows(rows)
     explained = (
-        _by_coalition(known.select(*slots).distinct(), forest, coalitions)
-        .join(values, ["coalition", "inside"])
+        asked.join(_coalition_values(forest, cells, asked), ["coalition", "inside"])
         .groupBy(*slots)
         .agg(
             F.expr("max(value) FILTER (WHERE coalition = 0) AS base_rate"),
@@ -101,22 +112,21 @@ def shapley_effects(rows: DataFrame, background: DataFrame, forest: Forest) -> D
             F.expr(f"max(value) FILTER (WHERE coalition = {coalitions[-1]}) AS prediction"),
         )
     )
-    return known.join(broadcast_if_small(explained), slots).drop(*slots)
+    return look_up(known, checkpoint(explained), slots, "inner").drop(*slots)
 
 
 def partial_dependence(rows: DataFrame, forest: Forest, spec: RateSpec = MOTOR) -> DataFrame:
     """Exposure-weighted mean prediction if every row had a level, and its ``relativity``."""
     cells = _weighted_cells(rows.where(has_exposure(spec)), forest, spec.exposure)
-    singles = _single_features(forest)
-    set_slot = " ".join(f"WHEN {bit} THEN {slot_column(name)}" for bit, name in singles.items())
-    means = checkpoint(
-        _swapped(forest, cells, [0, *singles], ["weight"])
-        .groupBy(F.expr(f"CASE coalition {set_slot} END AS slot"))
-        .agg(F.expr(f"{_MEAN_PREDICTION} AS mean_prediction"))
-    )
+    levels, singles = forest.encoder.level_table(rows.sparkSession), _single_features(forest)
+    slots = (f"if(feature = '{n}', slot, NULL) AS {slot_column(n)}" for n in singles.values())
+    swaps = _by_coalition(levels.selectExpr(*slots), forest, [0, *singles])
+    swaps = swaps.where("coalition = 0 OR array_max(inside) IS NOT NULL")
+    values = _coalition_values(forest, _by_coalition(cells, forest, [0, *singles]), swaps)
+    means = checkpoint(values.selectExpr("array_max(inside) AS slot", "value AS mean_prediction"))
     unchanged = means.where("slot IS NULL").select(F.max("mean_prediction")).scalar()
     return (
-        means.join(forest.encoder.level_table(rows.sparkSession), "slot")
+        means.join(levels, "slot")
         .withColumn("relativity", F.try_divide("mean_prediction", unchanged))
         .select("feature", "level", "mean_prediction", "relativity")
     )
@@ -134,9 +144,9 @@ def interaction_strength(rows: DataFrame, forest: Forest, spec: RateSpec = MOTOR
     if not pairs:
         raise ValueError("an interaction takes two features")
     coalitions = [*names, *(one | other for one, other in pairs)]
+    cells = _by_coalition(cells, forest, coalitions)
     dependence = (
-        _by_coalition(cells, forest, coalitions)
-        .join(_coalition_values(forest, cells, coalitions), ["coalition", "inside"])
+        cells.join(_coalition_values(forest, cells, cells), ["coalition", "inside"])
         .groupBy(*forest.encoder.slot_columns, "weight")
         .agg(*(F.expr(f"max(if(coalition = {c}, value, NULL)) AS of_{c}") for c in coalitions))
     )
@@ -167,23 +177,27 @@ def permutation_importance(rows: DataFrame, forest: Forest, spec: RateSpec = MOT
 
     This is the expected loss over all possible shuffles, so it has no noise and needs no seed.
     """
-    cells = checkpoint(forest.encoder.known_rows(cell_totals(usable_rows(rows, spec), spec)))
+    totals = precise_totals(usable_rows(rows, spec), forest.encoder.features, spec)
+    known = checkpoint(forest.encoder.known_rows(totals))
+    # Labels and predictions are taken as distances from the mean label, where they do not cancel.
+    centre = f"{known.selectExpr('sum(claims) / sum(exposure)').first()[0] or 0.0!r}D"
+    distances, squares = moments_about(centre)
+    known = known.selectExpr("*", f"{distances} AS distances", f"{squares} AS squares")
     singles = _single_features(forest)
-    coalitions = [0, *singles]
-    donors = _by_coalition(cells, forest, coalitions).groupBy("coalition", "inside")
-    # The sum of exposure * label^2 is the same under every shuffle and is added at the end.
-    error = "sum(n_rows * prediction * (prediction * exposure - 2 * claims))"
-    errors = (
-        _swapped(forest, cells, coalitions, ["claims", "exposure"])
-        .join(donors.agg(*sums("n_rows")), ["coalition", "inside"])
-        .selectExpr(*(f"{error} FILTER (WHERE coalition = {c}) AS error_{c}" for c in coalitions))
+    cells = _by_coalition(known, forest, [0, *singles])
+    donors = cells.groupBy("coalition", "inside").agg(*sums("n_rows"))
+    # The labels' own squares are the same under every shuffle and are added at the end.
+    off_centre = f"(prediction - {centre})"
+    error = f"sum(n_rows * {off_centre} * ({off_centre} * exposure - 2 * distances))"
+    errors = _swapped(forest, cells, donors, ["distances", "exposure"]).selectExpr(
+        *(f"{error} FILTER (WHERE coalition = {c}) AS error_{c}" for c in [0, *singles])
     )
-    whole = cells.selectExpr(
+    whole = known.selectExpr(
         """struct(
             sum(n_rows) AS n_rows,
-            sum(weighted_squares) AS squares,
+            sum(squares) AS squares,
             if(min(min_label) < max(max_label),
-               sum(weighted_squares) - pow(sum(claims), 2) / sum(exposure), NULL) AS spread)"""
+               sum(squares) - pow(sum(distances), 2) / sum(exposure), NULL) AS spread)"""
     )
     shuffled = ", ".join(f"'{name}', error_{bit}" for bit, name in singles.items())
     base = "1 - try_divide(whole.squares + error_0 / whole.n_rows, whole.spread)"

@@ -67,12 +67,16 @@ def one_way_frequency(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
 def split_gains(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
     """How much weighted squared error falls if a level is split from all the other rows."""
     gain = "exposure / whole.exposure * exposure_out * pow(rate_in - rate_out, 2)"
+    levels = _levels_beside_portfolio(rows, spec)
+    # Subtracting a level that holds nearly everything from the total would cancel digits.
+    is_dominant = "exposure > 0.75 * whole.exposure"
+    rest = levels.where(f"NOT {is_dominant}").groupBy("feature").agg(F.expr("sum(exposure) rest"))
     return (
-        _levels_beside_portfolio(rows, spec)
+        levels.join(F.broadcast(rest), "feature")
         .where("n_rows < whole.n_rows")
         .selectExpr(
             "*",
-            "whole.exposure - exposure AS exposure_out",
+            f"if({is_dominant}, rest, whole.exposure - exposure) AS exposure_out",
             "claims / exposure AS rate_in",
             "try_divide(whole.claims - claims, exposure_out) AS rate_out",
         )

@@ -18,7 +18,7 @@ from ratewood.workspace import task_count
 
 N_RESAMPLES = 400
 
-_RESAMPLE_TOTALS = ("n_rows", "exposure", "claims", "weighted_squares", "error")
+_RESAMPLE_TOTALS = ("n_rows", "exposure", "distances", "squares", "error")
 _RESAMPLE_COLUMNS = ("resample", "model_name", "min_label", "max_label", *_RESAMPLE_TOTALS)
 _RESAMPLE_DDL = ", ".join(
     ["resample long", "model_name string", *(f"{name} double" for name in _RESAMPLE_COLUMNS[2:])]
@@ -43,14 +43,18 @@ def r2_standard_error(
     samples = to_samples(usable_rows(rows, spec), features_used(forests.values()), spec, seed)
     spread = samples.repartition(task_count(rows.sparkSession), "draw_key")
     scored = predict_with_all(spread, forests)
-    totals = scored.select("draw_key", "copies", "claims", "exposure", "predictions").mapInArrow(
-        partial(_resample_totals, list(forests), n_resamples), _RESAMPLE_DDL
-    )
+    scored = checkpoint(scored.select("draw_key", "copies", "claims", "exposure", "predictions"))
+    # Labels are summed as distances from each model's mean, where they do not cancel.
+    known = (f"FILTER (WHERE predictions[{no}] IS NOT NULL)" for no in range(len(forests)))
+    means = (f"sum(copies * claims) {own} / sum(copies * exposure) {own}" for own in known)
+    _, *centres = scored.selectExpr("count(*)", *means).first()
+    summing = partial(_resample_totals, list(forests), np.array(centres, float), n_resamples)
+    totals = scored.mapInArrow(summing, _RESAMPLE_DDL)
     return (
         totals.groupBy("model_name", "resample")
         .agg(*sums(*_RESAMPLE_TOTALS), F.expr("min(min_label) < max(max_label) AS varies"))
-        .withColumn("spread", F.expr("weighted_squares - claims * claims / nullif(exposure, 0)"))
-        .where(f"if(resample = 0, varies, spread > {_ROUNDING} * weighted_squares)")
+        .withColumn("spread", F.expr("squares - distances * distances / nullif(exposure, 0)"))
+        .where(f"if(resample = 0, varies, spread > {_ROUNDING} * squares)")
         .withColumn("r2", F.expr("1 - try_divide(error, spread)"))
         .groupBy("model_name")
         .agg(
@@ -63,7 +67,7 @@ def r2_standard_error(
 
 
 def _resample_totals(
-    models: list[str], n_resamples: int, batches: Iterable[pa.RecordBatch]
+    models: list[str], centres: np.ndarray, n_resamples: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per model, the sums behind R-squared in every resample; number 0 is the rows themselves."""
     resampler, one_run = Resampler(n_resamples), np.array([0])
@@ -74,7 +78,8 @@ def _resample_totals(
         claims, exposure = (batch[name].to_numpy()[:, None] for name in ("claims", "exposure"))
         predictions = np.array(batch["predictions"].flatten()).reshape(keys.size, len(models))
         label, is_known = claims / exposure, ~np.isnan(predictions)
-        terms = (1, exposure, claims, claims * label, exposure * (label - predictions) ** 2)
+        weighted = (1, label - centres, (label - centres) ** 2, (label - predictions) ** 2)
+        terms = (1, *(exposure * term for term in weighted))
         values = np.dstack([np.where(is_known, term, 0) for term in terms]).reshape(keys.size, -1)
         drawn = resampler.sum_runs(keys, copies, values, one_run)[0]
         totals += np.column_stack((copies @ values, drawn)).reshape(totals.shape)

@@ -1,7 +1,8 @@
-"""Scores as SQL aggregates.
+"""The sums behind the scores, as SQL aggregates.
 
-Rows that share a prediction can be summed up before they are scored, so each score also exists
-over the columns of `label_totals`. Rows with a null prediction are left out.
+Rows that share a prediction can be summed up before they are scored, so the scores work on the
+columns of `label_totals`. Labels are summed as distances from an ``origin``, which keeps their
+differences however close together they lie.
 """
 
 from pyspark.sql import Column
@@ -14,58 +15,82 @@ DECIMALS = 9
 PERFECT_FIT_TOLERANCE = 1e-12
 SMALLEST_RATE = 1e-9
 
+# A spread below this share of the sum of squares that it is taken from has lost too many digits.
+_CANCELLATION = 1e-5
 
-def label_totals(spec: RateSpec = MOTOR) -> list[Column]:
-    """Aggregates of usable rows from which every score in this module can be computed."""
+# The columns with the summed weights, distances and squared distances, by whether weighted.
+_MOMENTS = {
+    True: ("exposure", "weighted_sum", "weighted_squares"),
+    False: ("n_rows", "label_sum", "label_squares"),
+}
+
+
+def label_totals(spec: RateSpec = MOTOR, origin: str = "0D") -> list[Column]:
+    """Aggregates of usable rows from which every score can be computed.
+
+    ``origin`` is constant within a group. A group of one label takes that as its origin.
+    """
     label = f"({spec.claims} / {spec.exposure})"
+    distance, varies = f"({label} - {origin})", f"min({label}) < max({label})"
     totals = {
         "n_rows": "count(*)",
         "claims": f"sum({spec.claims})",
         "exposure": f"sum({spec.exposure})",
-        "label_sum": f"sum({label})",
-        "label_squares": f"sum({label} * {label})",
-        "weighted_squares": f"sum({spec.claims} * {label})",
         "claim_logs": f"sum(if({spec.claims} > 0, {spec.claims} * ln({label}), 0))",
         "min_label": f"min({label})",
         "max_label": f"max({label})",
+        "origin": f"if({varies}, min({origin}), min({label}))",
     }
+    for weight, (_, total, squares) in zip((spec.exposure, 1), _MOMENTS.values(), strict=True):
+        totals[total] = f"if({varies}, sum({weight} * {distance}), 0)"
+        totals[squares] = f"if({varies}, sum({weight} * {distance} * {distance}), 0)"
     return [F.expr(f"{total} AS {name}") for name, total in totals.items()]
 
 
-def r2(label: str = "label", prediction: str = "prediction", weight: str | None = None) -> Column:
-    """R-squared of single rows: ``1 - sum(w * (y - p)^2) / sum(w * (y - mean)^2)``.
+def single_row_totals(label: str, weight: str) -> list[str]:
+    """A row as the weighted `label_totals` of itself alone."""
+    labels = (f"double({label}) AS {name}" for name in ("origin", "min_label", "max_label"))
+    zeros = "0D AS weighted_sum", "0D AS weighted_squares"
+    return ["1L AS n_rows", f"double({weight}) AS exposure", *labels, *zeros]
 
-    It is NaN for fewer than two rows. For a constant label it is 1 if the fit is perfect, else 0.
-    MLlib's weighted evaluator differs, because it applies a small-sample correction.
-    """
-    y, w = f"double({label})", f"double({weight or 1})"
-    return _r2(prediction, "1", w, f"{w} * {y}", f"{w} * {y} * {y}", y, y)
 
+def _cancels(weight: str, total: str, squares: str) -> str:
+    return f"{squares} - {total} * try_divide({total}, {weight}) < {_CANCELLATION} * {squares}"
 
-def r2_of_totals(prediction: str = "prediction", *, weighted: bool) -> Column:
-    """`r2` over `label_totals`, weighted by exposure or not at all."""
-    if weighted:
-        moments = ("exposure", "claims", "weighted_squares")
-    else:
-        moments = ("n_rows", "label_sum", "label_squares")
-    return _r2(prediction, "n_rows", *moments, "min_label", "max_label")
 
+def needs_closer_origin() -> Column:
+    """Whether a row of `label_totals` has labels too close together for its origin."""
+    return F.expr(" OR ".join(_cancels(*moments) for moments in _MOMENTS.values()))
 
-def _r2(p: str, count: str, weight: str, total: str, squares: str, low: str, high: str) -> Column:
-    def over_scored(function: str, value: str) -> str:
-        return f"{function}({value}) FILTER (WHERE {p} IS NOT NULL)"
 
-    error = over_scored("sum", f"{squares} - 2 * {p} * {total} + {p} * {p} * {weight}")
-    mean = f"try_divide({over_scored('sum', total)}, {over_scored('sum', weight)})"
-    spread = f"{over_scored('sum', squares)} - {mean} * {over_scored('sum', total)}"
-    perfect = over_scored("every", f"abs({p} - {low}) <= {PERFECT_FIT_TOLERANCE} * abs({low})")
-    return F.expr(
-        f"""CASE
-            WHEN coalesce({over_scored("sum", count)}, 0) < 2 THEN double('nan')
-            WHEN {over_scored("min", low)} = {over_scored("max", high)} THEN double({perfect})
-            ELSE 1 - try_divide({error}, {spread})
-        END"""
-    )
+def moments_about(point: str, weighted: bool = True) -> tuple[str, str]:
+    """For a row of `label_totals`, the summed distances from a point and their summed squares."""
+    (weight, total, squares), shift = _MOMENTS[weighted], f"(origin - {point})"
+    moved = f"({total} + {shift} * {weight})"
+    return moved, f"({squares} + {shift} * ({total} + {moved}))"
+
+
+def r2_aggregates(weighted: bool) -> list[Column]:
+    """``r2`` and the ``mean`` label from sums around a ``centre``, and whether that ``cancels``."""
+
+    def scored(function: str, value: str) -> str:
+        return f"{function}({value}) FILTER (WHERE prediction IS NOT NULL)"
+
+    terms = _MOMENTS[weighted][0], *moments_about("centre", weighted)
+    weight, total, squares = (scored("sum", term) for term in terms)
+    error = scored("sum", moments_about("prediction", weighted)[1])
+    is_constant = f"{scored('min', 'min_label')} = {scored('max', 'max_label')}"
+    is_exact = f"abs(prediction - min_label) <= {PERFECT_FIT_TOLERANCE} * abs(min_label)"
+    score = f"""CASE
+        WHEN coalesce({scored("sum", "n_rows")}, 0) < 2 THEN double('nan')
+        WHEN {is_constant} THEN double({scored("every", is_exact)})
+        ELSE 1 - try_divide({error}, {squares} - {total} * try_divide({total}, {weight}))
+    END"""
+    return [
+        F.expr(f"{score} AS r2"),
+        F.expr(f"min(centre) + try_divide({total}, {weight}) AS mean"),
+        F.expr(f"NOT {is_constant} AND {_cancels(weight, total, squares)} AS cancels"),
+    ]
 
 
 def poisson_deviance(rate: str) -> Column:

@@ -37,11 +37,6 @@ class _Axis(NamedTuple):
     def place(self) -> str:
         return f"int(cell_no DIV {self.stride} % {self.n_levels + 1})"
 
-    @property
-    def slot(self) -> str:
-        slot = f"if({self.place} = {self.n_levels}, {UNSEEN}, {self.first_slot} + {self.place})"
-        return f"{slot} AS {slot_column(self.feature)}"
-
     @property
     def share_of_cell_no(self) -> str:
         slot = slot_column(self.feature)
@@ -64,12 +59,6 @@ def card_size(encoder: Encoder) -> int:
     return math.prod(_shape(encoder))
 
 
-def known_cells(numbered: DataFrame, encoder: Encoder) -> DataFrame:
-    """Replace ``cell_no`` by slots, and keep the cells that have no unseen level."""
-    with_slots = numbered.selectExpr(*(axis.slot for axis in _axes(encoder)), "*")
-    return with_slots.where(encoder.n_unseen() == 0).drop("cell_no")
-
-
 @dataclass(frozen=True)
 class RateCard:
     """At most `MAX_CARD_CELLS` rates, as rows of a row-major ``cell_no`` and its ``prediction``."""

@@ -100,15 +100,6 @@ class Forest:
         """Size of the card with its levels spelled out; infinite without a card."""
         return self.card.tariff_bytes if self.card else math.inf
 
-    def all_cells(self) -> DataFrame:
-        """Slots and ``prediction`` of every combination of known levels, however many."""
-        if not self._is_plain:
-            raise ValueError("only a single forest over categorical features rates whole cells")
-        if self.card:
-            return cards.known_cells(self.card.rates, self.encoder)
-        numbers = self.trees.sparkSession.range(cards.card_size(self.encoder)).toDF("cell_no")
-        return self.predict_encoded(cards.known_cells(numbers, self.encoder))
-
     def pinned(self) -> "Forest":
         """The same forest with its rate card computed once, for use on many inputs."""
         if self.stored_card or not self.card:

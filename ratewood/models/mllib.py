@@ -1,6 +1,7 @@
 """MLlib estimators on the same labels, weights, holdout and scores as the forest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -9,13 +10,13 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.param import Param
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewood.functions.metrics import label_totals, r2, r2_of_totals
 from ratewood.models.vectors import vector_encoder
-from ratewood.operators.cells import sums
+from ratewood.operators.cells import precise_totals, sums
 from ratewood.operators.prepare import modelling_frame, usable_rows
+from ratewood.operators.scores import r2, r2_of_totals
 from ratewood.operators.splits import N_FOLDS, Holdout
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
 from ratewood.workspace import checkpoint, small_table, stage
@@ -29,15 +30,15 @@ _CANDIDATE_DDL = (
 )
 
 
-class AggregateEvaluator(Evaluator):
-    """A score from `ratewood.functions.metrics`, for MLlib's tuning tools."""
+class ScoreEvaluator(Evaluator):
+    """A score from `ratewood.operators.scores`, for MLlib's tuning tools."""
 
-    def __init__(self, score: Column) -> None:
+    def __init__(self, score: Callable[[DataFrame], float]) -> None:
         super().__init__()
         self.score = score
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        return dataset.agg(self.score).first()[0]
+        return self.score(dataset)
 
 
 class Tuned(NamedTuple):
@@ -71,13 +72,13 @@ def tune_estimator(
     """
     marked = Holdout(seed=seed).mark_with_folds(usable_rows(rows, spec), spec.key, n_folds)
     if merge_alike:
-        totals = marked.groupBy("fold", *spec.features).agg(*label_totals(spec))
+        totals = precise_totals(marked, ["fold", *spec.features], spec)
         frame = totals.selectExpr("*", "claims / exposure AS label", "exposure AS weight")
-        fold_score, test_score = r2_of_totals(weighted=False), r2_of_totals(weighted=True)
+        fold_score, test_score = (partial(r2_of_totals, weighted=flag) for flag in (False, True))
     else:
         frame = modelling_frame(marked, ["fold", *spec.features], spec)
         frame = frame.withColumn("n_rows", F.lit(1))
-        fold_score, test_score = r2(), r2(weight="weight")
+        fold_score, test_score = r2, partial(r2, weight="weight")
     frame = stage(frame)
     train, test = frame.where("fold >= 0"), frame.where("fold < 0")
     if train.agg(*sums("n_rows")).first().n_rows < 2 * n_folds:
@@ -86,12 +87,12 @@ def tune_estimator(
     search = CrossValidator(
         estimator=Pipeline(stages=[encoder, weighted]),
         estimatorParamMaps=list(grid),
-        evaluator=AggregateEvaluator(fold_score),
+        evaluator=ScoreEvaluator(fold_score),
         numFolds=n_folds,
         foldCol="fold",
         parallelism=PARALLEL_FITS,
     ).fit(train)
-    test_r2 = AggregateEvaluator(test_score).evaluate(search.bestModel.transform(test))
+    test_r2 = test_score(search.bestModel.transform(test))
     return Tuned(_candidate_scores(rows.sparkSession, search, test_r2), search.bestModel, test_r2)
 
 

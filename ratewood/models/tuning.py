@@ -6,23 +6,29 @@ is read off it. The forest on all folds grows alongside, and cutting it to size
 """
 
 from dataclasses import dataclass
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.functions.metrics import label_totals, r2_of_totals
 from ratewood.functions.values import literal_array
 from ratewood.models.forest import Forest
 from ratewood.models.splitting import LEAF
 from ratewood.models.training import ForestSettings, TrainingSet
 from ratewood.models.walking import Walk
-from ratewood.operators.cells import sums
+from ratewood.operators.cells import precise_totals
+from ratewood.operators.scores import r2_by
 from ratewood.operators.splits import N_FOLDS
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
 from ratewood.workspace import checkpoint, small_table
 
+_SCORES_DDL = (
+    "max_depth int, n_trees int, fold int, n_rows long, fold_r2 double, mean_r2 double, "
+    "is_best boolean"
+)
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -115,9 +121,9 @@ def search_tree_depth(
 
 
 def _fold_scores(training: TrainingSet, forests: Forest, grid: Grid, n_folds: int) -> DataFrame:
-    spec, totals = training.spec, training.cells
-    if spec.numeric:
-        totals = training.rows.groupBy("part", *spec.features).agg(*label_totals(spec))
+    spec = training.spec
+    known = None if spec.numeric else training.cells
+    totals = precise_totals(training.rows, ["part", *spec.features], spec, known)
     held_out = forests.encoder.encode(totals).drop(*spec.categorical)
     fold_forests = forests.with_trees(forests.trees.where(F.col("member") < n_folds))
     predicted = cut_predictions(
@@ -128,17 +134,13 @@ def _fold_scores(training: TrainingSet, forests: Forest, grid: Grid, n_folds: in
         [(*candidate, fold) for candidate in grid.candidates for fold in range(n_folds)],
         "max_depth int, n_trees int, member int",
     )
-    candidate = Window.partitionBy("max_depth", "n_trees").orderBy("fold")
-    all_folds = candidate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scores = checkpoint(
-        predicted.unionByName(every_fold, allowMissingColumns=True)
-        .groupBy("max_depth", "n_trees", F.col("member").alias("fold"))
-        .agg(*sums("n_rows"), r2_of_totals(weighted=False).alias("fold_r2"))
-        .withColumn("mean_r2", F.avg("fold_r2").over(all_folds))
-    )
-    best = scores.orderBy(F.isnan("mean_r2"), F.desc("mean_r2"), "max_depth", "n_trees").first()
-    is_best = f"max_depth = {best.max_depth} AND n_trees = {best.n_trees}"
-    return scores.withColumn("is_best", F.expr(is_best))
+    padded = predicted.unionByName(every_fold, allowMissingColumns=True)
+    by_fold = r2_by(padded, every_fold.columns, weighted=False).drop("exposure")
+    scores = sorted(by_fold.collect())
+    means = {own: fmean(row.r2 for row in scores if row[:2] == own) for own in grid.candidates}
+    best = max(grid.candidates, key=lambda own: np.nan_to_num(means[own], nan=-np.inf))
+    rows = [(*row, means[row[:2]], row[:2] == best) for row in scores]
+    return small_table(totals.sparkSession, rows, _SCORES_DDL)
 
 
 def _cut(forest: Forest, n_trees: int, max_depth: int) -> Forest:

@@ -7,16 +7,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.functions.metrics import label_totals, r2, r2_of_totals
 from ratewood.functions.values import literal_array, quoted
 from ratewood.models.bootstrap import Resampler, to_single_samples
 from ratewood.models.training import DEFAULT_FOREST, ForestSettings, TrainingSet
 from ratewood.models.tuning import other_folds
 from ratewood.models.walking import Walk
-from ratewood.operators.cells import by_level, cell_totals, sums
+from ratewood.operators.cells import by_level, cell_totals, precise_totals, sums
+from ratewood.operators.scores import r2, r2_by
 from ratewood.operators.splits import N_FOLDS, Holdout, share_of
 from ratewood.schema import MOTOR, RateSpec
-from ratewood.workspace import checkpoint, spread
+from ratewood.workspace import spread
 
 LEARNING_SHARES = (0.05, 0.1, 0.2, 0.4, 0.7, 1.0)
 
@@ -26,8 +26,7 @@ def weighted_scores(
 ) -> dict[str, float]:
     """Exposure-weighted R-squared of each prediction column over the same usable rows."""
     label = f"{spec.claims} / {spec.exposure}"
-    scores = [r2(label, name, spec.exposure).alias(name) for name in predictions]
-    return scored.agg(*scores).first().asDict()
+    return {name: r2(scored, label, name, spec.exposure) for name in predictions}
 
 
 def fold_confined_levels(rows: DataFrame, spec: RateSpec = MOTOR) -> DataFrame:
@@ -114,16 +113,12 @@ def learning_curve(
     training = TrainingSet.of(parted.where("NOT is_test"), spec, part="step")
     forests = training.fit_members(settings, [range(step + 1) for step in range(len(shares))])
     judged = (
-        parted.groupBy("step", *spec.features)
-        .agg(*label_totals(spec))
+        precise_totals(parted, ["step", *spec.features], spec)
         .selectExpr("*", f"explode(sequence(0, {len(shares) - 1})) AS member")
         .where("step <= member")
     )
-    scores = (
-        forests.predict(checkpoint(judged), "zero")
-        .groupBy("member", F.expr("step < 0 AS is_test"))
-        .agg(*sums("n_rows"), r2_of_totals(weighted=True).alias("r2"))
-    )
+    predicted = forests.predict(judged, "zero").selectExpr("*", "step < 0 AS is_test")
+    scores = r2_by(predicted, ["member", "is_test"], weighted=True)
     train_share = literal_array(shares, "double")[F.col("member")]
     return scores.groupBy(train_share.alias("train_share")).agg(
         F.expr("max(n_rows) FILTER (WHERE NOT is_test) AS n_train"),

@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.functions.metrics import label_totals
+from ratewood.functions.metrics import label_totals, needs_closer_origin
+from ratewood.operators.joins import look_up
 from ratewood.schema import MOTOR, RateSpec
+from ratewood.workspace import checkpoint
 
 VOLUMES = ("n_rows", "claims", "exposure")
 
@@ -24,6 +26,24 @@ def cell_totals(rows: DataFrame, spec: RateSpec = MOTOR, by: Sequence[str] = ())
     return rows.groupBy(*by, *spec.categorical).agg(*label_totals(spec))
 
 
+def precise_totals(
+    rows: DataFrame, keys: Sequence[str], spec: RateSpec = MOTOR, known: DataFrame | None = None
+) -> DataFrame:
+    """Stored `label_totals` of usable rows per key, which keep the spread of every group.
+
+    Where labels lie close together, they are summed once more around their mean.
+
+    Args:
+        known: The plain totals by these keys, if they are already stored.
+    """
+    totals = known or checkpoint(rows.groupBy(*keys).agg(*label_totals(spec)))
+    close = totals.where(needs_closer_origin()).selectExpr(*keys, "claims / exposure AS _mean")
+    if not close.count():
+        return totals
+    centred = look_up(rows, close, keys).groupBy(*keys)
+    return checkpoint(centred.agg(*label_totals(spec, "coalesce(_mean, 0D)")))
+
+
 def by_level(cells: DataFrame, features: Sequence[str]) -> DataFrame:
     """Repeat each cell once per feature, with ``feature`` and ``level`` in place of its levels."""
     kept = [name for name in cells.columns if name not in features]

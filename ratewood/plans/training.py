@@ -7,7 +7,6 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewood.functions.metrics import r2
 from ratewood.jobs import build, ingest, score
 from ratewood.models import mllib, poisson, scoring, segments, tuning, validation
 from ratewood.models.forest import Forest
@@ -16,6 +15,7 @@ from ratewood.models.vectors import vector_encoder
 from ratewood.operators.cells import VOLUMES
 from ratewood.operators.prepare import screen, usable_rows, with_rate
 from ratewood.operators.requests import distinct_requests
+from ratewood.operators.scores import r2
 from ratewood.operators.splits import with_folds
 from ratewood.plans.dataset import MODEL_IN_SERVICE, NEXT_MODEL, Dataset, scratch_models
 from ratewood.schema import CATEGORICAL_FEATURES
@@ -119,7 +119,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_bag_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable policy's prediction from the trees that did not draw it."""
     predicted = stage(validation.out_of_bag_predictions(Dataset(spark, data_dir).policies()))
-    log.info("weighted out-of-bag R-squared: %s", predicted.agg(r2(weight="weight")).first()[0])
+    log.info("weighted out-of-bag R-squared: %s", r2(predicted, weight="weight"))
     return predicted.drop("weight")
 
 

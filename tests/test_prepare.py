@@ -4,8 +4,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql.types import StructType
 
-from ratewood.functions.metrics import r2
 from ratewood.operators.prepare import conform, screen, with_rate
+from ratewood.operators.scores import r2
 from ratewood.schema import RateSpec
 from ratewood.workspace import small_table
 from tests.support import policies_of
@@ -54,6 +54,8 @@ def test_a_spec_is_checked(names):
     ("rows", "weighted", "plain"),
     [
         ([(0, 0.5, 1), (2, 1.5, 0.5), (4, 3, 0.25), (0, 1, 0.25), (9, None, 1)], 0.78125, 17 / 22),
+        ([(1e8 + no, 1e8 + no + 0.5, 2) for no in range(4)], 0.8, 0.8),
+        ([(1, 1, 1), (1 + 2**-52, 1, 3)], -3, -1),
         ([(0.1, 0.1, 1), (0.1, 0.1, 3)], 1, 1),
         ([(2, 2, 1), (2, 2.1, 3)], 0, 0),
         ([(2, 2, 1)], math.nan, math.nan),
@@ -62,5 +64,5 @@ def test_a_spec_is_checked(names):
 )
 def test_r2(spark, rows, weighted, plain):
     table = small_table(spark, rows, "label double, prediction double, weight double")
-    scores = table.agg(r2(weight="weight"), r2()).first()
+    scores = r2(table, weight="weight"), r2(table)
     assert list(scores) == pytest.approx([weighted, plain], nan_ok=True)

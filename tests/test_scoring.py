@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ratewood.operators import joins
 from ratewood.operators.prepare import usable_rows
 from ratewood.plans.dataset import Dataset
 from ratewood.schema import RateSpec
+from ratewood.workspace import small_table
 from tests.support import assert_same_rows, physical_plan, policies_of
 
 
@@ -34,12 +36,15 @@ def predictions(forest, data):
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_walking_the_trees_gives_what_the_rate_card_says(data, monkeypatch, broadcast_bytes):
     expected = predictions(data.model_in_service(), data)
-    card = data.model_in_service().all_cells().collect()
+    levels = data.model_in_service().encoder.levels
+    ddl = ", ".join(f"{name} string" for name in levels)
+    cells = small_table(data.spark, product(*levels.values()), ddl)
+    card = data.model_in_service().predict(cells).collect()
     monkeypatch.setattr(cards, "MAX_CARD_CELLS", 0)
     monkeypatch.setattr(forest_module, "CELLS_PER_SLICE", 50)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     assert_same_rows(predictions(data.model_in_service(), data), expected)
-    assert_same_rows(data.model_in_service().all_cells(), card)
+    assert_same_rows(data.model_in_service().predict(cells), card)
 
 
 def test_scoring_by_the_card_is_a_pruned_scan_without_shuffle_or_python(data):
