@@ -12,7 +12,6 @@ rows whose ``part`` is in ``memberships[member]``.
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
