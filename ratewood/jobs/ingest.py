@@ -3,23 +3,56 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratewood.operators.ordering import with_row_index
-from ratewood.schema import CSV_LINE_SCHEMA, MESSAGE_SCHEMA, STORED_POLICY_SCHEMA
-from ratewood.sources import csv_files, messages
+from ratewood.operators.prepare import conform
+from ratewood.schema import CSV_LINE_SCHEMA, MESSAGE_SCHEMA, POLICY_SCHEMA, STORED_POLICY_SCHEMA
+from ratewood.sources import csv_files, inferred_tables, messages
 from ratewood.sources.tables import read_table, table_exists, write_table
-from ratewood.workspace import spread, stage
+from ratewood.workspace import Stage, spread, stage, staging
 
 log = logging.getLogger(__name__)
 
 _LINE_TABLE = "lines:"
 
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def read_policies(spark: SparkSession, table: str) -> DataFrame:
+    """``row_no`` and the policy columns of a table that any job, or anyone else, has written.
+
+    Without a ``row_no``, a merged table is in the order of its unique policy numbers, streamed
+    deliveries are numbered by file and line, and any other table by content.
+    """
+    stored = read_table(spark, table)
+    present = set(map(str.lower, stored.columns))
+    if "row_no" in present:
+        return conform(stored, STORED_POLICY_SCHEMA)
+    if {"origin", "update_id"} <= present:
+        return conform(stored, POLICY_SCHEMA).selectExpr("idpol AS row_no", "*")
+    places = [CSV_LINE_SCHEMA[name] for name in ("file_name", "line_no") if name in present]
+    rows = conform(stored, StructType([*places, *POLICY_SCHEMA]))
+    return conform(with_row_index(rows, rows.columns, "row_no"), STORED_POLICY_SCHEMA)
+
+
+def read_deliveries(spark: SparkSession, source: str, keep: Stage = stage) -> DataFrame:
     """The lines of a CSV file or folder, or of ``lines:<location>``, a table of such lines."""
     if source.startswith(_LINE_TABLE):
         return read_table(spark, source.removeprefix(_LINE_TABLE), CSV_LINE_SCHEMA)
-    return csv_files.read_lines(spark, source)
+    return csv_files.read_lines(spark, source, keep)
+
+
+def load_deliveries(spark: SparkSession, source: str, keep: Stage) -> tuple[DataFrame, DataFrame]:
+    """Parse deliveries into one stored table, and give its good records and all that is not."""
+    if source.startswith(_LINE_TABLE):
+        parsed = csv_files.load_lines(read_deliveries(spark, source), keep)
+    else:
+        parsed = csv_files.load_files(spark, source, keep)
+    rejected = csv_files.rejected_lines(parsed).union(_skipped_files(spark, source))
+    return parsed.where("reason IS NULL"), rejected
+
+
+def _skipped_files(spark: SparkSession, source: str) -> DataFrame:
+    return csv_files.skipped_files(spark, None if source.startswith(_LINE_TABLE) else source)
 
 
 def ingest_if_absent(spark: SparkSession, source: str, table: str, quarantine: str) -> bool:
@@ -31,12 +64,26 @@ def ingest_if_absent(spark: SparkSession, source: str, table: str, quarantine: s
     if table_exists(spark, table):
         log.info("the policy table exists and is left as it is")
         return False
-    parsed = stage(csv_files.parse_lines(read_deliveries(spark, source)))
-    write_table(csv_files.rejected_lines(parsed), quarantine, replace=True)
-    records = with_row_index(csv_files.good_records(parsed), ["file_name", "line_no"], "row_no")
-    write_table(records, table, STORED_POLICY_SCHEMA)
-    n_lines, n_rejected = parsed.selectExpr("count(*)", "count(reason)").first()
-    log.info("loaded %d lines and quarantined %d", n_lines - n_rejected, n_rejected)
+    with staging(spark) as keep:
+        records, rejected = load_deliveries(spark, source, keep)
+        write_table(rejected, quarantine, replace=True)
+        write_table(csv_files.number_records(records, "row_no"), table, STORED_POLICY_SCHEMA)
+        if log.isEnabledFor(logging.INFO):
+            log.info("loaded %d lines and quarantined %d", records.count(), rejected.count())
+    return True
+
+
+def ingest_inferred(spark: SparkSession, source: str, store: str, quarantine: str) -> bool:
+    """Store each delivery with its own columns and inferred types, unless the store exists.
+
+    Tells whether they were stored. `ratewood.sources.inferred_tables` reads them back.
+    """
+    if inferred_tables.store_exists(spark, store):
+        log.info("the store exists and is left as it is")
+        return False
+    with staging(spark) as keep:
+        lines = read_deliveries(spark, source, keep)
+        inferred_tables.write_store(lines, store, quarantine, _skipped_files(spark, source))
     return True
 
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewood.analysis.quality import offending_rows, rule_summary
+from ratewood.jobs.ingest import read_policies
 from ratewood.operators import history
-from ratewood.schema import STORED_POLICY_SCHEMA, UPDATE_SCHEMA
+from ratewood.schema import UPDATE_SCHEMA
 from ratewood.sources.tables import read_table, table_exists, write_table
 
 
 def validate_policies(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
     """Quarantine the rows that break a rule, and return one row of counts per rule."""
-    policies = read_table(spark, table, STORED_POLICY_SCHEMA)
+    policies = read_policies(spark, table)
     write_table(offending_rows(policies), quarantine, replace=True)
     return rule_summary(read_table(spark, quarantine), policies.count())
 
@@ -26,10 +27,10 @@ def upsert_policies(
     gather in ``quarantine``.
     """
     versions = read_table(spark, updates, UPDATE_SCHEMA)
-    stored = read_table(spark, policies, STORED_POLICY_SCHEMA)
+    stored = read_policies(spark, policies)
     is_first_merge = not table_exists(spark, merged_table)
     arrived = history.all_versions(stored if is_first_merge else stored.limit(0), versions)
-    _add_new_rows(history.unidentified(arrived), quarantine)
+    add_new_rows(history.unidentified(arrived), quarantine)
     if is_first_merge:
         write_table(history.current_policies(stored, versions), merged_table)
     else:
@@ -45,7 +46,8 @@ def _merge_into(location: str, updates: DataFrame) -> None:
         write_table(merged, location, replace=True)
 
 
-def _add_new_rows(rows: DataFrame, location: str) -> None:
+def add_new_rows(rows: DataFrame, location: str) -> None:
+    """Add to a table the rows that it does not have yet."""
     spark = rows.sparkSession
     if table_exists(spark, location):
         earlier = read_table(spark, location)

@@ -26,14 +26,14 @@ def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
         return f"8L + coalesce(octet_length({name}), 0)"
     if isinstance(field.dataType, ArrayType):
-        return f"24L + 8L * coalesce(array_size({name}), 0)"
+        return f"24L + coalesce(16L * array_size({name}) + octet_length(string({name})), 0)"
     if isinstance(field.dataType, StructType):
         return f"16L + 8L * {len(field.dataType)} + coalesce(octet_length(string({name})), 0)"
     return "8L"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table of scalars, structs and numeric arrays."""
+    """Measure a stored table of scalars, structs and arrays."""
     row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
     return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 

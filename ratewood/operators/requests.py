@@ -1,7 +1,5 @@
 """Scoring requests, which may be delivered more than once."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,12 +22,14 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     Streams do not combine duplicates before their shuffle. Those within an Arrow batch are
     dropped first, so that one request that is resent without end cannot swamp a task.
     """
-    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates(["request_id"])
+    is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    return stream.where(is_first("request_id")).dropDuplicates(["request_id"])
 
 
-def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+def _is_first_in_batch(request_ids: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(request_ids), bool)
+    is_first[np.unique(request_ids, return_index=True)[1]] = True
+    return pa.array(is_first)
 
 
 def request_time() -> Column:

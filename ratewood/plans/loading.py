@@ -9,7 +9,7 @@ from ratewood.analysis import quality
 from ratewood.jobs import ingest, maintain
 from ratewood.plans.dataset import Dataset
 from ratewood.schema import POLICY_SCHEMA
-from ratewood.sources import csv_files, messages
+from ratewood.sources import csv_files, inferred_tables, messages
 from ratewood.sources.tables import TableExistsError, read_table, write_table
 from ratewood.workspace import runs_on_one_machine, scratch_path
 
@@ -38,6 +38,13 @@ def ingest_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table)
 
 
+def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each delivery with its own columns and inferred types, and read all values back."""
+    store, quarantine = scratch_path(spark, "deliveries"), scratch_path(spark, "rejected-lines")
+    ingest.ingest_inferred(spark, Dataset(spark, data_dir).deliveries, store, quarantine)
+    return inferred_tables.read_values(spark, store)
+
+
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the deliveries would add to or change in the stored table, which is left alone."""
     data = Dataset(spark, data_dir)

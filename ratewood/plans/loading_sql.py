@@ -81,6 +81,17 @@ FROM header LEFT JOIN field_values USING (file_name, place)
 GROUP BY file_name, place, column_name
 """
 
+INFERRED_VALUES = f"""
+WITH {PARSED_LINES}
+SELECT file_name, dense_rank() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_index,
+       column_no, column_name, inferred_type AS stored_type,
+       if(inferred_type = 'bigint', as_bigint, NULL) AS bigint_value,
+       if(inferred_type = 'double', as_double, NULL) AS double_value,
+       if(inferred_type = 'string', as_string, NULL) AS string_value
+FROM field_values JOIN (SELECT *, column_no + 1 AS place FROM ({INFERRED_COLUMN_TYPES}))
+USING (file_name, place)
+"""
+
 REJECTED_LINES = f"""
 WITH {PARSED_LINES}
 SELECT file_name, line_no, reason, if(reason = 'bad_number', refused, NULL) AS bad_column, line

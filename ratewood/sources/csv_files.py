@@ -4,6 +4,7 @@ Files become a table of ``(file_name, line_no, line)``. Everything else works on
 by line, so one huge file is parsed by as many tasks as a thousand small ones.
 """
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -14,13 +15,28 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from ratewood.functions.csv_fields import field_text, split_fields, unquoted
 from ratewood.functions.numbers import parse_double, parse_plain_integer
 from ratewood.functions.values import literal_array, quoted
-from ratewood.operators.joins import broadcast_if_small
+from ratewood.operators.joins import fits_broadcast, look_up
 from ratewood.operators.parsing import with_typed_record
 from ratewood.schema import POLICY_SCHEMA
 from ratewood.sources import files
-from ratewood.workspace import checkpoint, spread, stage
+from ratewood.workspace import Stage, checkpoint, small_table, spread, stage, task_count
+
+log = logging.getLogger(__name__)
 
 REJECTION_COLUMNS = ("reason", "bad_column", "line")
+FLAW = """CASE
+    WHEN NOT complete THEN 'bad_header'
+    WHEN fields IS NULL THEN 'broken_quoting'
+    WHEN size(fields) > width THEN 'surplus_fields'
+END"""
+
+_REJECTED_DDL = "file_name string, line_no long, reason string, bad_column string, line string"
+_MOST_LINES_PER_BLOCK = 1 << 20
+
+# What Spark and Hadoop leave beside the files they write, and partition names, which are read.
+_NOT_SKIPPED = re.compile(
+    r"(^|/)((_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)($|/)|_[^/]*=[^/]*$)"
+)
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _WITHOUT_RETURN = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
@@ -32,7 +48,10 @@ def scan_blocks(
 ) -> DataFrame:
     """The lines under a file or folder, with the relative file name and the block they lie in."""
     root = files.qualified(spark, source)
-    root = root.rpartition("/")[0] if files.is_file(spark, source) else root
+    if files.is_file(spark, source):
+        root, _, name = root.rpartition("/")
+        if name[0] in "_." and not _NOT_SKIPPED.search(name):
+            raise ValueError(f"Spark cannot read {source}, whose name begins with '_' or '.'")
     path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     return reader.text(source, lineSep="\n", recursiveFileLookup=True).select(
         F.replace(path, F.lit(f"{root}/")).alias("file_name"),
@@ -57,16 +76,27 @@ def number_lines(placed: DataFrame) -> DataFrame:
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = sizes.select("file_name", "block", (last_line_no - F.col("last_place")).alias("shift"))
-    numbered = placed.join(broadcast_if_small(shifts), ["file_name", "block"])
-    return numbered.selectExpr("file_name", "place + shift AS line_no", "line")
+    numbered = look_up(placed, checkpoint(shifts), ["file_name", "block"], "inner")
+    others = map(quoted, placed.drop("file_name", "place").columns)
+    return numbered.selectExpr("file_name", "place + shift AS line_no", *others)
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of a CSV file, or of all files under a folder."""
-    return number_lines(stage(with_places(scan_blocks(spark, spark.read, source))))
+def read_lines(spark: SparkSession, source: str, keep: Stage = stage) -> DataFrame:
+    """The lines of a CSV file, or of all files under a folder but the `skipped_files`."""
+    return number_lines(keep(with_places(scan_blocks(spark, spark.read, source)))).drop("block")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def skipped_files(spark: SparkSession, source: str | None) -> DataFrame:
+    """The files and folders that Spark will not read for their names, as `rejected_lines`."""
+    hidden = files.hidden_entries(spark, source) if source else ()
+    names = [name for name in hidden if not _NOT_SKIPPED.search(name)]
+    for name in names:
+        log.warning("%s is not loaded, because its name begins with '_' or '.'", name)
+    rows = [(name, None, "hidden_name", None, None) for name in names]
+    return small_table(spark, rows, _REJECTED_DDL)
+
+
+def headers(lines: DataFrame) -> DataFrame:
     """Number and column ``names`` of each file's first line; null names for broken quoting."""
     first = lines.groupBy("file_name").agg(
         F.expr("min(line_no) AS header_no"), F.expr("min_by(line, line_no) AS line")
@@ -82,7 +112,7 @@ def _declared_layouts(lines: DataFrame, schema: StructType) -> DataFrame:
     patterns = literal_array([rf"(?iu)^{re.escape(name)}\z" for name in schema.names], "string")
     place = "int(array_position(transform(names, name -> name RLIKE pattern), true)) - 1"
     return (
-        _headers(lines)
+        headers(lines)
         .withColumn("patterns", patterns)
         .selectExpr(
             "file_name",
@@ -94,15 +124,29 @@ def _declared_layouts(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The non-blank lines after the header, with their ``fields`` and their file's layout."""
-    return (
-        spread(lines, "file_name", F.expr("line_no DIV 256"))
-        .join(broadcast_if_small(layouts), "file_name")
-        .selectExpr("*", f"{_WITHOUT_RETURN} AS text")
-        .where("line_no > header_no AND trim(text) != ''")
-        .withColumn("fields", split_fields("text"))
-    )
+def _in_block_order(lines: DataFrame, place: str) -> DataFrame:
+    by_block = lines.repartition(task_count(lines.sparkSession), "file_name", "block")
+    return by_block.sortWithinPartitions("file_name", "block", place)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    texts = lines.selectExpr("*", f"{_WITHOUT_RETURN} AS text", "trim(text) = '' AS is_blank")
+    return texts.withColumn("fields", split_fields("text"))
+
+
+def data_lines(lines: DataFrame, layouts: DataFrame, *, in_blocks: bool = False) -> DataFrame:
+    """The non-blank lines after the header, with their ``fields`` and their file's layout.
+
+    With ``in_blocks``, each ``block`` of neighbouring lines lies in one task, in order.
+    """
+    if not in_blocks:
+        lines = spread(lines, "file_name", F.expr("line_no DIV 256"))
+    joined = look_up(lines, checkpoint(layouts), ["file_name"], "inner")
+    if in_blocks:
+        share = lines.count() // (8 * task_count(lines.sparkSession))
+        block = F.expr(f"line_no DIV {min(share + 1, _MOST_LINES_PER_BLOCK)}")
+        joined = _in_block_order(joined.withColumn("block", block), "line_no")
+    return _with_fields(joined).where("line_no > header_no AND NOT is_blank")
 
 
 def parse_lines(lines: DataFrame, schema: StructType = POLICY_SCHEMA) -> DataFrame:
@@ -115,14 +159,61 @@ def parse_lines(lines: DataFrame, schema: StructType = POLICY_SCHEMA) -> DataFra
         for a good record. ``reason`` is the first that applies of ``bad_header``,
         ``broken_quoting``, ``surplus_fields`` and ``bad_number``.
     """
+    return _typed(data_lines(lines, _declared_layouts(lines, schema)), schema, "line_no")
+
+
+def load_lines(lines: DataFrame, keep: Stage) -> DataFrame:
+    """`parse_lines` for policies, stored once and ready for `number_records`."""
+    split = data_lines(lines, _declared_layouts(lines, POLICY_SCHEMA), in_blocks=True)
+    return keep(with_record_places(_typed(split, POLICY_SCHEMA, "block", "line_no")))
+
+
+def load_files(spark: SparkSession, source: str, keep: Stage) -> DataFrame:
+    """`load_lines` straight from files, whose lines are in order and need no shuffle.
+
+    Lines get their numbers only once they are stored, so headers and blank lines are stored too.
+    Neither can pass for a record.
+    """
+    placed = with_places(scan_blocks(spark, spark.read, source))
+    first_blocks = placed.where("block = 0").withColumnRenamed("place", "line_no")
+    layouts = checkpoint(_declared_layouts(first_blocks, POLICY_SCHEMA))
+    if fits_broadcast(layouts):
+        joined = placed.join(F.broadcast(layouts), "file_name")
+    else:
+        joined = _in_block_order(look_up(keep(placed), layouts, ["file_name"], "inner"), "place")
+    parsed = _typed(_with_fields(joined), POLICY_SCHEMA, "block", "place", "is_blank")
+    parsed = parsed.withColumn("reason", F.expr("if(is_blank, 'blank', reason)"))
+    numbered = number_lines(keep(with_record_places(parsed)))
+    return numbered.where("line_no > 1 AND NOT is_blank").drop("is_blank")
+
+
+def with_record_places(parsed: DataFrame) -> DataFrame:
+    """Add a ``record_place`` that rises by one from good record to good record; then store it."""
+    # The counter only advances in the rows for which it is evaluated.
+    place = F.when(F.isnull("reason"), F.monotonically_increasing_id())
+    return parsed.withColumn("record_place", place)
+
+
+def number_records(parsed: DataFrame, name: str, *, per_file: bool = False) -> DataFrame:
+    """Number the good records from 0 by file and line, without shuffling them.
+
+    Only one count per block of lines is brought together, and its running total is joined back.
+    """
+    records = parsed.where("reason IS NULL")
+    sizes = records.groupBy("file_name", "block").agg(
+        F.count("*").alias("n_records"), F.max("record_place").alias("last_place")
+    )
+    blocks = Window.partitionBy(["file_name"] if per_file else []).orderBy("file_name", "block")
+    shift = F.sum("n_records").over(blocks) - 1 - F.col("last_place")
+    shifts = checkpoint(sizes.select("file_name", "block", shift.alias(name)))
+    numbered = look_up(records, shifts, ["file_name", "block"], "inner")
+    return numbered.withColumn(name, F.col(name) + F.col("record_place"))
+
+
+def _typed(split: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     texts = F.transform("places", lambda place: field_text(F.get("fields", place)))
-    flaw = """CASE
-        WHEN NOT complete THEN 'bad_header'
-        WHEN fields IS NULL THEN 'broken_quoting'
-        WHEN size(fields) > width THEN 'surplus_fields'
-    END AS flaw"""
-    split = _data_lines(lines, _declared_layouts(lines, schema)).select(
-        "file_name", "line_no", "line", F.expr(flaw), texts.alias("texts")
+    split = split.select(
+        "file_name", *carried, "line", F.expr(FLAW).alias("flaw"), texts.alias("texts")
     )
     refusals = " ".join(
         f"WHEN texts[{no}] IS NOT NULL AND record.{quoted(name)} IS NULL THEN {no}"
@@ -132,7 +223,7 @@ def parse_lines(lines: DataFrame, schema: StructType = POLICY_SCHEMA) -> DataFra
     refused_column = literal_array(schema.names, "string")[F.col("refused")]
     return typed.select(
         "file_name",
-        "line_no",
+        *carried,
         "record.*",
         F.expr("if(flaw IS NULL AND refused IS NOT NULL, 'bad_number', flaw) AS reason"),
         F.when(F.isnull("flaw"), refused_column).alias("bad_column"),
@@ -165,12 +256,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     are numbers, and otherwise ``string``. Every well-formed line counts, not just a sample.
     Lines with the same pattern of types are counted together before they are cut into columns.
     """
-    headers = checkpoint(_headers(lines).where("names IS NOT NULL"))
-    layouts = headers.selectExpr("file_name", "header_no", "size(names) AS width")
+    sound = checkpoint(headers(lines).where("names IS NOT NULL"))
+    layouts = sound.selectExpr("file_name", "header_no", "size(names) AS width")
     pattern = F.array_join(F.transform(F.transform("fields", field_text), _narrowest_type), "")
     digits = "if(length(pattern) <= width, regexp_extract_all(pattern, '(.)'), NULL)"
     seen = (
-        _data_lines(lines, layouts)
+        data_lines(lines, layouts)
         .groupBy("file_name", "width", pattern.alias("pattern"))
         .agg(F.count("*").alias("n_lines"))
         .selectExpr("file_name", "n_lines", f"posexplode({digits}) AS (column_no, digit)")
@@ -182,7 +273,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         )
     )
     return (
-        headers.selectExpr("file_name", "posexplode(names) AS (column_no, column_name)")
+        sound.selectExpr("file_name", "posexplode(names) AS (column_no, column_name)")
         .join(seen, ["file_name", "column_no"], "left")
         .fillna(0, ["n_fields", "n_values", "widest"])
         .withColumn("n_rows", F.max("n_fields").over(Window.partitionBy("file_name")))

@@ -33,6 +33,19 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entries[no].getPath().getName() for no in reversed(range(len(entries))))
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The entries at any depth whose names begin with ``_`` or ``.``, relative to the folder."""
+    depth = 1
+    while True:
+        system, everything = resolve(spark, folder + "/*" * depth)
+        if not system.globStatus(everything):
+            return
+        _, hidden = resolve(spark, folder + "/*" * (depth - 1) + "/[_.]*")
+        for entry in system.globStatus(hidden):
+            yield "/".join(entry.getPath().toString().split("/")[-depth:])
+        depth += 1
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file. An existing one is never overwritten."""
     system, path = resolve(spark, location)

@@ -8,6 +8,8 @@ a subfolder of its own and counts only once an empty marker of the same name app
     policies/_published/00000000-full-3f2a…
     policies/_published/00000001-part-9c41…
 
+A stream's writes also carry its name and their batch number, by which it knows them again.
+
 A stopped write is never read, readers are not disturbed, and nothing is renamed or deleted, so
 it also works on object stores. A location takes one writer at a time.
 """
@@ -23,13 +25,29 @@ from pyspark.sql import SparkSession
 from ratewood.sources import files
 
 _MARKERS = "_published"
-_VERSION_NAME = re.compile(r"(\d{8})-(full|part)-[0-9a-f]{32}")
+_VERSION_NAME = re.compile(r"(\d{8})-(full|part)-[0-9a-f]{32}(?:-(\w+)-(\d+))?")
+
+
+class Batch(NamedTuple):
+    """One micro-batch of one stream."""
+
+    stream: str
+    number: int
 
 
 class Version(NamedTuple):
     number: int
     is_full: bool
     path: str
+    batch: Batch | None
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+def marker_pattern(location: str) -> str:
+    return f"{location}/{_MARKERS}/*"
 
 
 def is_version_name(name: str) -> bool:
@@ -39,35 +57,41 @@ def is_version_name(name: str) -> bool:
 def newest_first(spark: SparkSession, location: str) -> Iterator[Version]:
     """All finished writes."""
     names = map(_VERSION_NAME.fullmatch, files.names_descending(spark, f"{location}/{_MARKERS}"))
-    return (Version(int(m[1]), m[2] == "full", f"{location}/{m[0]}") for m in names if m)
+    for name in filter(None, names):
+        batch = Batch(name[3], int(name[4])) if name[3] else None
+        yield Version(int(name[1]), name[2] == "full", f"{location}/{name[0]}", batch)
+
+
+def written_by(spark: SparkSession, location: str, stream: str) -> Iterator[Version]:
+    """The finished writes of one stream, newest first."""
+    return (v for v in newest_first(spark, location) if v.batch and v.batch.stream == stream)
 
 
 def latest(spark: SparkSession, location: str) -> Version | None:
     return next(newest_first(spark, location), None)
 
 
-def live_versions(spark: SparkSession, location: str, before: int | None = None) -> list[Version]:
-    """The latest full write and the parts added since, optionally as they stood earlier."""
-    live = []
-    for version in newest_first(spark, location):
-        if before is None or version.number < before:
-            live.append(version)
-            if version.is_full:
-                break
+def live_versions(spark: SparkSession, location: str, before: Batch | None = None) -> list[Version]:
+    """The latest full write and the parts added since; or those of a stream, before a batch."""
+    versions, live = newest_first(spark, location), []
+    if before:
+        own = written_by(spark, location, before.stream)
+        versions = (version for version in own if version.batch.number < before.number)
+    for version in versions:
+        live.append(version)
+        if version.is_full:
+            break
     return live[::-1]
 
 
-def next_number(spark: SparkSession, location: str) -> int:
-    version = latest(spark, location)
-    return version.number + 1 if version else 0
-
-
 @contextmanager
 def publishing(
-    spark: SparkSession, location: str, number: int | None = None, *, is_full: bool = True
+    spark: SparkSession, location: str, batch: Batch | None = None, *, is_full: bool = True
 ) -> Iterator[str]:
     """Yield a fresh folder to write to, and publish it if the block succeeds."""
-    number = next_number(spark, location) if number is None else number
+    last = latest(spark, location)
+    number = max(last.number + 1 if last else 0, batch.number if batch else 0)
     name = f"{number:08d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex}"
+    name += f"-{batch.stream}-{batch.number}" if batch else ""
     yield f"{location}/{name}"
     files.write_text(spark, f"{location}/{_MARKERS}/{name}", "")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from ratewood.operators.prepare import conform
 from ratewood.sources import database, files, publishing
+from ratewood.sources.publishing import Batch
 from ratewood.workspace import stage
 
 _CATALOG = "catalog:"
@@ -35,7 +36,7 @@ def _url_and_table(location: str) -> tuple[str, str]:
     return url, table
 
 
-def _holds_other_files(spark: SparkSession, folder: str) -> bool:
+def holds_other_files(spark: SparkSession, folder: str) -> bool:
     """Whether another writer has put data into a folder."""
     visible = (name for name in files.names_descending(spark, folder) if name[0] not in "_.")
     return not all(map(publishing.is_version_name, visible))
@@ -49,7 +50,7 @@ def table_exists(spark: SparkSession, location: str) -> bool:
         return database.table_exists(spark, *_url_and_table(location))
     if files.is_file(spark, location) or publishing.latest(spark, location):
         return True
-    if not _holds_other_files(spark, location):
+    if not holds_other_files(spark, location):
         return False
     if not files.is_file(spark, f"{location}/_SUCCESS"):
         raise IncompleteTableError(f"{location} holds files but no finished table")
@@ -72,7 +73,7 @@ def _parquet_paths(spark: SparkSession, location: str) -> list[str]:
         return [location]
     if live := publishing.live_versions(spark, location):
         return [version.path for version in live]
-    if _holds_other_files(spark, location):
+    if holds_other_files(spark, location):
         return [location]
     raise FileNotFoundError(f"no table at {location}")
 
@@ -102,18 +103,20 @@ def write_table(
         database.write_table(rows, *_url_and_table(location), replace=replace)
 
 
-def write_numbered(rows: DataFrame, location: str, number: int, *, is_full: bool = False) -> None:
-    """Add rows to a folder table, or replace it, unless a write with this number already did.
+def write_batch(rows: DataFrame, location: str, batch: Batch, *, is_full: bool = False) -> None:
+    """Add rows to a folder table, or replace it, unless this very batch already did.
 
-    A micro-batch that is replayed after a restart therefore takes effect exactly once.
+    A micro-batch that is replayed after a restart therefore takes effect exactly once, and what
+    others have written to the table is never taken for it.
     """
     spark = rows.sparkSession
-    if number >= publishing.next_number(spark, location):
-        with publishing.publishing(spark, location, number, is_full=is_full) as folder:
+    own = (version.batch for version in publishing.written_by(spark, location, batch.stream))
+    if next((done for done in own if done.number <= batch.number), None) != batch:
+        with publishing.publishing(spark, location, batch, is_full=is_full) as folder:
             rows.write.parquet(folder)
 
 
-def read_before(spark: SparkSession, location: str, number: int) -> DataFrame | None:
-    """A folder table as it stood before the write with this number; None if it did not exist."""
-    live = publishing.live_versions(spark, location, before=number)
+def read_before(spark: SparkSession, location: str, batch: Batch) -> DataFrame | None:
+    """What a stream had written to a folder table before this batch; None if nothing."""
+    live = publishing.live_versions(spark, location, before=batch)
     return spark.read.parquet(*(version.path for version in live)) if live else None

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratewood.jobs.ingest import read_policies
 from ratewood.operators import history
 from ratewood.operators.cells import sums
 from ratewood.operators.ordering import latest_per_key
 from ratewood.operators.prepare import usable_rows
-from ratewood.schema import CATEGORICAL_FEATURES, STORED_POLICY_SCHEMA, UPDATE_SCHEMA
+from ratewood.schema import CATEGORICAL_FEATURES, UPDATE_SCHEMA
 from ratewood.sources import publishing
-from ratewood.sources.tables import read_before, read_table, write_numbered
-from ratewood.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_parquet_stream, start
+from ratewood.sources.publishing import Batch
+from ratewood.sources.tables import read_before, write_batch
+from ratewood.streaming.runner import UNTIL_CAUGHT_UP, Pace, opening_batch, start_on_table
 from ratewood.workspace import checkpoint
 
 BATCHES_PER_SNAPSHOT = 100
@@ -30,27 +32,31 @@ def track_cell_rates(
     A micro-batch writes only the versions that win, and moves only their volumes between cells.
     The policies are written whole once every `BATCHES_PER_SNAPSHOT` batches.
     """
-    stored = history.stored_policies(read_table(spark, policies, STORED_POLICY_SCHEMA))
-    write_numbered(stored, f"{output}/versions", 0, is_full=True)
-    _write_totals(_volumes(read_current_policies(spark, output), +1), output, 0)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        session = batch.sparkSession
-        current = read_current_policies(session, output, before=number)
-        winners = history.winning_updates(current, batch)
-        write_numbered(history.unidentified(batch), f"{output}/quarantine", number)
-        is_snapshot = number % BATCHES_PER_SNAPSHOT == 0
+    opening = opening_batch(spark, output)
+    if not any(publishing.written_by(spark, f"{output}/cell_rates", opening.stream)):
+        stored = history.stored_policies(read_policies(spark, policies))
+        write_batch(stored, f"{output}/versions", opening, is_full=True)
+        _write_totals(_volumes(read_current_policies(spark, output), +1), output, opening)
+
+    def apply(updates: DataFrame, batch: Batch) -> None:
+        session = updates.sparkSession
+        current = read_current_policies(session, output, before=batch)
+        winners = history.winning_updates(current, updates)
+        write_batch(history.unidentified(updates), f"{output}/quarantine", batch)
+        is_snapshot = batch.number % BATCHES_PER_SNAPSHOT == 0
         newer = history.as_current(winners)
         versions = history.replace_rows(current, newer) if is_snapshot else newer
-        write_numbered(versions, f"{output}/versions", number, is_full=is_snapshot)
+        write_batch(versions, f"{output}/versions", batch, is_full=is_snapshot)
         moves = _volumes(newer, +1).union(_volumes(winners.select("old.*"), -1))
-        earlier = read_before(session, f"{output}/cell_totals", number)
-        _write_totals(earlier.unionByName(moves), output, number)
+        earlier = read_before(session, f"{output}/cell_totals", batch)
+        _write_totals(earlier.unionByName(moves), output, batch)
 
-    return start(read_parquet_stream(spark, source, UPDATE_SCHEMA, pace), apply, output, pace)
+    return start_on_table(spark, source, UPDATE_SCHEMA, apply, output, pace)
 
 
-def read_current_policies(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+def read_current_policies(
+    spark: SparkSession, output: str, before: Batch | None = None
+) -> DataFrame:
     """One row per policy: the last snapshot, overlaid with the versions that have won since."""
     snapshot, *changes = publishing.live_versions(spark, f"{output}/versions", before)
     current = spark.read.parquet(snapshot.path)
@@ -76,10 +82,11 @@ def _volumes(policies: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _write_totals(volumes: DataFrame, output: str, number: int) -> None:
+def _write_totals(volumes: DataFrame, output: str, batch: Batch) -> None:
     totals = volumes.groupBy(*CATEGORICAL_FEATURES, "magnitude").agg(*sums(*_VOLUMES))
-    write_numbered(totals.where("n_policies > 0"), f"{output}/cell_totals", number, is_full=True)
-    written = read_before(volumes.sparkSession, f"{output}/cell_totals", number + 1)
+    write_batch(totals.where("n_policies > 0"), f"{output}/cell_totals", batch, is_full=True)
+    next_batch = Batch(batch.stream, batch.number + 1)
+    written = read_before(volumes.sparkSession, f"{output}/cell_totals", next_batch)
     rates = written.groupBy(*CATEGORICAL_FEATURES).agg(*sums(*_VOLUMES))
     rates = rates.withColumn("frequency", F.expr("claims / exposure"))
-    write_numbered(rates, f"{output}/cell_rates", number, is_full=True)
+    write_batch(rates, f"{output}/cell_rates", batch, is_full=True)

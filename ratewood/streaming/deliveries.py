@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewood.sources import csv_files
-from ratewood.sources.tables import write_numbered
+from ratewood.sources.publishing import Batch
+from ratewood.sources.tables import table_exists, write_batch, write_table
 from ratewood.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 from ratewood.workspace import cached
 
@@ -16,18 +17,26 @@ def ingest_deliveries(
     """Load each file that appears under ``landing`` exactly once. Files must appear whole.
 
     Three tables grow under ``output``: ``policies`` has the good records with their file name and
-    line number, ``quarantine`` the rejected lines, and ``ledger`` one row per file.
+    line number, ``quarantine`` the rejected lines, and ``ledger`` one row per file. If there are
+    files that Spark cannot read for their names, ``skipped`` lists them.
     """
 
-    def load(batch: DataFrame, number: int) -> None:
+    def report_skipped() -> None:
+        skipped, location = csv_files.skipped_files(spark, landing), f"{output}/skipped"
+        if not skipped.isEmpty() or table_exists(spark, location):
+            write_table(skipped, location, replace=True)
+
+    def load(blocks: DataFrame, batch: Batch) -> None:
         with (
-            cached(csv_files.with_places(batch)) as lines,
+            cached(csv_files.with_places(blocks)) as lines,
             cached(csv_files.parse_lines(csv_files.number_lines(lines))) as parsed,
         ):
-            write_numbered(csv_files.rejected_lines(parsed), f"{output}/quarantine", number)
-            write_numbered(csv_files.good_records(parsed), f"{output}/policies", number)
-            write_numbered(_ledger(lines, parsed), f"{output}/ledger", number)
+            write_batch(csv_files.rejected_lines(parsed), f"{output}/quarantine", batch)
+            write_batch(csv_files.good_records(parsed), f"{output}/policies", batch)
+            write_batch(_ledger(lines, parsed), f"{output}/ledger", batch)
+        report_skipped()
 
+    report_skipped()
     return start(csv_files.scan_blocks(spark, pace.reader(spark), landing), load, output, pace)
 
 

@@ -1,10 +1,11 @@
-"""What the streaming jobs share: their file source, and how they are started.
+"""What the streaming jobs share: their file sources, and how they are started.
 
-Each job handles a micro-batch with the batch operators and writes under the batch's number (see
-`ratewood.sources.tables.write_numbered`). The stream's checkpoint lies inside the job's output
+Each job handles a micro-batch with the batch operators and writes under the batch's identity (see
+`ratewood.sources.tables.write_batch`). The stream's checkpoint lies inside the job's output
 folder, so progress and output always belong together.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ratewood.sources import files
-from ratewood.workspace import session_settings
+from ratewood.sources import files, publishing
+from ratewood.sources.publishing import Batch
+from ratewood.sources.tables import holds_other_files
+from ratewood.workspace import scratch_path, session_settings
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, Batch], None]
+
+BATCH_BYTES_PER_CORE = 128 << 20
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,14 +39,17 @@ class Pace:
     Attributes:
         interval: Time between micro-batches, such as ``"10 seconds"``. Without one the stream
             handles the files that are there and then stops.
-        max_files: Most files in one micro-batch.
+        max_files: Most files in one micro-batch. By default it takes whole files up to
+            `BATCH_BYTES_PER_CORE`, so that a backlog is worked off in steps.
     """
 
     interval: str | None = None
     max_files: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        limit = {} if self.max_files is None else {"maxFilesPerTrigger": self.max_files}
+        n_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        by_files, by_bytes = {"maxFilesPerTrigger": self.max_files}, {"maxBytesPerTrigger": n_bytes}
+        limit = by_bytes if self.max_files is None else by_files
         # By default Spark skips a file that is dated over a week before the newest one it has seen.
         return spark.readStream.options(maxFileAge="36500d", **limit)
 
@@ -49,19 +57,72 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def read_parquet_stream(
-    spark: SparkSession, source: str, schema: StructType, pace: Pace
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, or one such file, with a declared schema."""
-    if files.is_file(spark, source):
-        # A file source takes a folder or a pattern; this pattern matches just the file.
-        source = f"{source[:-1]}[{source[-1]}]"
-    return pace.reader(spark).schema(schema).parquet(source)
+def _settled(spark: SparkSession, folder: str, key: str, first_value: object) -> str:
+    """A value that is fixed when a stream first starts, kept as the name of an empty file."""
+    location = f"{folder}/_checkpoint/{key}"
+    if value := next(files.names_descending(spark, location), None):
+        return value
+    files.write_text(spark, f"{location}/{first_value}", "")
+    return str(first_value)
+
+
+def opening_batch(spark: SparkSession, folder: str) -> Batch:
+    """Batch 0 of the stream that writes to a folder, for what it stores before any input."""
+    return Batch(_settled(spark, folder, "stream", uuid.uuid4().hex), 0)
 
 
 def start(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace) -> StreamingQuery:
     """Start or resume a stream whose micro-batches go to ``handle``, numbered from 1."""
+    name = opening_batch(stream.sparkSession, folder).stream
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
+    writer = stream.writeStream.foreachBatch(lambda rows, no: handle(rows, Batch(name, no + 1)))
     with session_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
+
+
+def start_on_table(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    handle: BatchHandler,
+    folder: str,
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+) -> StreamingQuery:
+    """`start` on a Parquet file, a folder in which such files arrive, or a table of versions.
+
+    Of a table, the stream reads what is live when it first starts and every version published
+    after that, but never an unfinished write. Spark fixes a source's paths when it starts, so a
+    stream that keeps running watches for new entries, and catches up whenever one appears.
+    """
+    live = publishing.live_versions(spark, source)
+    first_version = int(_settled(spark, folder, "first-version", live[0].number if live else 0))
+
+    def start_at(path: str, own_pace: Pace) -> StreamingQuery:
+        stream = own_pace.reader(spark).schema(schema).parquet(path)
+        return start(prepare(stream), handle, folder, own_pace)
+
+    def catch_up() -> StreamingQuery:
+        published = publishing.newest_first(spark, source)
+        names = ",".join(version.name for version in published if version.number >= first_version)
+        return start_at(f"{source}/{{{names}}}" if names else source, Pace(None, pace.max_files))
+
+    def on_arrival(entries: DataFrame, number: int) -> None:
+        query = catch_up()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    if files.is_file(spark, source):
+        # A file source takes a folder or a pattern; this pattern matches just the file.
+        return start_at(f"{source[:-1]}[{source[-1]}]", pace)
+    if not live and holds_other_files(spark, source):
+        return start_at(source, pace)
+    if not pace.interval:
+        return catch_up()
+    markers = publishing.marker_pattern(source)
+    entries = (UNTIL_CAUGHT_UP.reader(spark).text(path) for path in (source, markers))
+    watcher = DataFrame.union(*entries).writeStream.foreachBatch(on_arrival)
+    watcher = watcher.trigger(processingTime=pace.interval)
+    return watcher.start(checkpointLocation=scratch_path(spark, "watcher"))

@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratewood.models.forest import Forest
+from ratewood.models.rate_model import RateModel
 from ratewood.models.scoring import model_in_force, score, score_by_model
 from ratewood.models.store import ModelStore
 from ratewood.operators.cells import sums
 from ratewood.operators.requests import first_deliveries, request_time
 from ratewood.schema import REQUEST_SCHEMA
-from ratewood.sources.tables import read_before, write_numbered
-from ratewood.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    BatchHandler,
-    Pace,
-    read_parquet_stream,
-    start,
-)
+from ratewood.sources.publishing import Batch
+from ratewood.sources.tables import read_before, write_batch
+from ratewood.streaming.runner import UNTIL_CAUGHT_UP, BatchHandler, Pace, start_on_table
 from ratewood.workspace import cached
 
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -40,13 +35,13 @@ def serve_model(
     The model is loaded once, and the call fails if it is absent. A request that cannot be scored
     gets a status and never stops the stream.
     """
-    forest = models.load(model_name).pinned()
+    model = models.load(model_name).pinned()
 
-    def answer(batch: DataFrame, number: int) -> None:
-        answers = score(batch, forest).select("request_id", "status", "prediction")
-        write_numbered(answers, output, number)
+    def answer(rows: DataFrame, batch: Batch) -> None:
+        answers = score(rows, model).select("request_id", "status", "prediction")
+        write_batch(answers, output, batch)
 
-    return start(read_parquet_stream(spark, source, REQUEST_SCHEMA, pace), answer, output, pace)
+    return start_on_table(spark, source, REQUEST_SCHEMA, answer, output, pace)
 
 
 class _LoadedModels:
@@ -54,16 +49,16 @@ class _LoadedModels:
 
     def __init__(self, models: ModelStore) -> None:
         self._models = models
-        self._loaded: dict[str, tuple[datetime, Forest]] = {}
+        self._loaded: dict[str, tuple[datetime, RateModel]] = {}
 
     def needed_for(
         self, requests: DataFrame, column: str, saved_times: dict[str, datetime]
-    ) -> dict[str, Forest]:
+    ) -> dict[str, RateModel]:
         """The saved models that the requests name in a column."""
         named = requests.where(F.col(column).isin(*saved_times)).select(column).distinct()
         return {name: self._as_of(name, saved_times[name]) for (name,) in sorted(named.collect())}
 
-    def _as_of(self, name: str, saved_at: datetime) -> Forest:
+    def _as_of(self, name: str, saved_at: datetime) -> RateModel:
         if name not in self._loaded or self._loaded[name][0] != saved_at:
             self._loaded[name] = saved_at, self._models.load(name).pinned()
         return self._loaded[name][1]
@@ -72,13 +67,14 @@ class _LoadedModels:
 def _start_on_new_requests(
     spark: SparkSession, source: str, handle: BatchHandler, output: str, pace: Pace
 ) -> StreamingQuery:
-    def handle_cached(batch: DataFrame, number: int) -> None:
+    def handle_cached(rows: DataFrame, batch: Batch) -> None:
         # Computing the batch also commits its state, which a replayed batch must do as well.
-        with cached(batch) as requests:
-            handle(requests, number)
+        with cached(rows) as requests:
+            handle(requests, batch)
 
-    requests = first_deliveries(read_parquet_stream(spark, source, REQUEST_SCHEMA, pace))
-    return start(requests, handle_cached, output, pace)
+    return start_on_table(
+        spark, source, REQUEST_SCHEMA, handle_cached, output, pace, prepare=first_deliveries
+    )
 
 
 def serve_latest_model(
@@ -90,13 +86,13 @@ def serve_latest_model(
     """
     loaded = _LoadedModels(models)
 
-    def answer(requests: DataFrame, number: int) -> None:
+    def answer(requests: DataFrame, batch: Batch) -> None:
         saved_times = models.saved_times()
         routed = requests.withColumn("model_used", model_in_force(saved_times, request_time()))
-        forests = loaded.needed_for(routed, "model_used", saved_times)
-        scored = score_by_model(routed, forests, "model_used")
+        needed = loaded.needed_for(routed, "model_used", saved_times)
+        scored = score_by_model(routed, needed, "model_used")
         answers = scored.select("request_id", "model_used", "status", "prediction")
-        write_numbered(answers, output, number)
+        write_batch(answers, output, batch)
 
     return _start_on_new_requests(spark, source, answer, output, pace)
 
@@ -110,9 +106,9 @@ def monitor_scoring(
     """
     loaded = _LoadedModels(models)
 
-    def count(requests: DataFrame, number: int) -> None:
-        forests = loaded.needed_for(requests, "model_name", models.saved_times())
-        figures = score_by_model(requests, forests).select(
+    def count(requests: DataFrame, batch: Batch) -> None:
+        needed = loaded.needed_for(requests, "model_name", models.saved_times())
+        figures = score_by_model(requests, needed).select(
             request_time().cast("date").alias("request_day"),
             "model_name",
             F.expr("1L AS n_requests"),
@@ -120,10 +116,10 @@ def monitor_scoring(
             F.expr(f"bigint(received_at > requested_at + {LATE_AFTER}) AS n_late"),
             F.expr("prediction AS prediction_sum"),
         )
-        if (earlier := read_before(requests.sparkSession, output, number)) is not None:
+        if (earlier := read_before(requests.sparkSession, output, batch)) is not None:
             figures = figures.unionByName(earlier.drop("mean_prediction"))
         daily = figures.groupBy("request_day", "model_name").agg(*sums(*_DAILY_SUMS))
         mean = F.expr("try_divide(prediction_sum, n_requests - n_failed)")
-        write_numbered(daily.withColumn("mean_prediction", mean), output, number, is_full=True)
+        write_batch(daily.withColumn("mean_prediction", mean), output, batch, is_full=True)
 
     return _start_on_new_requests(spark, source, count, output, pace)

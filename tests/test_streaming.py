@@ -3,6 +3,7 @@
 import contextlib
 import time
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,13 +14,17 @@ from ratewood.models.store import ModelFolder, ModelNotFoundError
 from ratewood.plans import loading_sql, streams_sql
 from ratewood.plans.dataset import Dataset
 from ratewood.schema import POLICY_COLUMNS, REQUEST_SCHEMA, UPDATE_SCHEMA
-from ratewood.sources.tables import read_table, write_table
-from ratewood.streaming import cell_rates, deliveries, scoring
+from ratewood.sources import publishing
+from ratewood.sources.publishing import Batch
+from ratewood.sources.tables import read_table, table_exists, write_batch, write_table
+from ratewood.streaming import cell_rates, deliveries, runner, scoring
 from ratewood.streaming.runner import Pace
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     assert_same_rows,
     policies_of,
+    run_sql,
     stop_before_publishing,
     table_of,
 )
@@ -68,6 +73,61 @@ def test_every_row_is_answered_once(spark, data, source, output):
     assert_matches_sql(read_table(spark, output), streams_sql.STREAMED_ANSWERS, data.folder)
 
 
+@pytest.mark.parametrize("job", ["serve", "serve latest", "monitor", "track rates"])
+def test_a_stream_reads_a_stored_table_and_writes_to_one_that_exists(
+    spark, data, source, output, job
+):
+    tracks = job == "track rates"
+    rows, key = (data.updates(), "update_id") if tracks else (data.requests(), "request_id")
+    result = f"{output}/cell_rates" if tracks else output
+    strays = rows.withColumn(key, F.lit(10**12))
+    write_table(strays, source)
+    write_table(rows.where(f"{key} % 2 = 0"), source, replace=True)
+    with stop_before_publishing(source), pytest.raises(Stopped):
+        write_table(strays, source, replace=True)
+    write_batch(rows.where(f"{key} % 2 != 0"), source, Batch("feed", 1))
+    start, sql = {
+        "serve": (partial(scoring.serve_model, model_name="freq_v3"), streams_sql.STREAMED_ANSWERS),
+        "serve latest": (scoring.serve_latest_model, streams_sql.ANSWERS_BY_LATEST_MODEL),
+        "monitor": (scoring.monitor_scoring, streams_sql.DAILY_SCORING_FIGURES),
+        "track rates": (cell_rates.track_cell_rates, streams_sql.CURRENT_CELL_RATES),
+    }[job]
+    no_rows = spark.createDataFrame(run_sql(sql, data.folder).sql(sql).to_arrow_table()).limit(0)
+    for _ in range(3):
+        write_table(no_rows, result, replace=True)
+
+    given = data.location("policies") if tracks else data.models
+    start(spark, given, source=source, output=output).awaitTermination()
+
+    assert_matches_sql(read_table(spark, result).drop("prediction_sum"), sql, data.folder)
+
+
+def test_a_running_stream_follows_the_versions_of_a_table(spark, data, source, output):
+    def answered():
+        rows = read_table(spark, output).collect() if table_exists(spark, output) else []
+        return sorted(row.request_id for row in rows)
+
+    query = scoring.serve_model(spark, data.models, "freq_v3", source, output, Pace("1 second"))
+    try:
+        for number in range(3):
+            request = table_of(spark, REQUEST_SCHEMA, [{"request_id": number}])
+            write_table(request, source, replace=True)
+            deadline = time.monotonic() + 120
+            while number not in answered() and time.monotonic() < deadline:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert answered() == [0, 1, 2]
+
+
+def test_a_backlog_is_worked_off_in_steps(spark, data, source, output, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    data.requests().repartition(3).write.parquet(source, mode="append")
+    scoring.serve_model(spark, data.models, "freq_v3", source, output).awaitTermination()
+    assert len(publishing.live_versions(spark, output)) == 3
+    assert_matches_sql(read_table(spark, output), streams_sql.STREAMED_ANSWERS, data.folder)
+
+
 def test_serving_an_absent_model_fails_at_the_start(spark, data, source, output):
     with pytest.raises(ModelNotFoundError):
         scoring.serve_model(spark, data.models, "absent", source, output)
@@ -162,5 +222,7 @@ def test_each_delivery_is_loaded_once(spark, data, source, output, tmp_path):
     reasons = f"SELECT reason, line FROM ({loading_sql.REJECTED_LINES})"
     assert_matches_sql(rejected, reasons, data.folder)
     assert ledger.count() == lines.file_name.nunique()
-    loaded = ledger.where("n_loaded > 0").select("file_name", "n_loaded")
-    assert_same_rows(loaded, policies.groupBy("file_name").count())
+    loaded = policies.groupBy("file_name").agg(F.count("*"), F.sum("claimnb"), F.sum("exposure"))
+    assert_same_rows(ledger.where("n_loaded > 0").drop("n_rejected"), loaded.fillna(0))
+    set_aside = read_table(spark, f"{output}/quarantine").groupBy("file_name").count()
+    assert_same_rows(ledger.where("n_rejected > 0").select("file_name", "n_rejected"), set_aside)

@@ -1,4 +1,5 @@
 import uuid
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from ratewood.operators.prepare import MissingColumnError
 from ratewood.schema import POLICY_SCHEMA
 from ratewood.sources import tables
+from ratewood.sources.publishing import Batch
 from tests.support import assert_same_rows, policies_of
 
 
@@ -75,13 +77,14 @@ def test_a_plain_parquet_folder_counts_once_it_is_finished(spark, tmp_path):
         tables.table_exists(spark, str(unfinished))
 
 
-def test_numbered_writes_take_effect_once(spark, tmp_path):
-    location = str(tmp_path)
-    for number, is_full in [(1, False), (1, False), (2, False), (3, True), (4, False), (2, False)]:
-        tables.write_numbered(spark.range(number, number + 1), location, number, is_full=is_full)
+def test_a_batch_takes_effect_once_whoever_else_has_written(spark, tmp_path):
+    location, batch = str(tmp_path), partial(Batch, "own")
+    tables.write_batch(spark.range(90, 91), location, Batch("other", 1))
+    for no, is_full in [(1, False), (1, False), (2, False), (3, True), (4, False), (2, False)]:
+        tables.write_batch(spark.range(no, no + 1), location, batch(no), is_full=is_full)
     assert_same_rows(tables.read_table(spark, location), [(3,), (4,)])
-    assert_same_rows(tables.read_before(spark, location, 3), [(1,), (2,)])
-    assert tables.read_before(spark, location, 1) is None
+    assert_same_rows(tables.read_before(spark, location, batch(3)), [(1,), (2,)])
+    assert tables.read_before(spark, location, batch(1)) is None
 
 
 def test_rows_that_reach_a_database_twice_are_stored_once(spark, monkeypatch):
