@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewood.functions.values import is_finite
+from ratewood.jobs.ingest import read_policies
 from ratewood.models.forest import Forest
 from ratewood.models.mllib import fit_boosted_trees
 from ratewood.models.refresh import observed_leaf_rates, with_leaf_rates
@@ -15,9 +16,8 @@ from ratewood.models.training import DEFAULT_FOREST, ForestSettings, TrainingSet
 from ratewood.models.tuning import DEFAULT_GRID, Grid, search_grid
 from ratewood.models.validation import weighted_scores
 from ratewood.operators.history import current_policies
-from ratewood.operators.joins import broadcast_if_small, join_null_safe
-from ratewood.operators.ordering import with_row_index
-from ratewood.operators.prepare import conform, is_usable, screen, with_rate
+from ratewood.operators.joins import look_up
+from ratewood.operators.prepare import is_usable, screen, with_rate
 from ratewood.operators.splits import TEST_SHARE, Holdout
 from ratewood.schema import (
     DEFAULT_SEED,
@@ -25,7 +25,6 @@ from ratewood.schema import (
     NUMERIC_FEATURES,
     POLICY_COLUMNS,
     POLICY_SCHEMA,
-    STORED_POLICY_SCHEMA,
     RateSpec,
 )
 from ratewood.sources.tables import read_table
@@ -39,14 +38,6 @@ def prepare_data(spark: SparkSession, table: str) -> DataFrame:
     return with_rate(read_table(spark, table, POLICY_SCHEMA))
 
 
-def read_policies(spark: SparkSession, table: str) -> DataFrame:
-    """The policy columns and ``row_no``. A table without that column is numbered by content."""
-    stored = read_table(spark, table)
-    if "row_no" in map(str.lower, stored.columns):
-        return conform(stored, STORED_POLICY_SCHEMA)
-    return with_row_index(conform(stored, POLICY_SCHEMA), POLICY_COLUMNS, "row_no")
-
-
 @dataclass(frozen=True)
 class Trial:
     """Usable rows with ``is_test`` and prediction columns, and the holdout score of each."""
@@ -163,8 +154,7 @@ def build_boosted_challenger(
     usable = screen(policies, is_usable(spec))
     marked = Holdout(seed=seed).mark(usable.rows, spec.key)
     model = fit_boosted_trees(marked.where("NOT is_test"), spec, seed=seed)
-    models.save_mllib(model_name, model)
-    rates = model.transform(marked.select(*spec.features).distinct())
-    rates = broadcast_if_small(rates.select(*spec.features, "prediction"))
-    scored = join_null_safe(marked, rates, spec.features)
+    models.save(model_name, model)
+    rates = model.predict(marked.select(*spec.features).distinct(), "zero")
+    scored = look_up(marked, checkpoint(rates), spec.features)
     return _judge(scored, ["prediction"], usable.n_unusable, spec)

@@ -5,15 +5,28 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratewood.functions.values import quoted
-from ratewood.jobs.ingest import read_messages
-from ratewood.models.forest import Forest
-from ratewood.models.scoring import expected_claims, score, score_by_model, score_messages
+from ratewood.jobs.ingest import read_messages, read_policies
+from ratewood.models.rate_model import RateModel
+from ratewood.models.scoring import (
+    expected_claims,
+    features_used,
+    score,
+    score_by_model,
+    score_messages,
+)
 from ratewood.models.store import ModelStore
 from ratewood.operators import history
-from ratewood.operators.requests import distinct_requests
-from ratewood.schema import REQUEST_SCHEMA, STORED_POLICY_SCHEMA, UPDATE_SCHEMA
+from ratewood.operators.prepare import conform
+from ratewood.schema import (
+    CATEGORICAL_FEATURES,
+    NUMERIC_FEATURES,
+    POLICY_SCHEMA,
+    REQUEST_SCHEMA,
+    UPDATE_SCHEMA,
+)
 from ratewood.sources.tables import read_table, table_exists, write_table
 from ratewood.workspace import checkpoint
 
@@ -28,7 +41,7 @@ class Scored(NamedTuple):
     n_unscored: int
 
 
-def _publish(scored: DataFrame, output: str) -> Scored:
+def publish_scores(scored: DataFrame, output: str) -> Scored:
     """Replace the output, so that a rerun never doubles rows, and count from what was stored."""
     write_table(scored, output, replace=True)
     stored = read_table(scored.sparkSession, output)
@@ -48,27 +61,37 @@ def score_table(
 ) -> Scored:
     """Write the ``keep`` columns of every row with its ``status`` and ``prediction``.
 
-    An absent model or a missing feature column fails the job before anything is written.
+    An absent model or a missing feature column fails the job before anything is written. A column
+    of the input that has one of those two names is kept with the prefix ``input_``.
     """
-    forest = models.load(model_name)
-    rows = read_table(spark, table).drop("status", "prediction")
-    kept = rows.select(*keep).columns
-    return _publish(score(rows, forest).select(*map(quoted, kept), "status", "prediction"), output)
+    model, rows = models.load(model_name), read_table(spark, table)
+    kept, renamed = rows.select(*keep).columns, {}
+    for name in rows.columns:
+        if name.lower() in ("status", "prediction"):
+            renamed[name] = f"input_{name}"
+            while renamed[name].lower() in map(str.lower, rows.columns):
+                renamed[name] = f"input_{renamed[name]}"
+    columns = *(quoted(renamed.get(name, name)) for name in kept), "status", "prediction"
+    return publish_scores(score(rows.withColumnsRenamed(renamed), model).select(*columns), output)
 
 
 def score_requests(
     spark: SparkSession, models: ModelStore, table: str, output: str, model_name: str | None = None
 ) -> Scored:
     """Answer each distinct request with the model that it names, or else with ``model_name``."""
-    forests = models.load_all() if model_name is None else {model_name: models.load(model_name)}
-    numbers = {name for forest in forests.values() for name in forest.encoder.bin_edges}
-    requests = read_table(spark, table, REQUEST_SCHEMA)
+    loaded = models.load_all() if model_name is None else {model_name: models.load(model_name)}
+    requests = read_table(spark, table)
     if model_name is not None:
         requests = requests.withColumn("model_name", F.lit(model_name))
-    requests = distinct_requests(requests, "model_name", "exposure", *sorted(numbers))
-    answers = score_by_model(requests, forests).withColumn("expected_claims", expected_claims())
+    if "exposure" not in map(str.lower, requests.columns):
+        requests = requests.withColumn("exposure", F.lit(None).cast("double"))
+    declared = {field.name: field for field in (*REQUEST_SCHEMA, *POLICY_SCHEMA)}
+    needed = "request_id", "model_name", "exposure", *features_used(loaded.values())
+    # Redeliveries are exact copies, so only the columns in use need to be shuffled and compared.
+    requests = conform(requests, StructType([declared[name] for name in needed])).distinct()
+    answers = score_by_model(requests, loaded).withColumn("expected_claims", expected_claims())
     columns = ("request_id", "model_name", "status", "prediction", "expected_claims")
-    return _publish(answers.select(*columns), output)
+    return publish_scores(answers.select(*columns), output)
 
 
 def score_message_table(
@@ -80,36 +103,43 @@ def score_message_table(
     quarantine: str,
 ) -> Scored:
     """Answer every record of every JSON message, and quarantine the unreadable payloads."""
-    forest = models.load(model_name)
-    return _publish(score_messages(read_messages(spark, table, quarantine), forest), output)
+    model = models.load(model_name)
+    return publish_scores(score_messages(read_messages(spark, table, quarantine), model), output)
 
 
 def rescore_updated(
-    spark: SparkSession, forest: Forest, policies: str, updates: str, scored_table: str
+    spark: SparkSession, model: RateModel, policies: str, updates: str, scored_table: str
 ) -> DataFrame:
     """Keep a scored table with one row per policy current, scoring only what has changed.
 
     The table is created from ``policies`` if absent. Each row remembers which version it stands
-    for, so updates may come late, twice or in any batches.
+    for, so updates may come late, twice or in any batches. It also remembers its model, and all
+    rows are scored anew if that is another, even one of the same name.
 
     Returns:
         The policies that are ``new`` or have ``moved`` to another cell, with both predictions.
     """
-    forest, features = forest.pinned(), forest.encoder.features
-    columns = ("idpol", *features, *history.UPDATE_ORDER)
+    model, features = model.pinned(), model.encoder.features
+    inputs = "idpol", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES
+    columns = *inputs, *history.UPDATE_ORDER
+
+    def write_scored(rows: DataFrame) -> None:
+        write_table(rows.withColumn("model_id", F.lit(model.identity)), scored_table, replace=True)
+
     if not table_exists(spark, scored_table):
-        rows = read_table(spark, policies, STORED_POLICY_SCHEMA)
-        stored = history.stored_policies(rows.select("row_no", "idpol", *features))
-        write_table(forest.predict(stored.select(*columns), "null"), scored_table)
-    scored = read_table(spark, scored_table)
+        stored = history.stored_policies(read_policies(spark, policies).select("row_no", *inputs))
+        write_scored(model.predict(stored.select(*columns), "null"))
+    elif any(row.model_id != model.identity for row in read_table(spark, scored_table).take(1)):
+        write_scored(model.predict(read_table(spark, scored_table).select(*columns), "null"))
+    scored = read_table(spark, scored_table).drop("model_id")
     versions = read_table(spark, updates, UPDATE_SCHEMA).select(*columns)
     winners = history.winning_updates(scored, versions)
     has_changed = F.isnull("old") | (history.differing_columns(features, "old") != "")
-    rescored = checkpoint(forest.predict(winners.where(has_changed), "null"))
+    rescored = checkpoint(model.predict(winners.where(has_changed), "null"))
     if not winners.isEmpty():
         unmoved = winners.where(~has_changed).withColumn("prediction", F.col("old.prediction"))
         newer = rescored.unionByName(unmoved).drop("old")
-        write_table(history.replace_rows(scored, newer), scored_table, replace=True)
+        write_scored(history.replace_rows(scored, newer))
     return rescored.selectExpr(
         "idpol",
         "if(old IS NULL, 'new', 'moved') AS reason",

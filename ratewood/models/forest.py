@@ -1,22 +1,24 @@
 """A fitted forest: an encoder and a table of trees."""
 
+import hashlib
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewood.functions.values import quoted
 from ratewood.models import cards
 from ratewood.models.batches import arrow_schema
 from ratewood.models.encoder import UNSEEN, Encoder
+from ratewood.models.rate_model import OnUnseen, RateModel
 from ratewood.models.walking import NODE_ARRAYS, Summary, Walk, Walker
 from ratewood.operators import joins
 from ratewood.operators.prepare import require_columns
@@ -29,8 +31,6 @@ TREE_DDL = (
 BYTES_PER_NODE = 20
 CELLS_PER_SLICE = 50_000
 
-OnUnseen = Literal["error", "null", "zero"]
-
 
 def largest_tree_bytes(max_depth: int) -> int:
     """The size of a tree in which every node splits."""
@@ -38,7 +38,7 @@ def largest_tree_bytes(max_depth: int) -> int:
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(RateModel):
     """Predicts claims per year as the mean leaf rate over its trees.
 
     Attributes:
@@ -58,26 +58,15 @@ class Forest:
     def predict(
         self, rows: DataFrame, on_unseen: OnUnseen = "error", name: str = "prediction"
     ) -> DataFrame:
-        """Add each row's predicted rate.
-
-        Args:
-            on_unseen: What a level that the encoder does not know leads to: a failed job, a null
-                prediction, or an all-zero block that takes the off child at its feature's splits.
-        """
-        if on_unseen not in get_args(OnUnseen):
-            raise ValueError(f"unknown way to treat unseen levels: {on_unseen!r}")
+        """Where a tariff fits a broadcast, rows look up their rate without being encoded."""
+        if on_unseen != "null" or self.tariff_bytes > joins.BROADCAST_BYTES:
+            return super().predict(rows, on_unseen, name)
         require_columns(rows, self.encoder.features)
-        rows = rows.drop(name)
-        if on_unseen == "null" and self.tariff_bytes <= joins.BROADCAST_BYTES:
-            tariff = self.card.tariff().withColumnRenamed("prediction", name)
-            return joins.join_null_safe(rows, F.broadcast(tariff), self.encoder.features)
-        rated = self.predict_encoded(self.encoder.encode(rows, strict=on_unseen == "error"), name)
-        if on_unseen == "null":
-            rated = rated.withColumn(name, F.when(self.encoder.n_unseen() == 0, F.col(name)))
-        return rated.select(*map(quoted, rows.columns), name)
+        tariff = self.card.tariff().withColumnRenamed("prediction", name)
+        return joins.join_null_safe(rows.drop(name), F.broadcast(tariff), self.encoder.features)
 
     def predict_encoded(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
-        """`predict` for encoded rows, with unseen levels as all-zero blocks."""
+        """An unseen level takes the off child at all splits of its feature."""
         if self.card:
             return self.card.look_up(encoded, name)
 
@@ -88,6 +77,17 @@ class Forest:
         walk = self.walk if self.encoder.bin_edges else self.walk_distinct
         return walk(encoded, mean_rate, f"{name} double")
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.trees.sparkSession
+
+    @cached_property
+    def identity(self) -> str:
+        """A digest of the trees, levels and thresholds."""
+        tables = self.trees, self.encoder.level_table(self.spark)
+        digests = [t.agg(F.bit_xor(F.xxhash64(*sorted(t.columns)))).first()[0] for t in tables]
+        return hashlib.sha256(json.dumps([digests, self.encoder.bin_edges]).encode()).hexdigest()
+
     @cached_property
     def card(self) -> cards.RateCard | None:
         """The rate card, if the combinations of levels are few enough to rate them all."""
@@ -117,7 +117,7 @@ class Forest:
         """The forest of one level, out of those that `TrainingSet.fit_per_level` made."""
         features = self.encoder.categorical
         ddl = ", ".join(f"{name} string" for name in features)
-        probe = small_table(self.trees.sparkSession, [[level] * len(features)], ddl)
+        probe = small_table(self.spark, [[level] * len(features)], ddl)
         slot = self.encoder.without_numbers().encode(probe).first()[self.by]
         if slot == UNSEEN:
             raise KeyError(f"no forest was fitted for level {level!r}")
@@ -215,4 +215,4 @@ class Forest:
         if n_bytes > joins.BROADCAST_BYTES:
             return None
         trees = self.trees.select(self._member, "tree_no", *NODE_ARRAYS).toArrow()
-        return self.trees.sparkSession.sparkContext.broadcast(trees)
+        return self.spark.sparkContext.broadcast(trees)

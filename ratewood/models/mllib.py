@@ -1,10 +1,11 @@
 """MLlib estimators on the same labels, weights, holdout and scores as the forest."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.param import Param
@@ -13,9 +14,10 @@ from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewood.models.custom import CustomModel, with_weights
 from ratewood.models.vectors import vector_encoder
 from ratewood.operators.cells import precise_totals, sums
-from ratewood.operators.prepare import modelling_frame, usable_rows
+from ratewood.operators.prepare import fitting_rows, modelling_frame
 from ratewood.operators.scores import r2, r2_of_totals
 from ratewood.operators.splits import N_FOLDS, Holdout
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
@@ -45,7 +47,7 @@ class Tuned(NamedTuple):
     """One row per candidate, the winner refitted on all training rows, and its holdout score."""
 
     scores: DataFrame
-    model: PipelineModel
+    model: CustomModel
     test_r2: float
 
 
@@ -64,13 +66,15 @@ def tune_estimator(
 
     Args:
         encoder: Adds ``features``. It is fitted anew within every fold, so it may use the label.
-        regressor: Has a ``weightCol``, which is set to the exposure.
+        regressor: Is weighted by exposure if the spec says so and it has a ``weightCol``.
         grid: Parameter maps for either stage, as from ``ParamGridBuilder``. The first best wins.
         merge_alike: Merge the rows of a fold that have equal features into one weighted row, so
             that no fit reads the table again. Scores stay those of the single rows. This suits
             any regressor that minimises weighted squared error or deviance and does not resample.
     """
-    marked = Holdout(seed=seed).mark_with_folds(usable_rows(rows, spec), spec.key, n_folds)
+    if merge_alike and not regressor.hasParam("weightCol"):
+        raise ValueError("rows can be merged only for a regressor that takes weights")
+    marked = Holdout(seed=seed).mark_with_folds(fitting_rows(rows, spec), spec.key, n_folds)
     if merge_alike:
         totals = precise_totals(marked, ["fold", *spec.features], spec)
         frame = totals.selectExpr("*", "claims / exposure AS label", "exposure AS weight")
@@ -83,7 +87,7 @@ def tune_estimator(
     train, test = frame.where("fold >= 0"), frame.where("fold < 0")
     if train.agg(*sums("n_rows")).first().n_rows < 2 * n_folds:
         raise ValueError(f"each of the {n_folds} folds needs at least two usable rows")
-    weighted = regressor.copy({regressor.getParam("weightCol"): "weight"})
+    weighted = with_weights(regressor, replace(spec, weighted=spec.weighted or merge_alike))
     search = CrossValidator(
         estimator=Pipeline(stages=[encoder, weighted]),
         estimatorParamMaps=list(grid),
@@ -93,7 +97,8 @@ def tune_estimator(
         parallelism=PARALLEL_FITS,
     ).fit(train)
     test_r2 = test_score(search.bestModel.transform(test))
-    return Tuned(_candidate_scores(rows.sparkSession, search, test_r2), search.bestModel, test_r2)
+    model = CustomModel.of(search.bestModel, train, spec)
+    return Tuned(_candidate_scores(rows.sparkSession, search, test_r2), model, test_r2)
 
 
 def _candidate_scores(
@@ -116,7 +121,7 @@ def summed_cells(rows: DataFrame, spec: RateSpec) -> DataFrame:
 
     For squared error and for Poisson loss these sums give the same fit as the rows themselves.
     """
-    totals = usable_rows(rows, spec).groupBy(*spec.features)
+    totals = fitting_rows(rows, spec).groupBy(*spec.features)
     cells = checkpoint(
         totals.agg(F.sum(spec.claims).alias("claims"), F.sum(spec.exposure).alias("exposure"))
     )
@@ -131,7 +136,7 @@ def fit_boosted_trees(
     max_depth: int = 4,
     step_size: float = 0.2,
     seed: int = DEFAULT_SEED,
-) -> PipelineModel:
+) -> CustomModel:
     """Fit the encoder and exposure-weighted boosted trees, with predictions floored at zero."""
     # Single precision hides the order in which exposure was added, which could otherwise
     # decide between equally good splits.
@@ -152,4 +157,5 @@ def fit_boosted_trees(
         seed=seed,
     )
     floor = SQLTransformer(statement="SELECT *, greatest(_boosted, 0) AS prediction FROM __THIS__")
-    return Pipeline(stages=[*vector_encoder(spec).getStages(), booster, floor]).fit(cells)
+    pipeline = Pipeline(stages=[*vector_encoder(spec).getStages(), booster, floor])
+    return CustomModel.of(pipeline.fit(cells), cells, spec)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewood.functions.values import literal_array, quoted
 from ratewood.models.encoder import UNSEEN, slot_column
-from ratewood.models.forest import Forest
+from ratewood.models.rate_model import RateModel
 from ratewood.operators import joins
 from ratewood.operators.prepare import has_exposure, require_columns
 from ratewood.schema import RECORD_KEYS
@@ -18,16 +18,16 @@ from ratewood.sources.messages import UNREADABLE, parse_records
 _STATUS = "if(prediction IS NULL, 'unseen_level', 'ok')"
 
 
-def score(rows: DataFrame, forest: Forest) -> DataFrame:
+def score(rows: DataFrame, model: RateModel) -> DataFrame:
     """Add ``status``, ``ok`` or ``unseen_level``, and the ``prediction`` in claims per year."""
-    predicted = forest.predict(rows, "null")
+    predicted = model.predict(rows, "null")
     return predicted.selectExpr(*map(quoted, rows.columns), f"{_STATUS} AS status", "prediction")
 
 
-def score_leniently(rows: DataFrame, forest: Forest) -> DataFrame:
+def score_leniently(rows: DataFrame, model: RateModel) -> DataFrame:
     """Add ``n_unseen`` and a ``prediction`` that treats unseen levels as all-zero blocks."""
-    predicted = forest.predict_encoded(forest.encoder.encode(rows))
-    n_unseen = forest.encoder.n_unseen().alias("n_unseen")
+    predicted = model.predict_encoded(model.encoder.encode(rows))
+    n_unseen = model.encoder.n_unseen().alias("n_unseen")
     return predicted.select(*map(quoted, rows.columns), n_unseen, "prediction")
 
 
@@ -36,59 +36,59 @@ def expected_claims() -> Column:
     return F.when(has_exposure(), F.expr("prediction * exposure"))
 
 
-def features_used(forests: Iterable[Forest]) -> list[str]:
+def features_used(models: Iterable[RateModel]) -> list[str]:
     """The features that any of the models looks at, each once."""
-    return list(dict.fromkeys(name for forest in forests for name in forest.encoder.features))
+    return list(dict.fromkeys(name for model in models for name in model.encoder.features))
 
 
-def predict_with_all(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+def predict_with_all(rows: DataFrame, models: Mapping[str, RateModel]) -> DataFrame:
     """Add ``predictions``, one per model in order and null where a level is unseen."""
-    names = [f"_prediction_{no}" for no in range(len(forests))]
-    for name, forest in zip(names, forests.values(), strict=True):
-        rows = forest.predict(rows, "null", name)
+    names = [f"_prediction_{no}" for no in range(len(models))]
+    for name, model in zip(names, models.values(), strict=True):
+        rows = model.predict(rows, "null", name)
     return rows.withColumn("predictions", F.array(*names).cast("array<double>")).drop(*names)
 
 
-def predict_with_each(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+def predict_with_each(rows: DataFrame, models: Mapping[str, RateModel]) -> DataFrame:
     """Repeat each row with the ``model_name`` and ``prediction`` of every model that knows it."""
-    repeated = predict_with_all(rows, forests).selectExpr(
+    repeated = predict_with_all(rows, models).selectExpr(
         *map(quoted, rows.columns), "posexplode(predictions) AS (_model_no, prediction)"
     )
-    name = literal_array(forests, "string")[F.col("_model_no")]
+    name = literal_array(models, "string")[F.col("_model_no")]
     return repeated.where("prediction IS NOT NULL").withColumn("model_name", name).drop("_model_no")
 
 
 def score_by_model(
-    rows: DataFrame, forests: Mapping[str, Forest], chosen: str = "model_name"
+    rows: DataFrame, models: Mapping[str, RateModel], chosen: str = "model_name"
 ) -> DataFrame:
     """`score` each row with the model that it names exactly, or give it ``missing_model``.
 
     The tariffs that fit one broadcast are looked up together, in a single join.
     """
-    together = _with_joint_tariff(forests)
+    together = _with_joint_tariff(models)
     if together:
-        tariffs = (forests[name].card.tariff().withColumn(chosen, F.lit(name)) for name in together)
+        tariffs = (models[name].card.tariff().withColumn(chosen, F.lit(name)) for name in together)
         joint = F.broadcast(reduce(DataFrame.union, tariffs))
         keys = joint.drop("prediction").columns
         require_columns(rows, keys)
         rated = joins.join_null_safe(rows, joint, keys)
     else:
         rated = rows.withColumn("prediction", F.lit(None).cast("double"))
-    for name in sorted(forests.keys() - together):
+    for name in sorted(models.keys() - together):
         chosen_rate = F.when(F.col(chosen) == name, F.col("_own")).otherwise(F.col("prediction"))
-        rated = forests[name].predict(rated, "null", "_own").withColumn("prediction", chosen_rate)
-    status = F.when(F.col(chosen).isin(*forests), F.expr(_STATUS)).otherwise("missing_model")
+        rated = models[name].predict(rated, "null", "_own").withColumn("prediction", chosen_rate)
+    status = F.when(F.col(chosen).isin(*models), F.expr(_STATUS)).otherwise("missing_model")
     return rated.select(*map(quoted, rows.columns), status.alias("status"), "prediction")
 
 
-def _with_joint_tariff(forests: Mapping[str, Forest]) -> list[str]:
+def _with_joint_tariff(models: Mapping[str, RateModel]) -> list[str]:
     """The models with the smallest tariffs over the same features, as many as fit a broadcast."""
     names, n_bytes = [], 0
-    for name, forest in sorted(forests.items(), key=lambda item: item[1].tariff_bytes):
-        is_alike = not names or forest.encoder.features == forests[names[0]].encoder.features
-        if is_alike and n_bytes + forest.tariff_bytes <= joins.BROADCAST_BYTES:
+    for name, model in sorted(models.items(), key=lambda item: item[1].tariff_bytes):
+        is_alike = not names or model.encoder.features == models[names[0]].encoder.features
+        if is_alike and n_bytes + model.tariff_bytes <= joins.BROADCAST_BYTES:
             names.append(name)
-            n_bytes += forest.tariff_bytes
+            n_bytes += model.tariff_bytes
     return names
 
 
@@ -100,22 +100,23 @@ def model_in_force(saved_times: Mapping[str, datetime], time: Column) -> Column:
     return in_force
 
 
-def score_messages(parsed: DataFrame, forest: Forest) -> DataFrame:
+def score_messages(parsed: DataFrame, model: RateModel) -> DataFrame:
     """Answer every record of `parse_messages` with a ``status``, ``bad_field`` and ``prediction``.
 
     The status is ``bad_payload``, ``missing_field``, ``unseen_level`` or ``ok``. A value of the
     wrong JSON type counts as an unseen level, and not as the null that it was read as.
     """
-    keys = [key for key in RECORD_KEYS if key.lower() in forest.encoder.categorical]
-    absent = " ".join(f"WHEN array_contains(absent, '{key}') THEN '{key}'" for key in keys)
-    unseen = " ".join(
-        f"WHEN array_contains(mistyped, '{key}') OR {slot_column(key.lower())} = {UNSEEN} "
-        f"THEN '{key}'"
-        for key in keys
-    )
+    keys = [key for key in RECORD_KEYS if key.lower() in model.encoder.categorical]
+    absent = "array_contains(absent, '{key}')"
+    unseen = f"array_contains(mistyped, '{{key}}') OR {slot_column('{column}')} = {UNSEEN}"
+
+    def first_key(test: str) -> str:
+        hits = (f"if({test.format(key=key, column=key.lower())}, '{key}', NULL)" for key in keys)
+        return f"coalesce({', '.join([*hits, 'string(NULL)'])})"
+
     return (
-        forest.predict_encoded(forest.encoder.encode(parsed))
-        .selectExpr("*", f"CASE {absent} END AS first_absent", f"CASE {unseen} END AS first_unseen")
+        model.predict_encoded(model.encoder.encode(parsed))
+        .selectExpr("*", f"{first_key(absent)} first_absent", f"{first_key(unseen)} first_unseen")
         .selectExpr(
             "*",
             f"""CASE
@@ -135,7 +136,7 @@ def score_messages(parsed: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def score_records(records: Sequence[Mapping[str, object]], forest: Forest) -> DataFrame:
+def score_records(records: Sequence[Mapping[str, object]], model: RateModel) -> DataFrame:
     """`score_messages` for a caller's own few records, numbered in the order given."""
-    parsed = parse_records(forest.trees.sparkSession, records)
-    return score_messages(parsed, forest).drop("message_id")
+    parsed = parse_records(model.spark, records)
+    return score_messages(parsed, model).drop("message_id")

@@ -2,8 +2,6 @@
 
 import json
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Protocol
@@ -13,8 +11,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratewood.models.custom import CustomModel
 from ratewood.models.encoder import Encoder
 from ratewood.models.forest import TREE_DDL, Forest
+from ratewood.models.rate_model import RateModel
 from ratewood.schema import CATEGORICAL_FEATURES
 from ratewood.sources import files, publishing
 from ratewood.sources.tables import read_table
@@ -31,13 +31,13 @@ class ModelStore(Protocol):
     """What scoring needs of a store. Every call sees the store as it is at that moment."""
 
     def saved_times(self) -> dict[str, datetime]:
-        """When each forest was saved, in UTC and without a zone."""
+        """When each model was saved, in UTC and without a zone."""
 
-    def load(self, name: str) -> Forest:
-        """The forest of that exact name; raises `ModelNotFoundError` if there is none."""
+    def load(self, name: str) -> RateModel:
+        """The model of that exact name; raises `ModelNotFoundError` if there is none."""
 
-    def load_all(self) -> dict[str, Forest]:
-        """Every forest, by name."""
+    def load_all(self) -> dict[str, RateModel]:
+        """Every model, by name."""
 
 
 @dataclass(frozen=True)
@@ -50,65 +50,51 @@ class ModelFolder:
     spark: SparkSession
     folder: str
 
-    def save(self, name: str, forest: Forest, saved_at: datetime | None = None) -> None:
-        """Save the encoder and the trees together."""
-        encoder = forest.encoder
-        description = {
-            "kind": "forest",
-            "n_trees": forest.n_trees,
-            "max_depth": forest.max_depth,
-            "by": forest.by,
+    def save(self, name: str, model: RateModel, saved_at: datetime | None = None) -> None:
+        """Save the encoder together with the trees, or with a caller's own stages."""
+        if not _MODEL_NAME.fullmatch(name):
+            raise ValueError(f"a model name holds letters, digits, '.', '_' and '-', not {name!r}")
+        encoder = model.encoder
+        about = {
             "level_counts": encoder.level_counts,
             "levels": encoder.levels if encoder.is_listed else None,
             "bin_edges": encoder.bin_edges,
         }
-        with self._saving(name, description, saved_at) as path:
-            forest.trees.write.parquet(f"{path}/trees")
+        with publishing.publishing(self.spark, self._location(name)) as path:
+            if isinstance(model, Forest):
+                model.trees.write.parquet(f"{path}/trees")
+                about.update(kind="forest", n_trees=model.n_trees, max_depth=model.max_depth)
+                about.update(by=model.by)
+            else:
+                model.stages.save(f"{path}/stages")
+                about.update(kind="mllib")
             if not encoder.is_listed:
                 encoder.levels.write.parquet(f"{path}/levels")
+            moment = saved_at or datetime.now(UTC)
+            moment = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+            text = json.dumps(about | {"saved_at": moment.isoformat()}, indent=2)
+            files.write_text(self.spark, f"{path}/{_DESCRIPTION}", text)
 
-    def load(self, name: str) -> Forest:
-        path, about = self._find(name, "forest")
-        levels = about["levels"] or self.spark.read.parquet(f"{path}/levels")
+    def load(self, name: str) -> RateModel:
+        path, about = self._latest(name)
+        if not about:
+            raise ModelNotFoundError(f"no model named {name!r} in {self.folder}")
+        listed = about["levels"]
+        levels = self.spark.read.parquet(f"{path}/levels") if listed is None else listed
+        encoder = Encoder(about["level_counts"], levels, about["bin_edges"])
+        if about["kind"] == "mllib":
+            return CustomModel(self.spark, encoder, PipelineModel.load(f"{path}/stages"))
         ddl = f"{about['by']} int, {TREE_DDL}" if about["by"] else TREE_DDL
-        return Forest(
-            Encoder(about["level_counts"], levels, about["bin_edges"]),
-            self.spark.read.schema(ddl).parquet(f"{path}/trees"),
-            about["n_trees"],
-            about["max_depth"],
-            about["by"],
-        )
+        trees = self.spark.read.schema(ddl).parquet(f"{path}/trees")
+        return Forest(encoder, trees, about["n_trees"], about["max_depth"], about["by"])
 
-    def load_all(self) -> dict[str, Forest]:
+    def load_all(self) -> dict[str, RateModel]:
         return {name: self.load(name) for name in self.saved_times()}
 
     def saved_times(self) -> dict[str, datetime]:
         names = sorted(files.names_descending(self.spark, self.folder))
-        found = {name: self._latest(name)[1] for name in names}
-        return {
-            name: datetime.fromisoformat(about["saved_at"])
-            for name, about in found.items()
-            if about.get("kind") == "forest"
-        }
-
-    def save_mllib(self, name: str, model: PipelineModel) -> None:
-        """Save an MLlib encoder and regressor together."""
-        with self._saving(name, {"kind": "mllib"}, None) as path:
-            model.save(f"{path}/stages")
-
-    def load_mllib(self, name: str) -> PipelineModel:
-        return PipelineModel.load(f"{self._find(name, 'mllib')[0]}/stages")
-
-    @contextmanager
-    def _saving(self, name: str, description: dict, saved_at: datetime | None) -> Iterator[str]:
-        if not _MODEL_NAME.fullmatch(name):
-            raise ValueError(f"a model name holds letters, digits, '.', '_' and '-', not {name!r}")
-        with publishing.publishing(self.spark, self._location(name)) as path:
-            yield path
-            moment = saved_at or datetime.now(UTC)
-            moment = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-            text = json.dumps(description | {"saved_at": moment.isoformat()}, indent=2)
-            files.write_text(self.spark, f"{path}/{_DESCRIPTION}", text)
+        found = {name: self._latest(name)[1].get("saved_at") for name in names}
+        return {name: datetime.fromisoformat(time) for name, time in found.items() if time}
 
     def _latest(self, name: str) -> tuple[str, dict]:
         """Path and description of the model in force under a name; both empty if there is none."""
@@ -120,14 +106,6 @@ class ModelFolder:
     def _location(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def _find(self, name: str, kind: str) -> tuple[str, dict]:
-        path, about = self._latest(name)
-        if not about:
-            raise ModelNotFoundError(f"no model named {name!r} in {self.folder}")
-        if about["kind"] != kind:
-            raise TypeError(f"model {name!r} is of kind {about['kind']}, not {kind}")
-        return path, about
-
 
 @dataclass(frozen=True)
 class ModelTables:

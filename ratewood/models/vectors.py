@@ -1,7 +1,15 @@
 """Features as MLlib vectors, for use outside the forest."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Imputer,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +50,20 @@ def vector_encoder(spec: RateSpec = MOTOR) -> Pipeline:
     )
 
 
+def mean_filled_numbers(features: Sequence[str]) -> Pipeline:
+    """Stages that add ``features``: numbers, with their training mean in place of missing ones."""
+    names = [f"_{name}_filled" for name in features]
+    # An imputer keeps the type of its input, and would round the mean of an integer column.
+    doubles = ", ".join(f"double({old}) AS {new}" for old, new in zip(features, names, strict=True))
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {doubles} FROM __THIS__"),
+            Imputer(inputCols=names, outputCols=names),
+            VectorAssembler(inputCols=names, outputCol="features"),
+        ]
+    )
+
+
 def vector_levels(encoder: PipelineModel) -> list[list[str | None]]:
     """The levels of each feature of a fitted `vector_encoder`, in slot order."""
     keys_by_feature = encoder.stages[1].labelsArray

@@ -93,3 +93,21 @@ def poisson_factors(rows: pd.DataFrame) -> list[tuple[str, str | None, float]]:
         coefficients -= np.linalg.solve(design.T * expected @ design + penalty, gradient)
     terms = [("base", None), *levels]
     return [(*term, factor) for term, factor in zip(terms, np.exp(coefficients), strict=True)]
+
+
+def poisson_rates(
+    train: pd.DataFrame, rows: pd.DataFrame, numeric: Sequence[str], weights: Sequence[float]
+) -> np.ndarray:
+    """Poisson regression of the label on numbers, with training means for the missing ones."""
+    means, weights = train[list(numeric)].astype(float).mean(), np.asarray(weights)
+    known, asked = (
+        np.c_[np.ones(len(frame)), (frame[list(numeric)].astype(float) - means).fillna(0)]
+        for frame in (train, rows)
+    )
+    label, coefficients = train.label.to_numpy(), np.zeros(known.shape[1])
+    coefficients[0] = np.log(np.average(label, weights=weights))
+    for _ in range(100):
+        rate = np.exp(known @ coefficients)
+        gradient = known.T @ (weights * (rate - label))
+        coefficients -= np.linalg.solve(known.T * (weights * rate) @ known, gradient)
+    return np.exp(asked @ coefficients)

@@ -129,11 +129,11 @@ def test_every_kind_of_forest_survives_saving(data, models, monkeypatch):
 
 def test_boosted_trees_survive_saving_and_repeat(data, models):
     def rates(model):
-        return model.transform(data.policies()).select("row_no", "prediction")
+        return model.predict(data.policies(), "zero").select("row_no", "prediction")
 
-    models.save_mllib("m", fit_boosted_trees(data.policies(), n_trees=3))
+    models.save("m", fit_boosted_trees(data.policies(), n_trees=3))
     again = fit_boosted_trees(data.policies().repartition(5), n_trees=3)
-    assert_same_rows(rates(models.load_mllib("m")), rates(again))
+    assert_same_rows(rates(models.load("m")), rates(again))
     assert rates(again).where("prediction < 0").isEmpty()
 
 

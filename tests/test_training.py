@@ -261,7 +261,7 @@ def test_a_callers_estimator_gets_the_same_search(rows, merge_alike):
 
     expected = own.select("max_depth", "mean_r2", "is_best").distinct()
     assert_same_rows(tuned.scores.select("candidate_no", "mean_r2", "is_best"), expected)
-    test = tuned.model.transform(marked.where("is_test"))
+    test = tuned.model.predict(marked.where("is_test"), "zero")
     assert tuned.test_r2 == pytest.approx(validation.weighted_scores(test)["prediction"])
     few = rows.where("row_no < -290")
     with pytest.raises(ValueError, match="at least two"):
