@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from ratewood.jobs import build, ingest, maintain, score
+from ratewood.jobs import backtest, build, ingest, maintain, score, upkeep
 from ratewood.models.dummies import Dummies
 from ratewood.models.scoring import score_records
 from ratewood.models.store import ModelFolder, ModelStore, ModelTables
@@ -31,7 +31,7 @@ _REQUIRED = {
     "table": "location of the input table",
     "policies": "location of the stored policy table",
     "updates": "location of the table of policy updates",
-    "source": "the folder in which Parquet files appear",
+    "source": "a folder table, or a folder in which Parquet files appear",
     "output": "location of the result",
     "quarantine": "location for the rows that are set aside",
     "models": "the model folder, or with --trees the table of models",
@@ -58,6 +58,11 @@ def _ingest(spark: SparkSession, given: Options) -> None:
     ingest.ingest_if_absent(spark, given.csv, given.policies, given.quarantine)
 
 
+def _ingest_inferred(spark: SparkSession, given: Options) -> None:
+    """Store each CSV file with its own columns and inferred types, unless the store exists."""
+    ingest.ingest_inferred(spark, given.csv, given.output, given.quarantine)
+
+
 def _validate(spark: SparkSession, given: Options) -> None:
     """Check the policy table and quarantine the rows that break a rule."""
     maintain.validate_policies(spark, given.policies, given.quarantine).orderBy("rule").show()
@@ -70,7 +75,7 @@ def _upsert(spark: SparkSession, given: Options) -> None:
 
 def _dummies(spark: SparkSession, given: Options) -> None:
     """Store the policies with a boolean column for each level."""
-    policies = build.read_policies(spark, given.policies)
+    policies = ingest.read_policies(spark, given.policies)
     Dummies.fit(policies).write(policies, given.output)
 
 
@@ -94,7 +99,7 @@ def _build(spark: SparkSession, given: Options) -> None:
 def _retrain(spark: SparkSession, given: Options) -> None:
     """Fit a forest of a saved one's size on the updated policies, and compare the two."""
     build.retrain(
-        build.read_policies(spark, given.policies),
+        ingest.read_policies(spark, given.policies),
         read_table(spark, given.updates, UPDATE_SCHEMA),
         _store(spark, given).load(given.name),
         ModelFolder(spark, given.new_models),
@@ -104,11 +109,18 @@ def _retrain(spark: SparkSession, given: Options) -> None:
 
 def _refresh(spark: SparkSession, given: Options) -> None:
     """Re-estimate the leaf rates of a saved forest, keeping its splits."""
-    policies = build.read_policies(spark, given.policies)
+    policies = ingest.read_policies(spark, given.policies)
     old = _store(spark, given).load(given.name)
     build.refresh(policies, old, ModelFolder(spark, given.new_models), given.new_name)
 
 
+def _backtest(spark: SparkSession, given: Options) -> None:
+    """Replay monthly retraining, and store the predictions for each month's new policies."""
+    policies = ingest.read_policies(spark, given.policies)
+    replayed = backtest.backtest_monthly(policies, read_table(spark, given.updates, UPDATE_SCHEMA))
+    write_table(replayed.predictions, given.output, replace=True)
+
+
 def _predict(spark: SparkSession, given: Options) -> None:
     """Print the answers for a few records as JSON lines."""
     answers = score_records(json.loads(given.records), _store(spark, given).load(given.name))
@@ -140,6 +152,13 @@ def _rescore(spark: SparkSession, given: Options) -> None:
     changes.groupBy("reason").count().show()
 
 
+def _upkeep(spark: SparkSession, given: Options) -> None:
+    """Merge deliveries and updates into the policies, validate them and score them all."""
+    tables = given.policies, given.output, given.csv, given.updates
+    refreshed = upkeep.refresh_portfolio(spark, _store(spark, given), given.name, *tables)
+    refreshed.rules.orderBy("rule").show()
+
+
 def _serve(spark: SparkSession, given: Options) -> None:
     """Answer a stream of requests with one model."""
     scoring.serve_model(
@@ -204,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     add(_ingest, "csv policies quarantine")
+    add(_ingest_inferred, "csv output quarantine")
     add(_validate, "policies quarantine")
     add(_upsert, "policies updates output quarantine")
     add(_dummies, "policies output")
@@ -218,11 +238,15 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--strict", action="store_true", help="fail if any row is unusable")
     add(_retrain, "models name policies updates new-models new-name")
     add(_refresh, "models name policies new-models new-name")
+    add(_backtest, "policies updates output")
     add(_predict, "models name records")
     add(_score, "models name table output")
     add(_score_requests, "models table output")
     add(_score_messages, "models name table output quarantine")
     add(_rescore, "models name policies updates output")
+    keeping = add(_upkeep, "models name policies output")
+    keeping.add_argument("--csv", help=_REQUIRED["csv"])
+    keeping.add_argument("--updates", help=_REQUIRED["updates"])
     add(_serve, "models name source output", streams=True)
     add(_serve_latest, "models source output", streams=True)
     add(_monitor, "models source output", streams=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratewood.operators.ordering import keys_at_ranks, with_row_index
 from ratewood.schema import DEFAULT_SEED, MOTOR
+from ratewood.workspace import staging
 
 N_FOLDS = 5
 TEST_SHARE = 0.2
@@ -72,6 +73,20 @@ class Holdout:
         """Add ``is_test``."""
         return self.mark_with_parts(rows, lambda n_train: [n_train], key, "_part").drop("_part")
 
+    def mark_groups(self, rows: DataFrame, group: str, key: str = MOTOR.key) -> DataFrame:
+        """Add ``is_test`` for that share of the groups, so that none has rows on both sides.
+
+        Each row whose ``group`` is null is a group of its own. Only one hash per group is shuffled.
+        """
+        seed = f"{self.seed:d}L"
+        draw = F.expr(f"nvl2({group}, xxhash64({seed}, {group}), xxhash64({seed}, true, {key}))")
+        with staging(rows.sparkSession) as keep:
+            draws = keep(rows.select(draw.alias("draw")).distinct())
+            _, first_training = keys_at_ranks(
+                draws, F.col("draw"), lambda n_groups: [share_of(n_groups, self.test_share)]
+            )
+        return rows.withColumn("is_test", _run_no(draw, first_training) == 0)
+
     def mark_with_folds(
         self, rows: DataFrame, key: str = MOTOR.key, n_folds: int = N_FOLDS
     ) -> DataFrame:

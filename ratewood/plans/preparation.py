@@ -46,6 +46,19 @@ def train_test_split(
     return marked.selectExpr("row_no", "idpol", "if(is_test, 'test', 'train') AS split")
 
 
+def grouped_train_test_split(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "idpol",
+    test_share: float = TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """A random split that keeps each policy number on one side, so double loads cannot leak."""
+    usable = usable_rows(Dataset(spark, data_dir).policies())
+    marked = Holdout(test_share, seed).mark_groups(usable, group)
+    return marked.selectExpr("row_no", "idpol", "if(is_test, 'test', 'train') AS split")
+
+
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position and cross-validation fold of each usable policy, in load order."""
     usable = usable_rows(Dataset(spark, data_dir).policies())

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewood.analysis import explanation
-from ratewood.jobs import score
+from ratewood.jobs import score, upkeep
 from ratewood.models.scoring import score_leniently
 from ratewood.operators.requests import distinct_requests
-from ratewood.plans.dataset import MODEL_IN_SERVICE, Dataset
+from ratewood.plans.dataset import MODEL_IN_SERVICE, PREVIOUS_MODEL, Dataset
 from ratewood.workspace import scratch_path
 
 
@@ -56,6 +56,20 @@ def rescore_updated_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_scored_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stored policies with the previous model, then run the whole upkeep job on them.
+
+    It takes in all deliveries and updates and switches to the model in service.
+    """
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "portfolio")
+    policies, updates = data.location("policies"), data.location("policy_updates")
+    upkeep.refresh_portfolio(spark, data.models, PREVIOUS_MODEL, policies, output)
+    refreshed = upkeep.refresh_portfolio(
+        spark, data.models, MODEL_IN_SERVICE, policies, output, data.deliveries, updates
+    )
+    return refreshed.scored.rows
+
+
 def prediction_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the trees disagree about each request, to flag uncertain predictions."""
     data = Dataset(spark, data_dir)

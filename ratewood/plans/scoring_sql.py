@@ -1,6 +1,6 @@
 """DuckDB statements of the results in `ratewood.plans.scoring`."""
 
-from ratewood.plans.loading_sql import PARSED_MESSAGES
+from ratewood.plans.loading_sql import PARSED_LINES, PARSED_MESSAGES
 from ratewood.plans.shared_sql import CELL, LATEST, REQUESTS, walks
 
 STATUS = "if(prediction IS NULL, 'unseen_level', 'ok')"
@@ -63,6 +63,24 @@ FROM changed LEFT JOIN predicted AS old ON old.cell = old_cell
 LEFT JOIN predicted AS new ON new.cell = new_cell
 """
 
+REFRESHED_PORTFOLIO = f"""
+WITH RECURSIVE {PARSED_LINES}, {LATEST},
+delivered AS (
+    SELECT *, [{CELL}] AS cell FROM parsed WHERE reason IS NULL AND idpol IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY idpol ORDER BY file_name DESC, line_no DESC) = 1),
+portfolio AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT 1 AS precedence, 'update' AS source, idpol, claimnb, exposure, cell FROM updated
+        UNION ALL SELECT 2, 'delivery', idpol, claimnb, exposure, cell FROM delivered
+        UNION ALL SELECT 3, 'stored', idpol, claimnb, exposure, cell FROM stored)
+    QUALIFY row_number() OVER (PARTITION BY idpol ORDER BY precedence) = 1),
+{walks("portfolio")}
+SELECT idpol, source, claimnb, exposure,
+       coalesce(claimnb >= 0 AND exposure > 0 AND isfinite(exposure), false) AS is_usable,
+       {STATUS} AS status, prediction
+FROM portfolio LEFT JOIN predicted USING (cell)
+"""
+
 PREDICTION_SPREAD = f"""
 WITH RECURSIVE {REQUESTS}, {walks("requests")},
 spread AS (

@@ -2,27 +2,30 @@
 
 import logging
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewood.jobs import build, ingest, score
-from ratewood.models import mllib, poisson, scoring, segments, tuning, validation
+from ratewood.jobs import backtest, build, ingest, score
+from ratewood.models import custom, mllib, poisson, scoring, segments, tuning, validation
 from ratewood.models.forest import Forest
 from ratewood.models.training import ForestSettings, TrainingSet
-from ratewood.models.vectors import vector_encoder
+from ratewood.models.vectors import mean_filled_numbers, vector_encoder
 from ratewood.operators.cells import VOLUMES
 from ratewood.operators.prepare import screen, usable_rows, with_rate
 from ratewood.operators.requests import distinct_requests
 from ratewood.operators.scores import r2
 from ratewood.operators.splits import with_folds
 from ratewood.plans.dataset import MODEL_IN_SERVICE, NEXT_MODEL, Dataset, scratch_models
-from ratewood.schema import CATEGORICAL_FEATURES
+from ratewood.schema import CATEGORICAL_FEATURES, RateSpec
 from ratewood.workspace import scratch_path, stage
 
 log = logging.getLogger(__name__)
 
+# The numeric features that a request has.
+REQUEST_NUMBERS = ("vehpower", "vehage", "drivage", "bonusmalus")
+
 
 def _folded_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_folds(usable_rows(Dataset(spark, data_dir).policies()))
@@ -138,6 +141,12 @@ def retrain_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("idpol", "label", "is_test", "old_prediction", "new_prediction")
 
 
+def backtest_monthly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new policies, predicted by a forest of the portfolio before that month."""
+    data = Dataset(spark, data_dir)
+    return backtest.backtest_monthly(data.policies(), data.updates()).predictions
+
+
 def refresh_leaf_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-estimate the leaves of the model in service, and save the result under a new name."""
     data, name = Dataset(spark, data_dir), f"{MODEL_IN_SERVICE}_refreshed"
@@ -162,4 +171,25 @@ def tune_custom_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     ridge = LinearRegression(solver="normal")
     grid = ParamGridBuilder().addGrid(ridge.regParam, [0.01, 0.1, 1.0]).build()
     policies = Dataset(spark, data_dir).policies()
-    return mllib.tune_estimator(policies, vector_encoder(), ridge, grid, merge_alike=True).scores
+    tuned = mllib.tune_estimator(policies, vector_encoder(), ridge, grid, merge_alike=True)
+    scratch_models(spark).save("ridge", tuned.model)
+    return tuned.scores
+
+
+def score_custom_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save three MLlib models, then load each by name and answer every request with it.
+
+    Two are Poisson regressions on the numbers, with and without weights, and one is boosted trees.
+    """
+    data, models = Dataset(spark, data_dir), scratch_models(spark)
+    policies, preparation = data.policies(), [mean_filled_numbers(REQUEST_NUMBERS)]
+    regression = GeneralizedLinearRegression(family="poisson", tol=1e-9, maxIter=200)
+    for name, weighted in ("weighted", True), ("unweighted", False):
+        spec = RateSpec(categorical=(), numeric=REQUEST_NUMBERS, weighted=weighted)
+        models.save(name, custom.fit_custom_model(policies, preparation, regression, spec))
+    models.save("boosted", mllib.fit_boosted_trees(policies))
+
+    requests = distinct_requests(data.requests(), *REQUEST_NUMBERS)
+    for name in "weighted", "unweighted", "boosted":
+        requests = models.load(name).predict(requests, "null", f"{name}_prediction")
+    return requests.drop(*CATEGORICAL_FEATURES, *REQUEST_NUMBERS)

@@ -1,22 +1,37 @@
 """What the batch jobs store, and how they behave when they are stopped or run again."""
 
 import json
+import math
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratewood import cli
-from ratewood.jobs import build, ingest, maintain, score
+from ratewood.jobs import backtest, build, ingest, maintain, score, upkeep
 from ratewood.models.store import ModelFolder, ModelNotFoundError
+from ratewood.models.training import ForestSettings
 from ratewood.models.tuning import Grid
+from ratewood.operators import joins
 from ratewood.operators.history import current_policies
 from ratewood.operators.prepare import MissingColumnError
-from ratewood.plans import loading_sql
+from ratewood.plans import loading_sql, scoring_sql
 from ratewood.plans.dataset import Dataset
-from ratewood.schema import POLICY_COLUMNS
-from ratewood.sources import publishing
+from ratewood.schema import POLICY_COLUMNS, UPDATE_SCHEMA
+from ratewood.sources import csv_files, inferred_tables, publishing
 from ratewood.sources.tables import read_table, table_exists, write_table
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, stop_before_publishing
+from ratewood.streaming.cell_rates import track_cell_rates
+from ratewood.streaming.deliveries import ingest_deliveries
+from ratewood.workspace import session_settings, stage
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    policies_of,
+    stop_before_publishing,
+    table_of,
+)
 
 HEADER = ",".join(POLICY_COLUMNS)
 SMALL_GRID = Grid(depths=(1, 3), sizes=(4,))
@@ -62,6 +77,70 @@ def test_ingest_loads_once_and_survives_a_stop(spark, tmp_path, at):
     assert_same_rows(read_table(spark, at("rejected")), rejected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_files_get_the_rows_and_numbers_of_their_lines(
+    spark, data, tmp_path, at, monkeypatch, broadcast_bytes
+):
+    (tmp_path / "csv").mkdir()
+    lines = ingest.read_deliveries(spark, data.deliveries).toPandas().sort_values("line_no")
+    for no, (_, own) in enumerate(lines.groupby("file_name")):
+        (tmp_path / "csv" / f"{no:03d}").write_bytes("\n".join([*own.line, ""]).encode())
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        ingest.ingest_if_absent(spark, at("csv"), at("t"), at("q"))
+
+    assert_matches_sql(read_table(spark, at("t")), loading_sql.INGESTED_POLICIES, data.folder)
+    reasons = f"SELECT reason, line FROM ({loading_sql.REJECTED_LINES})"
+    assert_matches_sql(read_table(spark, at("q")).select("reason", "line"), reasons, data.folder)
+
+
+def test_files_are_staged_once_and_their_rows_never_shuffled(spark, tmp_path):
+    plans = []
+
+    def keep(rows):
+        plans.append(physical_plan(rows))
+        return stage(rows)
+
+    records, _ = ingest.load_deliveries(spark, deliver(tmp_path / "a.csv", 9), keep)
+    plans.append(physical_plan(csv_files.number_records(records, "row_no")))
+    assert len(plans) == 2 and not any("+- Exchange" in plan for plan in plans)
+
+
+def test_files_with_hidden_names_are_reported(spark, tmp_path, at):
+    (tmp_path / "csv" / "later").mkdir(parents=True)
+    for name in "a.csv", "_b.csv", "later/.c.csv", "_SUCCESS":
+        deliver(tmp_path / "csv" / name, 1)
+
+    ingest.ingest_if_absent(spark, at("csv"), at("t"), at("q"))
+    ingest_deliveries(spark, at("csv"), at("streamed")).awaitTermination()
+
+    for report in at("q"), at("streamed/skipped"):
+        skipped = read_table(spark, report).where("reason = 'hidden_name'").select("file_name")
+        assert_same_rows(skipped, [("_b.csv",), ("later/.c.csv",)])
+    with pytest.raises(ValueError, match="begins with"):
+        ingest.ingest_if_absent(spark, at("csv/_b.csv"), at("other"), at("q"))
+
+
+def test_files_are_stored_once_with_their_own_columns_and_types(spark, tmp_path, at):
+    (tmp_path / "csv").mkdir()
+    # The lines with a stray quote and a surplus field are made up to be rejected.
+    (tmp_path / "csv" / "a.csv").write_text('id,x,x,note\n1, 2,3,NA\n\n"\n1,2,3,4,5\n+7,,a,"b,c"\n')
+    (tmp_path / "csv" / "b.csv").write_text("only\n")
+    with stop_before_publishing(at("store/rows")), pytest.raises(Stopped):
+        ingest.ingest_inferred(spark, deliver(tmp_path / "c.csv", 2), at("store"), at("q"))
+
+    assert ingest.ingest_inferred(spark, at("csv"), at("store"), at("q"))
+    assert not ingest.ingest_inferred(spark, at("c.csv"), at("store"), at("q"))
+
+    a, b = (inferred_tables.read_file(spark, at("store"), name) for name in ("a.csv", "b.csv"))
+    assert a.dtypes[1:] == [("id", "bigint"), ("x", "double"), ("x", "string"), ("note", "string")]
+    assert_same_rows(a, [(0, 1, 2.0, "3", None), (1, 7, None, "a", "b,c")])
+    assert b.dtypes == [("row_index", "bigint"), ("only", "string")] and b.isEmpty()
+    rejected = read_table(spark, at("q")).drop("line")
+    assert_same_rows(rejected, [("a.csv", 4, "broken_quoting"), ("a.csv", 5, "surplus_fields")])
+
+
 def test_from_files_to_answers_on_the_command_line(spark, tmp_path, at, capsys):
     def run(job, **options):
         cli.main([job, *(text for key in options for text in (f"--{key}", options[key]))])
@@ -174,3 +253,83 @@ def test_rescoring_in_batches_equals_a_full_rescoring(spark, data, at, update_ba
     expected = forest.predict(current_policies(data.policies(), data.updates()), "null")
     columns = ["idpol", "area", "prediction"]
     assert_same_rows(read_table(spark, at("t")).select(columns), expected.select(columns))
+
+
+def test_another_model_of_the_same_name_rescores_every_policy(spark, data, at, update_batches):
+    models, policies = ModelFolder(spark, at("m")), data.location("policies")
+    for name, updates in zip(["freq_v2", "freq_v3", "freq_v3"], update_batches, strict=True):
+        models.save("live", data.models.load(name))
+        score.rescore_updated(spark, models.load("live"), policies, updates, at("t"))
+
+    assert len(list(publishing.newest_first(spark, at("t")))) == 4
+    current = current_policies(data.policies(), data.updates())
+    expected = data.model_in_service().predict(current, "null").select("idpol", "prediction")
+    assert_same_rows(read_table(spark, at("t")).select("idpol", "prediction"), expected)
+
+
+def test_jobs_take_the_tables_that_other_jobs_wrote(spark, data, tmp_path, at):
+    (tmp_path / "csv").mkdir()
+    updates, model = data.location("policy_updates"), data.model_in_service()
+    ingest.ingest_if_absent(spark, deliver(tmp_path / "csv" / "a.csv", 9), at("loaded"), at("q1"))
+    ingest_deliveries(spark, at("csv"), at("streamed")).awaitTermination()
+    streamed = at("streamed/policies")
+    assert_same_rows(ingest.read_policies(spark, streamed), read_table(spark, at("loaded")))
+
+    merged = maintain.upsert_policies(spark, streamed, updates, at("merged"), at("q2"))
+    rules = maintain.validate_policies(spark, at("merged"), at("q3"))
+    changes = score.rescore_updated(spark, model, at("merged"), updates, at("scored"))
+    track_cell_rates(spark, at("merged"), updates, at("rates")).awaitTermination()
+
+    assert rules.first().n_checked == merged.count() == read_table(spark, at("scored")).count()
+    assert changes.isEmpty() and not read_table(spark, at("rates/cell_rates")).isEmpty()
+
+
+def test_upkeep_in_parts_with_a_stop_equals_upkeep_at_once(spark, data, at, update_batches):
+    def refresh(model, **inputs):
+        policies = data.location("policies")
+        return upkeep.refresh_portfolio(spark, data.models, model, policies, at("out"), **inputs)
+
+    earlier = refresh("freq_v2", updates=update_batches[1]).scored.rows.collect()
+    rest = {"deliveries": data.deliveries, "updates": update_batches[0]}
+    with stop_before_publishing(at("out/scored")), pytest.raises(Stopped):
+        refresh("freq_v3", **rest)
+    assert_same_rows(read_table(spark, at("out/scored")), earlier)
+
+    scored, rules = refresh("freq_v3", **rest)
+
+    assert_matches_sql(scored.rows, scoring_sql.REFRESHED_PORTFOLIO, data.folder)
+    rejected = read_table(spark, at("out/rejected_lines"))
+    assert_matches_sql(rejected, loading_sql.REJECTED_LINES, data.folder)
+    assert rules.where("rule LIKE 'idpol%' AND n_failed > 0").isEmpty()
+    assert {row.idpol for row in read_table(spark, at("out/unidentified")).collect()} == {None}
+
+
+def test_scoring_keeps_an_input_column_named_status(spark, data, at):
+    write_table(data.policies().withColumn("Status", F.lit("lapsed")), at("in"))
+    scored = score.score_table(spark, data.models, "freq_v3", at("in"), at("out")).rows
+    statuses = scored.select("input_Status", "status").distinct()
+    assert_same_rows(statuses, [("lapsed", "ok"), ("lapsed", "unseen_level")])
+
+
+def test_unreadable_payloads_are_quarantined_with_their_ids(spark, data, at):
+    messages = data.location("request_messages")
+    score.score_message_table(spark, data.models, "freq_v3", messages, at("out"), at("q"))
+    expected = f"""WITH {loading_sql.PARSED_MESSAGES} SELECT message_id, payload
+        FROM request_messages JOIN messages USING (message_id) WHERE NOT is_good"""
+    assert_matches_sql(read_table(spark, at("q")), expected, data.folder)
+
+
+def test_a_backtest_month_learns_only_from_earlier_versions(spark):
+    versions = [(1, 1, 2), (1, 1, 3), (2, 2, 5), (2, 1, 7), (2, 2, -1), (4, 3, 0), (4, 4, 14)]
+    updates = [
+        {"update_id": no, "updated_at": datetime(2025, month, 1), "idpol": idpol, "claimnb": claims}
+        for no, (month, idpol, claims) in enumerate(versions)
+    ]
+    updates, one_tree = table_of(spark, UPDATE_SCHEMA, updates * 2), ForestSettings.single_tree(1)
+
+    predictions, scores = backtest.backtest_monthly(policies_of(spark, []), updates, one_tree)
+
+    january, february, april = (date(2025, month, 1) for month in (1, 2, 4))
+    expected = [(1, january, 0, 2.0, None), (2, february, 1, 5.0, 3.0)]
+    assert_same_rows(predictions, [*expected, (3, april, 1, 0.0, 7.0), (4, april, 1, 14.0, 7.0)])
+    assert scores == pytest.approx({january: math.nan, february: math.nan, april: 0}, nan_ok=True)

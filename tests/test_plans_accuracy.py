@@ -8,6 +8,7 @@ import pytest
 
 from ratewood.plans import preparation, training
 from ratewood.plans.loading_sql import INGESTED_POLICIES, MERGED_POLICIES
+from ratewood.plans.scoring_sql import SCORED_POLICIES
 from ratewood.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tests.brute_force import fold_numbers, greedy_tree, r2
 from tests.support import run_sql, usable_policies
@@ -75,6 +76,17 @@ def test_split_gives_every_group_its_share(spark, large_data, policies):
         assert (abs(groups["mean"] - 0.2) <= 2 / np.sqrt(groups["size"])).all()
 
 
+def test_grouped_split_gives_repeated_policies_the_same_chance(spark, large_data, policies):
+    rows = beside(policies, preparation.grouped_train_test_split(spark, large_data))
+    rows["is_test"] = rows["split"] == "test"
+    by_group = rows.groupby([rows.idpol, rows.row_no.where(rows.idpol.isna())], dropna=False)
+    assert by_group.is_test.nunique().max() == 1
+    groups = by_group.agg(is_test=("is_test", "first"), n_rows=("is_test", "size"))
+    split(groups)
+    repeated = groups.is_test[groups.n_rows > 1]
+    assert abs(repeated.mean() - 0.2) <= 2 / math.sqrt(len(repeated))
+
+
 def test_forest(spark, large_data, policies):
     rows = beside(policies, training.fit_forest(spark, large_data), CELL)
     assert_calibrated(rows)
@@ -138,8 +150,11 @@ def test_out_of_fold_predictions(spark, large_data, policies):
     assert score(rows, rows.prediction) >= of_trees - 0.003
 
 
-def test_out_of_bag_predictions(spark, large_data, policies):
+def test_out_of_bag_predictions(spark, large_data, policies, caplog):
+    caplog.set_level("INFO", "ratewood")
     rows = beside(policies, training.out_of_bag_predictions(spark, large_data))
+    reported = caplog.text.partition("out-of-bag R-squared: ")[2].split()[0]
+    assert float(reported) == pytest.approx(score(rows, rows.prediction))
     missed = math.exp(-1)
     assert rows.oob_trees.mean() == pytest.approx(100 * missed, abs=0.1)
     assert rows.oob_trees.std() == pytest.approx(math.sqrt(100 * missed * (1 - missed)), abs=0.1)
@@ -166,6 +181,28 @@ def test_retraining(spark, large_data):
     assert score(train, train.new_prediction) >= 0.95 * tree_score(train, train, 9)
     assert rows.new_prediction.notna().all()
     assert 0 < rows.old_prediction.isna().mean() < 0.05
+    of_old_model = f"SELECT DISTINCT {', '.join(CELL)}, prediction FROM policies"
+    rates = run_sql(f"{of_old_model} JOIN ({SCORED_POLICIES}) USING (row_no)", large_data).df()
+    checked = rows.merge(rates, on=CELL)
+    assert len(checked) > 0.99 * len(rows)
+    assert np.allclose(checked.old_prediction, checked.prediction, rtol=1e-12, equal_nan=True)
+
+
+def test_each_month_is_predicted_from_the_portfolio_before_it(spark, large_data):
+    firsts = """SELECT *, date_trunc('month', updated_at) AS month, claimnb / exposure AS label
+        FROM policy_updates ANTI JOIN policies USING (idpol) WHERE idpol IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY idpol ORDER BY updated_at, update_id) = 1"""
+    new = run_sql(f"FROM ({firsts}) WHERE {USABLE}", large_data).df()
+    rows = beside(new, training.backtest_monthly_retraining(spark, large_data), "idpol")
+    for month, own in rows.groupby("month"):
+        earlier = f"(FROM policy_updates WHERE updated_at < '{month}')"
+        known = MERGED_POLICIES.replace("policy_updates", earlier)
+        train = run_sql(f"FROM ({known}) WHERE {USABLE}", large_data).df()
+        assert set(zip(own.month_start, own.n_train)) == {(month.date(), len(train))}
+        rows.loc[own.index, "of_tree"] = one_tree(train, own, 6).prediction
+    assert (rows.label == rows.label_result).all()
+    assert_equal_within_cells(rows, by=["month"])
+    assert score(rows, rows.prediction) == pytest.approx(score(rows, rows.of_tree), abs=0.015)
 
 
 def test_saved_and_loaded_forest_agree(spark, large_data, policies, requests):

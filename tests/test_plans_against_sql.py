@@ -28,6 +28,7 @@ STATEMENTS = {
     loading.csv_scan: loading_sql.INFERRED_COLUMN_TYPES,
     loading.csv_rejected_lines: loading_sql.REJECTED_LINES,
     loading.ingest_if_absent: loading_sql.INGESTED_POLICIES,
+    loading.ingest_inferred_schema: loading_sql.INFERRED_VALUES,
     loading.delivery_diff: loading_sql.DELIVERY_CHANGES,
     loading.records_source: loading_sql.TYPED_RECORDS,
     loading.table_write: loading_sql.WRITE_ATTEMPTS,
@@ -67,6 +68,7 @@ STATEMENTS = {
     scoring.score_unseen_as_zero: scoring_sql.LENIENT_ANSWERS,
     scoring.score_records: scoring_sql.RECORD_ANSWERS,
     scoring.rescore_updated_policies: scoring_sql.RESCORED_POLICIES,
+    scoring.refresh_scored_portfolio: scoring_sql.REFRESHED_PORTFOLIO,
     scoring.prediction_spread: scoring_sql.PREDICTION_SPREAD,
     scoring.top_risk_policies: scoring_sql.TOP_RISKS,
     insight.explain_predictions: insight_sql.SHAPLEY_EFFECTS,

@@ -45,3 +45,17 @@ def test_training_rows_get_exact_folds_without_a_shuffle(spark):
 def test_a_key_that_cannot_give_exact_sizes_is_refused(spark, keys, problem):
     with pytest.raises(ValueError, match=problem):
         Holdout().mark(small_table(spark, [(key,) for key in keys], "row_no long"))
+
+
+def test_no_group_is_on_both_sides_whatever_the_layout(spark):
+    def sides(rows, seed):
+        marked = Holdout(0.2, seed).mark_groups(rows, "policy", "id").collect()
+        return {(row.policy or row.id, row.is_test) for row in marked}
+
+    policy = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 100) END AS policy"
+    rows = spark.range(900).selectExpr("id", policy)
+    groups = sides(rows, 1)
+    assert len(groups) == len(dict(groups)) == 1 + 100 + 300
+    assert sum(dict(groups).values()) == 81
+    assert sides(rows.repartition(7), 1) == groups != sides(rows, 2)
+    assert [sides(rows.limit(n), 1) for n in (0, 1)] == [set(), {("hot", True)}]
