@@ -148,7 +148,7 @@ def _content_roots(nodes: list[Node]) -> tuple[set[Node], float]:
             reached.add(node)
             if sums[node] >= _SECOND_SUBTREE_SHARE * sums[best]:
                 roots.add(node)
-    return (roots if sums[best] else set()), threshold
+    return (roots if _plain_chars(best) else set()), threshold
 
 
 def _is_link_list(node: Node) -> bool:

@@ -37,9 +37,10 @@ _LEAVES = HEADINGS | {"p"}
 # Tags, and words in a class, id or role, by which a page declares its own furniture.
 _FURNITURE = frozenset(
     """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer form gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    comments complementary consent contentinfo cookie cookies dialog footer form gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
