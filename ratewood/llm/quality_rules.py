@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
 The procedure is "learn then test" (Angelopoulos and others, 2021). A third of the labelled
-documents proposes a cutoff for every rule, and these are loosened step by step into a ladder. The
-good documents of the other two thirds, the holdout, then test the rungs of each stratum with an
+documents proposes a cutoff for every rule, and looser and stricter versions of these form a ladder.
+The good documents of the other two thirds, the holdout, then test the rungs of each stratum with an
 exact binomial bound. Within a stratum the rungs are tested in a fixed sequence from the loosest,
 and across strata the error level is divided among them (Bonferroni).
 
@@ -37,8 +37,9 @@ RULES = {
 }
 BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
-# Rung 0 rejects nothing, and the last rung has the proposed cutoffs.
-N_RUNGS = 50
+# Rung 0 rejects nothing, and the rungs beyond the proposed one are stricter than the proposal.
+N_RUNGS = 75
+PROPOSED_RUNG = 25
 
 _PROPOSAL_SHARE = 1 / 3
 _N_BINS = 200
@@ -140,8 +141,8 @@ def tolerated_rejections(n_good: int, rate: float, level: float) -> int:
 
 
 def _cutoff(proposed: float, rung: Column | int) -> Column | float:
-    """Cutoffs fall geometrically, from 1 at rung 0 to the proposed one."""
-    return proposed ** (rung / N_RUNGS)
+    """Cutoffs fall geometrically, from 1 at rung 0 through the proposed one."""
+    return proposed ** (rung / PROPOSED_RUNG)
 
 
 def _propose_cutoffs(labelled: DataFrame, shares: Mapping[str, Column]) -> dict[str, float]:
