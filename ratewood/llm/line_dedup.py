@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from ratewood.llm.components import connected_components
 from ratewood.llm.documents import document_key, spread_scan, with_facts
 from ratewood.operators.joins import salted_join
-from ratewood.workspace import Stage, stage, staging
+from ratewood.workspace import Stage, session_settings, stage, staging
 
 # Rows that are compared with many others are dealt out in much smaller slices than a lookup's.
 _pairing_join = partial(salted_join, rows_per_slice=1000)
 
+# Only a running number tells the lines of repeated rows apart. If a task that is run again numbers
+# them otherwise, Spark notices by the checksum and repeats all tasks that had read its output.
+_REDO_IF_A_RETRY_DIFFERS = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -47,7 +54,7 @@ def remove_repeated_lines(
         The rows with their new ``text``, and all other columns unchanged.
     """
     with staging(docs.sparkSession) as keep:
-        lines = keep(_fingerprinted_lines(docs)).where("digest IS NOT NULL")
+        lines = _fingerprinted_lines(docs, keep)
         counted = F.expr("count(*) AS n_lines"), F.expr("min(digest) < max(digest) AS in_doubt")
         prints = keep(lines.groupBy("fingerprint").agg(*counted))
         near = keep(near_fingerprints(prints, max_distance, key_blocks))
@@ -74,23 +81,29 @@ def normalised_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{LD}\p{M}]+"), 0)
 
 
-def simhash(hashes: str) -> Column:
-    """The bits that are set in over half the longs of an array column."""
-    narrow = (f"WHEN size({hashes}) < {1 << w - 1} THEN {_majority(hashes, w)}" for w in (8, 16))
-    return F.expr(f"CASE {' '.join(narrow)} ELSE {_majority(hashes, 32)} END")
-
+def with_simhash(rows: DataFrame) -> DataFrame:
+    """Replace the array ``hashes`` by the ``fingerprint`` of bits set in over half; null if empty.
 
-def _majority(hashes: str, width: int) -> str:
-    """Count all 64 bits in ``width`` longs, each of which holds counters of ``width`` bits."""
-    ones, flag = sum(1 << bit for bit in range(0, 64, width)), width - 2
-    zeros = ", ".join(f"0L AS c{no}" for no in range(width))
-    added = ", ".join(f"n.c{no} + (shiftright(h, {no}) & {ones}L) AS c{no}" for no in range(width))
-    # With this added, a counter reaches its flag bit exactly if it is above half the hashes.
-    bias = f"({(1 << flag) - 1} - size({hashes}) div 2) * {ones}L"
-    bits = " | ".join(
-        f"shiftleft(shiftright(n.c{no} + {bias}, {flag}) & {ones}L, {no})" for no in range(width)
+    The other columns must identify the row. Bits are counted many at a time, in longs that hold
+    counters of 8 bits. Longer arrays need counters of 16 or 32 bits, and take 2 or 4 ``part``s.
+    """
+    keys = rows.drop("hashes").columns
+    lowest_bits = {width: sum(1 << bit for bit in range(0, 64, width)) for width in (8, 16, 32)}
+    ones = " ".join(f"WHEN {width} THEN {bits}L" for width, bits in lowest_bits.items())
+    layout = "if(n < 128, 8, if(n < 32768, 16, 32)) AS width", f"CASE width {ones} END AS ones"
+    # With this added, a counter reaches its second highest bit exactly if it is above n / 2.
+    bias = "(shiftleft(1L, width - 2) - 1 - n div 2) * ones AS bias"
+    flags = (f"shiftleft(shiftright(c{no} + bias, width - 2) & ones, {no})" for no in range(8))
+    return (
+        rows.selectExpr("*", "size(hashes) AS n", *layout)
+        .selectExpr("*", "explode_outer(sequence(0, width - 8, 8)) AS part")
+        .selectExpr(*keys, "n", "ones", "part", "explode_outer(hashes) AS hash")
+        .groupBy(*keys, "n", "part")
+        .agg(*(F.expr(f"sum(shiftright(hash, part + {no}) & ones) AS c{no}") for no in range(8)))
+        .selectExpr("*", *layout, bias)
+        .groupBy(*keys)
+        .agg(F.expr(f"bit_or(shiftleft({' | '.join(flags)}, part)) AS fingerprint"))
     )
-    return f"aggregate({hashes}, struct({zeros}), (n, h) -> struct({added}), n -> {bits})"
 
 
 def near_fingerprints(distinct: DataFrame, max_distance: int, key_blocks: int) -> DataFrame:
@@ -128,19 +141,26 @@ def similar(a: str, b: str, min_similarity: float) -> Column:
     )
 
 
-def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    """``place``, ``fingerprint`` and ``digest`` of every line; the digest is null without words."""
-    return (
+def _fingerprinted_lines(docs: DataFrame, keep: Stage) -> DataFrame:
+    """``place``, ``fingerprint`` and ``digest`` of every line that has a word."""
+    hashed = (
         spread_scan(docs.select(document_key(), "text"))
-        .selectExpr("doc", "posexplode(split(text, '\\n')) AS (line_no, line)")
+        .selectExpr("doc.*", "posexplode(split(text, '\\n')) AS (line_no, line)")
         .withColumn("words", normalised_words(F.col("line")))
-        .withColumn("hashes", F.expr("array_distinct(transform(words, word -> xxhash64(word)))"))
-        .select(
-            F.struct("doc", "line_no").alias("place"),
-            simhash("hashes").alias("fingerprint"),
-            F.expr("if(size(words) > 0, xxhash64(words), NULL) AS digest"),
+        .selectExpr("*", "transform(words, word -> xxhash64(word)) AS in_order")
+        .selectExpr(
+            "monotonically_increasing_id() AS occurrence",
+            "doc_id",
+            "text_hash",
+            "line_no",
+            "xxhash64(in_order) AS digest",
+            "array_distinct(in_order) AS hashes",
         )
     )
+    lines = with_simhash(hashed).where("fingerprint IS NOT NULL")
+    place = "struct(struct(doc_id, text_hash) AS doc, line_no) AS place"
+    with session_settings(docs.sparkSession, _REDO_IF_A_RETRY_DIFFERS):
+        return keep(lines.selectExpr(place, "fingerprint", "digest"))
 
 
 def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
