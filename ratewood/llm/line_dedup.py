@@ -20,6 +20,9 @@ from ratewood.workspace import Stage, session_settings, stage, staging
 # Rows that are compared with many others are dealt out in much smaller slices than a lookup's.
 _pairing_join = partial(salted_join, rows_per_slice=1000)
 
+_PROBE_CHARS = 12
+_PROBE_SPACING = 40
+
 # Only a running number tells the lines of repeated rows apart. If a task that is run again numbers
 # them otherwise, Spark notices by the checksum and repeats all tasks that had read its output.
 _REDO_IF_A_RETRY_DIFFERS = {
@@ -126,16 +129,24 @@ def near_fingerprints(distinct: DataFrame, max_distance: int, key_blocks: int) -
 def similar(a: str, b: str, min_similarity: float) -> Column:
     """Whether two normalised lines have at least the given edit similarity.
 
-    The edit distance takes quadratic time. The difference in length bounds it from below, and
-    editing word for word bounds it from above, which settles most pairs.
+    The edit distance takes quadratic time, but two bounds settle most pairs. The difference in
+    length is a lower one. For an upper one, both lines are cut wherever a short probe of the first
+    is found in the second, and are edited piece by piece.
     """
     allowed = f"int({1 - min_similarity}D * greatest(length({a}), length({b})) + 1e-9)"
-    edits = "(x, y) -> if(x = y, 0, coalesce(levenshtein(x, y), length(coalesce(x, y)) + 1))"
-    word_for_word = f"zip_with(split({a}, ' '), split({b}, ' '), {edits})"
+    pieces = f"substr({a}, cut.i, i - cut.i)", f"substr({b}, cut.j, j - cut.j)"
+    edits = f"cut.edits + if({' = '.join(pieces)}, 0, levenshtein({', '.join(pieces)}))"
+    found = f"array(locate(substr({a}, i, {_PROBE_CHARS}), {b}, cut.j))"
+    piecewise = f"""aggregate(
+        sequence(1, length({a}), {_PROBE_SPACING}),
+        struct(1 AS i, 1 AS j, 0 AS edits),
+        (cut, i) -> transform({found}, j -> if(j = 0, cut, struct(i, j, {edits} AS edits)))[0],
+        cut -> cut.edits + levenshtein(substr({a}, cut.i), substr({b}, cut.j)))"""
     return F.expr(
         f"""CASE
+            WHEN {a} = {b} THEN true
             WHEN abs(length({a}) - length({b})) > {allowed} THEN false
-            WHEN aggregate({word_for_word}, 0, (total, n) -> total + n) <= {allowed} THEN true
+            WHEN {piecewise} <= {allowed} THEN true
             ELSE levenshtein({a}, {b}, {allowed}) >= 0
         END"""
     )
