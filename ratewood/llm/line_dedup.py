@@ -17,8 +17,8 @@ from ratewood.llm.documents import document_key, spread_scan, with_facts
 from ratewood.operators.joins import salted_join
 from ratewood.workspace import Stage, session_settings, stage, staging
 
-# Rows that are compared with many others are dealt out in much smaller slices than a lookup's.
-_pairing_join = partial(salted_join, rows_per_slice=1000)
+# A few lines are very common, and each may be compared with many others, so slices are small.
+_join = partial(salted_join, rows_per_slice=1000)
 
 _PROBE_CHARS = 12
 _PROBE_SPACING = 40
@@ -65,7 +65,7 @@ def remove_repeated_lines(
         shared = prints.where("n_lines > 1").select("fingerprint", "in_doubt")
         shared = shared.union(near.selectExpr("explode(array(a, b))", "true"))
         shared = shared.groupBy("fingerprint").agg(F.max("in_doubt").alias("in_doubt"))
-        involved = salted_join(lines, shared.hint("shuffle_hash"), "fingerprint", ["place"])
+        involved = _join(lines, shared.hint("shuffle_hash"), "fingerprint", ["place"])
         involved = keep(involved.withColumn("variant", F.struct("fingerprint", "digest")))
 
         wordings = keep(_wordings(docs, involved.where("in_doubt")))
@@ -122,7 +122,7 @@ def near_fingerprints(distinct: DataFrame, max_distance: int, key_blocks: int) -
     keyed = distinct.selectExpr("fingerprint", f"explode(array({signed})) AS mask")
     keyed = keyed.selectExpr("xxhash64(mask, fingerprint & mask) AS key", "fingerprint")
     left, right = keyed.toDF("key", "a").hint("shuffle_hash"), keyed.toDF("key", "b")
-    met = _pairing_join(left, right, "key", ["a"])
+    met = _join(left, right, "key", ["a"])
     return met.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b").distinct()
 
 
@@ -202,7 +202,7 @@ def _links(wordings: DataFrame, near: DataFrame, min_similarity: float, keep: St
         F.expr("min(a) AS b"), F.expr("min_by(a_wording, a) AS b_wording")
     )
     team = F.when(is_similar, F.col("b")).otherwise(F.col("a")).alias("team")
-    beside_first = _pairing_join(variants, firsts, "fingerprint", ["a"])
+    beside_first = _join(variants, firsts, "fingerprint", ["a"])
     members = keep(beside_first.select(team, "a", "a_wording"))
 
     leaders = members.where("team = a").select("a.fingerprint", "a", "a_wording")
@@ -222,7 +222,7 @@ def _pairs_of_members(groups: DataFrame, members: DataFrame) -> DataFrame:
     pairs = groups.toDF("a_group", "b_group")
     for side in "ab":
         named = members.toDF(f"{side}_group", side, f"{side}_wording")
-        pairs = _pairing_join(named, pairs, f"{side}_group", [side])
+        pairs = _join(named, pairs, f"{side}_group", [side])
     return pairs
 
 
