@@ -87,9 +87,11 @@ def ingest_inferred(spark: SparkSession, source: str, store: str, quarantine: st
     return True
 
 
-def read_messages(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
+def read_messages(
+    spark: SparkSession, source: str, quarantine: str, keep: Stage = stage
+) -> DataFrame:
     """Parse a table of messages once, and quarantine the unreadable payloads with their ids."""
     received = spread(read_table(spark, source, MESSAGE_SCHEMA), "message_id")
-    parsed = stage(messages.parse_messages(received))
+    parsed = keep(messages.parse_messages(received))
     write_table(messages.unreadable_payloads(parsed), quarantine, replace=True)
     return parsed

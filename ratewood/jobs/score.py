@@ -28,7 +28,7 @@ from ratewood.schema import (
     UPDATE_SCHEMA,
 )
 from ratewood.sources.tables import read_table, table_exists, write_table
-from ratewood.workspace import checkpoint
+from ratewood.workspace import checkpoint, staging
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,9 @@ def score_message_table(
 ) -> Scored:
     """Answer every record of every JSON message, and quarantine the unreadable payloads."""
     model = models.load(model_name)
-    return publish_scores(score_messages(read_messages(spark, table, quarantine), model), output)
+    with staging(spark) as keep:
+        parsed = read_messages(spark, table, quarantine, keep)
+        return publish_scores(score_messages(parsed, model), output)
 
 
 def rescore_updated(

@@ -21,7 +21,7 @@ from ratewood.operators.prepare import fitting_rows, modelling_frame
 from ratewood.operators.scores import r2, r2_of_totals
 from ratewood.operators.splits import N_FOLDS, Holdout
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
-from ratewood.workspace import checkpoint, small_table, stage
+from ratewood.workspace import checkpoint, small_table, staging
 
 CELLS_PER_TASK = 100_000
 PARALLEL_FITS = 4
@@ -83,21 +83,22 @@ def tune_estimator(
         frame = modelling_frame(marked, ["fold", *spec.features], spec)
         frame = frame.withColumn("n_rows", F.lit(1))
         fold_score, test_score = r2, partial(r2, weight="weight")
-    frame = stage(frame)
-    train, test = frame.where("fold >= 0"), frame.where("fold < 0")
-    if train.agg(*sums("n_rows")).first().n_rows < 2 * n_folds:
-        raise ValueError(f"each of the {n_folds} folds needs at least two usable rows")
     weighted = with_weights(regressor, replace(spec, weighted=spec.weighted or merge_alike))
-    search = CrossValidator(
-        estimator=Pipeline(stages=[encoder, weighted]),
-        estimatorParamMaps=list(grid),
-        evaluator=ScoreEvaluator(fold_score),
-        numFolds=n_folds,
-        foldCol="fold",
-        parallelism=PARALLEL_FITS,
-    ).fit(train)
-    test_r2 = test_score(search.bestModel.transform(test))
-    model = CustomModel.of(search.bestModel, train, spec)
+    with staging(rows.sparkSession) as keep:
+        frame = keep(frame)
+        train, test = frame.where("fold >= 0"), frame.where("fold < 0")
+        if train.agg(*sums("n_rows")).first().n_rows < 2 * n_folds:
+            raise ValueError(f"each of the {n_folds} folds needs at least two usable rows")
+        search = CrossValidator(
+            estimator=Pipeline(stages=[encoder, weighted]),
+            estimatorParamMaps=list(grid),
+            evaluator=ScoreEvaluator(fold_score),
+            numFolds=n_folds,
+            foldCol="fold",
+            parallelism=PARALLEL_FITS,
+        ).fit(train)
+        test_r2 = test_score(search.bestModel.transform(test))
+        model = CustomModel.of(search.bestModel, train, spec)
     return Tuned(_candidate_scores(rows.sparkSession, search, test_r2), model, test_r2)
 
 

@@ -22,7 +22,7 @@ from ratewood.operators.cells import cell_totals
 from ratewood.operators.joins import look_up
 from ratewood.operators.prepare import fitting_rows
 from ratewood.schema import DEFAULT_SEED, MOTOR, RateSpec
-from ratewood.workspace import checkpoint, stage
+from ratewood.workspace import checkpoint, staging
 
 MAX_TASK_CELLS = 500_000
 ROWS_PER_TASK = 5_000_000
@@ -119,8 +119,9 @@ class TrainingSet:
 
         if large:
             samples = self._samples(self.rows, settings, by_row)
-            samples = stage(encoded(samples).repartition(n_tasks, "draw_key"))
-            grown += [grow_by_level(samples, growth, number, n_rows) for number in large]
+            with staging(samples.sparkSession) as keep:
+                samples = keep(encoded(samples).repartition(n_tasks, "draw_key"))
+                grown += [grow_by_level(samples, growth, number, n_rows) for number in large]
         if not large or sum(large.values()) < n_cells:
             slice_rows = max(n_rows // (4 * n_tasks), ROWS_PER_TASK // 100, 1)
             is_salted = settings.bootstrap and largest_cell > slice_rows

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from ratewood.operators.prepare import conform
 from ratewood.sources import database, files, publishing
 from ratewood.sources.publishing import Batch
-from ratewood.workspace import stage
+from ratewood.workspace import staging
 
 _CATALOG = "catalog:"
 _DATABASE = "jdbc:"
@@ -94,13 +94,14 @@ def write_table(
         with publishing.publishing(spark, location) as folder:
             rows.write.parquet(folder)
         return
-    # Replacing such a table drops it first, and the new rows may be computed from the old ones.
-    rows = stage(rows) if replace and table_exists(spark, location) else rows
-    if location.startswith(_CATALOG):
-        mode = "overwrite" if replace else "errorifexists"
-        rows.write.saveAsTable(location.removeprefix(_CATALOG), mode=mode)
-    else:
-        database.write_table(rows, *_url_and_table(location), replace=replace)
+    with staging(spark) as keep:
+        # Replacing such a table drops it first, and the new rows may be computed from the old ones.
+        rows = keep(rows) if replace and table_exists(spark, location) else rows
+        if location.startswith(_CATALOG):
+            mode = "overwrite" if replace else "errorifexists"
+            rows.write.saveAsTable(location.removeprefix(_CATALOG), mode=mode)
+        else:
+            database.write_table(rows, *_url_and_table(location), replace=replace)
 
 
 def write_batch(rows: DataFrame, location: str, batch: Batch, *, is_full: bool = False) -> None:
