@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratewood.llm.components import connected_components
 from ratewood.llm.documents import document_key, spread_scan, with_facts
 from ratewood.operators.joins import salted_join
-from ratewood.workspace import Stage, session_settings, stage, staging
+from ratewood.workspace import Stage, stage, staging
 
 # A few lines are very common, and each may be compared with many others, so slices are small.
 _join = partial(salted_join, rows_per_slice=1000)
@@ -23,13 +23,6 @@ _join = partial(salted_join, rows_per_slice=1000)
 _PROBE_CHARS = 12
 _PROBE_SPACING = 40
 
-# Only a running number tells the lines of repeated rows apart. If a task that is run again numbers
-# them otherwise, Spark notices by the checksum and repeats all tasks that had read its output.
-_REDO_IF_A_RETRY_DIFFERS = {
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
-
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -57,7 +50,7 @@ def remove_repeated_lines(
         The rows with their new ``text``, and all other columns unchanged.
     """
     with staging(docs.sparkSession) as keep:
-        lines = _fingerprinted_lines(docs, keep)
+        lines = keep(_fingerprinted_lines(docs))
         counted = F.expr("count(*) AS n_lines"), F.expr("min(digest) < max(digest) AS in_doubt")
         prints = keep(lines.groupBy("fingerprint").agg(*counted))
         near = keep(near_fingerprints(prints, max_distance, key_blocks))
@@ -152,10 +145,15 @@ def similar(a: str, b: str, min_similarity: float) -> Column:
     )
 
 
-def _fingerprinted_lines(docs: DataFrame, keep: Stage) -> DataFrame:
-    """``place``, ``fingerprint`` and ``digest`` of every line that has a word."""
+def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
+    """``place``, ``fingerprint`` and ``digest`` of every line that has a word.
+
+    Only a running number tells the lines of repeated rows apart. Rows are sorted first, so that a
+    task which is run again gives the same numbers.
+    """
     hashed = (
         spread_scan(docs.select(document_key(), "text"))
+        .sortWithinPartitions("doc.doc_id", "doc.text_hash")
         .selectExpr("doc.*", "posexplode(split(text, '\\n')) AS (line_no, line)")
         .withColumn("words", normalised_words(F.col("line")))
         .selectExpr("*", "transform(words, word -> xxhash64(word)) AS in_order")
@@ -170,8 +168,7 @@ def _fingerprinted_lines(docs: DataFrame, keep: Stage) -> DataFrame:
     )
     lines = with_simhash(hashed).where("fingerprint IS NOT NULL")
     place = "struct(struct(doc_id, text_hash) AS doc, line_no) AS place"
-    with session_settings(docs.sparkSession, _REDO_IF_A_RETRY_DIFFERS):
-        return keep(lines.selectExpr(place, "fingerprint", "digest"))
+    return lines.selectExpr(place, "fingerprint", "digest")
 
 
 def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
