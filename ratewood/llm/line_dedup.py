@@ -6,6 +6,7 @@ on pigeonhole blocks, and only lines that have a near but different partner are
 the edit distance. The links that pass form connected groups, each of which keeps its first line.
 """
 
+import math
 from functools import partial
 from itertools import combinations
 
@@ -28,7 +29,6 @@ def remove_repeated_lines(
     docs: DataFrame,
     max_distance: int = 3,
     min_similarity: float = 0.8,
-    key_blocks: int = 2,
     count_as: str | None = None,
 ) -> DataFrame:
     """Keep the first line of each connected group of similar lines, by id and then by place.
@@ -42,8 +42,6 @@ def remove_repeated_lines(
     Rows that repeat both id and text are one document, and each gets its result.
 
     Args:
-        key_blocks: How many blocks make one join key. More give longer keys and more tables, as
-            billions of lines need. It does not change the result.
         count_as: Names a column for the number of lines removed, if one is wanted.
 
     Returns:
@@ -53,6 +51,7 @@ def remove_repeated_lines(
         lines = keep(_fingerprinted_lines(docs))
         counted = F.expr("count(*) AS n_lines"), F.expr("min(digest) < max(digest) AS in_doubt")
         prints = keep(lines.groupBy("fingerprint").agg(*counted))
+        key_blocks = blocks_per_key(prints.count(), max_distance)
         near = keep(near_fingerprints(prints, max_distance, key_blocks))
 
         shared = prints.where("n_lines > 1").select("fingerprint", "in_doubt")
@@ -102,6 +101,12 @@ def with_simhash(rows: DataFrame) -> DataFrame:
     )
 
 
+def blocks_per_key(n_fingerprints: int, max_distance: int) -> int:
+    """Enough blocks for more keys than fingerprints, so that few meet by chance at any size."""
+    key_bits = n_fingerprints.bit_length() + 2
+    return max(math.ceil(max_distance * key_bits / (64 - key_bits)), 2)
+
+
 def near_fingerprints(distinct: DataFrame, max_distance: int, key_blocks: int) -> DataFrame:
     """The pairs ``a < b`` of a ``fingerprint`` column that differ in few bits, each once.
 

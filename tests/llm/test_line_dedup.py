@@ -3,7 +3,13 @@ import random
 import pytest
 
 from ratewood.llm import queries
-from ratewood.llm.line_dedup import near_fingerprints, remove_repeated_lines, similar, with_simhash
+from ratewood.llm.line_dedup import (
+    blocks_per_key,
+    near_fingerprints,
+    remove_repeated_lines,
+    similar,
+    with_simhash,
+)
 from ratewood.workspace import small_table
 from tests.llm import brute_force
 from tests.llm.support import by_id, clouds_of_fingerprints, documents, prose
@@ -29,6 +35,12 @@ def test_pigeonhole_blocks_lose_no_pair(spark, key_blocks):
     assert sorted(near_fingerprints(table, 3, key_blocks).collect()) == expected
 
 
+@pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
+def test_join_keys_grow_with_the_corpus(n_lines):
+    n_blocks = blocks_per_key(n_lines, 3)
+    assert 2 ** (64 * n_blocks / (n_blocks + 3)) > n_lines and n_blocks <= 6
+
+
 def test_the_shortcuts_agree_with_the_edit_distance(spark):
     draw, pairs = random.Random(0), []
     for no in range(400):
