@@ -17,6 +17,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    system, path = resolve(spark, location)
+    return system.getFileStatus(path).getLen()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
     system, path = resolve(spark, location)
