@@ -1,10 +1,16 @@
 """Tell documents apart, and bring what was learnt about them back to their rows."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewood.sources import files
+
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
@@ -29,9 +35,11 @@ def uniform(*inputs: Column | str) -> Column:
 
 
 def spread_scan(rows: DataFrame) -> DataFrame:
-    """Before heavy work per byte, share out a table that has fewer files than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    """Before heavy work per byte, share out a table with too few row groups for all cores."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    n_groups = (files.size(spark, unquote(path)) // _ROW_GROUP_BYTES + 1 for path in paths)
+    return rows.repartition(cores) if 0 < len(paths) < cores and sum(n_groups) < cores else rows
 
 
 def packed(docs: DataFrame) -> DataFrame:
