@@ -148,9 +148,23 @@ def _content_roots(nodes: list[Node]) -> tuple[set[Node], float]:
             reached.add(node)
             if sums[node] >= _SECOND_SUBTREE_SHARE * sums[best]:
                 roots.add(node)
+    # Between the headline and the best subtree, loose paragraphs and headings belong to the story.
+    on_path = set(path[:-1]) & story
+    roots |= {node for node in nodes if _continues(node, best) or _leads_in(node, on_path)}
     return (roots if _plain_chars(best) else set()), threshold
 
 
+def _continues(node: Node, best: Node) -> bool:
+    """Whether a node is a further part of the same kind, however short, beside the best one."""
+    is_named = best.style_class or best.tag == "section"
+    kinds = {(each.parent, each.tag, each.style_class) for each in (node, best)}
+    return bool(is_named) and len(kinds) == 1
+
+
+def _leads_in(node: Node, parents: set[Node]) -> bool:
+    return node.parent in parents and (node.tag == "p" or node.tag in HEADINGS)
+
+
 def _is_link_list(node: Node) -> bool:
     is_prose = node.tag in ("", "p") or node.tag in HEADINGS
     return not is_prose and node.link_tags > 1 and 5 * _plain_chars(node) < node.chars

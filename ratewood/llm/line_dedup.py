@@ -22,7 +22,6 @@ from ratewood.workspace import Stage, stage, staging
 _join = partial(salted_join, rows_per_slice=1000)
 
 _PROBE_CHARS = 12
-_PROBE_SPACING = 40
 
 
 def remove_repeated_lines(
@@ -129,14 +128,15 @@ def similar(a: str, b: str, min_similarity: float) -> Column:
 
     The edit distance takes quadratic time, but two bounds settle most pairs. The difference in
     length is a lower one. For an upper one, both lines are cut wherever a short probe of the first
-    is found in the second, and are edited piece by piece.
+    is found in the second, and are edited piece by piece. Pieces grow with the root of the length,
+    which balances the cost of finding them against that of editing them.
     """
     allowed = f"int({1 - min_similarity}D * greatest(length({a}), length({b})) + 1e-9)"
     pieces = f"substr({a}, cut.i, i - cut.i)", f"substr({b}, cut.j, j - cut.j)"
     edits = f"cut.edits + if({' = '.join(pieces)}, 0, levenshtein({', '.join(pieces)}))"
     found = f"array(locate(substr({a}, i, {_PROBE_CHARS}), {b}, cut.j))"
     piecewise = f"""aggregate(
-        sequence(1, length({a}), {_PROBE_SPACING}),
+        sequence(1, length({a}), int(2 * sqrt(length({a})))),
         struct(1 AS i, 1 AS j, 0 AS edits),
         (cut, i) -> transform({found}, j -> if(j = 0, cut, struct(i, j, {edits} AS edits)))[0],
         cut -> cut.edits + levenshtein(substr({a}, cut.i), substr({b}, cut.j)))"""

@@ -29,7 +29,7 @@ from ratewood.workspace import stage
 CREDIT_PER_TOKEN = 1 << 16
 
 _ID_BYTES = 4
-_TEXT_BYTES_AT_ONCE = 32 << 20
+_TEXT_BYTES_AT_ONCE = 12 << 20
 _ID_BYTES_AT_ONCE = 4 << 20
 _SHARD_TOKENS = 8 << 20
 

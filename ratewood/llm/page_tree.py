@@ -53,6 +53,7 @@ class Node:
     tag: str
     parent: "Node | None"
     labels: frozenset[str] = frozenset()
+    style_class: str | None = None
     parts: list[str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -103,9 +104,11 @@ class _TreeBuilder(HTMLParser):
 
         _, block, is_link, is_silent = self._open[-1]
         labels, is_hidden = _read_attributes(tag, attrs)
-        is_silent = is_silent or is_hidden or tag in _SILENT or bool(labels and not is_block)
+        # Within code, a class such as "comment" only colours the text.
+        is_inline_furniture = bool(labels) and not is_block and not self._n_open["pre"]
+        is_silent = is_silent or is_hidden or tag in _SILENT or is_inline_furniture
         if is_block:
-            block, self._run = Node(tag, block, labels), None
+            block, self._run = Node(tag, block, labels, dict(attrs).get("class")), None
             self.nodes.append(block)
         elif tag == "a" and not is_silent and any(name == "href" for name, _ in attrs):
             run, is_link = self._current_run(), True

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ratewood.llm.documents import declared, uniform
 from ratewood.llm.labels import with_labels
 from ratewood.llm.quality_views import VIEWS, document_views, view_matrix
-from ratewood.operators.ordering import top_per_group
 from ratewood.workspace import stage
 
 _CALIBRATION_SHARE = 0.3
@@ -176,14 +175,18 @@ def _pseudo_labels(
     quotas: tuple[int, int],
     min_confidence: float,
 ) -> pa.Table:
-    """The documents that each ``teacher`` is surest are bad and good, up to a quota of each."""
-    schema = f"{declared(unlabelled, 'doc', *VIEWS)}, teacher string, good boolean, margin double"
+    """The documents that each ``teacher`` is surest are bad and good, up to a quota of each.
+
+    A quota of k deals all documents into k random lots and takes the surest of every lot. That is
+    a plain aggregate, and its examples vary more than the k surest of all would.
+    """
+    rows = unlabelled.select(F.xxhash64("doc").alias("draw"), *VIEWS)
+    lot = "teacher", "good", "lot"
+    schema = f"{declared(rows, '*')}, teacher string, good boolean, lot long, margin double"
     nominate = partial(_nominate, teachers=teachers, quotas=quotas, min_confidence=min_confidence)
-    nominated = unlabelled.select("doc", *VIEWS).mapInArrow(nominate, schema)
-    nominated = nominated.selectExpr("*", "struct(teacher, good) lesson", "xxhash64(doc) draw")
-    best = top_per_group(nominated, "lesson", [F.desc("margin")], "draw", max(quotas), "place")
-    chosen = best.where(f"place <= if(good, {quotas[1]}, {quotas[0]})").toArrow()
-    return chosen.sort_by([(name, "ascending") for name in ("teacher", "good", "place")])
+    surest = F.max(F.struct("margin", "draw", *VIEWS)).alias("surest")
+    chosen = rows.mapInArrow(nominate, schema).groupBy(*lot).agg(surest).select(*lot, "surest.*")
+    return chosen.toArrow().sort_by([(name, "ascending") for name in lot])
 
 
 def _nominate(
@@ -192,16 +195,19 @@ def _nominate(
     quotas: tuple[int, int],
     min_confidence: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Pass on only the rows of a batch that could be among the surest of all."""
+    """Pass on only the surest row of each lot in a batch."""
     for batch in batches:
+        draws = batch["draw"].to_numpy()
         for teacher in teachers:
             logits = teacher.logits(batch)
             for good, margins in (False, -logits), (True, logits):
-                bar = np.sort(margins)[-quotas[good] :][0]
-                rows = np.flatnonzero((margins >= bar) & (_sigmoid(margins) >= min_confidence))
+                lots, surest_first = draws % quotas[good], np.lexsort((draws, margins))[::-1]
+                rows = surest_first[np.unique(lots[surest_first], return_index=True)[1]]
+                rows = rows[_sigmoid(margins[rows]) >= min_confidence]
                 yield (
                     batch.take(rows)
                     .append_column("teacher", pa.repeat(teacher.view, len(rows)))
                     .append_column("good", pa.repeat(good, len(rows)))
+                    .append_column("lot", pa.array(lots[rows]))
                     .append_column("margin", pa.array(margins[rows]))
                 )

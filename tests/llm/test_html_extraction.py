@@ -39,6 +39,13 @@ def test_a_second_dense_subtree_passes_the_threshold():
     assert main_text(page).split("\n") == PARAGRAPHS * 2
 
 
+def test_the_lead_and_short_further_parts_of_a_story_stay():
+    page = f"""<div><h1>Title</h1><p>Lead.</p><div class="x1">{ARTICLE}</div><div>{LINKS}</div>
+        <div class="x1"><pre>end <span class="comment"># here</span></pre></div></div>
+        <div class="x1">{REMARKS}</div>"""
+    assert main_text(page).split("\n") == ["Title", "Lead.", *PARAGRAPHS, "end # here"]
+
+
 def test_declared_furniture_goes_however_long_it_is():
     long = prose(9, 500)
     page = f"""<form><div class="has-sidebar"><header><h1>Site</h1>{long}</header>
