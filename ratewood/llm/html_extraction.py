@@ -5,10 +5,11 @@ and the sum of its children's. The subtree with the greatest sum is the content,
 density on the path from the body to it is the threshold that further content must reach.
 
 Markup serves as evidence for the densities. Text in declared furniture (menus, adverts, comments)
-counts like link text, and sums near the headline weigh more.
+counts like link text, threads of signed posts weigh less, and sums near the headline weigh more.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -21,6 +22,10 @@ from ratewood.llm.page_tree import HEADINGS, Node, parse_page
 
 _LANDMARKS = ("article", "main")
 _HEADLINE_WEIGHT = 4.0
+_POST_WEIGHT = 0.1
+
+# A post opens with a line of at most this many characters, such as its author and date.
+_SIGNATURE_CHARS = 40
 
 # The story around the headline holds at least this share of the page's plain text.
 _STORY_SHARE = 0.25
@@ -53,7 +58,7 @@ def main_text(html: str) -> str:
     """
     nodes = parse_page(html)
     furniture = _furniture(nodes)
-    _measure(nodes, furniture)
+    _measure(nodes, furniture, _posts(nodes))
     roots, threshold = _content_roots(nodes)
     link_lists = {node for node in nodes if node.density < threshold and _is_link_list(node)}
     content = _below(nodes, roots) - _below(nodes, link_lists) - furniture
@@ -100,21 +105,46 @@ def _furniture(nodes: list[Node]) -> set[Node]:
     return _below(nodes, declared_so - framing)
 
 
-def _measure(nodes: list[Node], furniture: set[Node]) -> None:
+def _posts(nodes: list[Node]) -> set[Node]:
+    """The nodes within boxes of one kind that all open with a short line which is no heading."""
+    openings, n_runs, kinds = {}, Counter(), defaultdict(list)
+    for node in reversed(nodes[1:]):
+        if opening := (node if node.chars else openings.get(node)):
+            openings[node.parent] = opening
+            n_runs[node.parent] += n_runs[node] or 1
+            kinds[_kind(node)].append(node)
+
+    def is_signed(box: Node) -> bool:
+        is_short = n_runs[box] > 1 and openings[box].chars <= _SIGNATURE_CHARS
+        return is_short and openings[box].parent.tag not in HEADINGS
+
+    alike = (boxes for boxes in kinds.values() if len(boxes) > 1 and all(map(is_signed, boxes)))
+    return _below(nodes, set().union(*alike))
+
+
+def _kind(node: Node) -> tuple:
+    return node.parent, node.tag, node.style_class
+
+
+def _measure(nodes: list[Node], furniture: set[Node], posts: set[Node]) -> None:
     """Add the counts up the tree, and give each node its density and that of its children."""
     for node in reversed(nodes[1:]):
         if node in furniture:
             node.link_chars, node.link_tags = node.chars, node.tags
+        if node in posts or node in furniture:
+            node.posted_chars = _plain_chars(node)
         parent, is_element = node.parent, bool(node.tag)
         parent.chars += node.chars
         parent.link_chars += node.link_chars
+        parent.posted_chars += node.posted_chars
         parent.tags += node.tags + is_element
         parent.link_tags += node.link_tags + (is_element and node in furniture)
     link_share = max(nodes[0].link_chars / max(nodes[0].chars, 1), _MIN_LINK_SHARE)
     for node in nodes:
         node.density = composite_density(node, link_share)
-        if node.parent:
-            node.parent.density_sum += node.density
+        if node.parent and node.chars:
+            discount = (1 - _POST_WEIGHT) * node.posted_chars / node.chars
+            node.parent.density_sum += node.density * (1 - discount)
 
 
 def _plain_chars(node: Node) -> int:
@@ -127,7 +157,8 @@ def _story(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
     if not headlines:
         return set(), set()
     headline = max(headlines, key=_plain_chars)
-    enough = (1 - _STORY_SHARE) * _plain_chars(headline) + _STORY_SHARE * _plain_chars(nodes[0])
+    n_chars = _plain_chars(nodes[0]) - nodes[0].posted_chars
+    enough = (1 - _STORY_SHARE) * _plain_chars(headline) + _STORY_SHARE * n_chars
     top = next(n for n in headline.path() if n.tag == "article" or _plain_chars(n) >= enough)
     return {headline}, _below(nodes, {top})
 
@@ -149,7 +180,7 @@ def _content_roots(nodes: list[Node]) -> tuple[set[Node], float]:
             if sums[node] >= _SECOND_SUBTREE_SHARE * sums[best]:
                 roots.add(node)
     # Between the headline and the best subtree, loose paragraphs and headings belong to the story.
-    on_path = set(path[:-1]) & story
+    on_path = {*path[:-1], *(node for top in headline for node in top.path()[:-1])} & story
     roots |= {node for node in nodes if _continues(node, best) or _leads_in(node, on_path)}
     return (roots if _plain_chars(best) else set()), threshold
 
@@ -157,8 +188,7 @@ def _content_roots(nodes: list[Node]) -> tuple[set[Node], float]:
 def _continues(node: Node, best: Node) -> bool:
     """Whether a node is a further part of the same kind, however short, beside the best one."""
     is_named = best.style_class or best.tag == "section"
-    kinds = {(each.parent, each.tag, each.style_class) for each in (node, best)}
-    return bool(is_named) and len(kinds) == 1
+    return bool(is_named) and _kind(node) == _kind(best)
 
 
 def _leads_in(node: Node, parents: set[Node]) -> bool:
@@ -166,8 +196,10 @@ def _leads_in(node: Node, parents: set[Node]) -> bool:
 
 
 def _is_link_list(node: Node) -> bool:
+    """A box needs only one link, but a single linked cell or item belongs to its table or list."""
     is_prose = node.tag in ("", "p") or node.tag in HEADINGS
-    return not is_prose and node.link_tags > 1 and 5 * _plain_chars(node) < node.chars
+    n_needed = 1 if node.tag == "div" else 2
+    return not is_prose and node.link_tags >= n_needed and 5 * _plain_chars(node) < node.chars
 
 
 def _extract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

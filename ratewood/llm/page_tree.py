@@ -57,6 +57,7 @@ class Node:
     parts: list[str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
+    posted_chars: int = 0
     tags: int = 0
     link_tags: int = 0
     density: float = 0.0

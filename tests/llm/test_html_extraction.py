@@ -46,6 +46,19 @@ def test_the_lead_and_short_further_parts_of_a_story_stay():
     assert main_text(page).split("\n") == ["Title", "Lead.", *PARAGRAPHS, "end # here"]
 
 
+def test_a_short_story_wins_over_a_long_unnamed_thread():
+    posts = "".join(f"<div><b>user {no}</b><p>{prose(no, 60)}</p></div>" for no in range(8))
+    page = f"<div><h1>Title</h1><p>{prose(20, 15)}</p></div><div><h3>Views</h3>{posts}</div>"
+    assert main_text(page).split("\n") == ["Title", prose(20, 15)]
+
+
+def test_a_boxed_lead_and_linked_cells_stay_but_a_box_of_one_link_goes():
+    table = "<table><tr><td>a<td>1<tr><td><a href=/b>b</a><td>2</table>"
+    page = f"""<div><div><h1>Title</h1><p>Lead.</p></div>
+        <div>{ARTICLE}<div><a href=/buy>{prose(21, 6)}</a></div>{table}</div></div>{LINKS}"""
+    assert main_text(page).split("\n") == ["Title", "Lead.", *PARAGRAPHS, *"a1b2"]
+
+
 def test_declared_furniture_goes_however_long_it_is():
     long = prose(9, 500)
     page = f"""<form><div class="has-sidebar"><header><h1>Site</h1>{long}</header>
