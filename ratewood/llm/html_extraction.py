@@ -177,7 +177,8 @@ def _content_roots(nodes: list[Node]) -> tuple[set[Node], float]:
     for node in nodes:
         if node not in reached and node.parent in reached and node.density >= threshold:
             reached.add(node)
-            if sums[node] >= _SECOND_SUBTREE_SHARE * sums[best]:
+            is_thread = 2 * node.posted_chars > node.chars
+            if sums[node] >= _SECOND_SUBTREE_SHARE * sums[best] and not is_thread:
                 roots.add(node)
     # Between the headline and the best subtree, loose paragraphs and headings belong to the story.
     on_path = {*path[:-1], *(node for top in headline for node in top.path()[:-1])} & story
