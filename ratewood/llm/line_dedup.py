@@ -23,6 +23,9 @@ _join = partial(salted_join, rows_per_slice=1000)
 
 _PROBE_CHARS = 12
 
+# The most that a counter of 4 bits holds without reaching the sign of its long.
+_HASHES_AT_ONCE = 7
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -75,25 +78,43 @@ def normalised_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{LD}\p{M}]+"), 0)
 
 
+def _every(width: int) -> str:
+    """A long with the lowest bit set in each of its counters of this many bits."""
+    return f"{sum(1 << bit for bit in range(0, 64, width))}L"
+
+
 def with_simhash(rows: DataFrame) -> DataFrame:
     """Replace the array ``hashes`` by the ``fingerprint`` of bits set in over half; null if empty.
 
     The other columns must identify the row. Bits are counted many at a time, in longs that hold
-    counters of 8 bits. Longer arrays need counters of 16 or 32 bits, and take 2 or 4 ``part``s.
+    several counters: first of 4 bits for a few hashes, and then of 8 bits for the whole array.
+    Longer arrays need counters of 16 or 32 bits, and take 2 or 4 ``part``s.
     """
     keys = rows.drop("hashes").columns
-    lowest_bits = {width: sum(1 << bit for bit in range(0, 64, width)) for width in (8, 16, 32)}
-    ones = " ".join(f"WHEN {width} THEN {bits}L" for width, bits in lowest_bits.items())
+    ones = " ".join(f"WHEN {width} THEN {_every(width)}" for width in (8, 16, 32))
     layout = "if(n < 128, 8, if(n < 32768, 16, 32)) AS width", f"CASE width {ones} END AS ones"
+    carried, few = [*keys, "n", "ones", "part"], range(_HASHES_AT_ONCE)
+
+    hashes = (f"coalesce(get(hashes, first + {no}), 0) AS hash{no}" for no in few)
+    tallies = (
+        " + ".join(f"(shiftright(hash{no}, {bit}) & {_every(4)})" for no in few) + f" AS tally{bit}"
+        for bit in range(4)
+    )
+    counters = (
+        f"sum(shiftright(tally{bit % 4}, part + {bit & 4}) & ones * {_HASHES_AT_ONCE}) AS c{bit}"
+        for bit in range(8)
+    )
     # With this added, a counter reaches its second highest bit exactly if it is above n / 2.
-    bias = "(shiftleft(1L, width - 2) - 1 - n div 2) * ones AS bias"
-    flags = (f"shiftleft(shiftright(c{no} + bias, width - 2) & ones, {no})" for no in range(8))
+    bias = "(shiftleft(1L, width - 2) - 1 - nullif(n, 0) div 2) * ones AS bias"
+    flags = (f"shiftleft(shiftright(c{bit} + bias, width - 2) & ones, {bit})" for bit in range(8))
     return (
         rows.selectExpr("*", "size(hashes) AS n", *layout)
         .selectExpr("*", "explode_outer(sequence(0, width - 8, 8)) AS part")
-        .selectExpr(*keys, "n", "ones", "part", "explode_outer(hashes) AS hash")
+        .selectExpr("*", f"explode_outer(sequence(0, greatest(n - 1, 0), {len(few)})) AS first")
+        .selectExpr(*carried, *hashes)
+        .selectExpr(*carried, *tallies)
         .groupBy(*keys, "n", "part")
-        .agg(*(F.expr(f"sum(shiftright(hash, part + {no}) & ones) AS c{no}") for no in range(8)))
+        .agg(*map(F.expr, counters))
         .selectExpr("*", *layout, bias)
         .groupBy(*keys)
         .agg(F.expr(f"bit_or(shiftleft({' | '.join(flags)}, part)) AS fingerprint"))

@@ -26,6 +26,7 @@ def test_counters_of_every_width_give_the_majority(spark):
     hashed = table.selectExpr("no", "transform(words, word -> xxhash64(word)) AS hashes")
     found = sorted(with_simhash(hashed).collect())
     assert [value % (1 << 64) for _, value in found] == list(map(brute_force.simhash, lists))
+    assert with_simhash(spark.sql("SELECT 0, slice(array(1L), 1, 0) hashes")).first() == (0, None)
 
 
 @pytest.mark.parametrize("key_blocks", [1, 2, 3])
