@@ -70,7 +70,8 @@ def remove_repeated_lines(
     row = F.col("row").withField("text", text)
     if count_as:
         row = row.withField(count_as, F.expr("bigint(coalesce(array_size(line_nos), 0))"))
-    marked = with_facts(docs, removals).withColumn("lines", F.split("row.text", "\n"))
+    lines = F.when(F.col("line_nos").isNotNull(), F.split("row.text", "\n"))
+    marked = with_facts(docs, removals).withColumn("lines", lines)
     return marked.select(row.alias("row")).select("row.*")
 
 
@@ -147,12 +148,15 @@ def near_fingerprints(distinct: DataFrame, max_distance: int, key_blocks: int) -
 def similar(a: str, b: str, min_similarity: float) -> Column:
     """Whether two normalised lines have at least the given edit similarity.
 
-    The edit distance takes quadratic time, but two bounds settle most pairs. The difference in
-    length is a lower one. For an upper one, both lines are cut wherever a short probe of the first
-    is found in the second, and are edited piece by piece. Pieces grow with the root of the length,
-    which balances the cost of finding them against that of editing them.
+    The edit distance takes quadratic time, but bounds settle most pairs. The difference in length
+    is a lower one, and retyping each word that differs from the one in its place is an upper one.
+    For a closer one, both lines are cut wherever a short probe of the first is found in the second,
+    and are edited piece by piece. Pieces grow with the root of the length, which balances the cost
+    of finding them against that of editing them.
     """
     allowed = f"int({1 - min_similarity}D * greatest(length({a}), length({b})) + 1e-9)"
+    retyped = "(x, y) -> if(x <=> y, 0, greatest(length(x), length(y)) + 1)"
+    wordwise = f"reduce(zip_with(split({a}, ' '), split({b}, ' '), {retyped}), 0, (x, y) -> x + y)"
     pieces = f"substr({a}, cut.i, i - cut.i)", f"substr({b}, cut.j, j - cut.j)"
     edits = f"cut.edits + if({' = '.join(pieces)}, 0, levenshtein({', '.join(pieces)}))"
     found = f"array(locate(substr({a}, i, {_PROBE_CHARS}), {b}, cut.j))"
@@ -165,6 +169,7 @@ def similar(a: str, b: str, min_similarity: float) -> Column:
         f"""CASE
             WHEN {a} = {b} THEN true
             WHEN abs(length({a}) - length({b})) > {allowed} THEN false
+            WHEN {wordwise} <= {allowed} THEN true
             WHEN {piecewise} <= {allowed} THEN true
             ELSE levenshtein({a}, {b}, {allowed}) >= 0
         END"""
