@@ -132,17 +132,18 @@ def near_fingerprints(distinct: DataFrame, max_distance: int, key_blocks: int) -
     """The pairs ``a < b`` of a ``fingerprint`` column that differ in few bits, each once.
 
     Of ``max_distance + key_blocks`` blocks, at least ``key_blocks`` are equal in such a pair, so
-    there is one table for each choice of that many.
+    there is one table for each choice of that many. A pair counts in the first where it meets.
     """
     n_blocks = max_distance + key_blocks
     blocks = [sum(1 << bit for bit in range(no, 64, n_blocks)) for no in range(n_blocks)]
     masks = [sum(chosen) for chosen in combinations(blocks, key_blocks)]
-    signed = ", ".join(f"{mask - (mask >> 63 << 64)}L" for mask in masks)
-    keyed = distinct.selectExpr("fingerprint", f"explode(array({signed})) AS mask")
+    masks = [f"{mask - (mask >> 63 << 64)}L" for mask in masks]
+    keyed = distinct.selectExpr("fingerprint", f"explode(array({', '.join(masks)})) AS mask")
     keyed = keyed.selectExpr("xxhash64(mask, fingerprint & mask) AS key", "fingerprint")
     left, right = keyed.toDF("key", "a").hint("shuffle_hash"), keyed.toDF("key", "b")
-    met = _join(left, right, "key", ["a"])
-    return met.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b").distinct()
+    met = _join(left, right, "key", ["a"]).where(f"a < b AND bit_count(a ^ b) <= {max_distance}")
+    first = f"CASE {' '.join(f'WHEN (a ^ b) & {mask} = 0 THEN {mask}' for mask in masks)} END"
+    return met.where(f"key = xxhash64({first}, a & {first})").select("a", "b")
 
 
 def similar(a: str, b: str, min_similarity: float) -> Column:
