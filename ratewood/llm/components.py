@@ -20,26 +20,25 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     Returns:
         ``node`` and ``root``, for every node that is not the root of its own component.
     """
-    edges = stage(_ordered(links.withColumn("moved", F.lit(True))))
     while True:
-        n_edges, n_moved = edges.agg(F.count("*"), F.count_if("moved")).first()
-        if not n_moved:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        parents = stage(edges.groupBy("high").agg(F.min("low")))
+        edges = stage(_ordered(links))
+        ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, parent)")
+        counted = "min(parent) AS parent", "count(parent) AS n_lower", "count(*) AS degree"
+        children = stage(ends.groupBy("node").agg(*map(F.expr, counted)).where("n_lower > 0"))
+        n_edges, n_inner = children.agg(F.sum("n_lower"), F.expr("count_if(degree > 1)")).first()
+        if not n_inner:
+            return children.selectExpr("node", "parent AS root")
         for end, other in ("high", "low"), ("low", "high"):
-            named = parents.toDF(end, f"{end}_parent")
+            parents = children.selectExpr(f"node AS {end}", f"parent AS {end}_parent")
             if n_edges > ROWS_PER_SLICE:
-                edges = salted_join(edges, named, end, [other], "left")
+                edges = salted_join(edges, parents, end, [other], "left")
             else:
-                edges = edges.join(named, end, "left")
-        moved = edges.selectExpr(
-            "if(low = high_parent, high, high_parent) AS a",
-            "coalesce(low_parent, low) AS b",
-            "low != high_parent OR low_parent IS NOT NULL AS moved",
+                edges = edges.join(parents, end, "left")
+        links = edges.selectExpr(
+            "if(low = high_parent, high, high_parent) AS a", "coalesce(low_parent, low) AS b"
         )
-        edges = stage(_ordered(moved))
 
 
 def _ordered(links: DataFrame) -> DataFrame:
     ends = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
-    return links.where("a != b").groupBy(*ends).agg(F.max("moved").alias("moved"))
+    return links.where("a != b").select(*ends).distinct()
