@@ -54,5 +54,7 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFram
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``doc`` is in ``chosen``, each once even if its row is repeated."""
-    distinct = packed(docs).dropDuplicates(["doc"])
+    # Only keys of the very same type let the join reuse the shuffle that dropped the repeats.
+    key = F.col("doc").cast(chosen.schema["doc"].dataType)
+    distinct = packed(docs).withColumn("doc", key).dropDuplicates(["doc"])
     return distinct.join(chosen.hint("shuffle_hash"), "doc", "left_semi").select("row.*")

@@ -1,6 +1,7 @@
 """Small corpora. All their texts are made up for the tests."""
 
 import random
+import re
 from functools import reduce
 from operator import xor
 
@@ -39,6 +40,14 @@ def clouds_of_fingerprints(spark):
     return small_table(spark, zip(signed), "fingerprint long"), signed
 
 
+def shuffles_of(result, column):
+    """How many exchanges of a result's plan carry a column."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(
+        result._jdf.queryExecution(), "formatted"
+    )
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
 def by_id(result, key="doc_id"):
     rows = result.collect()
     found = {row[key]: row for row in rows}
