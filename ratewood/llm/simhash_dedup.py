@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ratewood.functions.values import literal_array
 from ratewood.llm.components import connected_components
 from ratewood.llm.documents import declared, document_key, one_row_each, spread_scan, whole_text
+from ratewood.models.batches import in_chunks
 from ratewood.operators.joins import salted_join
 from ratewood.workspace import stage, staging
 
@@ -34,6 +35,7 @@ MAX_DISTANCE = 7
 _CHECK_BITS = CODE_LENGTH.bit_length()
 _HOMES_PER_SLICE = 1000
 _HASHES_AT_ONCE = 1 << 15
+_LINKS_AT_ONCE = 1 << 20
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -104,6 +106,24 @@ def near_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     return met.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
 
 
+def spanning_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce the links ``a``, ``b`` that a task finds to stars that connect the same nodes.
+
+    So the pairs within a large group of near copies never reach a shuffle or a table.
+    """
+    for links in in_chunks(batches, _LINKS_AT_ONCE):
+        nodes, ends = np.unique([links["a"], links["b"]], return_inverse=True)
+        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(higher := roots[roots], roots):
+                roots = higher
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        is_child = nodes[roots] != nodes
+        yield pa.record_batch({"a": nodes[roots[is_child]], "b": nodes[is_child]})
+
+
 def _at_anchors(distinct: DataFrame, radii: list[int]) -> DataFrame:
     """Repeat each fingerprint for every ``anchor`` within the radius of each of its halves."""
     checks = [
@@ -144,7 +164,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     with staging(docs.sparkSession) as keep:
         prints = keep(texts.mapInArrow(hashing, f"{declared(texts, 'doc')}, fingerprint long"))
         distinct = keep(prints.groupBy("fingerprint").agg(earliest.alias("doc")))
-        roots = connected_components(near_fingerprints(distinct, max_distance), keep)
+        links = near_fingerprints(distinct, max_distance)
+        roots = connected_components(links.mapInArrow(spanning_links, links.schema), keep)
         rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         rooted = keep(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
         firsts = rooted.groupBy("root").agg(earliest.alias("first"))

@@ -1,6 +1,8 @@
 import random
+from itertools import combinations
 from math import comb
 
+import pyarrow as pa
 import pytest
 
 from ratewood.llm import components, queries, simhash_dedup
@@ -8,7 +10,7 @@ from ratewood.llm.components import connected_components
 from ratewood.llm.simhash_dedup import drop_near_copies, fingerprint, moves_to_anchors
 from ratewood.workspace import small_table, staging
 from tests.llm import brute_force
-from tests.llm.support import by_id, clouds_of_fingerprints, documents, prose
+from tests.llm.support import by_id, clouds_of_fingerprints, documents, prose, shuffles_of
 
 
 @pytest.mark.parametrize(
@@ -31,6 +33,15 @@ def test_anchors_lose_no_link(spark, monkeypatch, max_distance, homes_per_slice)
     assert set(simhash_dedup.near_fingerprints(table, max_distance).collect()) == expected
 
 
+def test_a_task_reduces_its_links_to_one_per_node_and_parts_no_group():
+    draw = random.Random(0)
+    links = [*combinations(range(-40, 0), 2), *(draw.sample(range(500), 2) for _ in range(400))]
+    batches = pa.table(list(zip(*links)), ["a", "b"]).to_batches(100)
+    stars = pa.Table.from_batches(simhash_dedup.spanning_links(batches)).to_pylist()
+    expected = brute_force.components(range(-40, 500), links)
+    assert stars == [{"a": root, "b": node} for node, root in expected.items() if node != root]
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, monkeypatch):
     monkeypatch.setattr(components, "ROWS_PER_SLICE", 390)
     draw = random.Random(0)
@@ -47,6 +58,7 @@ def test_one_row_of_each_group_stays(spark):
     texts = [text, f"{text} more", text.upper(), text, prose(2, 50), None, " "]
     kept = drop_near_copies(documents(spark, texts, doc_id=[3, 9, None, 3, 5, 7, 6]))
     assert sorted(row[:2] for row in kept.collect()) == [(3, text), (5, texts[4]), (6, " ")]
+    assert shuffles_of(kept.select("*"), "(row|first)") == 1
 
 
 def test_the_query_equals_comparing_all_pairs(spark, corpus, corpus_rows):
