@@ -3,6 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewood.operators.joins import fits_broadcast
+
+
+def possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Leave out the documents without a label, unless their texts would have to be shuffled."""
+    ids = labels.select("doc_id")
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if fits_broadcast(ids) else docs
+
 
 def with_labels(rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``good`` to rows that have a ``doc``, from a table of ``doc_id`` and ``quality``.

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewood.llm.documents import declared, document_key, uniform, whole_text, with_facts
-from ratewood.llm.labels import with_labels
-from ratewood.llm.text_statistics import COUNTS, count_texts
-from ratewood.operators.joins import broadcast_if_small
+from ratewood.llm.documents import declared, packed, spread_scan, uniform, whole_text
+from ratewood.llm.labels import possibly_labelled, with_labels
+from ratewood.llm.text_statistics import text_counts
+from ratewood.operators.joins import look_up
 from ratewood.workspace import stage, staging
 
 # Each rule is a share from 0 to 1, as SQL over the text's counts, and rejects high values.
@@ -49,33 +49,52 @@ _COST_OF_A_GOOD_DOCUMENT = 20
 
 
 @dataclass(frozen=True)
-class Screening:
-    """The outcome of `screen_documents`.
+class CalibratedRules:
+    """Rules with their cutoffs, which judge any documents row by row and without a shuffle.
+
+    Null and empty texts have no words and fail the base check. A value that ties with a cutoff
+    passes, and repeated rows get the same verdict.
 
     Attributes:
-        verdicts: For each row its ``doc``, the counts of its text, ``base_failed``, the
-            ``failed_rules`` and ``kept``.
-        strata: For each stratum with a guarantee of its own the ``rung`` and ``cutoffs`` in force,
-            its ``n_good`` holdout documents, and the ``n_rejected`` of them.
-        pooled_cutoffs: The cutoffs of all other strata.
+        proposed: The cutoff of each rule at `PROPOSED_RUNG`.
+        rungs: The ``rung`` of each ``stratum`` that has a guarantee of its own.
+        pooled_rung: That of all other strata.
     """
 
-    docs: DataFrame
-    verdicts: DataFrame
-    strata: DataFrame
-    pooled_cutoffs: dict[str, float]
+    rules: Mapping[str, str]
+    stratum: str
+    proposed: Mapping[str, float]
+    rungs: DataFrame
+    pooled_rung: int
+
+    def verdicts(self, docs: DataFrame) -> DataFrame:
+        """For each row its ``doc``, its counts, ``base_failed``, ``failed_rules`` and ``kept``."""
+        return self._judge(docs).drop("row", "rung")
+
+    def filter(self, docs: DataFrame) -> DataFrame:
+        """The rows that pass the base check and every rule, unchanged."""
+        return self._judge(docs).where("kept").select("row.*")
 
-    def kept_documents(self) -> DataFrame:
-        """The input rows that pass, unchanged."""
-        rejected = self.verdicts.where("NOT kept").select("doc", "stratum").distinct()
-        places = rejected.groupBy("doc").agg(F.collect_list("stratum").alias("rejected_in"))
-        marked = with_facts(self.docs, places)
-        stratum = F.struct(F.col("row")[self.strata.columns[0]])
-        stays = F.col("rejected_in").isNull() | ~F.array_contains("rejected_in", stratum)
-        return marked.where(stays).select("row.*")
+    def report(self) -> DataFrame:
+        """Each guaranteed stratum's ``cutoffs``, ``n_good`` in its holdout and ``n_rejected``."""
+        cutoffs = F.struct(*(self._cutoff(name).alias(name) for name in self.rules))
+        columns = "stratum.*", "rung", cutoffs.alias("cutoffs"), "n_good", "n_rejected"
+        return self.rungs.select(*columns)
 
+    def _cutoff(self, name: str) -> Column:
+        return _cutoff(self.proposed[name], F.coalesce("rung", F.lit(self.pooled_rung)))
 
-def screen_documents(
+    def _judge(self, docs: DataFrame) -> DataFrame:
+        shares = _shares(self.rules)
+        failed = (F.when(share > self._cutoff(name), name) for name, share in shares.items())
+        return (
+            look_up(_counted(docs, self.stratum), self.rungs.select("stratum", "rung"), ["stratum"])
+            .withColumn("failed_rules", F.array_compact(F.array(*failed)))
+            .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
+        )
+
+
+def calibrate_rules(
     docs: DataFrame,
     labels: DataFrame,
     stratum: str = "lang",
@@ -83,15 +102,14 @@ def screen_documents(
     error_level: float = 0.05,
     pool_small_strata: bool = True,
     rules: Mapping[str, str] = RULES,
-) -> Screening:
-    """Reject documents that fail the base check, or a rule at the cutoffs of their stratum.
+) -> CalibratedRules:
+    """Choose the cutoffs of the rules for each stratum from the labelled documents.
 
     With probability ``1 - error_level``, the rules together reject at most ``max_false_rejection``
-    of the good documents that pass the base check, in all of `Screening.strata` at once.
+    of the good documents that pass the base check, in all strata of the report at once.
 
-    Null and empty texts have no words and fail the base check. A value that ties with a cutoff
-    passes. Repeated rows get the same verdict, and count once as evidence. A null stratum is a
-    stratum. Without enough labels for any guarantee no rule rejects. Other columns are ignored.
+    Repeated rows count once as evidence, and a null stratum is a stratum. Without enough labels
+    for any guarantee no rule rejects. Other columns are ignored.
 
     Args:
         labels: ``doc_id`` and ``quality``, which is 1 for good and 0 for bad documents.
@@ -99,11 +117,8 @@ def screen_documents(
             they take the cutoffs that are guaranteed over all strata together, and otherwise no
             rule applies to them.
     """
-    texts = docs.select(document_key(), F.struct(stratum), whole_text())
-    counts = stage(count_texts(texts.toDF("doc", "stratum", "text")))
-    counts = counts.withColumn("base_failed", F.expr(BASE_FAILURE))
-    shares = {name: F.coalesce(F.expr(rule), F.lit(0.0)) for name, rule in rules.items()}
-
+    counts = _counted(possibly_labelled(docs, labels), stratum).drop("row")
+    shares = _shares(rules)
     with staging(docs.sparkSession) as keep:
         labelled = keep(with_labels(counts.where("NOT base_failed"), labels).distinct())
         # Copies of a text fall on the same side, which keeps the holdout independent.
@@ -111,21 +126,8 @@ def screen_documents(
         proposed = _propose_cutoffs(labelled.where(proposes), shares)
         first_rung = _first_rejecting_rung(shares, proposed).alias("first_rung")
         holdout = keep(labelled.where(~proposes).groupBy("stratum", "good", first_rung).count())
-        strata, pooled_rung = _test_rungs(holdout, max_false_rejection, error_level)
-
-    pooled_rung = pooled_rung if pool_small_strata else 0
-    rung = F.coalesce("rung", F.lit(pooled_rung))
-    failed = (F.when(shares[name] > _cutoff(proposed[name], rung), name) for name in rules)
-    verdicts = (
-        counts.join(broadcast_if_small(strata.select("stratum", "rung")), "stratum", "left")
-        .withColumn("failed_rules", F.array_compact(F.array(*failed)))
-        .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
-        .select("doc", "stratum", *COUNTS, "base_failed", "failed_rules", "kept")
-    )
-    cutoffs = F.struct(*(_cutoff(proposed[name], F.col("rung")).alias(name) for name in rules))
-    report = strata.select("stratum.*", "rung", cutoffs.alias("cutoffs"), "n_good", "n_rejected")
-    pooled = {name: _cutoff(cutoff, pooled_rung) for name, cutoff in proposed.items()}
-    return Screening(docs, verdicts, report, pooled)
+        rungs, pooled_rung = _test_rungs(holdout, max_false_rejection, error_level)
+    return CalibratedRules(rules, stratum, proposed, rungs, pooled_rung if pool_small_strata else 0)
 
 
 def tolerated_rejections(n_good: int, rate: float, level: float) -> int:
@@ -140,7 +142,18 @@ def tolerated_rejections(n_good: int, rate: float, level: float) -> int:
     return int(np.sum(np.logaddexp.accumulate(log_masses) <= math.log(level))) - 1
 
 
-def _cutoff(proposed: float, rung: Column | int) -> Column | float:
+def _counted(docs: DataFrame, stratum: str) -> DataFrame:
+    """`packed` documents with their ``stratum``, the counts of their text and ``base_failed``."""
+    rows = packed(docs).select("*", F.struct(F.col("row")[stratum].alias(stratum)).alias("stratum"))
+    counted = spread_scan(rows).withColumn("counts", text_counts(whole_text("row.text")))
+    return counted.select(*rows.columns, "counts.*").withColumn("base_failed", F.expr(BASE_FAILURE))
+
+
+def _shares(rules: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.coalesce(F.expr(rule), F.lit(0.0)) for name, rule in rules.items()}
+
+
+def _cutoff(proposed: float, rung: Column) -> Column:
     """Cutoffs fall geometrically, from 1 at rung 0 through the proposed one."""
     return proposed ** (rung / PROPOSED_RUNG)
 

@@ -16,7 +16,7 @@ from ratewood.llm.line_dedup import remove_repeated_lines
 from ratewood.llm.mixing import Mix, cycled_weights, mix_sources
 from ratewood.llm.packing import pack_documents
 from ratewood.llm.quality_classifier import co_train
-from ratewood.llm.quality_rules import screen_documents
+from ratewood.llm.quality_rules import calibrate_rules
 from ratewood.llm.simhash_dedup import find_near_copies
 from ratewood.llm.suffix_dedup import remove_repeated_passages
 
@@ -78,7 +78,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text counts, and whether it passes the rules calibrated for its language."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    return screen_documents(docs, labels).verdicts.selectExpr(
+    verdicts = calibrate_rules(docs, labels).verdicts(docs)
+    return verdicts.selectExpr(
         "doc.doc_id",
         "n_words",
         "word_chars",

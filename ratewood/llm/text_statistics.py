@@ -1,14 +1,13 @@
 """Counts of words, characters and repetition in whole texts."""
 
 import string
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ratewood.llm.arrays import chunks, split_words
-from ratewood.llm.documents import declared, spread_scan
 
 _SPACE = string.whitespace.encode()
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
@@ -27,23 +26,21 @@ _REPEAT_WINDOW = 3
 _BYTES_AT_ONCE = 1 << 18
 
 
-def count_texts(rows: DataFrame) -> DataFrame:
-    """Replace the non-null column ``text`` by its `COUNTS`.
+def text_counts(text: Column) -> Column:
+    """A struct of the `COUNTS` of a non-null text.
 
     Words are parted by ASCII white space, and ``word_chars`` counts their code points. Lines end
     at line feeds and count if they have a word; ``n_dup_lines`` equal an earlier one.
     ``n_repeat_words`` lie in a window of three words that the text has twice or more.
     """
-    others = [name for name in rows.columns if name != "text"]
-    schema = ", ".join([declared(rows, *others), *(f"{name} long" for name in COUNTS)])
-    return spread_scan(rows).mapInArrow(_count_batches, schema)
+    counter = F.arrow_udf(_count_batch, ", ".join(f"{name} long" for name in COUNTS))
+    # Spark would otherwise count a second time for any filter on the counts.
+    return counter.asNondeterministic()(text)
 
 
-def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [_count(chunk["text"]) for chunk in chunks([batch], "text", _BYTES_AT_ONCE)]
-        others = batch.drop_columns("text")
-        yield pa.record_batch([*others.columns, *np.hstack(parts)], [*others.column_names, *COUNTS])
+def _count_batch(texts: pa.Array) -> pa.Array:
+    parts = chunks([pa.record_batch({"text": texts})], "text", _BYTES_AT_ONCE)
+    return pa.StructArray.from_arrays(np.hstack([_count(part["text"]) for part in parts]), COUNTS)
 
 
 def _count(texts: pa.Array) -> np.ndarray:

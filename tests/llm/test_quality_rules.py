@@ -7,16 +7,17 @@ from math import comb
 import pytest
 
 from ratewood.llm import queries
-from ratewood.llm.quality_rules import screen_documents, tolerated_rejections
+from ratewood.llm.quality_rules import calibrate_rules, tolerated_rejections
+from ratewood.operators import joins
 from ratewood.workspace import small_table
 from tests.llm import brute_force
-from tests.llm.support import LABELS, by_id, documents, prose
+from tests.llm.support import LABELS, by_id, documents, prose, shuffles_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def verdicts_of(screening):
-    return by_id(screening.verdicts.select("doc.doc_id", "*"))
+def verdicts_of(rules, docs):
+    return by_id(rules.verdicts(docs).select("doc.doc_id", "*"))
 
 
 @pytest.mark.parametrize("n", [0, 1, 58, 59, 200, 1000])
@@ -35,7 +36,8 @@ def test_counts_and_the_base_check_need_no_labels(spark):
     texts = [None, "", "a\n\n \n \na\na\r\na", "é\xa0語 \x0b<#>\x1c", "a b c d a b c", "x x x x"]
     texts += [prose(0, 49), prose(0, 50), half_repeated, half_repeated.replace(" ", "", 30)]
     texts += [f"{prose(1, 20)} {prose(2, 39)} {prose(1, 20)}", prose(3, 100_000)]
-    found = verdicts_of(screen_documents(documents(spark, texts), small_table(spark, [], LABELS)))
+    docs = documents(spark, texts)
+    found = verdicts_of(calibrate_rules(docs, small_table(spark, [], LABELS)), docs)
     for no, text in enumerate(texts):
         assert tuple(found[no][name] for name in COUNTS) == brute_force.text_counts(text)
     assert [no for no in sorted(found) if found[no].kept] == [7, 8, 9, 11]
@@ -52,9 +54,9 @@ def test_each_stratum_keeps_its_guarantee_on_unlabelled_documents(spark):
     docs = documents(spark, texts, lang=langs)
     labels = small_table(spark, [(no, int(good[no])) for no in range(6000)], LABELS)
 
-    screening = screen_documents(docs, labels, max_false_rejection=0.1)
+    rules = calibrate_rules(docs, labels, max_false_rejection=0.1)
 
-    found, strata = verdicts_of(screening), by_id(screening.strata, "lang")
+    found, strata = verdicts_of(rules, docs), by_id(rules.report(), "lang")
 
     def rejected(lang, is_good):
         own = [no for no in range(6000, 9000) if (langs[no], good[no]) == (lang, is_good)]
@@ -64,11 +66,18 @@ def test_each_stratum_keeps_its_guarantee_on_unlabelled_documents(spark):
     assert strata["prose"].cutoffs.symbols < strata[None].cutoffs.symbols
     assert rejected("prose", True) <= 0.1 and rejected(None, True) <= 0.1
     assert rejected("prose", False) > rejected(None, False) > 0.2 < rejected("tiny", False)
-    assert by_id(screening.kept_documents()).keys() == {no for no in found if found[no].kept}
-    strict = screen_documents(docs, labels, pool_small_strata=False).verdicts
+    assert by_id(rules.filter(docs)).keys() == {no for no in found if found[no].kept}
+    assert shuffles_of(rules.filter(docs), "row") == 0
+    strict = calibrate_rules(docs, labels, pool_small_strata=False).verdicts(docs)
     assert strict.where("stratum.lang = 'tiny' AND NOT kept").isEmpty()
 
 
+def test_tables_too_large_to_broadcast_give_the_same_verdicts(spark, corpus, monkeypatch):
+    expected = by_id(queries.rule_verdicts(spark, corpus))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    assert by_id(queries.rule_verdicts(spark, corpus)) == expected
+
+
 def test_the_query_rejects_junk_and_leaves_clean_text(spark, corpus, corpus_rows, corpus_labels):
     found = by_id(queries.rule_verdicts(spark, corpus))
     for no, row in corpus_rows.items():
