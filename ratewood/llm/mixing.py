@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewood.functions.values import literal_array
 from ratewood.llm.documents import WORD, document_key, packed, whole_text
-from ratewood.operators.joins import broadcast_if_small, salted_join
+from ratewood.operators.joins import broadcast_if_small, look_up, salted_join
 from ratewood.operators.ordering import with_row_index, with_running_total
 from ratewood.workspace import stage, staging, task_count
 
@@ -48,6 +48,7 @@ class Mix:
     docs: DataFrame
     rows: DataFrame
     pieces: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """`rows` with the words ``taken`` from each, repeats counted."""
@@ -59,12 +60,19 @@ class Mix:
 
         The one document in which a source ends counts if at least half of it is taken. Repeated
         rows share their count evenly, rounded.
+
+        No text is shuffled: a row only has to compare its turns with the last of its source.
         """
-        used = self.usage().where("size > 0").groupBy(F.struct("doc", "source").alias("key"))
-        times = used.agg(F.expr("int(round(sum(taken) / sum(size))) AS times")).where("times > 0")
-        keyed = packed(self.docs).select(F.struct("doc", "row.source").alias("key"), "row")
-        chosen = keyed.join(times.hint("shuffle_hash"), "key")
-        return chosen.selectExpr("inline(array_repeat(row, times))")
+        used = self.usage().where("size > 0").groupBy("source", "doc")
+        epochs = used.agg(F.expr("int(round(sum(taken) / sum(size))) - 1 AS epoch"))
+        last_turns = epochs.where("epoch >= 0").groupBy("source").agg(F.max(_turn(self.seed)))
+        worded = packed(self.docs.where(F.col("text").rlike(WORD))).select("*", "row.source")
+        return (
+            look_up(worded, stage(last_turns.toDF("source", "last_turn")), ["source"], "inner")
+            .withColumn("epoch", F.col("last_turn.epoch"))
+            .withColumn("is_reached", _turn(self.seed) <= F.col("last_turn"))
+            .selectExpr("inline(array_repeat(row, epoch + int(is_reached)))")
+        )
 
 
 def mix_sources(
@@ -106,7 +114,7 @@ def mix_sources(
         slots = _schedule(sources)
     pieces = _blocks(rows, max_epochs, block_words, seed).join(slots, "block").drop("block")
     rows = rows.select("row_no", "doc", "source", "size", "source_size", "target")
-    return Mix(docs, rows, pieces)
+    return Mix(docs, rows, pieces, seed)
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -150,15 +158,20 @@ def _schedule(sources: DataFrame) -> DataFrame:
     return with_row_index(slots, ["source_no", "slot"], "block").drop("source_no")
 
 
+def _turn(seed: int) -> Column:
+    """The order in which a source gives each ``doc`` in each ``epoch``."""
+    return F.expr(f"struct(epoch, xxhash64({seed}L, epoch, doc) AS draw, doc)")
+
+
 def _blocks(rows: DataFrame, max_epochs: int, block_words: int, seed: int) -> DataFrame:
     """Shuffle each source once per epoch, and cut its first ``quota`` words into blocks."""
     passes = (
         rows.withColumn("epoch", F.expr(f"explode(sequence(0, {max_epochs - 1}))"))
         .where("size > 0 AND epoch * source_size < quota")
-        .withColumn("turn", F.expr(f"struct(epoch, xxhash64({seed}L, epoch, doc), doc, row_no)"))
-        .select("source_no", "turn", "size", "quota", "blocks_before")
+        .withColumn("place", F.struct(_turn(seed).alias("turn"), "row_no"))
+        .select("source_no", "place", "size", "quota", "blocks_before")
     )
-    laid_out = with_running_total(passes, ["source_no"], "turn", "size")
+    laid_out = with_running_total(passes, ["source_no"], "place", "size")
     laid_out = laid_out.where("size_before < quota")
     block_nos = f"sequence(size_before div {block_words}, (stop - 1) div {block_words})"
     return (
@@ -166,9 +179,9 @@ def _blocks(rows: DataFrame, max_epochs: int, block_words: int, seed: int) -> Da
         .withColumn("block_no", F.expr(f"explode({block_nos})"))
         .withColumn("first", F.expr(f"greatest(size_before, block_no * {block_words})"))
         .selectExpr(
-            "turn.row_no",
-            "turn.doc.doc_id",
-            "turn.epoch",
+            "place.row_no",
+            "place.turn.doc.doc_id",
+            "place.turn.epoch",
             "first - size_before AS start",
             f"least(stop, (block_no + 1) * {block_words}) - first AS length",
             f"first % {block_words} AS offset",

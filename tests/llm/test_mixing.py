@@ -5,7 +5,7 @@ import pytest
 from ratewood.llm import queries
 from ratewood.llm.mixing import cycled_weights, mix_sources, named_weights
 from tests.llm import brute_force
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import by_id, documents, prose, shuffles_of
 
 WEIGHTS = {"web": 3, "books": 2, None: 1}
 
@@ -46,9 +46,19 @@ def test_a_document_is_read_in_order_once_per_epoch(mix):
 def test_whole_documents_come_as_often_as_they_are_taken(docs, mix):
     usage = mix.usage().where("size > 0").collect()
     expected = Counter({row.doc.doc_id: int(row.taken / row.size + 0.5) for row in usage})
-    mixed = mix.documents().collect()
+    chosen = mix.documents()
+    mixed = chosen.collect()
     assert Counter(row.doc_id for row in mixed) == expected
     assert set(mixed) < set(docs.collect())
+    assert shuffles_of(chosen, "row") == 0
+
+
+def test_whole_documents_repeat_over_several_epochs(docs):
+    mix = mix_sources(docs, named_weights(WEIGHTS), budget=1.9, max_epochs=3, seed=5)
+    usage = mix.usage().where("size > 0").collect()
+    expected = Counter({row.doc.doc_id: int(row.taken / row.size + 0.5) for row in usage})
+    assert Counter(row.doc_id for row in mix.documents().collect()) == expected
+    assert set(expected.values()) == {0, 1, 2, 3}
 
 
 def test_the_seed_alone_decides_the_mix(docs, mix):
