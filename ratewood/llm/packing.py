@@ -9,11 +9,9 @@ the exact deficits that the tasks before it leave, without waiting for them, and
 of one sequential pass however the work is divided. Texts are tokenised once and shuffled once.
 """
 
-import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +20,14 @@ from pyspark.sql import functions as F
 
 from ratewood.llm.arrays import binary_array, chunks, concatenated, run_bounds
 from ratewood.llm.documents import declared, document_key, spread_scan, uniform, whole_text
-from ratewood.llm.tokens import BatchTokenizer
+from ratewood.llm.tokens import SharedTokenizer
 from ratewood.workspace import stage
 
 # Credit is counted in these parts of a token.
 CREDIT_PER_TOKEN = 1 << 16
 
 _ID_BYTES = 4
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _ID_BYTES_AT_ONCE = 4 << 20
 _SHARD_TOKENS = 8 << 20
 
@@ -95,7 +93,8 @@ def pack_documents(
     if window < 1 or max_queues < 1 or min((weights or {}).values(), default=1) <= 0:
         raise ValueError("the window, the number of queues and all weights must be positive")
     texts = spread_scan(docs.select(document_key(), "source", whole_text().alias("text")))
-    tokenise = partial(_tokenise, definition=Path(tokenizer_file).read_text("utf-8"), end_id=end_id)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file, end_id)
+    tokenise = partial(_tokenise, tokenizer=tokenizer)
     carried = declared(texts, "doc", "source")
     tokens = stage(texts.mapInArrow(tokenise, f"{carried}, doc_tokens long, ids binary"))
 
@@ -152,14 +151,10 @@ def _queues(
 
 
 def _tokenise(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], tokenizer: SharedTokenizer
 ) -> Iterator[pa.RecordBatch]:
-    # Spark already runs one task per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = None
     for batch in chunks(batches, "text", _TEXT_BYTES_AT_ONCE):
-        tokenizer = tokenizer or BatchTokenizer(definition, end_id)
-        ids, offsets = tokenizer.encode(batch["text"])
+        ids, offsets = tokenizer.get().encode(batch["text"])
         columns = {"doc_tokens": np.diff(offsets), "ids": binary_array(ids, offsets)}
         yield pa.record_batch({"doc": batch["doc"], "source": batch["source"], **columns})
 

@@ -1,11 +1,14 @@
 """Token ids of many texts at once, by a tokenizer of the ``tokenizers`` library."""
 
+import os
 import string
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
+from pyspark.sql import SparkSession
 
 from ratewood.llm.arrays import split_words
 
@@ -17,14 +20,16 @@ _PLAIN_WORD = f"^[{_LETTERS}]+[{_CLOSING_MARKS}]*$"
 _PROBE = f"  It's 42 {_LETTERS}{_CLOSING_MARKS}\tÉté,\n\nnaïve (Words). x-ray\x0bΟΔΟΣ 語 é "
 _STEMS_AT_ONCE = 256
 _TEXTS_AT_ONCE = 256
+_STEMS_REMEMBERED = 1 << 19
 
 
 class BatchTokenizer:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, and then an end id.
 
     A tokenizer that marks word ends and ignores case and white space gives a word the same ids
-    wherever it stands. For those each distinct word of a batch is encoded once, which is several
-    times faster. Any other tokenizer is given whole texts.
+    wherever it stands. For those each distinct word of a batch is encoded once, and the first half
+    million are remembered for later batches, which is several times faster. Any other tokenizer is
+    given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -35,6 +40,8 @@ class BatchTokenizer:
         n_ids = max(*vocabulary.values(), end_id) + 1
         self.dtype = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
         self._end_id = end_id
+        self._stems = pa.array([], pa.string())
+        self._stem_ids = self._encode_whole(self._stems)
 
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(n_ids, bool)
@@ -76,13 +83,18 @@ class BatchTokenizer:
         distinct = words.dictionary
         is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
         stems = pc.utf8_lower(pc.ascii_rtrim(distinct, _CLOSING_MARKS))
-        stems = pc.if_else(is_plain, stems, None).dictionary_encode()
+        stems = pa.concat_arrays([self._stems, pc.if_else(is_plain, stems, None)])
+        stems = stems.dictionary_encode()[len(self._stems) :]
         marks = pc.utf8_ltrim(distinct, _LETTERS)
         rests = pc.if_else(is_plain, marks, distinct).dictionary_encode()
 
-        stem_ids = self._encode_stems(stems.dictionary)
-        if stem_ids is None:
+        new_ids = self._encode_stems(stems.dictionary[len(self._stems) :])
+        if new_ids is None:
             return None
+        stem_ids = pa.concat_arrays([self._stem_ids, new_ids])
+        self._stems = stems.dictionary[:_STEMS_REMEMBERED]
+        self._stem_ids = stem_ids[:_STEMS_REMEMBERED]
+
         table = pa.concat_arrays([stem_ids, self._encode_whole(rests.dictionary)])
         stem_nos, rest_nos = stems.indices.fill_null(-1).to_numpy(), rests.indices.to_numpy()
         entries = np.c_[stem_nos, rest_nos + len(stem_ids)].ravel()
@@ -90,3 +102,20 @@ class BatchTokenizer:
         word_ids = pa.ListArray.from_arrays(parts.offsets.to_numpy()[::2], parts.values)
         spelt = word_ids.take(words.indices)
         return pa.ListArray.from_arrays(spelt.offsets.to_numpy()[offsets], spelt.values)
+
+
+class SharedTokenizer:
+    """Sends a tokenizer file to the executors, where the tasks of one worker share one instance."""
+
+    def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
+        definition = Path(tokenizer_file).read_text("utf-8")
+        self._sent = spark.sparkContext.broadcast({"arguments": (definition, end_id)})
+
+    def get(self) -> BatchTokenizer:
+        """A worker holds the value of a broadcast until it runs a task that does not use it."""
+        held = self._sent.value
+        if "tokenizer" not in held:
+            # Spark already runs one task per core.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            held["tokenizer"] = BatchTokenizer(*held["arguments"])
+        return held["tokenizer"]

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ratewood.llm import packing, queries
+from ratewood.llm import packing, queries, tokens
 from ratewood.llm.packing import DeficitRoundRobin, assemble_sequences, pack_documents
 from ratewood.llm.tokens import BatchTokenizer
 from tests.llm import brute_force
@@ -46,6 +46,15 @@ def test_batches_get_the_ids_of_single_texts(both_tokenizers, texts):
     assert [list(own) for own in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_words_beyond_those_remembered_get_their_ids_too(monkeypatch):
+    monkeypatch.setattr(tokens, "_STEMS_REMEMBERED", 150)
+    batched = BatchTokenizer(WORD_BPE.read_text("utf-8"), end_id=1)
+    plain = Tokenizer.from_file(str(WORD_BPE))
+    for text in prose(1, 100), prose(2, 100), f"{prose(2, 100)} {prose(1, 100)}.", "":
+        ids, _ = batched.encode(pa.array([text]))
+        assert list(ids) == [*plain.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_shards_together_make_one_sequential_round_robin(spark, monkeypatch):
     sources = ["big"] * 40 + [None] * 15 + ["rare"] * 2
     docs = documents(spark, [prose(no, no % 9 * 4) for no in range(57)], source=sources)
