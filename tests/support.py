@@ -42,13 +42,17 @@ def policies_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return table_of(spark, STORED_POLICY_SCHEMA, keyed)
 
 
-def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
-    """Run a statement in DuckDB, with the tables of a folder as views."""
+def connect(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB, with the tables of a folder as views."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-    return connection.execute(sql)
+    return connection
+
+
+def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
+    return connect(folder).execute(sql)
 
 
 def usable_policies(folder: str) -> pd.DataFrame:

@@ -23,8 +23,8 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    connect,
     policies_of,
-    run_sql,
     stop_before_publishing,
     table_of,
 )
@@ -92,7 +92,7 @@ def test_a_stream_reads_a_stored_table_and_writes_to_one_that_exists(
         "monitor": (scoring.monitor_scoring, streams_sql.DAILY_SCORING_FIGURES),
         "track rates": (cell_rates.track_cell_rates, streams_sql.CURRENT_CELL_RATES),
     }[job]
-    no_rows = spark.createDataFrame(run_sql(sql, data.folder).sql(sql).to_arrow_table()).limit(0)
+    no_rows = spark.createDataFrame(connect(data.folder).sql(sql).to_arrow_table()).limit(0)
     for _ in range(3):
         write_table(no_rows, result, replace=True)
 
