@@ -2,27 +2,31 @@
 
 Every line is reduced to a *variant*: the SimHash of its normalised words, and a hash of their
 sequence. Identical lines collapse to one variant before anything is joined. Near fingerprints meet
-on pigeonhole blocks, and only lines that have a near but different partner are fetched again for
-the edit distance. The links that pass form connected groups, each of which keeps its first line.
+on pigeonhole blocks, and lines that are further apart meet on the runs of characters that they
+share (`line_seeds`). Only short lines and those with a possible partner are fetched again for the
+edit distance. The links that pass form connected groups, each of which keeps its first line.
 """
 
 import math
-from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewood.llm import line_seeds
 from ratewood.llm.components import connected_components
 from ratewood.llm.documents import document_key, spread_scan, with_facts
-from ratewood.operators.joins import salted_join
+from ratewood.llm.line_seeds import sliced_join
 from ratewood.workspace import Stage, stage, staging
 
-# A few lines are very common, and each may be compared with many others, so slices are small.
-_join = partial(salted_join, rows_per_slice=1000)
-
 _PROBE_CHARS = 12
 
+# A piece in which so many probes fail has little in common, and is bounded by its length alone.
+_STEPS_PER_PIECE = 6
+
+# Below this length the edit distance costs less than its bounds.
+_BOUNDED_LENGTH = 200
+
 # The most that a counter of 4 bits holds without reaching the sign of its long.
 _HASHES_AT_ONCE = 7
 
@@ -36,10 +40,13 @@ def remove_repeated_lines(
     """Keep the first line of each connected group of similar lines, by id and then by place.
 
     Lines end at line feeds. They are compared as their lower-case runs of letters and digits,
-    joined by spaces. Two link if the fingerprints of their distinct words differ in at most
-    ``max_distance`` bits and one minus their edit distance over the greater length is at least
+    joined by spaces. Two link if one minus their edit distance over the greater length is at least
     ``min_similarity``. Lines that stay are unchanged, and those without a word always stay.
 
+    Every link is found between lines of under 32 characters, and between those whose fingerprints
+    of distinct words differ in at most ``max_distance`` bits. Any other needs one of some two dozen
+    runs of 8 to 16 characters to be intact, so edits spread densely over a whole line can hide it.
+
     No row is dropped: a text may become empty, and a null text stays null. A null id comes first.
     Rows that repeat both id and text are one document, and each gets its result.
 
@@ -55,15 +62,21 @@ def remove_repeated_lines(
         prints = keep(lines.groupBy("fingerprint").agg(*counted))
         key_blocks = blocks_per_key(prints.count(), max_distance)
         near = keep(near_fingerprints(prints, max_distance, key_blocks))
+        seeds = line_seeds.shared_seeds(_hashed_lines(docs), min_similarity, keep)
 
+        seeded = lines.join(seeds.select("digest").distinct(), "digest", "left_semi")
+        short = lines.where(F.col("length") < line_seeds.SEEDED_LENGTH)
         shared = prints.where("n_lines > 1").select("fingerprint", "in_doubt")
+        shared = shared.union(seeded.unionByName(short).selectExpr("fingerprint", "true"))
         shared = shared.union(near.selectExpr("explode(array(a, b))", "true"))
         shared = shared.groupBy("fingerprint").agg(F.max("in_doubt").alias("in_doubt"))
-        involved = _join(lines, shared.hint("shuffle_hash"), "fingerprint", ["place"])
+        involved = sliced_join(lines, shared.hint("shuffle_hash"), "fingerprint", ["place"])
         involved = keep(involved.withColumn("variant", F.struct("fingerprint", "digest")))
 
         wordings = keep(_wordings(docs, involved.where("in_doubt")))
-        roots = connected_components(_links(wordings, near, min_similarity, keep), keep)
+        links = _links(wordings, near, min_similarity, keep)
+        links = links.union(line_seeds.short_pairs(wordings, min_similarity))
+        roots = _groups(links, seeds, wordings, min_similarity, keep)
         removals = stage(_removals(involved, roots))
     kept = "transform(array_except(sequence(0, size(lines) - 1), line_nos), no -> lines[no])"
     text = F.expr(f"if(line_nos IS NULL, row.text, array_join({kept}, '\\n'))")
@@ -141,7 +154,7 @@ def near_fingerprints(distinct: DataFrame, max_distance: int, key_blocks: int) -
     keyed = distinct.selectExpr("fingerprint", f"explode(array({', '.join(masks)})) AS mask")
     keyed = keyed.selectExpr("xxhash64(mask, fingerprint & mask) AS key", "fingerprint")
     left, right = keyed.toDF("key", "a").hint("shuffle_hash"), keyed.toDF("key", "b")
-    met = _join(left, right, "key", ["a"]).where(f"a < b AND bit_count(a ^ b) <= {max_distance}")
+    met = sliced_join(left, right, "key", ["a"]).where(f"a < b AND bit_count(a ^ b) <= {max_distance}")
     first = f"CASE {' '.join(f'WHEN (a ^ b) & {mask} = 0 THEN {mask}' for mask in masks)} END"
     return met.where(f"key = xxhash64({first}, a & {first})").select("a", "b")
 
@@ -155,21 +168,29 @@ def similar(a: str, b: str, min_similarity: float) -> Column:
     and are edited piece by piece. Pieces grow with the root of the length, which balances the cost
     of finding them against that of editing them.
     """
-    allowed = f"int({1 - min_similarity}D * greatest(length({a}), length({b})) + 1e-9)"
+    allowed = line_seeds.allowed_edits(f"greatest(length({a}), length({b}))", min_similarity)
     retyped = "(x, y) -> if(x <=> y, 0, greatest(length(x), length(y)) + 1)"
     wordwise = f"reduce(zip_with(split({a}, ' '), split({b}, ' '), {retyped}), 0, (x, y) -> x + y)"
     pieces = f"substr({a}, cut.i, i - cut.i)", f"substr({b}, cut.j, j - cut.j)"
-    edits = f"cut.edits + if({' = '.join(pieces)}, 0, levenshtein({', '.join(pieces)}))"
+    step = f"int(2 * sqrt(length({a})))"
+
+    def edited(x: str, y: str) -> str:
+        longer = f"greatest(length({x}), length({y}))"
+        cost = f"if({longer} > {_STEPS_PER_PIECE} * {step}, {longer}, levenshtein({x}, {y}))"
+        return f"cut.edits + if({x} = {y}, 0, {cost})"
+
+    edits, to_the_end = edited(*pieces), edited(f"substr({a}, cut.i)", f"substr({b}, cut.j)")
     found = f"array(locate(substr({a}, i, {_PROBE_CHARS}), {b}, cut.j))"
     piecewise = f"""aggregate(
-        sequence(1, length({a}), int(2 * sqrt(length({a})))),
+        sequence(1, length({a}), {step}),
         struct(1 AS i, 1 AS j, 0 AS edits),
         (cut, i) -> transform({found}, j -> if(j = 0, cut, struct(i, j, {edits} AS edits)))[0],
-        cut -> cut.edits + levenshtein(substr({a}, cut.i), substr({b}, cut.j)))"""
+        cut -> {to_the_end})"""
     return F.expr(
         f"""CASE
             WHEN {a} = {b} THEN true
             WHEN abs(length({a}) - length({b})) > {allowed} THEN false
+            WHEN length({a}) < {_BOUNDED_LENGTH} THEN levenshtein({a}, {b}, {allowed}) >= 0
             WHEN {wordwise} <= {allowed} THEN true
             WHEN {piecewise} <= {allowed} THEN true
             ELSE levenshtein({a}, {b}, {allowed}) >= 0
@@ -177,30 +198,36 @@ def similar(a: str, b: str, min_similarity: float) -> Column:
     )
 
 
-def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    """``place``, ``fingerprint`` and ``digest`` of every line that has a word.
-
-    Only a running number tells the lines of repeated rows apart. Rows are sorted first, so that a
-    task which is run again gives the same numbers.
-    """
-    hashed = (
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Every line's ``words``, their hashes ``in_order`` and the ``digest`` of those."""
+    return (
         spread_scan(docs.select(document_key(), "text"))
         .sortWithinPartitions("doc.doc_id", "doc.text_hash")
         .selectExpr("doc.*", "posexplode(split(text, '\\n')) AS (line_no, line)")
         .withColumn("words", normalised_words(F.col("line")))
         .selectExpr("*", "transform(words, word -> xxhash64(word)) AS in_order")
-        .selectExpr(
-            "monotonically_increasing_id() AS occurrence",
-            "doc_id",
-            "text_hash",
-            "line_no",
-            "xxhash64(in_order) AS digest",
-            "array_distinct(in_order) AS hashes",
-        )
+        .selectExpr("*", "xxhash64(in_order) AS digest")
+    )
+
+
+def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
+    """``place``, ``fingerprint``, ``digest`` and ``length`` of every line that has a word.
+
+    Only a running number tells the lines of repeated rows apart. Rows are sorted first, so that a
+    task which is run again gives the same numbers.
+    """
+    hashed = _hashed_lines(docs).selectExpr(
+        "monotonically_increasing_id() AS occurrence",
+        "doc_id",
+        "text_hash",
+        "line_no",
+        "digest",
+        "length(array_join(words, ' ')) AS length",
+        "array_distinct(in_order) AS hashes",
     )
     lines = with_simhash(hashed).where("fingerprint IS NOT NULL")
     place = "struct(struct(doc_id, text_hash) AS doc, line_no) AS place"
-    return lines.selectExpr(place, "fingerprint", "digest")
+    return lines.selectExpr(place, "fingerprint", "digest", "length")
 
 
 def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -231,7 +258,7 @@ def _links(wordings: DataFrame, near: DataFrame, min_similarity: float, keep: St
         F.expr("min(a) AS b"), F.expr("min_by(a_wording, a) AS b_wording")
     )
     team = F.when(is_similar, F.col("b")).otherwise(F.col("a")).alias("team")
-    beside_first = _join(variants, firsts, "fingerprint", ["a"])
+    beside_first = sliced_join(variants, firsts, "fingerprint", ["a"])
     members = keep(beside_first.select(team, "a", "a_wording"))
 
     leaders = members.where("team = a").select("a.fingerprint", "a", "a_wording")
@@ -251,10 +278,36 @@ def _pairs_of_members(groups: DataFrame, members: DataFrame) -> DataFrame:
     pairs = groups.toDF("a_group", "b_group")
     for side in "ab":
         named = members.toDF(f"{side}_group", side, f"{side}_wording")
-        pairs = _join(named, pairs, f"{side}_group", [side])
+        pairs = sliced_join(named, pairs, f"{side}_group", [side])
     return pairs
 
 
+def _groups(
+    links: DataFrame, seeds: DataFrame, wordings: DataFrame, min_similarity: float, keep: Stage
+) -> DataFrame:
+    """The connected components of the given links and of all similar lines that share a seed.
+
+    Lines first try the leaders of their seeds. Of all other pairs, only those that are still in
+    different groups are then compared, so a large group of near copies is not paired in full.
+    """
+    tried = keep(line_seeds.pairs_with_leaders(seeds, min_similarity))
+    roots = connected_components(links.union(_verified(tried, wordings, min_similarity)), keep)
+    by_digest = roots.selectExpr("node.digest", "root.digest AS root")
+    untried = line_seeds.pairs_across_groups(seeds, by_digest, min_similarity, keep)
+    untried = keep(untried.join(tried, ["a", "b"], "left_anti"))
+    return connected_components(_verified(untried, wordings, min_similarity).union(roots), keep)
+
+
+def _verified(digests: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """The variants ``a``, ``b`` of those pairs of digests whose lines are similar."""
+    pairs = digests.toDF("a_digest", "b_digest")
+    for side in "ab":
+        named = wordings.select("variant.digest", "variant", "wording")
+        named = named.toDF(f"{side}_digest", side, f"{side}_wording")
+        pairs = pairs.join(named.hint("shuffle_hash"), f"{side}_digest")
+    return pairs.where(similar("a_wording", "b_wording", min_similarity)).select("a", "b")
+
+
 def _removals(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``line_nos`` to remove from each ``doc``: all but the first place of each group."""
     first = F.min("place").alias("place")

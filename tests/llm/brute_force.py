@@ -3,6 +3,7 @@
 import re
 import string
 from collections import Counter, defaultdict
+from functools import lru_cache
 from itertools import combinations, groupby
 
 import regex
@@ -77,20 +78,41 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def without_repeated_lines(texts, max_distance=3, min_similarity=0.8):
-    """Texts by id, without the lines that link to an earlier one through any chain."""
+def within_edits(long, short, limit):
+    """Whether `edit_distance` is at most the limit, with a column as the bits of an integer."""
+    masks, lost = _places_of_characters(long), len(long) - len(short)
+    ones = (1 << len(long)) - 1
+    up, down, distance = ones, 0, lost
+    for row, character in enumerate(short, lost):
+        if distance > limit:
+            break
+        equal = masks.get(character, 0) | down
+        level = (((equal & up) + up) ^ up) | equal
+        rises, falls = (down | ~(level | up)) << 1 | 1, (up & level) << 1
+        up, down = (falls | ~(level | rises)) & ones, rises & level & ones
+        distance += not level >> row & 1
+    return distance <= limit
+
+
+@lru_cache(1)
+def _places_of_characters(text):
+    return {each: sum(1 << at for at, own in enumerate(text) if own == each) for each in set(text)}
+
+
+def without_repeated_lines(texts, min_similarity=0.8):
+    """Texts by id, without the lines that link to an earlier one by edit distances alone."""
 
     def wording(line):
         return " ".join(regex.findall(r"[\p{L}\p{Nd}\p{M}]+", line.lower()))
 
     wordings = {wording(line) for text in texts.values() for line in (text or "").split("\n")}
-    prints = {each: simhash(set(each.split(" "))) for each in wordings - {""}}
+    wordings = sorted(wordings - {""}, key=len, reverse=True)
     links = [
         (a, b)
-        for a, b in near_pairs(prints, max_distance)
-        if 1 - edit_distance(a, b) / max(len(a), len(b)) >= min_similarity - 1e-9
+        for a, b in combinations(wordings, 2)
+        if within_edits(a, b, int((1 - min_similarity) * len(a) + 1e-9))
     ]
-    group, seen, kept = components(prints, links), set(), {}
+    group, seen, kept = components(wordings, links), set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = []
         for line in (text or "").split("\n"):

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from ratewood.llm import queries
+from ratewood.llm import line_dedup, queries
 from ratewood.llm.line_dedup import (
     blocks_per_key,
     near_fingerprints,
@@ -42,7 +42,9 @@ def test_join_keys_grow_with_the_corpus(n_lines):
     assert 2 ** (64 * n_blocks / (n_blocks + 3)) > n_lines and n_blocks <= 6
 
 
-def test_the_shortcuts_agree_with_the_edit_distance(spark):
+@pytest.mark.parametrize("bounded_length", [0, 30])
+def test_the_shortcuts_agree_with_the_edit_distance(spark, monkeypatch, bounded_length):
+    monkeypatch.setattr(line_dedup, "_BOUNDED_LENGTH", bounded_length)
     draw, pairs = random.Random(0), []
     for no in range(400):
         a = prose(no, draw.randint(1, 10), ["é", "ab", "語"]).split()
@@ -52,6 +54,8 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
     verdicts = table.select("a", "b", similar("a", "b", 0.8)).collect()
     for a, b, verdict in verdicts:
         assert verdict == (5 * brute_force.edit_distance(a, b) <= max(len(a), len(b)))
+        short, long = sorted((a, b), key=len)
+        assert verdict == brute_force.within_edits(long, short, len(long) // 5)
     assert 0.2 < sum(row[2] for row in verdicts) / len(pairs) < 0.9
 
 
@@ -83,10 +87,26 @@ def test_chains_of_edits_and_reordered_words_equal_brute_force(spark):
 
     found = texts_of(remove_repeated_lines(documents(spark, texts), max_distance=6))
 
-    assert found == brute_force.without_repeated_lines(dict(enumerate(texts)), max_distance=6)
+    assert found == brute_force.without_repeated_lines(dict(enumerate(texts)))
     assert 3 < sum(len(text.splitlines()) for text in found.values()) < len(lines) / 2
 
 
+def test_edits_that_move_the_fingerprint_far_are_found_at_every_length(spark):
+    # The lines and their typing errors are made up for the test.
+    draw, lines = random.Random(2), []
+    for no in range(240):
+        words = prose(no, [1, 2, 3, 4, 7, 12, 25, 60][no % 8]).split()
+        lines.append(" ".join(words))
+        for at in draw.sample(range(len(words)), max(len(words) // 5, 1)):
+            words[at] = draw.choice([prose(1000 + no + at, 1), words[at][1:], f"語{words[at]}"])
+        lines.append(" ".join(words))
+
+    found = texts_of(remove_repeated_lines(documents(spark, lines)))
+
+    assert found == brute_force.without_repeated_lines(dict(enumerate(lines)))
+    assert 180 < list(found.values()).count("") < 240
+
+
 def test_the_query_equals_brute_force(spark, small_data):
     texts = texts_of(queries.read(spark, small_data, "documents"))
     found = texts_of(queries.deduplicated_lines(spark, small_data))
