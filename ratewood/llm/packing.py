@@ -15,12 +15,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewood.llm.arrays import binary_array, chunks, concatenated, run_bounds
 from ratewood.llm.documents import declared, document_key, spread_scan, uniform, whole_text
 from ratewood.llm.tokens import SharedTokenizer
+from ratewood.operators.joins import broadcast_if_small, look_up
+from ratewood.operators.ordering import with_row_index
 from ratewood.workspace import stage
 
 # Credit is counted in these parts of a token.
@@ -29,6 +31,7 @@ CREDIT_PER_TOKEN = 1 << 16
 _ID_BYTES = 4
 _TEXT_BYTES_AT_ONCE = 6 << 20
 _ID_BYTES_AT_ONCE = 4 << 20
+_STATES_AT_ONCE = 1 << 16
 _SHARD_TOKENS = 8 << 20
 
 # This bounds the table that tells each shard where it stands in every queue.
@@ -42,8 +45,10 @@ class DeficitRoundRobin:
         shares = np.array(weights, np.float64) / (sum(weights) or 1)
         self.lengths = np.array(lengths, np.int64)
         self.quanta = np.ceil(shares * window * CREDIT_PER_TOKEN).astype(np.int64)
+        # Neighbours of equal length and quantum have equal states, which are computed once.
+        self._alike = np.union1d(run_bounds(self.lengths), run_bounds(self.quanta))
 
-    def state(self, queue: int, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def state(self, queue: int | np.ndarray, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that a queue has given after so many rounds, and the deficit it carries."""
         length, quantum = self.lengths[queue], self.quanta[queue]
         credit = np.minimum(rounds, self._round_of(queue, length - 1) + 1) * quantum
@@ -54,10 +59,19 @@ class DeficitRoundRobin:
         least_turn = max(self.quanta[queue] // CREDIT_PER_TOKEN, 1)
         rounds = np.unique(self._round_of(queue, np.r_[first:stop:least_turn, stop - 1]))
         # Queues before this one have already had their turn of the same round.
-        given = (self.state(no, rounds + (no < queue))[0] for no in range(len(self.lengths)))
-        return self.state(queue, rounds)[0], sum(given)
-
-    def _round_of(self, queue: int, tokens: np.ndarray) -> np.ndarray:
+        given = self._given(0, queue, rounds + 1) + self._given(queue, len(self.lengths), rounds)
+        return self.state(queue, rounds)[0], given
+
+    def _given(self, first: int, stop: int, rounds: np.ndarray) -> np.ndarray:
+        """The tokens that a range of queues has given in all after so many rounds."""
+        counts = np.diff(self._alike.clip(first, stop))
+        queues, counts = self._alike[:-1][counts > 0], counts[counts > 0]
+        given, step = np.zeros_like(rounds), _STATES_AT_ONCE // len(rounds) + 1
+        for at in range(0, len(queues), step):
+            given += counts[at : at + step] @ self.state(queues[at : at + step, None], rounds)[0]
+        return given
+
+    def _round_of(self, queue: int | np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return ((tokens + 1) * CREDIT_PER_TOKEN - 1) // self.quanta[queue]
 
 
@@ -67,7 +81,7 @@ def pack_documents(
     end_id: int,
     window: int = 2048,
     weights: Mapping[str | None, float] | None = None,
-    max_queues: int = 64,
+    max_queues: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Cut the token ids of all documents into pieces that fill windows; only the last is short.
@@ -82,15 +96,16 @@ def pack_documents(
         weights: Positive weights of sources; a queue that is not named weighs 1. When one runs
             out, the others fill the windows. By default a source weighs its tokens, so that all
             windows have the mixture of the whole corpus.
-        max_queues: The smallest sources beyond this many share the last queue, since a window
-            could only give them single tokens.
+        max_queues: By default every source has a queue. If a number is given, the smallest sources
+            beyond it share the last queue, and only their joint share of a window is controlled.
 
     Returns:
         For each piece ``doc_id``, the ``start`` in its document, ``length``, ``doc_tokens``,
         ``sequence_id``, the ``offset`` there, its ``queue``, the ``doc_place`` of its document in
         that queue, and ``ids`` as little-endian unsigned 32-bit integers.
     """
-    if window < 1 or max_queues < 1 or min((weights or {}).values(), default=1) <= 0:
+    has_no_queue = max_queues is not None and max_queues < 1
+    if window < 1 or has_no_queue or min((weights or {}).values(), default=1) <= 0:
         raise ValueError("the window, the number of queues and all weights must be positive")
     texts = spread_scan(docs.select(document_key(), "source", whole_text().alias("text")))
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file, end_id)
@@ -98,10 +113,10 @@ def pack_documents(
     carried = declared(texts, "doc", "source")
     tokens = stage(texts.mapInArrow(tokenise, f"{carried}, doc_tokens long, ids binary"))
 
-    queue, lengths, shares = _queues(tokens, weights, max_queues)
+    queues, lengths, shares = _queues(tokens, weights, max_queues)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_shards = min(max(cores, sum(lengths) // _SHARD_TOKENS), _MAX_SHARDS)
-    queued = tokens.withColumns({"queue": queue, "draw": uniform(F.lit(seed), "doc")})
+    queued = look_up(tokens, queues, ["source"]).withColumn("draw", uniform(F.lit(seed), "doc"))
     queued = queued.withColumn("shard", F.floor(F.col("draw") * n_shards).cast("int"))
 
     sizes = queued.groupBy("shard", "queue").agg(F.sum("doc_tokens").alias("size"))
@@ -111,7 +126,7 @@ def pack_documents(
     cut = partial(_cut, schedule=DeficitRoundRobin(lengths, shares, window), window=window)
     columns = "start long, length long, doc_tokens long, sequence_id long, offset long, queue int"
     return (
-        queued.join(F.broadcast(starts), ["shard", "queue"])
+        queued.join(broadcast_if_small(starts), ["shard", "queue"])
         .repartitionById(n_shards, "shard")
         .sortWithinPartitions("queue", "draw", "doc")
         .select("doc.doc_id", "queue", "shard_start", "doc_tokens", "ids")
@@ -135,19 +150,18 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
 
 def _queues(
     tokens: DataFrame, weights: Mapping[str | None, float] | None, max_queues: int
-) -> tuple[Column, list[int], list[float]]:
-    """Each row's queue, and the tokens and weight of each queue, from the largest source down."""
+) -> tuple[DataFrame, list[int], list[float]]:
+    """The ``queue`` of each ``source``, from the largest down, and their tokens and weights."""
+    named = (F.when(F.col("source").eqNullSafe(name), own) for name, own in (weights or {}).items())
     totals = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("n_tokens"))
-    is_named = F.array(F.lit(False), *(F.col("source").eqNullSafe(name) for name in weights or ()))
-    in_order = totals.orderBy(F.array_max(is_named).desc(), F.desc("n_tokens"), "source")
-    own = in_order.limit(max(max_queues - 1, len(weights or ()))).collect()
-    lengths = [row.n_tokens for row in own]
-    shares = [weights.get(row.source, 1.0) if weights else row.n_tokens for row in own]
-    if rest := (tokens.agg(F.sum("doc_tokens")).first()[0] or 0) - sum(lengths):
-        lengths.append(rest)
-        shares.append(1.0 if weights else rest)
-    numbers = (F.when(F.col("source").eqNullSafe(row.source), no) for no, row in enumerate(own))
-    return F.coalesce(*numbers, F.lit(len(own))), lengths, shares
+    totals = totals.withColumn("weight", F.coalesce(*named, F.lit(None).cast("double")))
+    numbered = with_row_index(totals, [F.isnull("weight"), F.desc("n_tokens"), "source"], "queue")
+    last = max(max_queues - 1, len(weights or ())) if max_queues else None
+    sources = numbered.withColumn("queue", F.least("queue", F.lit(last)).cast("int"))
+    share = F.coalesce(F.max("weight"), F.lit(1.0)) if weights else F.sum("n_tokens")
+    queues = sources.groupBy("queue").agg(F.sum("n_tokens").alias("length"), share.alias("share"))
+    own = queues.toArrow().sort_by("queue")
+    return sources.select("source", "queue"), own["length"].to_pylist(), own["share"].to_pylist()
 
 
 def _tokenise(

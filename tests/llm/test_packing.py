@@ -71,6 +71,16 @@ def test_shards_together_make_one_sequential_round_robin(spark, monkeypatch):
     assert in_output_order(divided) == pieces
 
 
+def test_each_of_many_sources_has_its_share_of_every_window(spark):
+    sizes = [10 * (no % 3 + 1) for no in range(201)]
+    texts, sources = ["a " * (size - 1) for size in sizes], [None, *map(str, range(200))]
+    pieces = pack_documents(documents(spark, texts, source=sources), WORD_BPE, 1, window=804)
+    windows = [Counter() for _ in range(5)]
+    for piece in pieces.collect():
+        windows[piece.sequence_id][piece.doc_id] += piece.length
+    assert windows == [{no: size // 5 for no, size in enumerate(sizes)}] * 5
+
+
 def test_small_sources_share_a_queue_and_repeated_rows_are_each_packed(spark):
     texts, sources = ["a b c", "a b c", "d", None], ["x", "x", "y", "z"]
     docs = documents(spark, texts, doc_id=[1, 1, None, 2], source=sources)
