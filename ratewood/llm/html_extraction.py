@@ -170,22 +170,41 @@ def _content_roots(nodes: list[Node]) -> tuple[set[Node], float]:
     best = max(nodes, key=sums.get)
     path = best.path()
     threshold = min(node.density for node in path)
-    if article := next((node for node in path if node.tag == "article"), None):
-        return {article}, threshold
 
     reached, roots = set(path), {best, *headline}
     for node in nodes:
         if node not in reached and node.parent in reached and node.density >= threshold:
             reached.add(node)
-            is_thread = 2 * node.posted_chars > node.chars
-            if sums[node] >= _SECOND_SUBTREE_SHARE * sums[best] and not is_thread:
+            if sums[node] >= _SECOND_SUBTREE_SHARE * sums[best] and not _is_thread(node):
                 roots.add(node)
     # Between the headline and the best subtree, loose paragraphs and headings belong to the story.
     on_path = {*path[:-1], *(node for top in headline for node in top.path()[:-1])} & story
     roots |= {node for node in nodes if _continues(node, best) or _leads_in(node, on_path)}
+    if article := next((node for node in path if node.tag == "article"), None):
+        parts = {node for node in nodes if _continues_article(node, article, threshold)}
+        return {article, *roots, *parts, *_lead(nodes, headline, article)}, threshold
     return (roots if _plain_chars(best) else set()), threshold
 
 
+def _is_thread(node: Node) -> bool:
+    return 2 * node.posted_chars > node.chars
+
+
+def _continues_article(node: Node, article: Node, threshold: float) -> bool:
+    """An article beside the best one must be dense, or else of its kind and no linked teaser."""
+    if node.tag != "article" or node.parent is not article.parent or _is_thread(node):
+        return False
+    return node.density >= threshold or (_kind(node) == _kind(article) and not node.link_chars)
+
+
+def _lead(nodes: list[Node], headline: set[Node], article: Node) -> Iterator[Node]:
+    """The loose paragraphs and headings between a headline and the article that follows it."""
+    for top in headline:
+        parents = {*top.path(), *article.path()}
+        between = nodes[nodes.index(top) : nodes.index(article)]
+        yield from (node for node in between if _leads_in(node, parents))
+
+
 def _continues(node: Node, best: Node) -> bool:
     """Whether a node is a further part of the same kind, however short, beside the best one."""
     is_named = best.style_class or best.tag == "section"

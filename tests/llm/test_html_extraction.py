@@ -39,6 +39,25 @@ def test_a_second_dense_subtree_passes_the_threshold():
     assert main_text(page).split("\n") == PARAGRAPHS * 2
 
 
+@pytest.mark.parametrize("headline", [[], ["Title"]])
+def test_a_story_split_over_articles_stays_whole_without_teasers(headline):
+    top = "".join(f"<h1>{text}</h1>" for text in headline)
+    page = f"""{LINKS}<article>{top}{ARTICLE}</article><article>{ARTICLE}</article>
+        <article><p>End.</p></article><article><a href=/next>{prose(22, 8)}</a> More</article>"""
+    assert main_text(page).split("\n") == [*headline, *PARAGRAPHS * 2, "End."]
+
+
+@pytest.mark.parametrize("frame", ["{}", "<div>{}</div>"])
+def test_the_headline_and_lead_before_an_article_stay(frame):
+    page = frame.format(f"<h1>Title</h1><p>Lead.</p><article>{ARTICLE}</article>") + LINKS
+    assert main_text(page).split("\n") == ["Title", "Lead.", *PARAGRAPHS]
+
+
+def test_a_dense_subtree_beside_an_article_passes_the_threshold():
+    page = f"<article>{ARTICLE}</article><div>{LINKS}</div><div>{ARTICLE}</div>"
+    assert main_text(page).split("\n") == PARAGRAPHS * 2
+
+
 def test_the_lead_and_short_further_parts_of_a_story_stay():
     page = f"""<div><h1>Title</h1><p>Lead.</p><div class="x1">{ARTICLE}</div><div>{LINKS}</div>
         <div class="x1"><pre>end <span class="comment"># here</span></pre></div></div>
