@@ -17,7 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratewood.models.batches import arrow_schema, in_chunks, packed_rows, run_starts, stacked
+from ratewood.models.batches import (
+    arrow_schema,
+    in_chunks,
+    packed_rows,
+    run_starts,
+    stacked,
+    unpacked_rows,
+)
 from ratewood.models.bootstrap import AllRows, Resampler
 from ratewood.models.forest import TREE_DDL
 from ratewood.models.splitting import (
@@ -31,9 +38,11 @@ from ratewood.models.splitting import (
 )
 
 GROWN_DDL = f"segment int, member int, {TREE_DDL}"
-TASK_BYTES = 128 << 20
 DRAWS_PER_CHUNK = 1 << 20
 
+# The sums that one task grows trees from. More cells make more tasks, and not larger ones.
+TASK_BYTES = 16 << 20
+
 _BYTES_PER_CELL_AND_TREE = 16
 
 # Chunks of cells in order: keys of shape (columns, cells) and sums of shape (cells, 2, trees + 1).
@@ -143,7 +152,7 @@ def _in_blocks(runs: _Runs, cell: list[str], blocks: list[np.ndarray]) -> Iterat
 
 
 def _unpacked_sums(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["sums"].to_numpy())).reshape(table.num_rows, 2, -1)
+    return unpacked_rows(table["sums"]).reshape(table.num_rows, 2, -1)
 
 
 def _grow_block(
@@ -159,7 +168,7 @@ def _grow_block(
     table = table.sort_by([(name, "ascending") for name in order])
     segment, tree_numbers = table["segment"][0].as_py(), blocks[table["block"][0].as_py()]
     all_slots = stacked(table, growth.layout.slot_columns)
-    sums_by_tree = np.ascontiguousarray(_unpacked_sums(table).T)
+    sums_by_tree = _unpacked_sums(table).T
     trees = []
     for member in groups[table["member"][0].as_py()]:
         used = np.flatnonzero(np.isin(table["part"].to_numpy(), growth.memberships[member]))
