@@ -5,7 +5,7 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -140,16 +140,17 @@ class Forest(RateModel):
 
         @F.arrow_udf(ddl)
         def summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            walkers = {}
+            # A walker takes twice the room of its trees, so one forest is laid out at a time.
+            @lru_cache(1)
+            def walker(number: int) -> Walker:
+                return new_walker(shared.value.filter(pc.equal(shared.value["_member"], number)))
+
             for batch in batches:
                 rows = pa.Table.from_struct_array(batch)
                 members, pieces = rows["_member"].to_numpy(), []
                 for number in np.unique(members):
-                    if number not in walkers:
-                        own = shared.value.filter(pc.equal(shared.value["_member"], number))
-                        walkers[number] = new_walker(own)
                     own_rows = rows.filter(members == number)
-                    pieces.append(walkers[number].summarise(own_rows, summary, schema))
+                    pieces.append(walker(number).summarise(own_rows, summary, schema))
                 in_order = pa.concat_tables(pieces).take(members.argsort(kind="stable").argsort())
                 yield in_order.to_struct_array().combine_chunks()
 
