@@ -3,8 +3,12 @@
 Each pass over the stored samples routes them to the open nodes of every tree of every member, and
 sums them per node and slot. A shuffle adds up the tasks' sums, a block of nodes at a time, and
 chooses the splits. Only those splits leave the executors.
+
+Samples should be dealt and sorted by the feature with the most slots. Each of those then gives one
+sum per node in all, instead of one in every chunk, which would be nearly one per sample and tree.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
@@ -24,7 +28,6 @@ from ratewood.models.splitting import (
     Points,
     choose_splits,
     descend,
-    histogram,
     sum_by_key,
     tree_arrays,
 )
@@ -127,10 +130,11 @@ def _sum_nodes(
     growth: Growth, progress: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Route a task's samples to the open nodes of each tree, and sum them per node and slot."""
-    layout, resampler, held = growth.layout, growth.resampler(), {}
+    layout, resampler, held = growth.layout, growth.resampler(), defaultdict(list)
     splits, undrawn = progress.value
     for chunk in growth.chunks(batches, _CHUNK_SCALE):
         slots = stacked(chunk, layout.slot_columns)
+        present = [np.unique(own, return_inverse=True) for own in slots]
         volumes = np.array([chunk["exposure"], chunk["claims"]])
         copies, parts = chunk["copies"].to_numpy(), chunk["part"].to_numpy()
         by_member = [volumes * np.isin(parts, own) for own in growth.memberships]
@@ -142,11 +146,39 @@ def _sum_nodes(
                 points = descend(points, slots, node_slots, layout)
             if not points.cell.size:
                 continue
-            sums = histogram(points, slots, layout)
-            held[tree] = held[tree].plus(sums) if tree in held else sums
-            if held[tree].key.size * len(splits) > MAX_HELD_SUMS:
-                yield _in_blocks(tree, held.pop(tree), layout.width)
-    yield from (_in_blocks(tree, sums, layout.width) for tree, sums in held.items())
+            held[tree] += _feature_sums(points, present, layout.width)
+            if sum(sums.key.size for sums in held[tree]) * len(splits) > MAX_HELD_SUMS:
+                yield _in_blocks(tree, _merged(held.pop(tree)), layout.width)
+    yield from (_in_blocks(tree, _merged(sums), layout.width) for tree, sums in held.items())
+
+
+def _feature_sums(
+    points: Points, present: list[tuple[np.ndarray, np.ndarray]], width: int
+) -> Iterator[Histogram]:
+    """Each feature's sums, counted over just the slots that a chunk has.
+
+    Args:
+        present: For each feature its slots in the chunk, and every sample's place among them.
+    """
+    claiming = np.flatnonzero(points.claims > 0)
+    claims, n_nodes = points.claims.take(claiming), points.node.max() + 1
+    for slots, places in present:
+        bins = places.take(points.cell)
+        bins += points.node * slots.size
+        if n_nodes * slots.size > bins.size:
+            sums = sum_by_key(bins[None], points.exposure, points.claims)
+        else:
+            exposure = np.bincount(bins, points.exposure)
+            claimed = np.bincount(bins.take(claiming), claims, exposure.size)
+            filled = np.flatnonzero(exposure > 0)
+            sums = Histogram(filled, exposure[filled], claimed[filled].astype(float))
+        node, place = np.divmod(sums.key, slots.size)
+        yield sums._replace(key=node * width + slots.take(place))
+
+
+def _merged(parts: list[Histogram]) -> Histogram:
+    key, exposure, claims = map(np.concatenate, zip(*parts, strict=True))
+    return sum_by_key(key[None], exposure, claims)
 
 
 def _in_blocks(tree: _Tree, sums: Histogram, width: int) -> pa.RecordBatch:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from ratewood.workspace import checkpoint, staging
 MAX_TASK_CELLS = 500_000
 ROWS_PER_TASK = 5_000_000
 
+_SLICES_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -120,7 +123,7 @@ class TrainingSet:
         if large:
             samples = self._samples(self.rows, settings, by_row)
             with staging(samples.sparkSession) as keep:
-                samples = keep(encoded(samples).repartition(n_tasks, "draw_key"))
+                samples = keep(_by_widest_feature(keep(encoded(samples)), growth, n_rows, n_tasks))
                 grown += [grow_by_level(samples, growth, number, n_rows) for number in large]
         if not large or sum(large.values()) < n_cells:
             slice_rows = max(n_rows // (4 * n_tasks), ROWS_PER_TASK // 100, 1)
@@ -152,6 +155,21 @@ class TrainingSet:
         return salted.repartition(n_tasks, *cell, F.pmod("draw_key", "n_slices")).drop("n_slices")
 
 
+def _by_widest_feature(samples: DataFrame, growth: Growth, n_rows: int, n_tasks: int) -> DataFrame:
+    """Bring together the samples of each slot of the feature that has most, salting hot slots."""
+    layout = growth.layout
+    widest = layout.slot_columns[np.diff(layout.first_slots, append=layout.width).argmax()]
+    slice_rows = n_rows // (_SLICES_PER_TASK * n_tasks) + 1
+    hot = samples.groupBy(widest).count().where(F.col("count") > slice_rows)
+    hot = hot.selectExpr(widest, f"count DIV {slice_rows} + 1 AS n_slices")
+    return (
+        look_up(samples, checkpoint(hot), [widest])
+        .repartition(n_tasks, widest, F.pmod("draw_key", "n_slices"))
+        .drop("n_slices")
+        .sortWithinPartitions(widest, "draw_key")
+    )
+
+
 def fit_forest(
     rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, spec: RateSpec = MOTOR
 ) -> Forest:
