@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratewood.llm import queries, suffix_sorting
+from ratewood.llm import queries, suffix_dedup, suffix_sorting
 from ratewood.llm.suffix_dedup import remove_repeated_passages
 from ratewood.llm.suffix_sorting import COVERS, SuffixSorter
 from tests.llm import brute_force
@@ -69,6 +69,20 @@ def test_hot_buckets_are_divided_down_to_single_windows(spark):
     assert_like_brute_force(spark, [*texts, *[prose(999, 30)] * 40], 32, bucket_bytes=64)
 
 
+def test_a_hot_bucket_of_periodic_text_is_not_cut_at_every_byte(spark, monkeypatch):
+    # The stuttering texts are made up for the test.
+    texts = [f"{prose(no, 3)} {'erat ' * (300 + no)}{prose(no + 0.5, 3)}" for no in range(40)]
+    counts, slices = [], suffix_dedup._slices
+
+    def counted(pieces, runs):
+        counts.append(runs.count())
+        return slices(pieces, runs)
+
+    monkeypatch.setattr(suffix_dedup, "_slices", counted)
+    assert_like_brute_force(spark, texts, 400, bucket_bytes=20_000)
+    assert sum(counts) < 1000
+
+
 def test_the_query_reports_digests_of_what_is_left(spark, corpus, corpus_rows):
     found = by_id(queries.repeated_passages(spark, corpus))
     texts = [row["text"] for row in corpus_rows.values()]
