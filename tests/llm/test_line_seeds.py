@@ -1,7 +1,8 @@
 """The work of finding similar lines. All lines are made up for the tests."""
 
 from ratewood.llm import line_dedup
-from tests.llm.support import by_id, documents, prose
+from tests.llm import brute_force
+from tests.llm.support import by_id, documents, prose, shuffles_of
 
 
 def kept_and_compared(spark, monkeypatch, lines):
@@ -26,3 +27,30 @@ def test_a_common_phrase_or_many_near_copies_do_not_pair_all_lines(spark, monkey
 
     assert kept == list(range(401))
     assert n_compared < 4000
+
+
+def test_crowds_lose_no_link_and_send_no_text_per_pair(spark, monkeypatch):
+    passage, original = prose("passage", 20), prose("original", 81)
+    ending_alike = [f"{prose(no, 7 + no % 6)} {passage}" for no in range(200)]
+    lines = [*ending_alike, *(f"{original} x{no}" for no in range(200))]
+    near, verified = line_dedup.near_fingerprints, line_dedup._verified
+    n_near, n_shuffles = [], []
+
+    def counted(*arguments):
+        pairs = near(*arguments)
+        n_near.append(pairs.count())
+        return pairs
+
+    def planned(*arguments):
+        links = verified(*arguments)
+        n_shuffles.append(shuffles_of(links, "a_wording"))
+        return links
+
+    monkeypatch.setattr(line_dedup, "near_fingerprints", counted)
+    monkeypatch.setattr(line_dedup, "_verified", planned)
+    found = by_id(line_dedup.remove_repeated_lines(documents(spark, lines)))
+
+    expected = brute_force.without_repeated_lines(dict(enumerate(lines[:201])))
+    assert [found[no].text for no in range(400)] == [*expected.values(), *[""] * 199]
+    assert 10 < list(expected.values()).count("") < 190
+    assert sum(n_near) < 1000 and n_shuffles == [0, 0]
