@@ -1,7 +1,11 @@
+import random
+
 from pyspark.sql import functions as F
 
 from ratewood.llm import line_dedup
 from ratewood.workspace import small_table
+from tests.llm import brute_force
+from tests.llm.support import prose
 
 
 def test_long_lines_that_repeat_different_words_need_no_edit_distance(spark, monkeypatch):
@@ -18,3 +22,37 @@ def test_long_lines_that_repeat_different_words_need_no_edit_distance(spark, mon
         is_similar = line_dedup.similar("a", "b", 0.8)
     verdicts = small_table(spark, pairs, "a string, b string").select(is_similar).collect()
     assert verdicts == [(False,), (False,)]
+
+
+def test_long_lines_that_repeat_a_typing_error_need_no_edit_distance(spark, monkeypatch):
+    # The repeated words and their typing errors are made up for the test.
+    pairs = [("anshonder " * 500 + "erat " * 500, "anshomder " * 500 + "erat " * 500)]
+    expr = F.expr
+
+    def without_edit_distance(sql):
+        for line in "a", "reverse(a)":
+            sql = sql.replace(f"levenshtein({line},", "levenshtein(string(raise_error(a)),")
+        return expr(sql)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(F, "expr", without_edit_distance)
+        is_similar = line_dedup.similar("a", "b", 0.8)
+    assert small_table(spark, pairs, "a string, b string").select(is_similar).first() == (True,)
+
+
+def test_repeated_words_and_shared_passages_get_the_verdict_of_the_edit_distance(spark):
+    # The lines are made up for the test.
+    draw, pairs = random.Random(0), []
+    for no in range(150):
+        words = prose(no, 5, ["a", "aa", "é", "語", "\U00020000"]).split()
+        runs = [[word for word in words for _ in range(draw.randint(3, 14))] for _ in "ab"]
+        pairs.append(tuple(map(" ".join, runs)))
+        passage, order = prose(no, 25), draw.choice([1, -1])
+        own = (prose(f"{side}{no}", 5 + no % 12) for side in "ab")
+        pairs.append(tuple(" ".join([passage, part][::order]) for part in own))
+    ways = (line_dedup.similar("a", "b", 0.8, likely=likely) for likely in (True, False))
+    verdicts = small_table(spark, pairs, "a string, b string").select("*", *ways).collect()
+    for a, b, *found in verdicts:
+        short, long = sorted((a, b), key=len)
+        assert found == [brute_force.within_edits(long, short, len(long) // 5)] * 2
+    assert 0.2 < sum(row[2] for row in verdicts) / len(pairs) < 0.8
